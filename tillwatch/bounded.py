@@ -31,7 +31,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def literal_array(values: Sequence[float | str], element_type: str) -> Column:
+def literal_array(values: Sequence, element_type: str) -> Column:
     """A constant array as one literal, so that a long one does not bloat the plan."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

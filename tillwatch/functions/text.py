@@ -1,5 +1,7 @@
 """Trimming, transaction types and CSV fields."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +22,14 @@ def trimmed(text: Column) -> Column:
 
 def normalized_type(raw_type: Column) -> Column:
     """The type trimmed and upper-cased; null if it is blank. Clean values skip the work."""
-    return F.when(raw_type.isin(*KNOWN_TYPES), raw_type).otherwise(F.upper(trimmed(raw_type)))
+    text = trimmed(raw_type)
+    # The first call of upper() has each executor spend seconds on building Unicode case tables.
+    is_ascii = F.length(raw_type) == F.octet_length(raw_type)
+    return (
+        F.when(raw_type.isin(*KNOWN_TYPES), raw_type)
+        .when(is_ascii, F.translate(text, ascii_lowercase, ascii_uppercase))
+        .otherwise(F.upper(text))
+    )
 
 
 def is_unknown_type(raw_type: Column) -> Column:

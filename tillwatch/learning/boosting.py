@@ -1,17 +1,22 @@
-"""Boosted trees for the logistic loss, grown by MLlib many trees at a time.
+"""Boosted trees for the logistic loss, grown by MLlib with as few passes as possible.
 
-MLlib's ``GBTClassifier`` passes over the data once per level of every tree, 2,400 times for the
-default model. Its random forest grows any number of trees in the same passes. So trees are added
-in stages: each stage fits a forest to the Newton step of the loss (Friedman, Hastie and
-Tibshirani, "Additive Logistic Regression", 2000), and the next one corrects what is left.
+MLlib's ``GBTClassifier`` reads every row once per level of every tree, 2,400 times for the
+default model. Two things avoid that:
+
+* Trees split only between quantile bins, so rows in the same bins cannot be told apart. They are
+  merged into one weighted row, a *cell*. The number of cells levels off as the data grows.
+* A random forest grows any number of trees in the same passes. So trees are added in stages:
+  each stage fits a forest to the Newton step of the loss (Friedman, Hastie and Tibshirani,
+  "Additive Logistic Regression", 2000), and the next one corrects what is left.
 """
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +25,9 @@ from tillwatch.functions.draws import DEFAULT_SEED
 from tillwatch.learning.trees import Node
 from tillwatch.session import materialize, parallelism
 
-# No row asks for a larger change of its log-odds, however wrong the model is about it.
+# No cell asks for a larger change of its log-odds, however wrong the model is about it.
 _MAX_STEP = 4.0
-_ROWS_PER_TASK = (2_000, 1_000_000)
+_MIN_CELLS_PER_TASK = 2_500
 
 _SPLIT_OR_LEAF = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
@@ -32,12 +37,13 @@ class BoostSettings:
     """How the trees are grown.
 
     Attributes:
-        row_sample: The share of the rows that each tree sees.
+        row_sample: The share of the cells that each tree sees.
         column_sample: The share of the features that each split may choose from.
         trees_per_stage: How many trees are grown on the same gradients; 1 is classic boosting.
         min_leaf_weight: The least curvature of the loss that a leaf must cover. It keeps trees
             from splitting rows that are already classified with confidence.
-        max_bins: The most split points considered per feature.
+        min_split_gain: The least by which a split must lower the deviance.
+        bins: Into how many quantile bins each feature is cut.
     """
 
     trees: int = 400
@@ -48,46 +54,77 @@ class BoostSettings:
     seed: int = DEFAULT_SEED
     trees_per_stage: int = 50
     min_leaf_weight: float = 1.0
-    max_bins: int = 64
+    min_split_gain: float = 0.01
+    bins: int = 32
 
 
 DEFAULT_SETTINGS = BoostSettings()
 
 
-def fit_trees(
-    examples: DataFrame, feature_names: Sequence[str], row_count: int, settings: BoostSettings
-) -> list[Node]:
-    """Fit trees to about ``row_count`` rows of a boolean ``label`` and complete features.
+def fit_trees(examples: DataFrame, features: Sequence[str], settings: BoostSettings) -> list[Node]:
+    """Fit trees to a boolean ``label`` and the complete columns ``features``.
 
     At scoring time a missing value takes the path of 0, the mean of a standardized feature.
     """
-    fewest, most = _ROWS_PER_TASK
-    tasks = max(min(parallelism(examples.sparkSession), row_count // fewest), row_count // most, 1)
-    assembler = VectorAssembler(inputCols=[n.lower() for n in feature_names], outputCol="features")
-    state = assembler.transform(examples.repartition(tasks)).selectExpr(
-        "features", "double(label) AS label", "double(0) AS margin"
-    )
+    examples = materialize(examples.selectExpr("label", *(f"double({f}) AS {f}" for f in features)))
+    borders = _bin_borders(examples, features, settings.bins)
+    cells = _cells(examples, borders)
     nodes: list[Node] = []
     for first_tree in range(0, settings.trees, settings.trees_per_stage):
         size = min(settings.trees_per_stage, settings.trees - first_tree)
-        state = materialize(state)
-        forest = _fit_stage(state, size, settings.seed + first_tree, settings)
+        cells = materialize(cells)
+        forest = _fit_stage(cells, size, settings.seed + first_tree, settings)
         # One after another, each tree would close the learning rate's share of the remaining gap.
         reach = 1 - (1 - settings.learning_rate) ** size
-        nodes += _export(forest, feature_names, first_tree, reach / size)
+        nodes += _export(forest, borders, first_tree, reach / size)
         margin = F.col("margin") + reach * F.col("prediction")
-        state = forest.transform(state).select("features", "label", margin.alias("margin"))
+        cells = forest.transform(cells).withColumn("margin", margin).drop("prediction")
     return nodes
 
 
+def _bin_borders(examples: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """Each feature's quantiles. A frequent value, such as a zero balance, gets a bin to itself."""
+    shares = [(i + 1) / bins for i in range(bins - 1)]
+    borders = {}
+    for name, quantiles in zip(
+        features, examples.approxQuantile(list(features), shares, 0.05 / bins), strict=True
+    ):
+        frequent = (value for value, times in Counter(quantiles).items() if times > 1)
+        closing = (value + 1e-9 * (1 + abs(value)) for value in frequent)
+        borders[name] = sorted({*quantiles, *closing})
+    return borders
+
+
+def _cells(examples: DataFrame, borders: Mapping[str, list[float]]) -> DataFrame:
+    """One row per occupied combination of bins, with its ``rows`` and ``frauds``."""
+    bins = [f"{name}_bin" for name in borders]
+    splits = [[-math.inf, *inner, math.inf] for inner in borders.values()]
+    counted = materialize(
+        Bucketizer(splitsArray=splits, inputCols=list(borders), outputCols=bins)
+        .transform(examples)
+        .selectExpr("label", *(f"int({name}) AS {name}" for name in bins))
+        .groupBy(*bins)
+        .agg(F.count("*").alias("rows"), F.count_if("label").alias("frauds"))
+    )
+    tasks = min(counted.count() // _MIN_CELLS_PER_TASK + 1, parallelism(examples.sparkSession))
+    # MLlib samples by position, so a fixed arrangement makes the fit repeatable.
+    arranged = counted.repartition(tasks, *bins).sortWithinPartitions(*bins)
+    return (
+        VectorAssembler(inputCols=bins, outputCol="features")
+        .transform(arranged)
+        .selectExpr("features", "rows", "frauds", "double(0) AS margin")
+    )
+
+
 def _fit_stage(
-    state: DataFrame, size: int, seed: int, settings: BoostSettings
+    cells: DataFrame, size: int, seed: int, settings: BoostSettings
 ) -> RandomForestRegressionModel:
     """Fit a forest whose every leaf is its rows' summed gradient over their summed curvature."""
     steps = (
-        state.selectExpr("features", "label", "1 / (1 + exp(-margin)) AS p")
-        .selectExpr("*", f"greatest(p * (1 - p), abs(label - p) / {_MAX_STEP}, 1e-12) AS weight")
-        .selectExpr("features", "weight", "(label - p) / weight AS step")
+        cells.selectExpr("*", "1 / (1 + exp(-margin)) AS p")
+        .selectExpr("features", "frauds - rows * p AS gradient", "rows * p * (1 - p) AS curvature")
+        .selectExpr("*", f"greatest(curvature, abs(gradient) / {_MAX_STEP}, 1e-12) AS weight")
+        .selectExpr("features", "weight", "gradient / weight AS step")
     )
     total_weight = steps.agg(F.sum("weight")).first()[0]
     return RandomForestRegressor(
@@ -95,30 +132,33 @@ def _fit_stage(
         weightCol="weight",
         numTrees=size,
         maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
+        maxBins=settings.bins,
         bootstrap=False,
         subsamplingRate=settings.row_sample,
         featureSubsetStrategy=str(float(settings.column_sample)),
         minWeightFractionPerNode=min(settings.min_leaf_weight / total_weight, 0.49),
+        minInfoGain=settings.min_split_gain / total_weight,
         seed=seed,
     ).fit(steps)
 
 
 def _export(
-    forest: RandomForestRegressionModel, feature_names: Sequence[str], first_tree: int, scale: float
+    forest: RandomForestRegressionModel,
+    borders: Mapping[str, list[float]],
+    first_tree: int,
+    scale: float,
 ) -> list[Node]:
     """Read a forest's nodes from its description, which lists them depth first and in full."""
-    entries = iter(_SPLIT_OR_LEAF.findall(forest.toDebugString))
+    entries, names = iter(_SPLIT_OR_LEAF.findall(forest.toDebugString)), list(borders)
 
     def subtree(tree_no: int, node_no: int) -> Iterator[Node]:
-        feature_no, threshold, prediction = next(entries)
+        feature_no, last_left_bin, prediction = next(entries)
         if prediction:
             yield Node(tree_no, node_no, leaf_value=scale * float(prediction))
             return
-        # MLlib sends the threshold itself to the left.
-        split = math.nextafter(float(threshold), math.inf)
+        name = names[int(feature_no)]
+        split = borders[name][math.floor(float(last_left_bin))]
         left, right = 2 * node_no + 1, 2 * node_no + 2
-        name = feature_names[int(feature_no)]
         yield Node(tree_no, node_no, name, split, left, right, left if split > 0 else right)
         yield from subtree(tree_no, left)
         yield from subtree(tree_no, right)

@@ -115,10 +115,20 @@ def list_pages(view: DataFrame, page: int = 1, page_size: int = 20) -> DataFrame
         F.when(F.col("prediction"), "fraud").otherwise("non_fraud"),
         F.when(F.col("actual_label").isNull(), "unlabeled"),
     )
-    entries = view.withColumn("list_name", F.explode(lists))
-    totals = entries.groupBy("list_name").agg(F.count("*").alias("total"))
+    totals = (
+        view.groupBy("prediction", "actual_label")
+        .count()
+        .withColumn("list_name", F.explode(lists))
+        .groupBy("list_name")
+        .agg(F.sum("count").alias("total"))
+    )
+    # Each list is a union of these disjoint states, so it starts with rows that lead a state.
+    state = 2 * F.col("prediction").cast("int") + F.col("actual_label").isNull().cast("int")
+    last_row = page * page_size
+    leaders = top_rows_per_group(view.withColumn("state", state), "state", newest_first(), last_row)
+    entries = leaders.select(*view.columns, F.explode(lists).alias("list_name"))
     return (
-        top_rows_per_group(entries, "list_name", newest_first(), page * page_size)
+        top_rows_per_group(entries, "list_name", newest_first(), last_row)
         .where(F.col("row_no") > (page - 1) * page_size)
         .join(F.broadcast(totals), "list_name")
         .withColumn("row_no", F.col("row_no").cast("long"))

@@ -24,7 +24,8 @@ def with_buckets_at(values: DataFrame, borders: Iterable[float]) -> DataFrame:
     # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
     plain = values.withColumn("value", F.col("value") + 0.0)
     bucketed = Bucketizer(splits=splits, inputCol="value", outputCol="bucket").transform(plain)
-    return bucketed.withColumn("bucket", F.col("bucket").cast("int"))
+    # A column that cannot be null gives later joins no filter to push down and evaluate again.
+    return bucketed.withColumn("bucket", F.coalesce(F.col("bucket").cast("int"), F.lit(0)))
 
 
 def even_borders(values: DataFrame) -> list[float]:

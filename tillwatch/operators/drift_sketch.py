@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.bounded import literal_array, lookup_side
-from tillwatch.operators.drift import COMPARISON, MIN_SPREAD, finite_values
+from tillwatch.functions.numbers import is_finite
+from tillwatch.operators.drift import MIN_SPREAD
+from tillwatch.operators.drift_measures import COMPARISON
 from tillwatch.operators.monitoring import dates_of
 from tillwatch.schemas import DOUBLE
 from tillwatch.session import materialize, parallelism
@@ -25,7 +27,11 @@ from tillwatch.session import materialize, parallelism
 def daily_sketches(rows: DataFrame, columns: Sequence[str], precision: float = 0.004) -> DataFrame:
     """Per ``day`` and ``column_name``: exact ``size`` and ``spread``, ``points`` and ``weights``."""
     keys = ["day", "column_name"]
-    values = finite_values(rows, columns)
+    values = (
+        rows.withColumnRenamed("ingest_date", "day")
+        .unpivot("day", list(columns), "column_name", "value")
+        .where(is_finite(F.col("value")))
+    )
     moments = values.groupBy(*keys).agg(
         F.avg("value").alias("mean"), F.stddev_pop("value").alias("spread")
     )
@@ -67,6 +73,7 @@ def sketched_measures(sketches: DataFrame) -> DataFrame:
     )
     return (
         pairs.join(side("ingest_date", "current"), "ingest_date")
+        .repartition(parallelism(spark), "reference_date", "column_name")
         .join(side("reference_date", "reference"), ["reference_date", "column_name"])
         .withColumn("distance", distance)
         .select(*COMPARISON, "reference_values", "current_values", "reference_spread", "distance")

@@ -83,7 +83,8 @@ def _header_places(lines: DataFrame) -> DataFrame:
     header = F.col("header")
 
     def place_of(name: str) -> Column:
-        means_it = (header == name) | F.lower(header).isin(*HEADER_SYNONYMS.get(name, ()))
+        spellings = "|".join([name, *(f"(?i:{other})" for other in HEADER_SYNONYMS.get(name, ()))])
+        means_it = header.rlike(rf"\A(?:{spellings})\z")
         return F.max(F.when(means_it, F.col("place"))).alias(name)
 
     return (

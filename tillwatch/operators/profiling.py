@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwatch.bounded import local_frame, with_few_partitions
+from tillwatch.bounded import literal_array, local_frame, with_few_partitions
 from tillwatch.functions.labels import flag_is_set, fraud_class
 from tillwatch.functions.numbers import is_finite, nan_to_null
 from tillwatch.functions.text import normalized_type
@@ -177,14 +177,17 @@ def histograms(values: DataFrame, groups: Sequence[str], bins: int = 50) -> Data
 
 def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's coefficient for pairs of columns, each over the rows where both are finite."""
-    entries = ", ".join(f"{no}, double(`{a}`), double(`{b}`)" for no, (a, b) in enumerate(pairs))
+    columns = sorted({name for pair in pairs for name in pair})
+    places = literal_array([[columns.index(name) for name in pair] for pair in pairs], "array<int>")
     x, y = F.col("x"), F.col("y")
     # Rounding can leave a constant column a tiny variance, so constancy is read off the extremes.
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient))
     measured = (
-        frame.selectExpr(f"stack({len(pairs)}, {entries}) AS (pair_no, x, y)")
+        frame.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("row"))
+        .select("row", F.posexplode(places).alias("pair_no", "places"))
+        .selectExpr("pair_no", "row[places[0]] AS x", "row[places[1]] AS y")
         .where(is_finite(x) & is_finite(y))
         .groupBy("pair_no")
         .agg(F.count("*").alias("pair_rows"), F.when(both_vary, clamped).alias("correlation"))

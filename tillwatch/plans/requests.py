@@ -52,7 +52,8 @@ def answer_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """
     model = warehouse.models.load(warehouse.models.serving())
     summaries = request_summaries(warehouse)
-    unanswered = requests.join(summaries.read().select("request_id"), "request_id", "left_anti")
+    distinct = requests.dropDuplicates(["request_id"])
+    unanswered = distinct.join(summaries.read(), "request_id", "left_anti")
     valid = is_valid_record()
     results = {
         "type": normalized_type(F.col("type")),

@@ -7,13 +7,14 @@ _VERDICT = "id, transaction_id, prediction, actual_label, predict_proba, predict
 _BRIEF = "type, amount, nameorig, namedest"
 _SUSPICIOUS_FIRST = f"isnan(predict_proba), predict_proba DESC, {NEWEST_FIRST}"
 _POSITION = f"row_number() OVER (ORDER BY {NEWEST_FIRST})"
+# NaN is told by its text: DuckDB can fold isnan() away by Parquet statistics, which omit NaN.
 _RISK = """
     coalesce(newbalanceorig = 0 AND oldbalanceorg > 0 AND NOT isnan(oldbalanceorg), false)
         AS account_emptied,
     coalesce(amount > 100000 AND NOT isnan(amount), false) AS large_amount,
     coalesce(type IN ('TRANSFER', 'CASH_OUT'), false) AS risky_type,
     coalesce(isflaggedfraud, false) AS source_flagged,
-    CASE WHEN isnan(predict_proba) OR predict_proba < 0.5 THEN 'low'
+    CASE WHEN predict_proba::VARCHAR LIKE '%nan' OR predict_proba < 0.5 THEN 'low'
         WHEN predict_proba < 0.7 THEN 'medium' ELSE 'high' END AS risk_band"""
 _FINITE_ONLY = ", ".join(
     f"if(isfinite({name}), {name}, NULL) AS {name}" for name in ("predict_proba", *MONEY_COLUMNS)

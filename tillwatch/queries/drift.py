@@ -3,12 +3,18 @@
 Unless said otherwise, each date is compared with the previous date that has rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.bounded import local_frame
 from tillwatch.operators import drift, monitoring
+from tillwatch.operators.drift_measures import (
+    COMPARISON,
+    DatePair,
+    distribution_measures,
+    flag_measures,
+)
 from tillwatch.operators.drift_sketch import daily_sketches, sketched_measures
 from tillwatch.operators.ledger import dated_rows
 from tillwatch.plans.monitoring import check_latest_snapshot, record_history
@@ -16,18 +22,18 @@ from tillwatch.schemas import FLAG_COLUMNS, MONEY_COLUMNS, SCHEDULE, TEXT_COLUMN
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.warehouse import Warehouse
 
-_COMPARED = (*drift.COMPARISON, "reference_values", "current_values")
+_COMPARED = (*COMPARISON, "reference_values", "current_values")
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test of each money column."""
-    tested = _day_to_day(spark, data_dir, drift.numeric_measures, MONEY_COLUMNS, "ks")
+    tested = _day_to_day(spark, data_dir, MONEY_COLUMNS, "ks")
     return tested.select(*_COMPARED, "statistic", "p_value", "drifted")
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each money column moved, in deviations of the earlier date."""
-    tested = _day_to_day(spark, data_dir, drift.numeric_measures, MONEY_COLUMNS, "wasserstein")
+    tested = _day_to_day(spark, data_dir, MONEY_COLUMNS, "wasserstein")
     return tested.select(*_COMPARED, "distance", "statistic", "drifted")
 
 
@@ -39,28 +45,27 @@ def drift_wasserstein_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chi-square test of each text column's counts against the earlier date's shares."""
-    tested = _day_to_day(spark, data_dir, drift.category_measures, TEXT_COLUMNS, "chi_square")
+    tested = _day_to_day(spark, data_dir, TEXT_COLUMNS, "chi_square")
     return tested.select(*_COMPARED, "unseen_categories", "statistic", "p_value", "drifted")
 
 
 def drift_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the fraud rate or the rate of the source's alarm changed."""
-    tested = _day_to_day(spark, data_dir, drift.flag_measures, FLAG_COLUMNS, "z_test")
+    measures = flag_measures(*_rows_and_pairs(spark, data_dir), FLAG_COLUMNS)
+    tested = drift.with_outcome(measures, "z_test")
     shares = ("reference_share", "current_share")
     return tested.select(*_COMPARED, *shares, "statistic", "p_value", "drifted")
 
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Jensen-Shannon distance of the mix of types and of accounts."""
-    tested = _day_to_day(spark, data_dir, drift.category_measures, TEXT_COLUMNS, "jensen_shannon")
+    tested = _day_to_day(spark, data_dir, TEXT_COLUMNS, "jensen_shannon")
     return tested.select(*_COMPARED, "categories", "statistic", "drifted")
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight monitored columns, each by the test that suits its kind and the sample size."""
-    rows = _rows(spark, data_dir)
-    pairs = monitoring.consecutive_pairs(monitoring.dates_of(rows))
-    return drift.drift_report(rows, pairs, monitoring.MONITORED_COLUMNS)
+    return drift.drift_report(*_rows_and_pairs(spark, data_dir), monitoring.MONITORED_COLUMNS)
 
 
 def drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,28 +79,27 @@ def check_latest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir, "training_runs")
     warehouse.snapshots.write(_rows(spark, data_dir), ["parquet"])
     return check_latest_snapshot(warehouse).select(
-        "column_name", *drift.DatePair._fields, "test", "statistic", "drifted", "drift_share", "critical"
+        "column_name", *DatePair._fields, "test", "statistic", "drifted", "drift_share", "critical"
     )
 
 
 def retrain_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which drift would have called for a retrain, each one moving the reference."""
     snapshots = Warehouse.scratch(spark).snapshots
-    snapshots.write(_rows(spark, data_dir), ["parquet"])
-    return local_frame(spark, monitoring.retrain_schedule(snapshots.dates(), snapshots.read), SCHEDULE)
+    by_date = snapshots.write(_rows(spark, data_dir), ["parquet"])
+    entries = monitoring.retrain_schedule(monitoring.count_dates(by_date), snapshots.read)
+    return local_frame(spark, entries, SCHEDULE)
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_rows(read_input(spark, data_dir, "transaction_log"))
 
 
-def _day_to_day(
-    spark: SparkSession,
-    data_dir: str,
-    measure: Callable[..., DataFrame],
-    columns: Sequence[str],
-    test: str,
-) -> DataFrame:
+def _rows_and_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[DatePair]]:
     rows = _rows(spark, data_dir)
-    pairs = monitoring.consecutive_pairs(monitoring.dates_of(rows))
-    return drift.with_outcome(measure(rows, pairs, columns), test)
+    return rows, monitoring.consecutive_pairs(monitoring.dates_of(rows))
+
+
+def _day_to_day(spark: SparkSession, data_dir: str, columns: Sequence[str], test: str) -> DataFrame:
+    measures = distribution_measures(*_rows_and_pairs(spark, data_dir), columns)
+    return drift.with_outcome(measures, test)

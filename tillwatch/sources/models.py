@@ -7,13 +7,13 @@ therefore leaves the earlier model serving.
 
 import uuid
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.bounded import collect_bounded, local_frame
+from tillwatch.bounded import MAX_DATES, collect_bounded, local_frame
 from tillwatch.learning.features import Feature
 from tillwatch.learning.trees import Node, TreeModel
 from tillwatch.schemas import (
@@ -85,11 +85,6 @@ class ModelRegistry:
                 return Serving(*newest)
         return Serving(0, self._initial_model, None) if self._initial_model else None
 
-    def next_version(self) -> int:
-        """The version that the next promoted model gets."""
-        serving = self.serving()
-        return serving.version + 1 if serving else 0
-
     def load(self, serving: Serving | None) -> TreeModel:
         """The model that :meth:`serving` named, read once from its saved files."""
         if serving is None:
@@ -104,17 +99,22 @@ class ModelRegistry:
         save_model(self._spark, model, folder, settings)
         return folder
 
-    def find_run(self, run_id: str) -> Row | None:
-        """The run with that id, if this registry has logged it."""
+    def dated_runs(self) -> dict[date, Row]:
+        """The runs that were made for a date's drift, by that date."""
         if not self.runs.is_written():
-            return None
-        return self.runs.read().where(F.col("run_id") == run_id).first()
-
-    def log_run(self, **fields: object) -> Row:
-        """Append a run that finished just now. If it is promoted, its model serves from here on."""
-        run = Row(**dict.fromkeys(RUNS.names) | {"finished_at": datetime.now(UTC)} | fields)
-        self.runs.append(local_frame(self._spark, [run], RUNS))
-        return run
+            return {}
+        dated = self.runs.read().where(F.col("effective_date").isNotNull())
+        return {run.effective_date: run for run in collect_bounded(dated, MAX_DATES, "dated runs")}
+
+    def log_run(self, fields: Mapping[str, object], *, promoted: bool) -> Row:
+        """Append a run that finished just now. If promoted, its model serves from here on."""
+        run = {"run_id": uuid.uuid4().hex, "finished_at": datetime.now(UTC), "promoted": promoted}
+        if promoted:
+            serving = self.serving()
+            run["model_version"] = serving.version + 1 if serving else 0
+        row = Row(**{**dict.fromkeys(RUNS.names), **run, **fields})
+        self.runs.append(local_frame(self._spark, [row], RUNS))
+        return row
 
 
 def load_features(spark: SparkSession, folder: str) -> list[Feature]:
