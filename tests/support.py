@@ -1,17 +1,84 @@
 """Helpers for building small tables and for comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import date, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillwatch.functions.dates import FIRST_DATE
+from tillwatch.learning.boosting import BoostSettings
 from tillwatch.schemas import INPUT_TABLES
+from tillwatch.sources.table import Table
+
+# Enough trees to learn the simple rules that the tests of jobs plant in their rows.
+FEW_TREES = BoostSettings(trees=4, max_depth=2, learning_rate=0.5, column_sample=1.0)
+
+
+def day(number: int) -> date:
+    """The date of a day of the log."""
+    return FIRST_DATE + timedelta(number)
+
+
+def log_row(log_id: int, **values: object) -> dict:
+    """A made-up, sound log row, changed by ``values``."""
+    return {
+        "log_id": log_id,
+        "step": 1,
+        "type": "TRANSFER",
+        "amount": 10.0,
+        "nameorig": "C1",
+        "namedest": "C2",
+        "isfraud": 0,
+        "isflaggedfraud": 0,
+    } | values
+
+
+def amount_model(threshold: float, weight: float = 2.0) -> dict[str, list[dict]]:
+    """The tables of a one-tree model whose log-odds are ``weight`` from an amount on."""
+    split = {"split_value": threshold, "left_node": 1, "right_node": 2, "missing_node": 1}
+    return {
+        "model_features": [{"feature_name": "amount", "feature_no": 0, "center": 0, "spread": 1}],
+        "model_nodes": [
+            {"tree_no": 0, "node_no": 0, "feature_name": "amount", **split},
+            {"tree_no": 0, "node_no": 1, "leaf_value": -weight},
+            {"tree_no": 0, "node_no": 2, "leaf_value": weight},
+        ],
+    }
+
+
+def pairwise_auc(labels: Iterable, scores: Iterable[float]) -> float:
+    """The AUC by its definition, from every pair of a fraud and a legitimate row."""
+    is_fraud, values = np.array(list(labels), bool), np.array(list(scores))
+    return (np.sign(np.subtract.outer(values[is_fraud], values[~is_fraud])).mean() + 1) / 2
+
+
+@contextmanager
+def stopped_at(table_name: str, *, after_write: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to die just before, or just after, it writes to a table."""
+    write = Table._write
+
+    def write_or_stop(table: Table, *arguments: object, **keywords: object) -> str:
+        if not table.path.endswith(f"/{table_name}"):
+            return write(table, *arguments, **keywords)
+        if after_write:
+            write(table, *arguments, **keywords)
+        raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(Table, "_write", write_or_stop):
+        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the"):
+            yield
 
 
 def frame_of(spark: SparkSession, schema: T.StructType, rows: Iterable[Mapping]) -> DataFrame:
@@ -24,7 +91,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in INPUT_TABLES.items():
         rows = pa.Table.from_pylist(list(tables.get(name, ())), to_arrow_schema(schema))
-        pq.write_table(rows, folder / f"{name}.parquet")
+        pq.write_table(rows, folder / f"{name}.parquet", write_statistics=False)
     return str(folder)
 
 

@@ -93,9 +93,9 @@ class _Lookup:
         self.values[word_no, bit] = value
         self.borders, self.masks = [], []
         for lows, highs, missing in zip(low.T, high.T, takes_missing.T, strict=True):
-            starts = np.unique([-math.inf, *lows, *highs])[:, None]
+            starts = np.unique([-math.inf, *lows, *highs, math.inf])[:-1, None]
             possible = np.zeros((len(starts) + 1, len(words), _WORD_BITS), bool)
-            possible[:-1, word_no, bit] = (lows <= starts) & ((starts < highs) | (highs == math.inf))
+            possible[:-1, word_no, bit] = (lows <= starts) & (starts < highs)
             possible[-1, word_no, bit] = missing
             # NaN sorts last, which sends a missing value to the last row of the masks.
             self.borders.append(np.append(starts[1:], math.nan))

@@ -29,7 +29,8 @@ def audit_view(predictions: DataFrame, transactions: DataFrame, *carried: str) -
         F.col("created_at").alias("transaction_created_at"),
     )
     own = [*PREDICTIONS.names, *carried]
-    return predictions.select(own).join(details, "transaction_id").select(*own, *details.columns[1:])
+    joined = predictions.select(own).join(details, "transaction_id")
+    return joined.select(*own, *details.columns[1:])
 
 
 def newest_first() -> list[Column]:
@@ -52,7 +53,7 @@ def with_label_status(view: DataFrame, label_filter: str) -> DataFrame:
 
 
 def class_list(view: DataFrame, fraud: bool, label_filter: str = "all") -> DataFrame:
-    """The predictions of one class, newest first, with a ``display_index`` given after filtering."""
+    """One class's predictions, newest first, with a ``display_index`` given after filtering."""
     rows = with_label_status(view.where(F.col("prediction") == fraud), label_filter)
     return number_rows(rows, newest_first(), "display_index")
 

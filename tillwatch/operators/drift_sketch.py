@@ -25,7 +25,7 @@ from tillwatch.session import materialize, parallelism
 
 
 def daily_sketches(rows: DataFrame, columns: Sequence[str], precision: float = 0.004) -> DataFrame:
-    """Per ``day`` and ``column_name``: exact ``size`` and ``spread``, ``points`` and ``weights``."""
+    """Per day and column: the exact ``size`` and ``spread``, and ``points`` with ``weights``."""
     keys = ["day", "column_name"]
     values = (
         rows.withColumnRenamed("ingest_date", "day")
@@ -41,7 +41,9 @@ def daily_sketches(rows: DataFrame, columns: Sequence[str], precision: float = 0
         .groupBy(*keys, "spread", F.floor(stretched / (2 * precision)))
         .agg(F.avg("value").alias("point"), F.count("*").alias("weight"))
         .groupBy(*keys, "spread")
-        .agg(F.sum("weight").alias("size"), F.collect_list(F.struct("point", "weight")).alias("bins"))
+        .agg(
+            F.sum("weight").alias("size"), F.collect_list(F.struct("point", "weight")).alias("bins")
+        )
         .selectExpr(*keys, "size", "spread", "bins.point AS points", "bins.weight AS weights")
     )
 

@@ -72,9 +72,9 @@ def screen_exports(checked: DataFrame) -> Screened:
 def with_time_features(rows: DataFrame) -> DataFrame:
     """Add the hour and weekday (Monday is 0) as written in ``time_ind``, and ``parsed``."""
     text = F.col("time_ind")
-    day = written_date(text)
+    day, hour = written_date(text), written_hour(text)
     return rows.withColumns(
-        {"hour_of_day": written_hour(text), "day_of_week": F.weekday(day), "parsed": day.isNotNull()}
+        {"hour_of_day": hour, "day_of_week": F.weekday(day), "parsed": day.isNotNull()}
     )
 
 

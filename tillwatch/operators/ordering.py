@@ -59,8 +59,7 @@ def top_rows_per_group(
 ) -> DataFrame:
     """The first ``count`` rows for each non-null value of ``group``, numbered from 1."""
     rows = frame.where(F.col(group).isNotNull())
-    cut_before_shuffle = frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
-    if count <= int(cut_before_shuffle):
+    if count <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Spark applies a limit this small inside every map task, so a hot group arrives cut.
         window = Window.partitionBy(group).orderBy(*order)
         return rows.withColumn(name, F.row_number().over(window)).where(F.col(name) <= count)

@@ -22,7 +22,7 @@ RECORD_FIELDS = {
     "created_at": "time",
 }
 
-# A body that holds no batch is represented by one row with this record number.
+# A body that holds no batch is kept, as it came, in one row with this record number.
 WHOLE_BODY = 0
 
 _READ_FIELDS = {f.alias: "integer" for f in LOG_FIELDS if f.data_type == INT} | RECORD_FIELDS
@@ -31,19 +31,19 @@ _READ_FIELDS = {f.alias: "integer" for f in LOG_FIELDS if f.data_type == INT} |
 def unpack_requests(requests: DataFrame) -> DataFrame:
     """One row per element of each distinct request's batch.
 
-    Returns ``request_id``; ``record_no``, from 1; the element as the variant ``record``;
+    Returns ``request_id``; ``record_no``, from 1; the element's JSON text as ``record``;
     ``is_object``; the log columns, merged from both naming dialects; and ``problems``, an array
     of ``field_name`` and ``problem`` that is empty for a valid record.
     """
     # Wrapping the body in an array makes text after its closing brace a syntax error.
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    bodies = requests.dropDuplicates(["request_id"]).select(
-        "request_id", wrapped.try_cast("array<variant>").alias("bodies")
-    )
     batch = F.try_variant_get(F.get("bodies", 0), "$.new_data", "array<variant>")
-    elements = bodies.select(
-        "request_id",
-        F.posexplode_outer(F.when(F.size("bodies") == 1, batch)).alias("place", "record"),
+    elements = (
+        requests.dropDuplicates(["request_id"])
+        .withColumn("bodies", wrapped.try_cast("array<variant>"))
+        .withColumn("batch", F.when(F.size("bodies") == 1, batch))
+        .withColumn("refused_body", F.when(F.size("batch") > 0, None).otherwise(F.col("body")))
+        .select("request_id", "refused_body", F.posexplode_outer("batch").alias("place", "record"))
     )
     # As text, a JSON number and a string that holds it look alike, and JSON null is absent.
     as_texts = "struct<" + ", ".join(f"{name}: string" for name in _READ_FIELDS) + ">"
@@ -60,7 +60,7 @@ def unpack_requests(requests: DataFrame) -> DataFrame:
     return read.select(
         "request_id",
         F.coalesce(F.col("place") + 1, F.lit(WHOLE_BODY)).alias("record_no"),
-        "record",
+        F.coalesce(F.to_json("record"), "refused_body").alias("record"),
         F.inline(F.array(checked)),
     )
 

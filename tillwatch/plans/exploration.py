@@ -30,7 +30,7 @@ _REPORT_ROWS = (
 
 
 def explore(warehouse: Warehouse, log: DataFrame) -> DataFrame:
-    """Write every profile of the log, and return the report: ``measure``, ``subject``, ``figure``."""
+    """Write every profile of the log; return a ``figure`` per ``measure`` and ``subject``."""
     money, groups = profiling.money_by_class(log), profiling.CLASS_AND_COLUMN
     classified = log.withColumn("isfraud", fraud_class(F.col("isfraud")))
     profiles = {

@@ -1,6 +1,6 @@
 """Answer JSON scoring requests."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,8 @@ REQUEST_SUMMARIES = schema_of(
     max_proba=DOUBLE,
 )
 
+_AS_SENT = ("request_id", "record_no", "record", "problems")
+
 
 def responses(warehouse: Warehouse) -> Table:
     """The scored records as JSON lines, each with all the fields that it was sent with."""
@@ -38,7 +40,7 @@ def request_summaries(warehouse: Warehouse) -> Table:
 
 def screen_requests(warehouse: Warehouse, requests: DataFrame) -> Screened:
     """Store the valid records, extra fields included, and quarantine bad bodies and records."""
-    records = materialize(unpack_requests(requests).select(_as_sent()))
+    records = materialize(unpack_requests(requests).select(*_AS_SENT))
     valid = is_valid_record()
     screened = Screened(records.where(valid).drop("problems"), records.where(~valid))
     return separate(warehouse, "request_records", screened)
@@ -63,7 +65,7 @@ def answer_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     }
     records = materialize(
         model.score(unpack_requests(unanswered)).select(
-            *_as_sent(), *(F.when(valid, value).alias(name) for name, value in results.items())
+            *_AS_SENT, *(F.when(valid, value).alias(name) for name, value in results.items())
         )
     )
     answers = records.where(valid).withColumn("record", F.parse_json("record"))
@@ -75,7 +77,3 @@ def answer_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     )
     summaries.append(summarize_requests(records))
     return records
-
-
-def _as_sent() -> list[Column | str]:
-    return ["request_id", "record_no", F.to_json("record").alias("record"), "problems"]

@@ -7,7 +7,9 @@ from tillwatch.session import run_together
 from tillwatch.sources.warehouse import Warehouse
 
 
-def set_aside(warehouse: Warehouse, name: str, rows: DataFrame, key: str, *reasons: Column) -> DataFrame:
+def set_aside(
+    warehouse: Warehouse, name: str, rows: DataFrame, key: str, *reasons: Column
+) -> DataFrame:
     """Quarantine, once per ``key``, the rows to which a reason applies, and return the others."""
     accepted, rejected = split_by_reason(rows, *reasons)
     warehouse.quarantine(name).append_new(rejected, [key])

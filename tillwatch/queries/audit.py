@@ -17,7 +17,7 @@ _BRIEF = ("type", "amount", "nameorig", "namedest")
 _RISK = ("account_emptied", "large_amount", "risky_type", "source_flagged", "risk_band")
 
 
-def read_audit_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored prediction that has a transaction, with that transaction's columns."""
     return audit.audit_view(
         read_input(spark, data_dir, "predictions"), read_input(spark, data_dir, "all_transactions")
@@ -26,13 +26,15 @@ def read_audit_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
     """The pending predicted frauds to open next, most suspicious first, with the reasons."""
-    queue = audit.review_queue(read_audit_view(spark, data_dir), size)
+    queue = audit.review_queue(audit_view(spark, data_dir), size)
     return queue.select("queue_rank", "original_index", *_IDS, *_SCORE, *DETAIL_COLUMNS, *_RISK)
 
 
 def audit_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review counts, confusion matrix and quality of the predictions that have a transaction."""
-    figures = publish_dashboard(Warehouse.scratch(spark, data_dir, "predictions", "all_transactions"))
+    figures = publish_dashboard(
+        Warehouse.scratch(spark, data_dir, "predictions", "all_transactions")
+    )
     counts = ("total_predictions", "labeled_count", "unlabeled_count")
     return figures.select(*counts, *(name for name in figures.columns if name not in counts))
 
@@ -42,9 +44,11 @@ def audit_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_json(Warehouse.scratch(spark, data_dir, "predictions", "all_transactions"))
 
 
-def predicted_fraud_list(spark: SparkSession, data_dir: str, label_filter: str = "all") -> DataFrame:
+def predicted_fraud_list(
+    spark: SparkSession, data_dir: str, label_filter: str = "all"
+) -> DataFrame:
     """The printable report of predicted frauds, newest first, with their review status."""
-    frauds = audit.with_report_text(read_audit_view(spark, data_dir)).select(
+    frauds = audit.with_report_text(audit_view(spark, data_dir)).select(
         *_VERDICT, "type", "nameorig", "namedest", *audit.REPORT_TEXTS
     )
     return audit.class_list(frauds, True, label_filter).select(
@@ -56,26 +60,28 @@ def pending_non_fraud_list(
     spark: SparkSession, data_dir: str, label_filter: str = "pending"
 ) -> DataFrame:
     """The unreviewed predictions of "not fraud", numbered newest first, for spot checks."""
-    rows = read_audit_view(spark, data_dir).select(*_VERDICT, *DETAIL_COLUMNS)
+    rows = audit_view(spark, data_dir).select(*_VERDICT, *DETAIL_COLUMNS)
     numbered = audit.class_list(rows, False, label_filter)
     return numbered.select("display_index", *_IDS, *_SCORE, *DETAIL_COLUMNS)
 
 
 def false_cases(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
     """The false positives and the false negatives that the model was surest of."""
-    mistakes = audit.confident_mistakes(read_audit_view(spark, data_dir), size)
+    mistakes = audit.confident_mistakes(audit_view(spark, data_dir), size)
     return mistakes.select("error_kind", "case_rank", *_IDS, *_SCORE, *_BRIEF)
 
 
 def top_unlabeled(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """The unreviewed predictions of either class with the highest fraud probability."""
-    cases = audit.top_unlabeled(read_audit_view(spark, data_dir), size)
+    cases = audit.top_unlabeled(audit_view(spark, data_dir), size)
     return cases.select("case_rank", *_IDS, "prediction", *_SCORE, *_BRIEF)
 
 
-def audit_pages(spark: SparkSession, data_dir: str, page: int = 3, page_size: int = 20) -> DataFrame:
+def audit_pages(
+    spark: SparkSession, data_dir: str, page: int = 3, page_size: int = 20
+) -> DataFrame:
     """One page of each audit list, with the list's length and page count."""
-    rows = audit.list_pages(read_audit_view(spark, data_dir), page, page_size)
+    rows = audit.list_pages(audit_view(spark, data_dir), page, page_size)
     return rows.select("list_name", "row_no", "total", "pages", *_VERDICT, *_BRIEF)
 
 
@@ -83,33 +89,33 @@ def lookup_by_either_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit row behind each id in the label requests, where the two kinds get mixed up."""
     sent = F.explode(F.array("prediction_id", "transaction_id")).alias("lookup_id")
     ids = read_input(spark, data_dir, "label_updates").select(sent)
-    found = audit.lookup_by_either_id(read_audit_view(spark, data_dir), ids)
+    found = audit.lookup_by_either_id(audit_view(spark, data_dir), ids)
     return found.select("lookup_id", "matched_on", *_VERDICT, *_BRIEF)
 
 
 def reviewed_outcome_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewed predictions tagged correct or incorrect, with a redacted, nested transaction."""
-    return audit.outcome_feed(read_audit_view(spark, data_dir))
+    return audit.outcome_feed(audit_view(spark, data_dir))
 
 
 def reviewed_predictions(
     spark: SparkSession, data_dir: str, limit: int | None = None, offset: int = 0
 ) -> DataFrame:
     """Every reviewed prediction with its whole transaction, newest first, for offline study."""
-    reviewed = audit.with_label_status(read_audit_view(spark, data_dir), "labeled")
+    reviewed = audit.with_label_status(audit_view(spark, data_dir), "labeled")
     rows = reviewed.select(*_VERDICT, *LOG_COLUMNS)
     return row_range(rows, audit.newest_first(), limit, offset).select("row_no", *rows.columns)
 
 
 def misclassified_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction that its review contradicted, newest first, for error analysis."""
-    rows = audit.misclassified(read_audit_view(spark, data_dir)).select(*_VERDICT, *LOG_COLUMNS)
+    rows = audit.misclassified(audit_view(spark, data_dir)).select(*_VERDICT, *LOG_COLUMNS)
     return number_rows(rows, audit.newest_first()).select("row_no", *rows.columns)
 
 
 def risk_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-based risk indicators and the probability band of every scored transaction."""
-    return audit.with_risk(read_audit_view(spark, data_dir)).select(*_IDS, *_RISK)
+    return audit.with_risk(audit_view(spark, data_dir)).select(*_IDS, *_RISK)
 
 
 def prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:

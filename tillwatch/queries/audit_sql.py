@@ -1,6 +1,6 @@
 """The audit queries in DuckDB SQL."""
 
-from tillwatch.queries.shared_sql import AUDIT_VIEW, CONFUSION, DETAILS, LOG, NEWEST_FIRST, quality
+from tillwatch.queries.shared_sql import AUDIT_ROWS, CONFUSION, DETAILS, LOG, NEWEST_FIRST, quality
 from tillwatch.schemas import MONEY_COLUMNS
 
 _VERDICT = "id, transaction_id, prediction, actual_label, predict_proba, prediction_time"
@@ -20,10 +20,12 @@ _FINITE_ONLY = ", ".join(
     f"if(isfinite({name}), {name}, NULL) AS {name}" for name in ("predict_proba", *MONEY_COLUMNS)
 )
 
+AUDIT_VIEW = f"SELECT * FROM {AUDIT_ROWS}"
+
 REVIEW_QUEUE = f"""
 SELECT row_number() OVER (ORDER BY {_SUSPICIOUS_FIRST})::INTEGER AS queue_rank, original_index,
     id, transaction_id, predict_proba, prediction_time, {DETAILS}, {_RISK}
-FROM (SELECT *, {_POSITION} AS original_index FROM {AUDIT_VIEW} WHERE prediction)
+FROM (SELECT *, {_POSITION} AS original_index FROM {AUDIT_ROWS} WHERE prediction)
 WHERE actual_label IS NULL QUALIFY queue_rank <= 50"""
 
 AUDIT_DASHBOARD = f"""
@@ -34,10 +36,10 @@ SELECT count(*) AS total_predictions, count(actual_label) AS labeled_count,
     {quality("tp", "tp + fp")} AS fraud_precision, {quality("tp", "tp + fn")} AS fraud_recall,
     {quality("2 * tp", "2 * tp + fp + fn")} AS fraud_f1,
     (SELECT count(*) FROM all_transactions) AS total_transactions
-FROM {AUDIT_VIEW} HAVING count(*) > 0"""
+FROM {AUDIT_ROWS} HAVING count(*) > 0"""
 
 AUDIT_JSON_EXPORT = f"""
-SELECT * EXCLUDE (ingest_date, transaction_created_at) REPLACE ({_FINITE_ONLY}) FROM {AUDIT_VIEW}"""
+SELECT * EXCLUDE (ingest_date, transaction_created_at) REPLACE ({_FINITE_ONLY}) FROM {AUDIT_ROWS}"""
 
 PREDICTED_FRAUD_LIST = f"""
 SELECT {_POSITION} AS display_index, id, transaction_id, type, nameorig, namedest,
@@ -46,32 +48,32 @@ SELECT {_POSITION} AS display_index, id, transaction_id, type, nameorig, namedes
     if(isfinite(predict_proba), printf('%.1f%%', predict_proba * 100), NULL) AS percent_text,
     CASE actual_label WHEN true THEN 'Fraud' WHEN false THEN 'Legit' ELSE 'Pending' END
         AS label_status
-FROM {AUDIT_VIEW} WHERE prediction"""
+FROM {AUDIT_ROWS} WHERE prediction"""
 
 PENDING_NON_FRAUD_LIST = f"""
 SELECT {_POSITION} AS display_index, id, transaction_id, predict_proba, prediction_time, {DETAILS}
-FROM {AUDIT_VIEW} WHERE NOT prediction AND actual_label IS NULL"""
+FROM {AUDIT_ROWS} WHERE NOT prediction AND actual_label IS NULL"""
 
 FALSE_CASES = f"""
 SELECT if(prediction, 'false_positive', 'false_negative') AS error_kind,
     row_number() OVER (PARTITION BY prediction ORDER BY isnan(predict_proba),
         if(prediction, -predict_proba, predict_proba), {NEWEST_FIRST})::INTEGER AS case_rank,
     id, transaction_id, predict_proba, prediction_time, {_BRIEF}
-FROM {AUDIT_VIEW} WHERE prediction <> actual_label QUALIFY case_rank <= 50"""
+FROM {AUDIT_ROWS} WHERE prediction <> actual_label QUALIFY case_rank <= 50"""
 
 TOP_UNLABELED = f"""
 SELECT row_number() OVER (ORDER BY {_SUSPICIOUS_FIRST})::INTEGER AS case_rank,
     id, transaction_id, prediction, predict_proba, prediction_time, {_BRIEF}
-FROM {AUDIT_VIEW} WHERE actual_label IS NULL QUALIFY case_rank <= 20"""
+FROM {AUDIT_ROWS} WHERE actual_label IS NULL QUALIFY case_rank <= 20"""
 
 AUDIT_PAGES = f"""
 SELECT list_name, row_number() OVER (PARTITION BY list_name ORDER BY {NEWEST_FIRST}) AS row_no,
     count(*) OVER (PARTITION BY list_name) AS total, ceil(total / 20)::BIGINT AS pages,
     {_VERDICT}, {_BRIEF}
 FROM (
-    SELECT 'all' AS list_name, * FROM {AUDIT_VIEW}
-    UNION ALL SELECT if(prediction, 'fraud', 'non_fraud'), * FROM {AUDIT_VIEW}
-    UNION ALL SELECT 'unlabeled', * FROM {AUDIT_VIEW} WHERE actual_label IS NULL)
+    SELECT 'all' AS list_name, * FROM {AUDIT_ROWS}
+    UNION ALL SELECT if(prediction, 'fraud', 'non_fraud'), * FROM {AUDIT_ROWS}
+    UNION ALL SELECT 'unlabeled', * FROM {AUDIT_ROWS} WHERE actual_label IS NULL)
 QUALIFY row_no BETWEEN 41 AND 60"""
 
 LOOKUP_BY_EITHER_ID = f"""
@@ -79,8 +81,8 @@ WITH wanted AS (
     SELECT prediction_id AS lookup_id FROM label_updates
     UNION SELECT transaction_id FROM label_updates),
 matches AS (
-    SELECT id AS lookup_id, * FROM {AUDIT_VIEW}
-    UNION ALL SELECT transaction_id, * FROM {AUDIT_VIEW})
+    SELECT id AS lookup_id, * FROM {AUDIT_ROWS}
+    UNION ALL SELECT transaction_id, * FROM {AUDIT_ROWS})
 SELECT lookup_id, CASE WHEN id IS NULL THEN 'none' WHEN id = lookup_id THEN 'prediction'
     ELSE 'transaction' END AS matched_on, {_VERDICT}, {_BRIEF}
 FROM wanted LEFT JOIN matches USING (lookup_id) WHERE lookup_id IS NOT NULL
@@ -92,16 +94,16 @@ SELECT {_POSITION} AS row_no, if(prediction = actual_label, 'correct', 'incorrec
     if(prediction = actual_label, NULL, predict_proba) AS predict_proba, prediction_time,
     struct_pack(id := transaction_id, {DETAILS}, created_at := transaction_created_at)
         AS transaction_data
-FROM {AUDIT_VIEW} WHERE actual_label IS NOT NULL"""
+FROM {AUDIT_ROWS} WHERE actual_label IS NOT NULL"""
 
 REVIEWED_PREDICTIONS = f"""
-SELECT {_POSITION} AS row_no, {_VERDICT}, {LOG} FROM {AUDIT_VIEW} WHERE actual_label IS NOT NULL"""
+SELECT {_POSITION} AS row_no, {_VERDICT}, {LOG} FROM {AUDIT_ROWS} WHERE actual_label IS NOT NULL"""
 
 MISCLASSIFIED_PREDICTIONS = f"""
 SELECT {_POSITION} AS row_no, {_VERDICT}, {LOG}
-FROM {AUDIT_VIEW} WHERE actual_label <> prediction"""
+FROM {AUDIT_ROWS} WHERE actual_label <> prediction"""
 
-RISK_INDICATORS = f"SELECT id, transaction_id, {_RISK} FROM {AUDIT_VIEW}"
+RISK_INDICATORS = f"SELECT id, transaction_id, {_RISK} FROM {AUDIT_ROWS}"
 
 PREDICTION_STATS = """
 SELECT list_name, count(id) AS total_predictions, count(actual_label) AS labeled_predictions,

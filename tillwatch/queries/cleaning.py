@@ -13,7 +13,7 @@ _PLACE = ("file_name", "line_no")
 
 
 def clean_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All CSV exports as one typed table, whatever each file calls and how it orders its columns."""
+    """All CSV exports as one typed table, however each file names and orders its columns."""
     return exports.clean_exports(read_input(spark, data_dir, "export_lines"))
 
 
@@ -29,7 +29,9 @@ def validate_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour and weekday of each export row, and whether its time text could be read."""
     rows = exports.with_time_features(clean_export_rows(spark, data_dir))
-    return rows.select(*_PLACE, "amount", "src_acc", "dst_acc", "hour_of_day", "day_of_week", "parsed")
+    return rows.select(
+        *_PLACE, "amount", "src_acc", "dst_acc", "hour_of_day", "day_of_week", "parsed"
+    )
 
 
 def flatten_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +50,5 @@ def normalize_types(spark: SparkSession, data_dir: str, strict: bool = False) ->
     """Every log row's type in normal form. Unknown ones are quarantined, or fail if ``strict``."""
     log = read_input(spark, data_dir, "transaction_log")
     set_aside(Warehouse.scratch(spark), "unknown_types", log, "log_id", validation.unknown_type())
-    return validation.normalize_types(log, strict=strict).select("log_id", "raw_type", "type", "status")
+    normalized = validation.normalize_types(log, strict=strict)
+    return normalized.select("log_id", "raw_type", "type", "status")

@@ -64,7 +64,8 @@ _EXPORT_TEXTS = rf"""(
         WHERE line_no > 1 AND line_text <> '')
     SELECT * REPLACE (if(regexp_matches(transac_type, '^[A-Z_]+\.'),
         split_part(transac_type, '.', -1), transac_type) AS transac_type)
-    FROM (SELECT file_name, line_no, {_PICKED} FROM data_lines LEFT JOIN files USING (file_name)))"""
+    FROM (SELECT file_name, line_no, {_PICKED}
+        FROM data_lines LEFT JOIN files USING (file_name)))"""
 _AS_NUMBERS = ", ".join(
     [f"{decimal_number(name)} AS {name}" for name in ("amount", *_BALANCES)]
     + [f"{integer(name)} AS {name}" for name in ("is_fraud", "is_flagged_fraud")]

@@ -47,7 +47,8 @@ def _measures(pairs: str) -> str:
             abs(sum(r) OVER up_to / n - sum(c) OVER up_to / m) AS gap,
             lead(x) OVER up_to - x AS width, sum(r * x) OVER whole / n AS mean
         FROM counts
-        WINDOW whole AS (PARTITION BY {_COMPARISON}), up_to AS (PARTITION BY {_COMPARISON} ORDER BY x)),
+        WINDOW whole AS (PARTITION BY {_COMPARISON}),
+            up_to AS (PARTITION BY {_COMPARISON} ORDER BY x)),
     statistics AS (
         SELECT {_COMPARISON}, n, m, count(*) AS categories, count(*) FILTER (r = 0) AS unseen,
             sum(p * x) AS reference_mean, sum(q * x) AS current_mean, max(gap) AS ks,

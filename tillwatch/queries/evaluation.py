@@ -7,7 +7,7 @@ from tillwatch.functions.numbers import is_finite
 from tillwatch.operators import evaluation, roc
 from tillwatch.operators.training_sets import usable_examples
 from tillwatch.plans.training import log_past_runs
-from tillwatch.queries.audit import read_audit_view
+from tillwatch.queries.audit import audit_view
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.models import load_model
 from tillwatch.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_approx(spark: SparkSession, data_dir: str, width: float = 0.002) -> DataFrame:
     """The AUC of all stored probabilities against the true classes, within a sure interval."""
-    scored = read_audit_view(spark, data_dir).where(F.col("predict_proba").between(0, 1))
+    scored = audit_view(spark, data_dir).where(F.col("predict_proba").between(0, 1))
     return roc.roc_auc_interval(roc.as_scores(scored, "isfraud", "predict_proba"), width)
 
 
@@ -53,7 +53,7 @@ def run_promotion_log(spark: SparkSession, data_dir: str, min_gain: float = 0.0)
 
 def daily_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review coverage, precision, recall and AUC per ingest date, to see when the model slipped."""
-    dated = read_audit_view(spark, data_dir).where(F.col("ingest_date").isNotNull())
+    dated = audit_view(spark, data_dir).where(F.col("ingest_date").isNotNull())
     scores = roc.as_scores(dated, "actual_label", "predict_proba", "ingest_date")
     areas = roc.roc_auc(scores, ["ingest_date"]).select("ingest_date", "auc")
     return (
@@ -66,7 +66,7 @@ def daily_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_reviewed_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model against the earlier scores, on the very same reviewed predictions."""
     scorers = {"earlier": "predict_proba", "stored_model": "rescored"}
-    reviewed = usable_examples(read_audit_view(spark, data_dir)).where(
+    reviewed = usable_examples(audit_view(spark, data_dir)).where(
         F.col("actual_label").isNotNull() & is_finite(F.col("predict_proba"))
     )
     rescored = reviewed.withColumn("rescored", load_model(spark, data_dir).probability)
@@ -74,4 +74,6 @@ def rescore_reviewed_predictions(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _reviewed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roc.as_scores(read_input(spark, data_dir, "predictions"), "actual_label", "predict_proba")
+    return roc.as_scores(
+        read_input(spark, data_dir, "predictions"), "actual_label", "predict_proba"
+    )

@@ -1,7 +1,7 @@
 """The evaluation queries in DuckDB SQL."""
 
 from tillwatch.queries.shared_sql import (
-    AUDIT_VIEW,
+    AUDIT_ROWS,
     CONFUSION,
     USABLE_TYPE,
     auc_by,
@@ -25,10 +25,10 @@ def _holdout_auc(score: str) -> str:
 
 _DAILY_AUC = auc_by(
     "ingest_date",
-    f"SELECT ingest_date, actual_label AS label, predict_proba AS score FROM {AUDIT_VIEW}",
+    f"SELECT ingest_date, actual_label AS label, predict_proba AS score FROM {AUDIT_ROWS}",
 )
 _RESCORED = model_scores(
-    f"FROM {AUDIT_VIEW}"
+    f"FROM {AUDIT_ROWS}"
     f" WHERE actual_label IS NOT NULL AND isfinite(predict_proba) AND {USABLE_TYPE}",
     "id",
 )
@@ -68,7 +68,7 @@ FROM rises WINDOW along AS (ORDER BY threshold DESC NULLS FIRST)"""
 ROC_AUC = _single_auc("actual_label", "predictions")
 
 # The exact value that the interval of the approximate query has to enclose.
-TRUE_CLASS_AUC = _single_auc("isfraud", f"{AUDIT_VIEW} WHERE predict_proba BETWEEN 0 AND 1")
+TRUE_CLASS_AUC = _single_auc("isfraud", f"{AUDIT_ROWS} WHERE predict_proba BETWEEN 0 AND 1")
 
 RUN_PROMOTION_LOG = f"""
 WITH holdouts AS (
@@ -91,7 +91,7 @@ SELECT cells.*, auc FROM (
     SELECT ingest_date, count(*) AS total_predictions, count(actual_label) AS labeled_count,
         {CONFUSION}, {quality("tp", "tp + fp")} AS fraud_precision,
         {quality("tp", "tp + fn")} AS fraud_recall
-    FROM {AUDIT_VIEW} WHERE ingest_date IS NOT NULL GROUP BY ingest_date) cells
+    FROM {AUDIT_ROWS} WHERE ingest_date IS NOT NULL GROUP BY ingest_date) cells
 LEFT JOIN {_DAILY_AUC} USING (ingest_date)"""
 
 RESCORE_REVIEWED_PREDICTIONS = f"""

@@ -12,7 +12,7 @@ from tillwatch.operators import sampling, training_sets
 from tillwatch.operators.validation import unknown_type
 from tillwatch.plans.screening import set_aside
 from tillwatch.plans.training import report_class_counts
-from tillwatch.queries.audit import read_audit_view
+from tillwatch.queries.audit import audit_view
 from tillwatch.schemas import DETAIL_COLUMNS
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.models import load_features, save_features
@@ -21,7 +21,7 @@ from tillwatch.sources.warehouse import Warehouse
 
 def fraud_first_training_set(spark: SparkSession, data_dir: str, budget: int = 20_000) -> DataFrame:
     """A training set within a row budget that keeps as many of the rare predicted frauds as fit."""
-    chosen = training_sets.frauds_first(read_audit_view(spark, data_dir), budget)
+    chosen = training_sets.frauds_first(audit_view(spark, data_dir), budget)
     return training_sets.with_feedback_label(chosen).select(
         "row_no", "id", *DETAIL_COLUMNS, "isflaggedfraud", "ingest_date", "isfraud", "label_source"
     )
@@ -95,7 +95,9 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return _minority_neighbours(_master_matrix(spark, data_dir), recall=1.0)
 
 
-def minority_neighbours_approx(spark: SparkSession, data_dir: str, recall: float = 0.92) -> DataFrame:
+def minority_neighbours_approx(
+    spark: SparkSession, data_dir: str, recall: float = 0.92
+) -> DataFrame:
     """Five near neighbours each, with less shuffling; at least ``recall`` of them are true ones."""
     return _minority_neighbours(_master_matrix(spark, data_dir), recall)
 

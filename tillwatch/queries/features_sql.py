@@ -1,7 +1,7 @@
 """The feature and training-set queries in DuckDB SQL."""
 
 from tillwatch.queries.shared_sql import (
-    AUDIT_VIEW,
+    AUDIT_ROWS,
     CLEAN_TYPE,
     DAY,
     DETAILS,
@@ -34,17 +34,17 @@ FRAUD_FIRST_TRAINING_SET = f"""
 SELECT row_number() OVER (ORDER BY prediction DESC, {NEWEST_FIRST})::INTEGER AS row_no, id,
     {DETAILS}, isflaggedfraud, ingest_date, coalesce(actual_label, prediction)::INTEGER AS isfraud,
     if(actual_label IS NULL, 'model', 'review') AS label_source
-FROM {AUDIT_VIEW} QUALIFY row_no <= 20000"""
+FROM {AUDIT_ROWS} QUALIFY row_no <= 20000"""
 
 TRAINING_COMPOSITION = f"""
 SELECT source, count(label) AS labeled_rows, count(*) FILTER (label) AS fraud_rows,
     count(*) FILTER (NOT label) AS legitimate_rows, count(DISTINCT label)::INTEGER AS class_count,
     max(ingest_date)::VARCHAR AS training_date,
-    labeled_rows > 0 AND (source = 'predictions' OR NOT EXISTS {AUDIT_VIEW}) AS chosen
+    labeled_rows > 0 AND (source = 'predictions' OR NOT EXISTS {AUDIT_ROWS}) AS chosen
 FROM (VALUES ('predictions'), ('master')) AS sources(source)
 LEFT JOIN (
     SELECT 'predictions' AS source, coalesce(actual_label, prediction) AS label, ingest_date
-    FROM {AUDIT_VIEW}
+    FROM {AUDIT_ROWS}
     UNION ALL SELECT 'master', isfraud, ingest_date FROM all_transactions WHERE isfraud IS NOT NULL
 ) USING (source) GROUP BY source"""
 

@@ -26,7 +26,8 @@ _JUDGED_LINES = f"""(
         WHERE file_name LIKE '%.csv' AND line_text <> ''))"""
 
 PARTITION_LOG_FILES = f"""
-SELECT *, {DAY} AS simulation_day FROM (SELECT {_TYPED} FROM {_JUDGED_LINES} WHERE reason IS NULL)"""
+SELECT *, {DAY} AS simulation_day
+FROM (SELECT {_TYPED} FROM {_JUDGED_LINES} WHERE reason IS NULL)"""
 
 LOG_LINE_REJECTS = f"""
 SELECT file_name, line_no, line_text, reason FROM {_JUDGED_LINES} WHERE reason IS NOT NULL"""

@@ -12,7 +12,8 @@ RESOLVED_LOG = f"""(
 
 MASTER_TABLE_EXTRACT = f"""
 SELECT {_POSITION} AS row_no, * FROM all_transactions
-WHERE created_at BETWEEN TIMESTAMPTZ '2025-10-27 00:00:00Z' AND TIMESTAMPTZ '2025-11-20 00:00:00Z'"""
+WHERE created_at BETWEEN TIMESTAMPTZ '2025-10-27 00:00:00Z'
+    AND TIMESTAMPTZ '2025-11-20 00:00:00Z'"""
 
 LATEST_TRANSACTIONS = f"""
 SELECT {_POSITION}::INTEGER AS row_no, * FROM all_transactions QUALIFY row_no <= 5000"""

@@ -72,7 +72,9 @@ def retrain_and_promote(
 
 def bootstrap_baseline_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the stored model on the master table's true classes, as the baseline to beat."""
-    return training.measure_baseline(Warehouse.scratch(spark, data_dir, "all_transactions", "model"))
+    return training.measure_baseline(
+        Warehouse.scratch(spark, data_dir, "all_transactions", "model")
+    )
 
 
 def train_first_model(

@@ -4,7 +4,9 @@ from tillwatch.queries.cleaning_sql import REQUEST_ELEMENTS, VALIDATE_REQUEST_RE
 from tillwatch.queries.ledger_sql import RESOLVED_LOG
 from tillwatch.queries.shared_sql import CLEAN_TYPE, KEY, USABLE_TYPE, auc_by, model_scores
 
-_SCORED_LOG = model_scores(f"FROM {RESOLVED_LOG} WHERE isfinite(amount) AND {USABLE_TYPE}", "log_id")
+_SCORED_LOG = model_scores(
+    f"FROM {RESOLVED_LOG} WHERE isfinite(amount) AND {USABLE_TYPE}", "log_id"
+)
 _SCORED_RECORDS = model_scores(
     f"FROM {REQUEST_ELEMENTS} ANTI JOIN ({VALIDATE_REQUEST_RECORDS}) USING (request_id, record_no)",
     "request_id, record_no",

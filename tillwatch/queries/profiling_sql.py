@@ -54,7 +54,8 @@ WITH ranges AS (
         min(x) - margin AS lo, max(x) + margin AS hi
     FROM {_MONEY_VALUES} GROUP BY isfraud, column_name),
 counts AS (
-    SELECT isfraud, column_name, least(floor(50 * (x - lo) / (hi - lo)), 49) AS bin_no, count(*) AS n
+    SELECT isfraud, column_name, least(floor(50 * (x - lo) / (hi - lo)), 49) AS bin_no,
+        count(*) AS n
     FROM {_MONEY_VALUES} JOIN ranges USING (isfraud, column_name) GROUP BY ALL)
 SELECT isfraud, column_name, bin_no::INTEGER AS bin_no, lo + bin_no * (hi - lo) / 50 AS bin_low,
     lo + (bin_no + 1) * (hi - lo) / 50 AS bin_high, coalesce(n, 0) AS value_count

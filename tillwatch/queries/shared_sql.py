@@ -16,7 +16,7 @@ BOOLEAN_FLAGS = (
     "coalesce(isfraud <> 0, false) AS isfraud,"
     " coalesce(isflaggedfraud <> 0, false) AS isflaggedfraud"
 )
-AUDIT_VIEW = f"""(
+AUDIT_ROWS = f"""(
     SELECT p.*, {LOG}, ingest_date, t.created_at AS transaction_created_at
     FROM predictions p JOIN all_transactions t ON t.id = p.transaction_id)"""
 NEWEST_FIRST = "prediction_time DESC, id DESC"
@@ -59,7 +59,7 @@ def quality(numerator: str, denominator: str) -> str:
 
 
 def auc_by(group: str, scores: str) -> str:
-    """``auc`` and class sizes per group of ``label`` and ``score`` rows, by the rank-sum formula."""
+    """``auc`` and class sizes per group of ``label`` and ``score`` rows, from rank sums."""
     return f"""(
     SELECT {group}, count(*) FILTER (label) AS fraud_rows,
         count(*) FILTER (NOT label) AS legitimate_rows,

@@ -32,7 +32,12 @@ PARTITIONED_LOG = schema_of(TRANSACTION_LOG, simulation_day=INT)
 # The columns after those of the input tables are lineage; inherited rows have nulls there.
 MASTER = schema_of(TRANSACTIONS, log_id=LONG, origin=STRING)
 STORED_PREDICTIONS = schema_of(
-    PREDICTIONS, log_id=LONG, ingest_date=DATE, model_version=INT, existing_id=LONG, inserted=BOOLEAN
+    PREDICTIONS,
+    log_id=LONG,
+    ingest_date=DATE,
+    model_version=INT,
+    existing_id=LONG,
+    inserted=BOOLEAN,
 )
 LABEL_CHANGES = schema_of(
     prediction_id=LONG,

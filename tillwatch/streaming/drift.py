@@ -25,7 +25,10 @@ _MONITORED_ROWS = T.StructType(
 
 
 def start_monitoring(
-    warehouse: Warehouse, log: DataFrame, every: str | None = None, rules: DriftRules = DEFAULT_RULES
+    warehouse: Warehouse,
+    log: DataFrame,
+    every: str | None = None,
+    rules: DriftRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Maintain the drift history, and the report ``drift_alerts``, from a stream of the log."""
     handle = partial(revise_verdicts, warehouse, rules=rules)
@@ -41,7 +44,9 @@ def revise_verdicts(
     values seen so far are kept in a table partitioned by date. A verdict is redone if either of
     its dates got rows, or if a new date changed its reference.
     """
-    seen = Table(warehouse.spark, f"{warehouse.root}/monitored_rows", _MONITORED_ROWS, "ingest_date")
+    seen = Table(
+        warehouse.spark, f"{warehouse.root}/monitored_rows", _MONITORED_ROWS, "ingest_date"
+    )
     rows = dated_rows(batch)
     extent = Extent.of(rows)
     if not extent.dates:

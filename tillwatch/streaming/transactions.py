@@ -33,7 +33,9 @@ def start_scoring(warehouse: Warehouse, log: DataFrame, every: str | None = None
     that grows, and each batch is scored by the model in service at that moment.
     """
     rows = with_source_file(log)
-    return start_stream(warehouse, "scoring", rows, lambda batch: score_log(warehouse, batch), every)
+    return start_stream(
+        warehouse, "scoring", rows, lambda batch: score_log(warehouse, batch), every
+    )
 
 
 def daily_counts(warehouse: Warehouse) -> Table:
