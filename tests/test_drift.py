@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, day, frame_of, log_row, rows_of, run_sql, write_tables
 from tillwatch.operators import monitoring
+from tillwatch.operators.drift import DriftRules
 from tillwatch.operators.drift_measures import DatePair, distribution_measures
 from tillwatch.operators.ledger import dated_rows
 from tillwatch.plans.monitoring import check_latest_snapshot
@@ -125,6 +126,13 @@ def test_three_drifted_columns_move_the_reference_and_two_do_not(spark, lookahea
     ]
 
 
+def test_ignored_columns_do_not_count_toward_the_verdict(spark):
+    rows = dated_log(spark, *({"nameorig": [f"C{n}{i}" for i in range(9)]} for n in range(2)))
+    rules = DriftRules(ignored_columns=("nameorig", "namedest"))
+    report = monitoring.gated_report(rows, [DatePair(day(1), day(0))], rules)
+    assert rows_of(report, "drift_share") == [(0.0,)] * 6
+
+
 def test_without_training_the_baseline_rolls_forward(spark, warehouse):
     warehouse.snapshots.write(dated_log(spark, {"amount": [1.0, 2.0]}), ["csv"])
     assert check_latest_snapshot(warehouse).isEmpty()

@@ -4,12 +4,13 @@ import json
 import math
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tests.support import amount_model, day, frame_of, log_row, rows_of, stopped_at, write_tables
 from tillwatch.bounded import local_frame
-from tillwatch.plans import auditing, ingestion, master, requests, reviews, scoring
+from tillwatch.plans import auditing, ingestion, loads, master, requests, reviews, scoring
 from tillwatch.schemas import (
     FILE_LINES,
     LABEL_UPDATES,
@@ -95,6 +96,22 @@ def test_ingesting_again_adds_only_rows_that_came_late(warehouse, log):
     assert rows_of(warehouse.quarantine("undated_rows").read(), "log_id") == [(3,)]
 
 
+def test_a_long_backfill_resumes_with_the_unfinished_dates(warehouse, log):
+    rows = log(*(log_row(10 - number, step=24 * number + 1) for number in range(3)))
+    with mock.patch.object(loads, "ROWS_PER_LOAD", 2):
+        with stopped_at("transactions", after_write=True):
+            ingestion.ingest_slices(warehouse, rows)
+        assert rows_of(warehouse.transactions.read(), "ingest_date") == [(day(0),), (day(1),)]
+        ingestion.ingest_slices(warehouse, rows)
+    stored = rows_of(warehouse.transactions.read())
+    assert len({row[0] for row in stored}) == len(stored) == 3
+
+    warehouse.compact()
+    assert rows_of(warehouse.transactions.read()) == stored
+    warehouse.reset()
+    assert warehouse.transactions.read().isEmpty()
+
+
 def test_merging_adds_each_key_once_and_adopts_no_orphan(stocked, log):
     new = [log_row(number, nameorig=f"C{number // 2}") for number in range(10, 16)]
     rows = log(log_row(1), log_row(2, step=25, amount=math.nan), *new)
@@ -125,7 +142,7 @@ def test_scoring_resumes_without_a_second_copy_of_anything(stocked, log):
     ]
     assert len(set(rows_of(stocked.predictions.read(), "id"))) == 7
     assert stocked.transactions.read().count() == 3
-    assert rows_of(scoring.report_scoring(stocked, rows, dates)) == [(day(0), 3, 3, 1)]
+    assert rows_of(scoring.report_scoring(stocked, dates)) == [(day(0), 3, 3, 1)]
     reasons = rows_of(stocked.quarantine("unscorable_rows").read(), "log_id", "reason")
     assert reasons == [(4, "unknown_type"), (5, "non_finite_amount"), (6, "missing_step")]
 

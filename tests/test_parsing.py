@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from tests.support import frame_of, log_row, rows_of
 from tillwatch.bounded import local_frame
 from tillwatch.operators import exports, requests, validation
+from tillwatch.operators.ledger import with_boolean_flags
 from tillwatch.operators.raw_log import parse_log_lines
 from tillwatch.schemas import FILE_LINES, SCORE_REQUESTS, SPELLINGS, TRANSACTION_LOG
 
@@ -61,6 +62,13 @@ def test_rejected_export_rows_name_every_failed_rule(spark):
     assert rows_of(rejected, "line_no", "reason") == [(4, "amount_ok,type_ok"), (5, "balances_ok")]
 
 
+def test_a_table_in_mixed_dialects_gets_the_log_columns(spark):
+    mixed = spark.sql("SELECT 'x' memo, 'n/a' amount, NULL nameOrig, 'C1' src_acc, '3' time_ind")
+    rows = with_boolean_flags(exports.with_log_names(mixed), keep_missing=True)
+    assert rows.columns == ["memo", *SPELLINGS]
+    assert rows_of(rows, "step", "amount", "nameorig", "isfraud") == [(3, None, "C1", None)]
+
+
 def test_a_body_without_a_batch_is_malformed(spark):
     whole = batch({"amount": 1})
     bodies = [None, "", whole[:-1], whole + " x", f"{whole},{whole}", f"[{whole}]", batch()]

@@ -53,7 +53,7 @@ def test_an_unfinished_write_is_invisible(spark, table, pairs):
     with pytest.raises(PySparkException):
         table.replace(failing)
     unmarked = pairs((7, 1)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.partitionBy("part").parquet(f"{table.path}/load=000005-full")
+    unmarked.partitionBy("part").parquet(f"{table.path}/load=000000005-full")
     table.append(pairs((2, 1)))
     assert rows_of(table.read()) == rows_of(table.read([1])) == [(1, 1), (2, 1)]
 
@@ -86,7 +86,7 @@ def test_the_latest_snapshot_is_the_newest_valid_parquet_one(spark, tmp_path):
     write(3, 25, "parquet")
     write(4, 49, "csv")
     for name in ("2025-13-45", "latest"):
-        (tmp_path / "parquet" / "load=000001" / f"ingest_date={name}").mkdir()
+        (tmp_path / "parquet" / "load=000000001" / f"ingest_date={name}").mkdir()
     assert rows_of(store.read_latest(), "log_id", "file_format") == [(3, "parquet")]
     assert store.dates() == [day(0), day(1), day(2)]
     assert rows_of(store.read([*store.dates(), day(9)]), "log_id") == [(1,), (3,), (4,)]

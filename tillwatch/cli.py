@@ -97,6 +97,11 @@ def _delete(warehouse: Warehouse, options: argparse.Namespace) -> None:
     master.delete_date(warehouse, options.date)
 
 
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rewrite the tables that streams append to into few files."""
+    warehouse.compact()
+
+
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> StreamingQuery:
     """Process the Parquet files that arrive in a folder."""
     start, schema = _FILE_STREAMS[options.kind]
@@ -156,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     job("label", _label).add_argument("updates", help="Parquet table of label requests")
     job("audit", _audit).add_argument("--export", action="store_true")
     job("delete", _delete).add_argument("date", type=date.fromisoformat)
+    job("compact", _compact)
     job("publish", _publish, log)
     job("loop", _loop, trees, cadence)
     stream = job("stream", _stream, cadence)

@@ -30,9 +30,9 @@ def day_of_date(ingest_date: date, first_date: date = FIRST_DATE) -> int:
     return (ingest_date - first_date).days
 
 
-def in_day(step: Column, day: int) -> Column:
-    """True for the steps of one day, as a range that file scans can push down."""
-    return step.between(STEPS_PER_DAY * day + 1, STEPS_PER_DAY * (day + 1))
+def in_days(step: Column, first: int, last: int) -> Column:
+    """True for the steps of the days ``first`` to ``last``, as a range that scans can push down."""
+    return step.between(STEPS_PER_DAY * first + 1, STEPS_PER_DAY * (last + 1))
 
 
 def utc_date(timestamp: Column) -> Column:

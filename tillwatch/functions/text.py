@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.schemas import KNOWN_TYPES, RISKY_TYPES
 
-# Every white space character; Unicode has none above the ideographic space, U+3000.
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Unicode white space at either end. The look-behind keeps long inner runs from being rescanned.
+_PADDING = r"(?U)\A\s++|\s(?<!\s\s)\s*+\z"
 
 # Possessive quantifiers keep very long fields from overflowing the regex engine's stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -17,7 +17,7 @@ _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 
 def trimmed(text: Column) -> Column:
     """The text without leading and trailing white space; null if nothing is left."""
-    return F.nullif(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit(""))
+    return F.nullif(F.regexp_replace(text, _PADDING, ""), F.lit(""))
 
 
 def normalized_type(raw_type: Column) -> Column:

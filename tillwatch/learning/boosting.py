@@ -21,6 +21,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.bounded import literal_array, with_few_partitions
 from tillwatch.functions.draws import DEFAULT_SEED
 from tillwatch.learning.trees import Node
 from tillwatch.session import materialize, parallelism
@@ -61,13 +62,39 @@ class BoostSettings:
 DEFAULT_SETTINGS = BoostSettings()
 
 
-def fit_trees(examples: DataFrame, features: Sequence[str], settings: BoostSettings) -> list[Node]:
-    """Fit trees to a boolean ``label`` and the complete columns ``features``.
+class _Forest(RandomForestRegressionModel):
+    # PySpark would wrap every tree in a Python object, which can take longer than growing them.
+    trees = None
+
+
+class _ForestRegressor(RandomForestRegressor):
+    def _create_model(self, java_model: object) -> _Forest:
+        return _Forest(java_model)
+
+
+def bin_borders(examples: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """Where to cut each feature. Each class places half of the borders, however rare it is.
+
+    A frequent value, such as a zero balance, gets a bin to itself.
+    """
+    shares = literal_array([2 * i / bins for i in range(1, bins // 2)], "double")
+    sketches = (F.percentile_approx(F.col(f).cast("double"), shares, 20 * bins) for f in features)
+    classes = with_few_partitions(examples).groupBy("label").agg(*sketches).collect()
+    borders = {}
+    for place, name in enumerate(features, 1):
+        quantiles = Counter(value for row in classes for value in row[place])
+        closing = (value + 1e-9 * (1 + abs(value)) for value, n in quantiles.items() if n > 1)
+        borders[name] = sorted({*quantiles, *closing})
+    return borders
+
+
+def fit_trees(
+    examples: DataFrame, borders: Mapping[str, list[float]], settings: BoostSettings
+) -> list[Node]:
+    """Fit trees to a boolean ``label`` and complete features, reading the examples only once.
 
     At scoring time a missing value takes the path of 0, the mean of a standardized feature.
     """
-    examples = materialize(examples.selectExpr("label", *(f"double({f}) AS {f}" for f in features)))
-    borders = _bin_borders(examples, features, settings.bins)
     cells = _cells(examples, borders)
     nodes: list[Node] = []
     for first_tree in range(0, settings.trees, settings.trees_per_stage):
@@ -82,26 +109,13 @@ def fit_trees(examples: DataFrame, features: Sequence[str], settings: BoostSetti
     return nodes
 
 
-def _bin_borders(examples: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
-    """Each feature's quantiles. A frequent value, such as a zero balance, gets a bin to itself."""
-    shares = [(i + 1) / bins for i in range(bins - 1)]
-    borders = {}
-    for name, quantiles in zip(
-        features, examples.approxQuantile(list(features), shares, 0.05 / bins), strict=True
-    ):
-        frequent = (value for value, times in Counter(quantiles).items() if times > 1)
-        closing = (value + 1e-9 * (1 + abs(value)) for value in frequent)
-        borders[name] = sorted({*quantiles, *closing})
-    return borders
-
-
 def _cells(examples: DataFrame, borders: Mapping[str, list[float]]) -> DataFrame:
     """One row per occupied combination of bins, with its ``rows`` and ``frauds``."""
     bins = [f"{name}_bin" for name in borders]
     splits = [[-math.inf, *inner, math.inf] for inner in borders.values()]
     counted = materialize(
         Bucketizer(splitsArray=splits, inputCols=list(borders), outputCols=bins)
-        .transform(examples)
+        .transform(examples.select("label", *borders))
         .selectExpr("label", *(f"int({name}) AS {name}" for name in bins))
         .groupBy(*bins)
         .agg(F.count("*").alias("rows"), F.count_if("label").alias("frauds"))
@@ -116,9 +130,7 @@ def _cells(examples: DataFrame, borders: Mapping[str, list[float]]) -> DataFrame
     )
 
 
-def _fit_stage(
-    cells: DataFrame, size: int, seed: int, settings: BoostSettings
-) -> RandomForestRegressionModel:
+def _fit_stage(cells: DataFrame, size: int, seed: int, settings: BoostSettings) -> _Forest:
     """Fit a forest whose every leaf is its rows' summed gradient over their summed curvature."""
     steps = (
         cells.selectExpr("*", "1 / (1 + exp(-margin)) AS p")
@@ -127,7 +139,7 @@ def _fit_stage(
         .selectExpr("features", "weight", "gradient / weight AS step")
     )
     total_weight = steps.agg(F.sum("weight")).first()[0]
-    return RandomForestRegressor(
+    return _ForestRegressor(
         labelCol="step",
         weightCol="weight",
         numTrees=size,
@@ -143,10 +155,7 @@ def _fit_stage(
 
 
 def _export(
-    forest: RandomForestRegressionModel,
-    borders: Mapping[str, list[float]],
-    first_tree: int,
-    scale: float,
+    forest: _Forest, borders: Mapping[str, list[float]], first_tree: int, scale: float
 ) -> list[Node]:
     """Read a forest's nodes from its description, which lists them depth first and in full."""
     entries, names = iter(_SPLIT_OR_LEAF.findall(forest.toDebugString)), list(borders)

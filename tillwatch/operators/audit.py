@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import fixed_decimals, nan_to_null
 from tillwatch.functions.risk import risk_band, risk_indicators
-from tillwatch.operators.ordering import first_per_key, number_rows, top_rows, top_rows_per_group
+from tillwatch.operators.ordering import (
+    first_per_key,
+    number_rows,
+    row_range,
+    top_rows,
+    top_rows_per_group,
+)
 from tillwatch.schemas import DETAIL_COLUMNS, LOG_COLUMNS, PREDICTIONS
 
 REPORT_TEXTS = ("amount_text", "probability_text", "percent_text", "label_status")
@@ -52,10 +58,16 @@ def with_label_status(view: DataFrame, label_filter: str) -> DataFrame:
     return view
 
 
-def class_list(view: DataFrame, fraud: bool, label_filter: str = "all") -> DataFrame:
+def class_list(
+    view: DataFrame,
+    fraud: bool,
+    label_filter: str = "all",
+    limit: int | None = None,
+    offset: int = 0,
+) -> DataFrame:
     """One class's predictions, newest first, with a ``display_index`` given after filtering."""
     rows = with_label_status(view.where(F.col("prediction") == fraud), label_filter)
-    return number_rows(rows, newest_first(), "display_index")
+    return row_range(rows, newest_first(), limit, offset, "display_index")
 
 
 def with_report_text(view: DataFrame) -> DataFrame:

@@ -8,7 +8,14 @@ from tillwatch.functions.dates import written_date, written_hour
 from tillwatch.functions.numbers import parse_decimal, parse_integer
 from tillwatch.functions.text import csv_fields, csv_unquoted, trimmed
 from tillwatch.operators.validation import Screened, split_by_reason
-from tillwatch.schemas import FLAG_COLUMNS, KNOWN_TYPES, LOG_FIELDS, MONEY_COLUMNS
+from tillwatch.schemas import (
+    FLAG_COLUMNS,
+    KNOWN_TYPES,
+    LOG_COLUMNS,
+    LOG_FIELDS,
+    MONEY_COLUMNS,
+    LogField,
+)
 
 EXPORT_COLUMNS = tuple(field.alias for field in LOG_FIELDS)
 STRICT_RULES = ("amount_ok", "type_ok", "balances_ok")
@@ -50,6 +57,23 @@ def clean_exports(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_log_names(rows: DataFrame) -> DataFrame:
+    """Give a table in either naming dialect the typed log columns, keeping its other columns.
+
+    Each log column comes from the column of its own name, and from its alias where that is
+    absent, null or unfit for the column's type. Without either it is null.
+    """
+    present = {name.lower() for name in rows.columns}
+
+    def merged(field: LogField) -> Column:
+        sources = [F.col(name) for name in (field.name, field.alias) if name in present]
+        typed = (source.try_cast(field.data_type) for source in sources or [F.lit(None)])
+        return F.coalesce(*typed).alias(field.name)
+
+    others = (name for name in rows.columns if name.lower() not in (*LOG_COLUMNS, *EXPORT_COLUMNS))
+    return rows.select(*others, *map(merged, LOG_FIELDS))
+
+
 def with_strict_checks(texts: DataFrame) -> DataFrame:
     """Add one never-null boolean per strict rule, and ``is_valid`` for all."""
     balances = [F.col(name) for name in _MONEY if name != "amount"]

@@ -47,10 +47,9 @@ def unpack_requests(requests: DataFrame) -> DataFrame:
     )
     # As text, a JSON number and a string that holds it look alike, and JSON null is absent.
     as_texts = "struct<" + ", ".join(f"{name}: string" for name in _READ_FIELDS) + ">"
-    fitting = F.struct(*(_fitting_value(*field).alias(field[0]) for field in _READ_FIELDS.items()))
-    read = elements.withColumn("given", F.col("record").try_cast(as_texts)).withColumn(
-        "fitting", fitting
-    )
+    texts = elements.withColumn("given", F.col("record").try_cast(as_texts))
+    fitting = (_fitting_value(name, kind).alias(name) for name, kind in _READ_FIELDS.items())
+    read = texts.withColumn("fitting", F.struct(*fitting))
     checked = F.struct(
         F.col("given").isNotNull().alias("is_object"),
         *(_log_column(field).alias(field.name) for field in LOG_FIELDS),
@@ -95,8 +94,8 @@ def _fitting_value(name: str, kind: str) -> Column:
     if kind == "integer":
         return whole_or_null(parse_decimal(text))
     if kind == "string":
-        json_kind = F.schema_of_variant(F.try_variant_get("record", f"$.{name}", "variant"))
-        return F.when(json_kind == "STRING", text)
+        # Of all JSON values, only a string can be read as bytes.
+        return F.try_variant_get("record", f"$.{name}", "binary").cast("string")
     return written_date(text, allow_time=kind == "time")
 
 

@@ -23,6 +23,7 @@ REQUEST_SUMMARIES = schema_of(
     rejected_records=LONG,
     predicted_frauds=LONG,
     max_proba=DOUBLE,
+    responses_load=STRING,
 )
 
 _AS_SENT = ("request_id", "record_no", "record", "problems")
@@ -34,7 +35,7 @@ def responses(warehouse: Warehouse) -> Table:
 
 
 def request_summaries(warehouse: Warehouse) -> Table:
-    """One row per request that has been dealt with."""
+    """One row per request that has been dealt with, naming the load that has its responses."""
     return Table(warehouse.spark, f"{warehouse.root}/request_summaries", REQUEST_SUMMARIES)
 
 
@@ -54,8 +55,11 @@ def answer_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """
     model = warehouse.models.load(warehouse.models.serving())
     summaries = request_summaries(warehouse)
-    distinct = requests.dropDuplicates(["request_id"])
-    unanswered = distinct.join(summaries.read(), "request_id", "left_anti")
+    if summaries.is_written():
+        # Ids rise over time, so this bound lets the scan skip nearly all earlier summaries.
+        first_id = requests.agg(F.min("request_id")).first()[0]
+        answered = summaries.read().where(F.col("request_id") >= first_id)
+        requests = requests.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
     valid = is_valid_record()
     results = {
         "type": normalized_type(F.col("type")),
@@ -64,16 +68,17 @@ def answer_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         "prediction": F.col("prediction").cast("int"),
     }
     records = materialize(
-        model.score(unpack_requests(unanswered)).select(
+        model.score(unpack_requests(requests)).select(
             *_AS_SENT, *(F.when(valid, value).alias(name) for name, value in results.items())
         )
     )
     answers = records.where(valid).withColumn("record", F.parse_json("record"))
     rejects = records.where(~valid).drop(*results)
-    run_together(
+    settled = summaries.high_water_mark("responses_load")
+    load, _ = run_together(
         warehouse.spark,
-        lambda: responses(warehouse).append_new(answers, ["request_id"]),
+        lambda: responses(warehouse).append_new(answers, ["request_id"], after=settled),
         lambda: warehouse.quarantine("requests").append_new(rejects, ["request_id"]),
     )
-    summaries.append(summarize_requests(records))
+    summaries.append(summarize_requests(records).withColumn("responses_load", F.lit(load)))
     return records

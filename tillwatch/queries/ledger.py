@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import ledger, validation
-from tillwatch.operators.ordering import number_rows, top_rows
+from tillwatch.operators.ordering import row_range, top_rows
 from tillwatch.plans.master import delete_date, merge_log
 from tillwatch.plans.screening import separate
 from tillwatch.schemas import LOG_COLUMNS, PREDICTIONS, TRANSACTIONS
@@ -20,6 +20,8 @@ def master_table_extract(
     start: datetime | None = datetime(2025, 10, 27, tzinfo=UTC),
     end: datetime | None = datetime(2025, 11, 20, tzinfo=UTC),
     *,
+    limit: int | None = None,
+    offset: int = 0,
     location: str | None = None,
     source_format: str = "parquet",
     **options: str,
@@ -31,7 +33,8 @@ def master_table_extract(
     """
     location = location or input_path(data_dir, "all_transactions")
     master = read_source(spark, TRANSACTIONS, location, source_format, **options)
-    rows = number_rows(ledger.created_between(master, start, end), ledger.newest_created_first())
+    created = ledger.created_between(master, start, end)
+    rows = row_range(created, ledger.newest_created_first(), limit, offset)
     return rows.select("row_no", *TRANSACTIONS.names)
 
 

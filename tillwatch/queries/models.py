@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.bounded import local_frame
 from tillwatch.learning.boosting import DEFAULT_SETTINGS, BoostSettings
+from tillwatch.operators.exports import clean_exports, with_log_names
 from tillwatch.operators.requests import WHOLE_BODY, is_valid_record
-from tillwatch.operators.validation import unscorable
+from tillwatch.operators.validation import split_by_reason, unscorable
 from tillwatch.plans import scoring, training
 from tillwatch.plans.daily import run_day
 from tillwatch.plans.requests import answer_requests
@@ -28,7 +29,7 @@ def score_daily_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every day of the log with the stored model, linking each row to its transaction."""
     warehouse = Warehouse.scratch(spark, data_dir, "all_transactions", "model")
     log = with_source_file(read_input(spark, data_dir, "transaction_log"))
-    scoring.report_scoring(warehouse, log, scoring.score_log(warehouse, log))
+    scoring.report_scoring(warehouse, scoring.score_log(warehouse, log))
     return warehouse.predictions.read().select(
         "log_id",
         "ingest_date",
@@ -51,6 +52,13 @@ def score_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model's verdict on every scorable row of the CSV exports."""
+    rows = with_log_names(clean_exports(read_input(spark, data_dir, "export_lines")))
+    scored = load_model(spark, data_dir).score(split_by_reason(rows, unscorable()).accepted)
+    return scored.select("file_name", "line_no", "amount", "predict_proba", "prediction")
+
+
 def retrain_and_promote(
     spark: SparkSession, data_dir: str, settings: BoostSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -1,8 +1,13 @@
 """The queries that score with the stored model, in DuckDB SQL."""
 
-from tillwatch.queries.cleaning_sql import REQUEST_ELEMENTS, VALIDATE_REQUEST_RECORDS
+from tillwatch.queries.cleaning_sql import (
+    CLEAN_EXPORT_ROWS,
+    REQUEST_ELEMENTS,
+    VALIDATE_REQUEST_RECORDS,
+)
 from tillwatch.queries.ledger_sql import RESOLVED_LOG
 from tillwatch.queries.shared_sql import CLEAN_TYPE, KEY, USABLE_TYPE, auc_by, model_scores
+from tillwatch.schemas import LOG_FIELDS
 
 _SCORED_LOG = model_scores(
     f"FROM {RESOLVED_LOG} WHERE isfinite(amount) AND {USABLE_TYPE}", "log_id"
@@ -11,6 +16,12 @@ _SCORED_RECORDS = model_scores(
     f"FROM {REQUEST_ELEMENTS} ANTI JOIN ({VALIDATE_REQUEST_RECORDS}) USING (request_id, record_no)",
     "request_id, record_no",
 )
+_UNDER_LOG_NAMES = ", ".join(f"{field.alias} AS {field.name}" for field in LOG_FIELDS)
+_SCORED_EXPORTS = model_scores(
+    f"FROM (SELECT file_name, line_no, {_UNDER_LOG_NAMES} FROM ({CLEAN_EXPORT_ROWS}))"
+    f" WHERE isfinite(amount) AND {USABLE_TYPE}",
+    "file_name, line_no",
+)
 _SCORED_MASTER = model_scores(f"FROM all_transactions WHERE {USABLE_TYPE}", "id")
 _BASELINE = auc_by(
     "run_id",
@@ -31,6 +42,10 @@ SELECT request_id, record_no, if(probability IS NULL, 'rejected', 'scored') AS s
 FROM (SELECT request_id, record_no FROM {REQUEST_ELEMENTS})
 LEFT JOIN {_SCORED_RECORDS} USING (request_id, record_no)"""
 
+SCORE_EXPORT_ROWS = f"""
+SELECT file_name, line_no, amount, probability AS predict_proba, probability >= 0.5 AS prediction
+FROM {_SCORED_EXPORTS}"""
+
 BOOTSTRAP_BASELINE_AUC = f"""
 SELECT 'bootstrap' AS run_id, coalesce(max(fraud_rows + legitimate_rows), 0) AS labeled_rows,
     coalesce(max(fraud_rows), 0) AS fraud_rows, max(auc) AS val_auc

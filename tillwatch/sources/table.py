@@ -3,8 +3,8 @@
 A plain append can leave half its files behind, and a plain overwrite loses the old rows before
 the new ones are safe. So each write, a *load*, goes to a new folder::
 
-    <table>/load=000001/...             appended rows
-    <table>/load=000002-full/...        replaces everything before it
+    <table>/load=000000001/...          appended rows
+    <table>/load=000000002-full/...     replaces everything before it
 
 Readers take the loads that have Spark's ``_SUCCESS`` marker, from the newest full one onwards.
 Nothing is changed in place or deleted. A table has one writer at a time.
@@ -68,12 +68,9 @@ class Table:
 
     def partition_folders(self) -> dict[str, list[str]]:
         """For each partition value, as text, the folders that hold it, oldest first."""
-        loads = {load: [] for load in self._live_loads()}
+        live, by_value = set(self._live_loads()), {}
         for folder in files.list_matching(self.spark, self.path, f"load=*/{self.partition_by}=*"):
-            loads.get(folder.partition("/")[0], []).append(folder)
-        by_value: dict[str, list[str]] = {}
-        for folders in loads.values():
-            for folder in folders:
+            if folder.partition("/")[0] in live:
                 by_value.setdefault(folder.rpartition("=")[2], []).append(folder)
         return by_value
 
@@ -94,19 +91,26 @@ class Table:
         """
         return self._write(rows, "", clustered)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet, so that a second call changes nothing."""
-        if self.base is not None or self.is_written():
-            stored = self.read().select(*key)
-            rows = rows.join(stored, list(key), "left_anti").select(rows.columns)
-        self.append(rows)
+    def append_new(self, rows: DataFrame, key: Sequence[str], after: str | None = None) -> str:
+        """Add the rows whose key is not stored yet, so that a second call changes nothing.
+
+        If the caller knows that no load up to ``after`` has any of the keys, those are not read.
+        """
+        if after is None:
+            stored = self.read() if self.base is not None or self.is_written() else None
+        else:
+            later = [load for load in self._live_loads() if load > after]
+            stored = self.read_folders(later) if later else None
+        if stored is not None:
+            rows = rows.join(stored.select(*key), list(key), "left_anti").select(rows.columns)
+        return self.append(rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from this table, its whole content, and read it back."""
         self._write(rows, _FULL, clustered=False)
         return self.read()
 
-    def high_water_mark(self, column: str) -> int | None:
+    def high_water_mark(self, column: str) -> int | str | None:
         """The greatest value ever stored in a column that rises from one append to the next.
 
         Only the newest loads are scanned. Rows dropped by a replacement still count, so that
@@ -133,14 +137,14 @@ class Table:
         if self.partition_by:
             target = target.partitionBy(self.partition_by)
         started = files.list_matching(self.spark, self.path, "load=*")
-        load = f"load={max(map(_load_number, started), default=0) + 1:06d}{suffix}"
+        load = f"load={max(map(_load_number, started), default=0) + 1:09d}{suffix}"
         target = target.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         target.save(f"{self.path}/{load}")
         return load
 
     def _finished_loads(self) -> list[str]:
         markers = files.list_matching(self.spark, self.path, "load=*/_SUCCESS")
-        return sorted((marker.partition("/")[0] for marker in markers), key=_load_number)
+        return [marker.partition("/")[0] for marker in markers]
 
     def _live_loads(self) -> list[str]:
         loads = self._finished_loads()

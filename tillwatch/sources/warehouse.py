@@ -107,9 +107,19 @@ class Warehouse:
         for table in (self.transactions, self.predictions, self.models.runs):
             table.create()
 
-    def report(self, name: str, file_format: str = "parquet") -> Table:
+    def reset(self) -> None:
+        """Empty the master table, the predictions and their labels. Models and runs stay."""
+        for table in (self.labels, self.predictions, self.transactions):
+            table.replace(table.read().limit(0))
+
+    def compact(self) -> None:
+        """Rewrite the tables that streams append to, each as a single load of large files."""
+        for table in (self.labels, self.predictions, self.transactions):
+            table.replace(table.read())
+
+    def report(self, name: str) -> Table:
         """A table of results for people or for other systems."""
-        return Table(self.spark, f"{self.root}/reports/{name}", file_format=file_format)
+        return Table(self.spark, f"{self.root}/reports/{name}")
 
     def quarantine(self, name: str) -> Table:
         """A table of rows that a job could not use, kept so that they can be repaired."""

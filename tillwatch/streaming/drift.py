@@ -12,7 +12,7 @@ from tillwatch.bounded import MAX_DATES, collect_bounded
 from tillwatch.operators.drift import DEFAULT_RULES, DriftRules
 from tillwatch.operators.ledger import dated_rows
 from tillwatch.operators.monitoring import MONITORED_COLUMNS, PlannedCheck, plan_history
-from tillwatch.plans.master import Extent
+from tillwatch.plans.loads import Portion
 from tillwatch.plans.monitoring import dates_needed, record_checks
 from tillwatch.sources.snapshots import SNAPSHOT_ROWS
 from tillwatch.sources.table import Table
@@ -47,17 +47,16 @@ def revise_verdicts(
     seen = Table(
         warehouse.spark, f"{warehouse.root}/monitored_rows", _MONITORED_ROWS, "ingest_date"
     )
-    rows = dated_rows(batch)
-    extent = Extent.of(rows)
-    if not extent.dates:
+    arrived = Portion.of(dated_rows(batch))
+    if not arrived.dates:
         return
-    seen.append(extent.not_yet_in(seen, rows))
+    seen.append(arrived.missing_from(seen).rows)
 
     history = warehouse.drift_history
     recorded = history.read().select(*PlannedCheck._fields)
     standing = {PlannedCheck(*row) for row in collect_bounded(recorded, MAX_DATES, "verdicts")}
     dates = sorted(map(date.fromisoformat, seen.partition_folders()))
-    touched = set(extent.dates)
+    touched = set(arrived.dates)
     stale = [
         check
         for check in plan_history(dates, warehouse.models.runs.read())

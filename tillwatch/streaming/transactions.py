@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.labels import flag_is_set
 from tillwatch.operators.ledger import dated_rows
 from tillwatch.plans.ingestion import quarantine_undated
+from tillwatch.plans.loads import Portion
 from tillwatch.plans.master import append_transactions
 from tillwatch.plans.scoring import score_log
 from tillwatch.schemas import DATE, LONG, schema_of
@@ -21,7 +22,7 @@ def start_ingest(warehouse: Warehouse, log: DataFrame, every: str | None = None)
 
     def ingest(batch: DataFrame) -> None:
         quarantine_undated(warehouse, batch)
-        append_transactions(warehouse, dated_rows(batch))
+        append_transactions(warehouse, Portion.of(dated_rows(batch)))
 
     return start_stream(warehouse, "ingest", with_source_file(log), ingest, every)
 
