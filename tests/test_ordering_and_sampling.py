@@ -1,6 +1,7 @@
 """Row numbers, order statistics, splits and samples, against plain sorting."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -34,12 +35,22 @@ def test_rows_are_numbered_across_partitions(rows):
 
 
 @pytest.mark.parametrize(
-    ("limit", "offset", "ids"),
-    [(2, 3, [3, 4]), (0, 0, []), (None, SIZE - 1, [SIZE - 1]), (10**6, SIZE - 1, [SIZE - 1])],
+    ("limit", "offset", "numbers"),
+    [(2, 3, [4, 5]), (0, 0, []), (None, SIZE - 1, [SIZE]), (10**6, SIZE - 1, [SIZE])],
 )
-def test_a_range_keeps_its_row_numbers(rows, limit, offset, ids):
+def test_a_range_keeps_its_row_numbers(rows, limit, offset, numbers):
     part = ordering.row_range(rows, ["id"], limit, offset)
-    assert rows_of(part, "row_no", "id") == [(i + 1, i) for i in ids]
+    assert rows_of(part, "row_no", "id") == [(number, SIZE - number) for number in numbers]
+
+
+@pytest.mark.parametrize("floor_place", [150, 1], ids=["good_floor", "floor_too_high"])
+@pytest.mark.parametrize("key", ["timestamp_micros(score)", "if(id % 9 = 0, score, NULL)"])
+def test_a_long_top_list_is_exact(rows, key, floor_place):
+    keyed = rows.selectExpr("id", f"{key} AS key")
+    with mock.patch.object(ordering, "_FLOOR_PLACE", floor_place):
+        top = ordering.top_rows(keyed, ["key", "id"], 1500)
+    ascending = [row_id for _, row_id in rows_of(keyed, "key", "id")]
+    assert rows_of(top, "row_no", "id") == list(enumerate(ascending[::-1][:1500], 1))
 
 
 @pytest.mark.parametrize("count", [3, 1200])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import fixed_decimals, nan_to_null
 from tillwatch.functions.risk import risk_band, risk_indicators
 from tillwatch.operators.ordering import (
+    descending,
     first_per_key,
     number_rows,
     row_range,
@@ -18,6 +19,7 @@ from tillwatch.operators.ordering import (
 )
 from tillwatch.schemas import DETAIL_COLUMNS, LOG_COLUMNS, PREDICTIONS
 
+RECENCY = ("prediction_time", "id")
 REPORT_TEXTS = ("amount_text", "probability_text", "percent_text", "label_status")
 
 
@@ -41,12 +43,14 @@ def audit_view(predictions: DataFrame, transactions: DataFrame, *carried: str) -
 
 def newest_first() -> list[Column]:
     """The order of the audit lists."""
-    return [F.desc("prediction_time"), F.desc("id")]
+    return descending(RECENCY)
 
 
-def most_suspicious_first() -> list[Column]:
-    """Highest probability first, NaN last, ties newest first."""
-    return [nan_to_null(F.col("predict_proba")).desc_nulls_last(), *newest_first()]
+def most_suspicious(view: DataFrame, size: int, rank_name: str) -> DataFrame:
+    """The pending predictions with the highest probability; NaN comes last, ties newest first."""
+    pending = with_label_status(view, "pending")
+    ranked = pending.withColumn("suspicion", nan_to_null(F.col("predict_proba")))
+    return top_rows(ranked, ["suspicion", *RECENCY], size, rank_name).drop("suspicion")
 
 
 def with_label_status(view: DataFrame, label_filter: str) -> DataFrame:
@@ -67,7 +71,7 @@ def class_list(
 ) -> DataFrame:
     """One class's predictions, newest first, with a ``display_index`` given after filtering."""
     rows = with_label_status(view.where(F.col("prediction") == fraud), label_filter)
-    return row_range(rows, newest_first(), limit, offset, "display_index")
+    return row_range(rows, RECENCY, limit, offset, "display_index")
 
 
 def with_report_text(view: DataFrame) -> DataFrame:
@@ -92,13 +96,7 @@ def with_risk(view: DataFrame) -> DataFrame:
 def review_queue(view: DataFrame, size: int = 50) -> DataFrame:
     """The most suspicious pending frauds, with their place among all predicted frauds."""
     frauds = number_rows(view.where("prediction"), newest_first(), "original_index")
-    pending = with_label_status(frauds, "pending")
-    return with_risk(top_rows(pending, most_suspicious_first(), size, "queue_rank"))
-
-
-def top_unlabeled(view: DataFrame, size: int = 20) -> DataFrame:
-    """The most suspicious pending predictions of either class, with their ``case_rank``."""
-    return top_rows(with_label_status(view, "pending"), most_suspicious_first(), size, "case_rank")
+    return with_risk(most_suspicious(frauds, size, "queue_rank"))
 
 
 def misclassified(view: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.session import parallelism
 
 _MIN_BUCKETS = 64
-_BORDER_SAMPLE_SHARE = 0.01
+_SAMPLES_PER_BUCKET = 20
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -28,16 +29,17 @@ def with_buckets_at(values: DataFrame, borders: Iterable[float]) -> DataFrame:
     return bucketed.withColumn("bucket", F.coalesce(F.col("bucket").cast("int"), F.lit(0)))
 
 
-def even_borders(values: DataFrame) -> list[float]:
-    """Borders that cut the column ``value`` into buckets of about equal size.
+def even_borders(values: DataFrame, size: int) -> list[float]:
+    """Borders that cut the column ``value``, of at most ``size`` rows, into even buckets.
 
-    They are read off a sample. That affects only how evenly later work is spread: every row
-    still lands in a bucket, and results are exact for any borders.
+    They are read off a small sample. That affects only how evenly later work is spread: every
+    row still lands in a bucket, and results are exact for any borders.
     """
-    buckets = bucket_count(values.sparkSession)
-    shares = [i / buckets for i in range(1, buckets)]
-    sample = values.select("value").sample(fraction=_BORDER_SAMPLE_SHARE, seed=0)
-    return sample.approxQuantile("value", shares, 0.25 / buckets)
+    sample_size = _SAMPLES_PER_BUCKET * bucket_count(values.sparkSession)
+    if size <= sample_size:
+        return []
+    sample = values.select("value").sample(fraction=sample_size / size, seed=0).toArrow()
+    return np.sort(sample["value"])[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET].tolist()
 
 
 def values_at_ranks(

@@ -13,6 +13,9 @@ from tillwatch.functions.labels import flag_is_set
 from tillwatch.operators.ordering import first_per_key
 from tillwatch.schemas import FLAG_COLUMNS, NATURAL_KEY
 
+# Many master rows share a creation time, so the id decides which of them is newer.
+CREATION = ("created_at", "id")
+
 
 def dated_rows(log: DataFrame) -> DataFrame:
     """The log rows that have a step, each under its step's ``ingest_date`` however late it came."""
@@ -30,11 +33,6 @@ def with_boolean_flags(log: DataFrame, *, keep_missing: bool = False) -> DataFra
     )
 
 
-def newest_created_first() -> list[Column]:
-    """The order in which master rows are listed."""
-    return [F.desc_nulls_last("created_at"), F.desc("id")]
-
-
 def created_between(
     transactions: DataFrame, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:

@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 from tillwatch.bounded import literal_array, lookup_side, with_few_partitions
 from tillwatch.session import materialize
 
-# Longer lists than this are cut from a distributed sort instead of being merged in one task.
-MAX_MERGED_ROWS = 50_000
+# Spark's top-k merges k rows from every partition in one task, which suits only short lists.
+MAX_MERGED_ROWS = 1000
+
+# A longer list is cut at a floor. It is found in a sample in which the list is expected to have
+# the first number of rows, at the second number's place, so that it errs on the low side.
+_SAMPLED_LIST_ROWS = 100
+_FLOOR_PLACE = 150
 
 # monotonically_increasing_id() puts the partition above this many bits of row position.
 _POSITION_BITS = 33
@@ -30,28 +35,41 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str = "ro
     return placed.withColumn(name, literal_array(list(starts), "bigint")[partition] + position)
 
 
-def top_rows(
-    frame: DataFrame, order: Sequence[Column | str], count: int | None, name: str = "row_no"
-) -> DataFrame:
-    """The first ``count`` rows in the given order, numbered from 1; ``None`` means all rows."""
-    if count is None:
-        return number_rows(frame, order, name)
-    if count > MAX_MERGED_ROWS:
-        return number_rows(frame, order, name).where(F.col(name) <= count)
-    head = with_few_partitions(frame).orderBy(*order).limit(count)
-    return head.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+def descending(keys: Sequence[str]) -> list[Column]:
+    """The order with the greatest keys first and nulls last."""
+    return [F.desc_nulls_last(key) for key in keys]
+
+
+def top_rows(frame: DataFrame, keys: Sequence[str], count: int, name: str = "row_no") -> DataFrame:
+    """The ``count`` rows with the greatest keys, numbered from 1 in an int column.
+
+    For a long list, only the rows above an estimated floor are sorted. Should they turn out to
+    be too few, all rows are, so the result is exact either way.
+    """
+    order = descending(keys)
+    if count <= MAX_MERGED_ROWS:
+        head = with_few_partitions(frame).orderBy(*order).limit(count)
+        return head.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    above_floor = _above_floor(frame, keys, count)
+    numbered = number_rows(frame if above_floor is None else frame.where(above_floor), order, name)
+    if above_floor is not None and numbered.count() < count:
+        numbered = number_rows(frame, order, name)
+    return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
 
 
 def row_range(
     frame: DataFrame,
-    order: Sequence[Column | str],
+    keys: Sequence[str],
     limit: int | None = None,
     offset: int = 0,
     name: str = "row_no",
 ) -> DataFrame:
-    """Up to ``limit`` rows after the first ``offset``, each with its number in the whole list."""
-    last = None if limit is None else offset + limit
-    return top_rows(frame, order, last, name).where(F.col(name) > offset)
+    """Up to ``limit`` rows, or all, after the ``offset`` greatest, numbered in the whole list."""
+    if limit is None:
+        numbered = number_rows(frame, descending(keys), name)
+    else:
+        numbered = top_rows(frame, keys, offset + limit, name)
+    return numbered.where(F.col(name) > offset).withColumn(name, F.col(name).cast("long"))
 
 
 def top_rows_per_group(
@@ -78,3 +96,15 @@ def first_per_key(
     """The first row of each key. Every map task forwards one row per key, however hot it is."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return frame.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def _above_floor(frame: DataFrame, keys: Sequence[str], count: int) -> Column | None:
+    """A filter that about one and a half times ``count`` rows pass; None if there are no more."""
+    sample = frame.select(*keys).sample(fraction=_SAMPLED_LIST_ROWS / count, seed=0)
+    leaders = with_few_partitions(sample).orderBy(*descending(keys)).limit(_FLOOR_PLACE).toArrow()
+    if len(leaders) < _FLOOR_PLACE:
+        return None
+    floor = [F.lit(leaders[key][-1].as_py()).cast(frame.schema[key].dataType) for key in keys]
+    whole_key = F.struct(*(value.alias(key) for key, value in zip(keys, floor, strict=True)))
+    # The first key is also compared on its own, because file scans can push that down.
+    return (F.struct(*keys) >= whole_key) & (floor[0].isNull() | (F.col(keys[0]) >= floor[0]))

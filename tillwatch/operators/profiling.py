@@ -14,6 +14,7 @@ from tillwatch.functions.text import normalized_type
 from tillwatch.operators.buckets import even_borders, values_at_ranks, with_buckets_at
 from tillwatch.operators.ordering import number_rows
 from tillwatch.schemas import INT, MONEY_COLUMNS, STRING, schema_of
+from tillwatch.session import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 CLASS_AND_COLUMN = ("isfraud", "column_name")
@@ -113,18 +114,21 @@ def summarize(values: DataFrame, groups: Sequence[str]) -> DataFrame:
         below, above = F.col("by_rank")[F.floor(place)], F.col("by_rank")[F.ceil(place)]
         return below + (place - F.floor(place)) * (above - below)
 
+    moments = materialize(
+        values.groupBy(*groups).agg(
+            F.count("*").alias("value_count"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+    )
+    size = sum(count for (count,) in moments.select("value_count").collect())
     selected = (
-        values_at_ranks(with_buckets_at(values, even_borders(values)), groups, ranks)
+        values_at_ranks(with_buckets_at(values, even_borders(values, size)), groups, ranks)
         .groupBy(*groups)
         .agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("by_rank"))
     )
-    moments = values.groupBy(*groups).agg(
-        F.count("*").alias("value_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
     quartiles = [quartile(share).alias(name) for name, share in QUARTILES.items()]
     return moments.join(selected, list(groups)).select(
         *groups, "value_count", "mean", "std", "min_value", *quartiles, "max_value"

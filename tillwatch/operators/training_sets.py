@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import date_of_step
 from tillwatch.functions.text import is_unknown_type
-from tillwatch.operators.audit import audit_view, newest_first
+from tillwatch.operators.audit import RECENCY, audit_view
 from tillwatch.operators.ordering import top_rows
 from tillwatch.schemas import MONEY_COLUMNS
 
@@ -27,7 +28,7 @@ def with_feedback_label(view: DataFrame) -> DataFrame:
 
 def frauds_first(view: DataFrame, budget: int) -> DataFrame:
     """Spend a row budget on the newest predicted frauds, and what is left on the newest others."""
-    return top_rows(view, [F.desc("prediction"), *newest_first()], budget)
+    return top_rows(view, ["prediction", *RECENCY], budget)
 
 
 def feedback_examples(predictions: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -40,6 +41,13 @@ def master_examples(transactions: DataFrame) -> DataFrame:
     return _examples(transactions.where(F.col("isfraud").isNotNull()), F.col("isfraud"))
 
 
+def log_examples(log: DataFrame) -> DataFrame:
+    """One example per log row that has a true class."""
+    labeled = log.where(F.col("isfraud").isNotNull()).withColumnRenamed("log_id", "id")
+    dated = labeled.withColumn("ingest_date", date_of_step(F.col("step")))
+    return _examples(dated, F.col("isfraud") != 0)
+
+
 def usable_examples(examples: DataFrame) -> DataFrame:
     """The examples that have features, which those of an unknown type do not."""
     return examples.where(~is_unknown_type(F.col("type")))

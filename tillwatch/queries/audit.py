@@ -73,7 +73,7 @@ def false_cases(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame
 
 def top_unlabeled(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """The unreviewed predictions of either class with the highest fraud probability."""
-    cases = audit.top_unlabeled(audit_view(spark, data_dir), size)
+    cases = audit.most_suspicious(audit_view(spark, data_dir), size, "case_rank")
     return cases.select("case_rank", *_IDS, "prediction", *_SCORE, *_BRIEF)
 
 
@@ -104,7 +104,7 @@ def reviewed_predictions(
     """Every reviewed prediction with its whole transaction, newest first, for offline study."""
     reviewed = audit.with_label_status(audit_view(spark, data_dir), "labeled")
     rows = reviewed.select(*_VERDICT, *LOG_COLUMNS)
-    return row_range(rows, audit.newest_first(), limit, offset).select("row_no", *rows.columns)
+    return row_range(rows, audit.RECENCY, limit, offset).select("row_no", *rows.columns)
 
 
 def misclassified_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,27 @@
 """The audit queries in DuckDB SQL."""
 
-from tillwatch.queries.shared_sql import AUDIT_ROWS, CONFUSION, DETAILS, LOG, NEWEST_FIRST, quality
+from tillwatch.queries.shared_sql import (
+    AUDIT_ROWS,
+    CONFUSION,
+    DETAILS,
+    LOG,
+    NEWEST_FIRST,
+    is_nan,
+    quality,
+)
 from tillwatch.schemas import MONEY_COLUMNS
 
 _VERDICT = "id, transaction_id, prediction, actual_label, predict_proba, prediction_time"
 _BRIEF = "type, amount, nameorig, namedest"
-_SUSPICIOUS_FIRST = f"isnan(predict_proba), predict_proba DESC, {NEWEST_FIRST}"
+_SUSPICIOUS_FIRST = f"{is_nan('predict_proba')}, predict_proba DESC, {NEWEST_FIRST}"
 _POSITION = f"row_number() OVER (ORDER BY {NEWEST_FIRST})"
-# NaN is told by its text: DuckDB can fold isnan() away by Parquet statistics, which omit NaN.
-_RISK = """
-    coalesce(newbalanceorig = 0 AND oldbalanceorg > 0 AND NOT isnan(oldbalanceorg), false)
+_RISK = f"""
+    coalesce(newbalanceorig = 0 AND oldbalanceorg > 0 AND NOT {is_nan("oldbalanceorg")}, false)
         AS account_emptied,
-    coalesce(amount > 100000 AND NOT isnan(amount), false) AS large_amount,
+    coalesce(amount > 100000 AND NOT {is_nan("amount")}, false) AS large_amount,
     coalesce(type IN ('TRANSFER', 'CASH_OUT'), false) AS risky_type,
     coalesce(isflaggedfraud, false) AS source_flagged,
-    CASE WHEN predict_proba::VARCHAR LIKE '%nan' OR predict_proba < 0.5 THEN 'low'
+    CASE WHEN {is_nan("predict_proba")} OR predict_proba < 0.5 THEN 'low'
         WHEN predict_proba < 0.7 THEN 'medium' ELSE 'high' END AS risk_band"""
 _FINITE_ONLY = ", ".join(
     f"if(isfinite({name}), {name}, NULL) AS {name}" for name in ("predict_proba", *MONEY_COLUMNS)
@@ -56,7 +63,7 @@ FROM {AUDIT_ROWS} WHERE NOT prediction AND actual_label IS NULL"""
 
 FALSE_CASES = f"""
 SELECT if(prediction, 'false_positive', 'false_negative') AS error_kind,
-    row_number() OVER (PARTITION BY prediction ORDER BY isnan(predict_proba),
+    row_number() OVER (PARTITION BY prediction ORDER BY {is_nan("predict_proba")},
         if(prediction, -predict_proba, predict_proba), {NEWEST_FIRST})::INTEGER AS case_rank,
     id, transaction_id, predict_proba, prediction_time, {_BRIEF}
 FROM {AUDIT_ROWS} WHERE prediction <> actual_label QUALIFY case_rank <= 50"""

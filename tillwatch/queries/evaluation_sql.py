@@ -5,6 +5,7 @@ from tillwatch.queries.shared_sql import (
     CONFUSION,
     USABLE_TYPE,
     auc_by,
+    is_nan,
     model_scores,
     quality,
 )
@@ -73,7 +74,7 @@ TRUE_CLASS_AUC = _single_auc("isfraud", f"{AUDIT_ROWS} WHERE predict_proba BETWE
 RUN_PROMOTION_LOG = f"""
 WITH holdouts AS (
     SELECT run_id, count(*) AS val_rows,
-        avg(((candidate_proba >= 0.5 AND NOT isnan(candidate_proba)) = isfraud)::INTEGER)
+        avg(((candidate_proba >= 0.5 AND NOT {is_nan("candidate_proba")}) = isfraud)::INTEGER)
             AS val_accuracy
     FROM validation_scores GROUP BY run_id),
 judged AS (

@@ -34,14 +34,14 @@ def master_table_extract(
     location = location or input_path(data_dir, "all_transactions")
     master = read_source(spark, TRANSACTIONS, location, source_format, **options)
     created = ledger.created_between(master, start, end)
-    rows = row_range(created, ledger.newest_created_first(), limit, offset)
+    rows = row_range(created, ledger.CREATION, limit, offset)
     return rows.select("row_no", *TRANSACTIONS.names)
 
 
 def latest_transactions(spark: SparkSession, data_dir: str, size: int = 5000) -> DataFrame:
     """The newest rows of the master table."""
     master = read_input(spark, data_dir, "all_transactions")
-    return top_rows(master, ledger.newest_created_first(), size).select("row_no", *master.columns)
+    return top_rows(master, ledger.CREATION, size).select("row_no", *master.columns)
 
 
 def resolve_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The master table's queries in DuckDB SQL."""
 
-from tillwatch.queries.shared_sql import BOOLEAN_FLAGS, DATED_LOG, DETAILS, KEY, LOG
+from tillwatch.queries.shared_sql import BOOLEAN_FLAGS, DATED_LOG, DETAILS, KEY, LOG, is_nan
 from tillwatch.schemas import NATURAL_KEY
 
 _SAME_KEY = " AND ".join(f"l.{name} IS NOT DISTINCT FROM t.{name}" for name in NATURAL_KEY)
@@ -35,12 +35,12 @@ FROM (SELECT log_id, COLUMNS(* EXCLUDE log_id)::VARCHAR FROM transaction_log)
 UNPIVOT INCLUDE NULLS (text FOR column_name IN ({DETAILS}))
 WHERE text IS NULL OR length(text) > if(column_name = 'type', 50, 100)"""
 
-PREDICTION_INTEGRITY_CHECK = """
+PREDICTION_INTEGRITY_CHECK = f"""
 SELECT id, 'no_transaction' AS violation, transaction_id, predict_proba FROM predictions
 WHERE transaction_id NOT IN (SELECT id FROM all_transactions)
 UNION ALL
 SELECT id, 'probability_range', transaction_id, predict_proba FROM predictions
-WHERE isnan(predict_proba) OR predict_proba < 0 OR predict_proba > 1"""
+WHERE {is_nan("predict_proba")} OR predict_proba < 0 OR predict_proba > 1"""
 
 DELETE_TRANSACTIONS_CASCADE = """
 SELECT * FROM predictions WHERE transaction_id IN (

@@ -36,6 +36,11 @@ CLEAN_TYPE = f"upper({trimmed('type')})"
 USABLE_TYPE = f"coalesce({CLEAN_TYPE} IN {KNOWN_TYPES}, true)"
 
 
+def is_nan(number: str) -> str:
+    """True for NaN, told by its text: DuckDB may fold ``isnan`` away by Parquet statistics."""
+    return f"({number}::VARCHAR LIKE '%nan')"
+
+
 def decimal_number(text: str) -> str:
     """The double that the text spells as a decimal number, else null."""
     pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"

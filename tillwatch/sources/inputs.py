@@ -7,6 +7,9 @@ from pyspark.sql import types as T
 from tillwatch.schemas import INPUT_TABLES
 from tillwatch.sources.formats import conform
 
+# A stream that is far behind catches up in batches of this size, each one saved as progress.
+BYTES_PER_BATCH = 2**38
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table ``<data_dir>/<name>.parquet``, which may be one file or a folder."""
@@ -51,6 +54,8 @@ def stream_files(
     source = spark.readStream.schema(schema)
     if files_per_batch is not None:
         source = source.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        source = source.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # By default Spark skips a file stamped a week before the newest one; late files count too.
     return source.option("maxFileAge", "36500d").parquet(location)
 
