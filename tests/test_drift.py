@@ -70,11 +70,22 @@ def test_every_test_is_chosen_where_it_fits(spark, tmp_path, many_partitions):
     assert chosen["newbalancedest"] == [None, None]
 
 
+def assert_sketches_within_bound(spark, folder):
+    exact = run_sql(folder, drift_sql.WASSERSTEIN_BETWEEN_ALL_DATES).to_pandas()
+    estimated = queries.drift_wasserstein_approx(spark, folder).toPandas()
+    both = estimated.merge(exact, on=list(exact.columns[:-1]), suffixes=("", "_exact"))
+    assert len(both) == len(estimated) == len(exact) > 0
+    error = (both["statistic"] - both["statistic_exact"]).abs()
+    assert (error <= 0.01 + 0.01 * both["statistic_exact"]).all()
+
+
 def test_sketched_distances_keep_their_error_bound(spark, tmp_path):
     random = np.random.default_rng(6)
     amounts = [
         random.lognormal(8, 3, 2000),
         random.lognormal(8, 3, 2000) * (random.random(2000) < 0.3),
+        random.uniform(0, 1e6, 2000),
+        random.uniform(2e5, 8e5, 30),
         1e9 + random.normal(size=2000),
         1e9 + random.normal(0.1, size=2000),
         np.r_[1e9 + random.normal(size=2000), 1e9 + 1e3],
@@ -83,12 +94,11 @@ def test_sketched_distances_keep_their_error_bound(spark, tmp_path):
         np.array([3.0]),
     ]
     folder = write_tables(tmp_path, transaction_log=log_of(*({"amount": a} for a in amounts)))
-    exact = run_sql(folder, drift_sql.WASSERSTEIN_BETWEEN_ALL_DATES).to_pandas()
-    estimated = queries.drift_wasserstein_approx(spark, folder).toPandas()
-    both = estimated.merge(exact, on=list(exact.columns[:-1]), suffixes=("", "_exact"))
-    assert len(both) == len(estimated) == len(exact) == 28
-    error = (both["statistic"] - both["statistic_exact"]).abs()
-    assert (error <= 0.01 + 0.01 * both["statistic_exact"]).all()
+    assert_sketches_within_bound(spark, folder)
+
+
+def test_sketched_distances_keep_their_error_bound_on_the_sample(spark, sample_dir):
+    assert_sketches_within_bound(spark, sample_dir)
 
 
 def test_the_reference_is_the_training_date_in_force(spark):

@@ -35,7 +35,9 @@ def daily_sketches(rows: DataFrame, columns: Sequence[str], precision: float = 0
     moments = values.groupBy(*keys).agg(
         F.avg("value").alias("mean"), F.stddev_pop("value").alias("spread")
     )
-    stretched = F.asinh((F.col("value") - F.col("mean")) / (MIN_SPREAD / 10))
+    # Not asinh(), which in Spark loses all precision for large negative numbers.
+    offset = F.col("value") - F.col("mean")
+    stretched = F.signum(offset) * F.log1p(F.abs(offset) / (MIN_SPREAD / 10))
     return (
         values.join(lookup_side(moments), keys)
         .groupBy(*keys, "spread", F.floor(stretched / (2 * precision)))
