@@ -3,6 +3,7 @@
 from tests.support import day, rows_of
 from tillwatch.cli import main
 from tillwatch.schemas import SPELLINGS
+from tillwatch.streaming.transactions import daily_counts
 
 
 def test_a_query_is_shown_or_written(spark, tiny_dir, tmp_path, capsys):
@@ -12,6 +13,11 @@ def test_a_query_is_shown_or_written(spark, tiny_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
 
 
+def test_a_stream_runs_until_it_has_caught_up(warehouse, tiny_dir):
+    main(["stream", warehouse.root, "counts", f"{tiny_dir}/transaction_log*"])
+    assert not daily_counts(warehouse).read().isEmpty()
+
+
 def test_a_warehouse_is_built_from_csv_files_alone(warehouse, tmp_path):
     # Made-up transfers over two days, of which every fourth is large and fraudulent.
     lines = [f"{i},DEBIT,{10 if i % 4 else 900},C1,,,C2,,,{i % 4 == 0:d},0" for i in range(1, 49)]

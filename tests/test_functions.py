@@ -62,7 +62,7 @@ def test_decimals_round_the_exact_value_with_ties_to_even(evaluate):
 
 
 def test_types_lose_padding_and_case(evaluate):
-    types = {"\t Cash_Out\r\n": "CASH_OUT", "débit ": "DÉBIT", " ": None, None: None}
+    types = {"\t Cash_Out\r\n": "CASH_OUT", "débit\N{NO-BREAK SPACE}": "DÉBIT", " ": None, None: None}
     assert evaluate(text.normalized_type, STRING, types) == types
     unknown = {"debit ": False, "": False, None: False, "TRANSAC_TYPE.DEBIT": True}
     assert evaluate(text.is_unknown_type, STRING, unknown) == unknown
@@ -85,7 +85,7 @@ def test_csv_fields_respect_quotes(evaluate):
         ("form", {"1": True, "False": False, "TRUE": None, " 1": None, "2": None, '"1"': None}),
         ("edit", {"true": True, "0": False, "True": None, '"true"': None, "null": None}),
         ("api", {"-2": True, "-0": False, "01": None, "0.5": None, "True": None, "[1]": None}),
-        ("api", {'"TRUE"': True, r'"1"': True, '" true"': False, '""': False, '"1': None}),
+        ("api", {'"TRUE"': True, r'"\u0031"': True, '" true"': False, '""': False, '"1': None}),
     ],
 )
 def test_each_route_has_its_own_labels(evaluate, route, parsed):

@@ -210,6 +210,17 @@ def test_exported_files_are_plain_json_with_the_newest_first(stocked, many_parti
     assert every[0]["prediction_time"] == "2025-11-01T12:12:00.123456Z"
 
 
+def test_hostile_requests_do_not_stop_the_others(spark, stocked):
+    # Made-up extras that are legal JSON but hard to represent.
+    extras = ["1e400", r'"\ud800"', "[" * 5000 + "]" * 5000, "9" * 60]
+    bodies = ['{"new_data": [{"amount": 1, "extra": ' + extra + "}]}" for extra in extras]
+    rows = [(number, NOON, body) for number, body in enumerate(bodies)]
+    requests.answer_requests(stocked, local_frame(spark, rows, SCORE_REQUESTS))
+    summaries = rows_of(requests.request_summaries(stocked).read(), "request_id", "scored_records")
+    assert summaries == [(0, 1), (1, 1), (2, 0), (3, 1)]
+    assert [row["record"]["amount"] for row in json_lines(requests.responses(stocked))] == [1] * 3
+
+
 def test_responses_keep_the_fields_that_were_sent(spark, stocked):
     record = {"amount": "250", "src_bal": 1.5, "device": {"kind": "phone"}, "prediction": "x"}
     body = json.dumps({"new_data": [record, {"amount": None}]})
