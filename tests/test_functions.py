@@ -62,7 +62,8 @@ def test_decimals_round_the_exact_value_with_ties_to_even(evaluate):
 
 
 def test_types_lose_padding_and_case(evaluate):
-    types = {"\t Cash_Out\r\n": "CASH_OUT", "débit\N{NO-BREAK SPACE}": "DÉBIT", " ": None, None: None}
+    types = {"\t Cash_Out\r\n": "CASH_OUT", "débit\N{NO-BREAK SPACE}": "DÉBIT"}
+    types |= dict.fromkeys([" ", None])
     assert evaluate(text.normalized_type, STRING, types) == types
     unknown = {"debit ": False, "": False, None: False, "TRANSAC_TYPE.DEBIT": True}
     assert evaluate(text.is_unknown_type, STRING, unknown) == unknown

@@ -126,6 +126,7 @@ def list_pages(view: DataFrame, page: int = 1, page_size: int = 20) -> DataFrame
         F.when(F.col("prediction"), "fraud").otherwise("non_fraud"),
         F.when(F.col("actual_label").isNull(), "unlabeled"),
     )
+    # One row for each of the four lists.
     totals = (
         view.groupBy("prediction", "actual_label")
         .count()

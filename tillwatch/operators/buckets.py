@@ -8,6 +8,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.bounded import lookup_side
 from tillwatch.session import parallelism
 
 _MIN_BUCKETS = 64
@@ -47,10 +48,9 @@ def values_at_ranks(
 ) -> DataFrame:
     """Select the exact values at a few ranks of each group without sorting the group.
 
-    ``bucketed`` has ``value`` and a ``bucket`` that rises with it. ``groups`` must come from a
-    small fixed domain, such as classes and column names. ``ranks`` maps a group's size to the
-    wanted ranks, from 1. One pass counts the buckets to learn which one holds each rank; a
-    second sorts the distinct values of only those buckets.
+    ``bucketed`` has ``value`` and a ``bucket`` that rises with it; no group is null. ``ranks``
+    maps a group's size to the wanted ranks, from 1. One pass counts the buckets to learn which
+    one holds each rank; a second sorts the distinct values of only those buckets.
 
     Returns the group columns, ``rank`` and ``value``, leaving out ranks beyond a group's size.
     """
@@ -68,7 +68,7 @@ def values_at_ranks(
     )
     in_bucket = Window.partitionBy(*groups, "rank").orderBy("value")
     return (
-        bucketed.join(F.broadcast(targets), [*groups, "bucket"])
+        bucketed.join(lookup_side(targets), [*groups, "bucket"])
         .groupBy(*groups, "rank", "before", "value")
         .count()
         .withColumn("before", F.col("before") + F.sum(size).over(in_bucket) - size)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwatch.bounded import literal_array, local_frame, with_few_partitions
+from tillwatch.bounded import literal_array, local_frame, lookup_side, with_few_partitions
 from tillwatch.functions.labels import flag_is_set, fraud_class
 from tillwatch.functions.numbers import is_finite, nan_to_null
 from tillwatch.functions.text import normalized_type
@@ -96,7 +96,7 @@ def money_by_class(log: DataFrame) -> DataFrame:
 
 
 def summarize(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of ``value`` for a few groups.
+    """Count, mean, sample deviation, extremes and exact quartiles of ``value`` per group.
 
     Spark's ``percentile`` holds a group's distinct values in one task's memory. Here the two
     values around each quartile are selected by rank instead, and then interpolated.
@@ -123,7 +123,7 @@ def summarize(values: DataFrame, groups: Sequence[str]) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
-    size = sum(count for (count,) in moments.select("value_count").collect())
+    size = moments.agg(F.sum("value_count")).first()[0] or 0
     selected = (
         values_at_ranks(with_buckets_at(values, even_borders(values, size)), groups, ranks)
         .groupBy(*groups)
@@ -155,7 +155,7 @@ def sketch_quartiles(
 
 
 def histograms(values: DataFrame, groups: Sequence[str], bins: int = 50) -> DataFrame:
-    """Equal-width bins over the own range of each of a few groups, empty bins included."""
+    """Equal-width bins over each group's own range of ``value``, empty bins included."""
     low, high, bin_no = F.col("low"), F.col("high"), F.col("bin_no")
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     ranges = values.groupBy(*groups).agg(
@@ -163,7 +163,7 @@ def histograms(values: DataFrame, groups: Sequence[str], bins: int = 50) -> Data
     )
     place = F.floor(F.try_divide(bins * (F.col("value") - low), high - low))
     return (
-        values.join(F.broadcast(ranges), list(groups))
+        values.join(lookup_side(ranges), list(groups))
         .groupBy(*groups, low, high, F.least(place, F.lit(bins - 1)).cast("int").alias("bin_no"))
         .count()
         .groupBy(*groups, low, high)

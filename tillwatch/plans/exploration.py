@@ -33,22 +33,24 @@ def explore(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     """Write every profile of the log; return a ``figure`` per ``measure`` and ``subject``."""
     money, groups = profiling.money_by_class(log), profiling.CLASS_AND_COLUMN
     classified = log.withColumn("isfraud", fraud_class(F.col("isfraud")))
+    columns, with_label = log.select(*LOG_COLUMNS), [(name, "isfraud") for name in MONEY_COLUMNS]
     profiles = {
-        "missing_values": profiling.null_profile(log.select(*LOG_COLUMNS)),
-        "class_balance": profiling.class_balance(log),
-        "types": profiling.type_counts(log),
-        "money_summary": profiling.summarize(money, groups),
-        "money_histograms": profiling.histograms(money, groups),
-        "frauds_per_step": profiling.frauds_per_step(log),
-        "correlation_matrix": profiling.correlation_matrix(log.select(*LOG_COLUMNS)),
-        "label_correlations": profiling.correlations(
-            classified, [(name, "isfraud") for name in MONEY_COLUMNS]
-        ),
-        "flagged_rows": profiling.flagged_rows(log),
+        "missing_values": partial(profiling.null_profile, columns),
+        "class_balance": partial(profiling.class_balance, log),
+        "types": partial(profiling.type_counts, log),
+        "money_summary": partial(profiling.summarize, money, groups),
+        "money_histograms": partial(profiling.histograms, money, groups),
+        "frauds_per_step": partial(profiling.frauds_per_step, log),
+        "correlation_matrix": partial(profiling.correlation_matrix, columns),
+        "label_correlations": partial(profiling.correlations, classified, with_label),
+        "flagged_rows": partial(profiling.flagged_rows, log),
     }
-    writes = (partial(warehouse.report(name).replace, rows) for name, rows in profiles.items())
-    written = dict(zip(profiles, run_together(warehouse.spark, *writes), strict=True))
 
+    def write(name: str) -> DataFrame:
+        return warehouse.report(name).replace(profiles[name]())
+
+    results = run_together(warehouse.spark, *(partial(write, name) for name in profiles))
+    written = dict(zip(profiles, results, strict=True))
     found = reduce(DataFrame.union, _headlines(written)).toDF("measure", "subject", "figure")
     wanted = local_frame(warehouse.spark, _REPORT_ROWS, schema_of(measure=STRING, subject=STRING))
     figure = F.coalesce("figure", F.when(F.col("measure").isin(*_COUNTS), 0.0))
