@@ -75,6 +75,22 @@ def test_only_a_strictly_better_model_goes_into_service(stocked, weight, promote
     assert (serving.version, serving.path == run.model_path) == (promoted, promoted)
 
 
+@pytest.mark.parametrize(
+    ("choice", "ids"), [({}, [1, 2, 3, 4]), ({"reviewed_only": True}, [2]), ({"budget": 2}, [1, 3])]
+)
+def test_a_retrain_can_learn_from_part_of_the_predictions(stocked, choice, ids):
+    predictions = [
+        {"id": 1, "transaction_id": 7, "prediction": True},
+        {"id": 2, "transaction_id": 7, "prediction": False, "actual_label": True},
+        {"id": 3, "transaction_id": 7, "prediction": False},
+        {"id": 4, "transaction_id": 8, "prediction": True},
+    ]
+    warehouse = stocked(all_transactions=[{"id": 7}], predictions=predictions)
+    with mock.patch.object(training, "challenge", return_value=None) as challenge:
+        training.retrain(warehouse, **choice)
+    assert rows_of(challenge.call_args.args[1], "id") == list(zip(ids))
+
+
 def test_without_labeled_rows_nothing_changes(stocked, caplog):
     warehouse = stocked(all_transactions=[{"id": 1}], **amount_model(100.0))
     assert training.retrain(warehouse, FEW_TREES) is None

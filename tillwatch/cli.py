@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.learning.boosting import DEFAULT_SETTINGS, BoostSettings
+from tillwatch.operators.drift import DriftRules
 from tillwatch.plans import auditing, daily, exploration, ingestion, master, reviews, training
+from tillwatch.plans.monitoring import check_latest_snapshot
+from tillwatch.plans.scoring import report_scoring, score_log
 from tillwatch.queries.catalog import all_queries
 from tillwatch.schemas import LABEL_UPDATES, SCORE_REQUESTS, TRANSACTION_LOG
 from tillwatch.session import build_session
 from tillwatch.sources.csv_folder import read_csv_lines
-from tillwatch.sources.inputs import read_source, stream_files
+from tillwatch.sources.inputs import read_source, stream_files, with_source_file
 from tillwatch.sources.warehouse import INHERITABLE, Warehouse
 from tillwatch.streaming import drift, loop, requests, transactions
 
@@ -68,13 +71,41 @@ def _train(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def _retrain(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Retrain from predictions and reviews, and promote the model if it is better."""
-    print(training.retrain(warehouse, _settings(options), min_gain=options.min_gain) or "no data")
+    run = training.retrain(
+        warehouse,
+        _settings(options),
+        min_gain=options.min_gain,
+        reviewed_only=options.reviewed_only,
+        budget=options.budget,
+    )
+    print(run or "no data")
+
+
+def _baseline(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Measure the model in service on the master table's true classes."""
+    return training.measure_baseline(warehouse)
+
+
+def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Snapshot every date of the log and load it into the master table."""
+    return ingestion.ingest_slices(warehouse, _log(warehouse, options))
+
+
+def _drift(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Check the newest snapshot for drift."""
+    return check_latest_snapshot(warehouse, _rules(options))
+
+
+def _score(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Store a prediction for every row of the log that has none."""
+    scored_rows = score_log(warehouse, with_source_file(_log(warehouse, options)))
+    return report_scoring(warehouse, scored_rows)
 
 
 def _daily(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Ingest one date, check it for drift, retrain if needed, and score it."""
     arrivals = _log(warehouse, options) if options.log else None
-    return daily.run_day(warehouse, arrivals, options.date, _settings(options))
+    return daily.run_day(warehouse, arrivals, options.date, _settings(options), _rules(options))
 
 
 def _label(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -116,7 +147,7 @@ def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _loop(warehouse: Warehouse, options: argparse.Namespace) -> StreamingQuery:
     """Ingest, check, retrain and score every published day."""
-    return loop.start_loop(warehouse, options.every, _settings(options))
+    return loop.start_loop(warehouse, options.every, _settings(options), _rules(options))
 
 
 def _log(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -129,6 +160,10 @@ def _settings(options: argparse.Namespace) -> BoostSettings:
     return BoostSettings(trees=options.trees, max_depth=options.max_depth)
 
 
+def _rules(options: argparse.Namespace) -> DriftRules:
+    return DriftRules(ignored_columns=tuple(options.ignore))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -139,13 +174,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir")
     query.add_argument("--output", help="new folder for the result, instead of showing it")
 
-    stored, log, trees, cadence = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, log, trees, rules, cadence = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("warehouse", help="folder of the warehouse")
     stored.add_argument("--data-dir", help="input tables that the warehouse starts as a copy of")
     stored.add_argument("--inherit", nargs="+", choices=INHERITABLE, default=INHERITABLE)
     log.add_argument("--log", help="Parquet log; by default the warehouse's partitioned log")
     trees.add_argument("--trees", type=int, default=DEFAULT_SETTINGS.trees)
     trees.add_argument("--max-depth", type=int, default=DEFAULT_SETTINGS.max_depth)
+    rules.add_argument("--ignore", nargs="+", default=(), help="columns not to check for drift")
     cadence.add_argument("--every", help="such as '5 minutes'; by default stop when caught up")
 
     def job(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -156,14 +192,21 @@ def _parser() -> argparse.ArgumentParser:
     job("partition", _partition).add_argument("csv_folder")
     job("explore", _explore, log)
     job("train", _train, log, trees)
-    job("retrain", _retrain, trees).add_argument("--min-gain", type=float, default=0.0)
-    job("daily", _daily, log, trees).add_argument("--date", type=date.fromisoformat)
+    retrain = job("retrain", _retrain, trees)
+    retrain.add_argument("--min-gain", type=float, default=0.0)
+    retrain.add_argument("--reviewed-only", action="store_true")
+    retrain.add_argument("--budget", type=int, help="most predictions to learn from")
+    job("baseline", _baseline)
+    job("ingest", _ingest, log)
+    job("drift", _drift, rules)
+    job("score", _score, log)
+    job("daily", _daily, log, trees, rules).add_argument("--date", type=date.fromisoformat)
     job("label", _label).add_argument("updates", help="Parquet table of label requests")
     job("audit", _audit).add_argument("--export", action="store_true")
     job("delete", _delete).add_argument("date", type=date.fromisoformat)
     job("compact", _compact)
     job("publish", _publish, log)
-    job("loop", _loop, trees, cadence)
+    job("loop", _loop, trees, rules, cadence)
     stream = job("stream", _stream, cadence)
     stream.add_argument("kind", choices=_FILE_STREAMS)
     stream.add_argument("inbox")
