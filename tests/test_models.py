@@ -91,7 +91,7 @@ def test_boosting_learns_the_fraud_rates_and_survives_saving(spark, tmp_path):
     cases = [(*case, i < 100 * rate) for case, rate in rates.items() for i in range(100)]
     rows = [log_row(i, id=i, type=t, amount=a, label=y) for i, (t, a, y) in enumerate(cases)]
     examples = frame_of(spark, EXAMPLES, rows)
-    settings = BoostSettings(7, 3, 0.7, row_sample=1.0, column_sample=1.0, trees_per_stage=2)
+    settings = BoostSettings(7, 3, 0.7, row_sample=1.0, column_sample=1.0)
     model = fit_model(examples, settings, balance=False).model
     assert {node.tree_no for node in model.nodes} == set(range(7))
     scores = set(rows_of(model.score(examples), "type", "amount", "predict_proba"))

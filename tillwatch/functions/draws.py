@@ -3,11 +3,15 @@
 Unlike ``rand()`` they do not change with the order of rows, the file layout or a retried task.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
+# The two multipliers of the SplitMix64 generator.
+_MIX_1, _MIX_2 = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+
 
 def random_bits(key: Column, seed: int, purpose: str) -> Column:
     """64 random bits per key. Draws made for different purposes are independent.
@@ -20,3 +24,10 @@ def random_bits(key: Column, seed: int, purpose: str) -> Column:
 def random_fraction(key: Column, seed: int, purpose: str) -> Column:
     """A uniform double per key, from 0 up to but not including 1."""
     return F.shiftrightunsigned(random_bits(key, seed, purpose), 11) / float(2**53)
+
+
+def scrambled(keys: np.ndarray) -> np.ndarray:
+    """64 random bits per unsigned 64-bit key, for use inside tasks; no two keys get the same."""
+    keys = (keys ^ (keys >> 30)) * np.uint64(_MIX_1)
+    keys = (keys ^ (keys >> 27)) * np.uint64(_MIX_2)
+    return keys ^ (keys >> 31)

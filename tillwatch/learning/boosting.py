@@ -1,175 +1,197 @@
-"""Boosted trees for the logistic loss, grown by MLlib with as few passes as possible.
+"""Boosted trees for the logistic loss: every tree fits what all earlier ones left.
 
-MLlib's ``GBTClassifier`` reads every row once per level of every tree, 2,400 times for the
-default model. Two things avoid that:
-
-* Trees split only between quantile bins, so rows in the same bins cannot be told apart. They are
-  merged into one weighted row, a *cell*. The number of cells levels off as the data grows.
-* A random forest grows any number of trees in the same passes. So trees are added in stages:
-  each stage fits a forest to the Newton step of the loss (Friedman, Hastie and Tibshirani,
-  "Additive Logistic Regression", 2000), and the next one corrects what is left.
+MLlib's booster has no L2 term and no missing values, and reads all rows once per level of every
+tree. Here a tree costs one pass. Its splits are searched on a bounded sample of each class
+(``BoostSettings.split_rows``), and Spark then adds up the gradients of all other rows at its
+leaves. So leaf values, and which splits stay, are exact over the whole table at any size.
 """
 
-import math
-import re
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.bounded import literal_array, with_few_partitions
-from tillwatch.functions.draws import DEFAULT_SEED
+from tillwatch.functions.draws import random_bits
+from tillwatch.learning import growing
+from tillwatch.learning.growing import BoostSettings, Tree
 from tillwatch.learning.trees import Node
 from tillwatch.session import materialize, parallelism
 
-# No cell asks for a larger change of its log-odds, however wrong the model is about it.
-_MAX_STEP = 4.0
-_MIN_CELLS_PER_TASK = 2_500
+DEFAULT_SETTINGS = BoostSettings()
+
+_MIN_ROWS_PER_TASK = 50_000
+_TREES_PER_CHECKPOINT = 20
 
-_SPLIT_OR_LEAF = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
+class FittedNode(NamedTuple):
+    """A node, with the number, gradient and curvature of its tree's drawn rows that reach it."""
 
-@dataclass(frozen=True)
-class BoostSettings:
-    """How the trees are grown.
+    node: Node
+    row_count: int
+    gradient_sum: float
+    hessian_sum: float
+
+
+def fit_trees(
+    examples: DataFrame, features: Sequence[str], settings: BoostSettings = DEFAULT_SETTINGS
+) -> list[FittedNode]:
+    """Fit trees to rows with a unique ``id``, a boolean ``label`` and numeric or null features.
 
-    Attributes:
-        row_sample: The share of the cells that each tree sees.
-        column_sample: The share of the features that each split may choose from.
-        trees_per_stage: How many trees are grown on the same gradients; 1 is classic boosting.
-        min_leaf_weight: The least curvature of the loss that a leaf must cover. It keeps trees
-            from splitting rows that are already classified with confidence.
-        min_split_gain: The least by which a split must lower the deviance.
-        bins: Into how many quantile bins each feature is cut.
+    Draws depend on ids and the seed alone. Without rows there are no trees.
+    """
+    values = (F.col(name).cast("double").alias(f"x{place}") for place, name in enumerate(features))
+    draw = random_bits(F.col("id"), settings.seed, "boosting").alias("draw")
+    rows = materialize(examples.select("label", draw, *values))
+    sizes = np.array(rows.agg(F.count_if(~F.col("label")), F.count_if("label")).first())
+    if not sizes.any():
+        return []
+
+    drawn, others = _sample_classes(rows, sizes, settings.split_rows // 2)
+    borders = _bin_borders(drawn, settings.bins)
+    sample = _binned(drawn, borders, settings.bins)
+    class_weights = sizes / np.maximum(np.bincount(sample["label"], minlength=2), 1)
+    remainder = _Remainder(others, int(sizes.sum()) - len(sample), borders, settings)
+    random, fitted = np.random.default_rng(settings.seed), []
+    columns = max(int(settings.column_sample * len(features) + 1e-9), 1)
+    for tree_no in range(settings.trees):
+        cuts = {place: borders[place] for place in sorted(random.permutation(len(features))[:columns])}
+        learning = growing.drawn_for(tree_no, sample, settings)
+        proposal = growing.propose(learning, class_weights, cuts, settings)
+        at_leaves = growing.leaf_sums(proposal, learning) + remainder.leaf_sums(tree_no, proposal)
+        tree, sums = growing.settle(proposal, at_leaves, settings)
+        tree.add_to_margins(sample)
+        remainder.add_to_margins(tree)
+        fitted += _nodes(tree_no, tree, sums, features, borders)
+    remainder.release()
+    return fitted
+
+
+class _Remainder:
+    """The rows outside the sample, as cached blocks of binned records over a checkpoint.
+
+    Their margins are rewritten only at intervals; in between, each pass replays the newer trees.
     """
 
-    trees: int = 400
-    max_depth: int = 6
-    learning_rate: float = 0.05
-    row_sample: float = 0.8
-    column_sample: float = 0.8
-    seed: int = DEFAULT_SEED
-    trees_per_stage: int = 50
-    min_leaf_weight: float = 1.0
-    min_split_gain: float = 0.01
-    bins: int = 32
+    def __init__(
+        self, rows: DataFrame, count: int, borders: list[np.ndarray], settings: BoostSettings
+    ) -> None:
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_as_block(_binned(batch, borders, settings.bins)) for batch in batches)
 
+        self._settings, self._row_type = settings, growing.row_type(len(borders))
+        self._newer: list[Tree] = []
+        self._blocks = None
+        if count:
+            tasks = min(count // _MIN_ROWS_PER_TASK + 1, parallelism(rows.sparkSession))
+            self._keep(rows.repartition(tasks, "draw").mapInArrow(pack, "block binary"))
 
-DEFAULT_SETTINGS = BoostSettings()
+    def leaf_sums(self, tree_no: int, tree: Tree) -> np.ndarray | int:
+        """The sums of the rows drawn for this tree at its leaves; each task returns one set."""
+        if self._blocks is None:
+            return 0
+        settings, row_type, newer = self._settings, self._row_type, self._newer
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((3, len(tree.cut)))
+            for rows in _up_to_date(batches, row_type, newer):
+                total += growing.leaf_sums(tree, growing.drawn_for(tree_no, rows, settings))
+            yield _as_block(total)
+
+        per_task = self._blocks.mapInArrow(add_up, self._blocks.schema).collect()
+        return sum(np.frombuffer(row.block).reshape(3, -1) for row in per_task)
+
+    def add_to_margins(self, tree: Tree) -> None:
+        """Take a finished tree into account from now on."""
+        row_type, newer = self._row_type, [*self._newer, tree]
+        self._newer = newer
+
+        def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(_as_block, _up_to_date(batches, row_type, newer))
 
+        if self._blocks is not None and len(newer) == _TREES_PER_CHECKPOINT:
+            self._keep(self._blocks.mapInArrow(rewrite, self._blocks.schema))
 
-class _Forest(RandomForestRegressionModel):
-    # PySpark would wrap every tree in a Python object, which can take longer than growing them.
-    trees = None
+    def release(self) -> None:
+        """Free the executors' memory."""
+        if self._blocks is not None:
+            self._blocks.unpersist()
 
+    def _keep(self, blocks: DataFrame) -> None:
+        saved = materialize(blocks)
+        self.release()
+        self._blocks, self._newer = saved.persist(), []
 
-class _ForestRegressor(RandomForestRegressor):
-    def _create_model(self, java_model: object) -> _Forest:
-        return _Forest(java_model)
 
+def _as_block(records: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"block": [records.tobytes()]})
 
-def bin_borders(examples: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
+
+def _up_to_date(
+    batches: Iterator[pa.RecordBatch], row_type: np.dtype, trees: Sequence[Tree]
+) -> Iterator[np.ndarray]:
+    for block in (block for batch in batches for block in batch["block"]):
+        rows = np.frombuffer(bytearray(block.as_buffer()), row_type)
+        for tree in trees:
+            tree.add_to_margins(rows)
+        yield rows
+
+
+def _sample_classes(rows: DataFrame, sizes: np.ndarray, limit: int) -> tuple[pa.Table, DataFrame]:
+    """The ``limit`` rows of each class with the least draws, and all other rows."""
+    parts, is_sampled = [], F.lit(False)
+    for label, size in zip((False, True), sizes.tolist(), strict=True):
+        # Draws are uniform, so a generous cut-off spares the tasks a top list of their own.
+        cut_off = min(-(2**63) + 2**64 * (2 * limit + 100) // max(size, 1), 2**63 - 1)
+        in_class = F.col("label") == label
+        part = rows.where(in_class & (F.col("draw") <= cut_off)).orderBy("draw").limit(limit).toArrow()
+        parts.append(part)
+        if len(part):
+            is_sampled |= in_class & (F.col("draw") <= part["draw"][-1].as_py())
+    return pa.concat_tables(parts), rows.where(~is_sampled)
+
+
+def _feature_values(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.array([column.to_numpy(zero_copy_only=False) for column in rows.columns[2:]])
+
+
+def _binned(rows: pa.Table | pa.RecordBatch, borders: list[np.ndarray], bins: int) -> np.ndarray:
+    labels, draws = (rows[name].to_numpy(zero_copy_only=False) for name in ("label", "draw"))
+    return growing.binned_rows(_feature_values(rows), labels, draws, borders, bins)
+
+
+def _bin_borders(sample: pa.Table, bins: int) -> list[np.ndarray]:
     """Where to cut each feature. Each class places half of the borders, however rare it is.
 
-    A frequent value, such as a zero balance, gets a bin to itself.
+    Borders lie halfway between values, and a frequent value, such as 0, gets a bin to itself.
     """
-    shares = literal_array([2 * i / bins for i in range(1, bins // 2)], "double")
-    sketches = (F.percentile_approx(F.col(f).cast("double"), shares, 20 * bins) for f in features)
-    classes = with_few_partitions(examples).groupBy("label").agg(*sketches).collect()
-    borders = {}
-    for place, name in enumerate(features, 1):
-        quantiles = Counter(value for row in classes for value in row[place])
-        closing = (value + 1e-9 * (1 + abs(value)) for value, n in quantiles.items() if n > 1)
-        borders[name] = sorted({*quantiles, *closing})
+    labels, borders = sample["label"].to_numpy(zero_copy_only=False), []
+    shares = np.linspace(0, 1, (bins - 1) // 2 + 2)[1:-1]
+    for column in _feature_values(sample):
+        is_known = np.isfinite(column)
+        distinct, ranks = np.unique(column[is_known], return_inverse=True)
+        classes = (ranks[labels[is_known] == label] for label in (False, True))
+        quantiles = [np.quantile(each, shares, method="lower") for each in classes if len(each)]
+        hit, times = np.unique(np.array(quantiles, int), return_counts=True)
+        gaps = np.union1d(hit, hit[times > 1] - 1) if len(distinct) > bins else np.arange(bins)
+        gaps = gaps[(gaps >= 0) & (gaps < len(distinct) - 1)]
+        borders.append(distinct[gaps] / 2 + distinct[gaps + 1] / 2)
     return borders
 
 
-def fit_trees(
-    examples: DataFrame, borders: Mapping[str, list[float]], settings: BoostSettings
-) -> list[Node]:
-    """Fit trees to a boolean ``label`` and complete features, reading the examples only once.
-
-    At scoring time a missing value takes the path of 0, the mean of a standardized feature.
-    """
-    cells = _cells(examples, borders)
-    nodes: list[Node] = []
-    for first_tree in range(0, settings.trees, settings.trees_per_stage):
-        size = min(settings.trees_per_stage, settings.trees - first_tree)
-        cells = materialize(cells)
-        forest = _fit_stage(cells, size, settings.seed + first_tree, settings)
-        # One after another, each tree would close the learning rate's share of the remaining gap.
-        reach = 1 - (1 - settings.learning_rate) ** size
-        nodes += _export(forest, borders, first_tree, reach / size)
-        margin = F.col("margin") + reach * F.col("prediction")
-        cells = forest.transform(cells).withColumn("margin", margin).drop("prediction")
-    return nodes
-
-
-def _cells(examples: DataFrame, borders: Mapping[str, list[float]]) -> DataFrame:
-    """One row per occupied combination of bins, with its ``rows`` and ``frauds``."""
-    bins = [f"{name}_bin" for name in borders]
-    splits = [[-math.inf, *inner, math.inf] for inner in borders.values()]
-    counted = materialize(
-        Bucketizer(splitsArray=splits, inputCols=list(borders), outputCols=bins)
-        .transform(examples.select("label", *borders))
-        .selectExpr("label", *(f"int({name}) AS {name}" for name in bins))
-        .groupBy(*bins)
-        .agg(F.count("*").alias("rows"), F.count_if("label").alias("frauds"))
-    )
-    tasks = min(counted.count() // _MIN_CELLS_PER_TASK + 1, parallelism(examples.sparkSession))
-    # MLlib samples by position, so a fixed arrangement makes the fit repeatable.
-    arranged = counted.repartition(tasks, *bins).sortWithinPartitions(*bins)
-    return (
-        VectorAssembler(inputCols=bins, outputCol="features")
-        .transform(arranged)
-        .selectExpr("features", "rows", "frauds", "double(0) AS margin")
-    )
-
-
-def _fit_stage(cells: DataFrame, size: int, seed: int, settings: BoostSettings) -> _Forest:
-    """Fit a forest whose every leaf is its rows' summed gradient over their summed curvature."""
-    steps = (
-        cells.selectExpr("*", "1 / (1 + exp(-margin)) AS p")
-        .selectExpr("features", "frauds - rows * p AS gradient", "rows * p * (1 - p) AS curvature")
-        .selectExpr("*", f"greatest(curvature, abs(gradient) / {_MAX_STEP}, 1e-12) AS weight")
-        .selectExpr("features", "weight", "gradient / weight AS step")
-    )
-    total_weight = steps.agg(F.sum("weight")).first()[0]
-    return _ForestRegressor(
-        labelCol="step",
-        weightCol="weight",
-        numTrees=size,
-        maxDepth=settings.max_depth,
-        maxBins=settings.bins,
-        bootstrap=False,
-        subsamplingRate=settings.row_sample,
-        featureSubsetStrategy=str(float(settings.column_sample)),
-        minWeightFractionPerNode=min(settings.min_leaf_weight / total_weight, 0.49),
-        minInfoGain=settings.min_split_gain / total_weight,
-        seed=seed,
-    ).fit(steps)
-
-
-def _export(
-    forest: _Forest, borders: Mapping[str, list[float]], first_tree: int, scale: float
-) -> list[Node]:
-    """Read a forest's nodes from its description, which lists them depth first and in full."""
-    entries, names = iter(_SPLIT_OR_LEAF.findall(forest.toDebugString)), list(borders)
-
-    def subtree(tree_no: int, node_no: int) -> Iterator[Node]:
-        feature_no, last_left_bin, prediction = next(entries)
-        if prediction:
-            yield Node(tree_no, node_no, leaf_value=scale * float(prediction))
-            return
-        name = names[int(feature_no)]
-        split = borders[name][math.floor(float(last_left_bin))]
-        left, right = 2 * node_no + 1, 2 * node_no + 2
-        yield Node(tree_no, node_no, name, split, left, right, left if split > 0 else right)
-        yield from subtree(tree_no, left)
-        yield from subtree(tree_no, right)
-
-    return [node for no in range(forest.getNumTrees) for node in subtree(first_tree + no, 0)]
+def _nodes(
+    tree_no: int, tree: Tree, sums: np.ndarray, features: Sequence[str], borders: list[np.ndarray]
+) -> Iterator[FittedNode]:
+    splits = np.flatnonzero(tree.is_split)
+    for number in np.sort(np.concatenate([[0], 2 * splits + 1, 2 * splits + 2])).tolist():
+        if tree.is_split[number]:
+            place, left, right = tree.feature[number], 2 * number + 1, 2 * number + 2
+            border = float(borders[place][tree.cut[number]])
+            missing = left if tree.missing_left[number] else right
+            node = Node(tree_no, number, features[place], border, left, right, missing)
+        else:
+            node = Node(tree_no, number, leaf_value=float(tree.value[number]))
+        count, gradient, curvature = sums[:, number].tolist()
+        yield FittedNode(node, int(count), gradient, curvature)
