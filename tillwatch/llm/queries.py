@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from tillwatch.llm import secret_scan
 from tillwatch.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from tillwatch.llm.decontamination import find_leaks
+from tillwatch.llm.html_text import extract_main_text
+from tillwatch.llm.licences import scan_licences
 from tillwatch.llm.near_duplicates import Likeness, near_duplicate_groups
+from tillwatch.llm.pii import find_personal_data, fit_span_model
+from tillwatch.llm.pii_candidates import BASE_GENERATORS, is_base
+from tillwatch.llm.pii_examples import made_up_examples
 from tillwatch.llm.spans import count_of_kind, span_list
 from tillwatch.llm.tables import read_corpus
 from tillwatch.llm.toxicity import fit_toxicity, score_toxicity
@@ -31,6 +36,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its licences, how restrictive they are, and the sentences that state them."""
+    scanned = scan_licences(read_corpus(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licences", "licence_category", "licence_sentences")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the base findings, and the spans of all findings."""
     scanned = secret_scan.find_secrets(read_corpus(spark, data_dir, "documents"))
@@ -60,6 +71,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of their decoded text."""
     tables = Vocabulary(vocabulary)
@@ -70,3 +87,16 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = N
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the base spans, and the spans of all personal data."""
+    model = fit_span_model(made_up_examples(spark))
+    found = find_personal_data(read_corpus(spark, data_dir, "documents"), model)
+    base = F.filter("personal_data", is_base)
+    return found.select(
+        "doc_id",
+        *(count_of_kind(base, kind) for kind in BASE_GENERATORS),
+        F.sha2(span_list(base), 256).alias("base_sha256"),
+        span_list(F.col("personal_data")).alias("spans"),
+    )
