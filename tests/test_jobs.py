@@ -81,6 +81,17 @@ def test_a_day_comes_from_its_own_folder_or_else_from_the_csv_log(spark, warehou
     assert ingestion.load_day(warehouse, 7, csv_log).isEmpty()
 
 
+def test_deliveries_in_any_order_store_every_row_once(warehouse, log):
+    late, undated = log_row(9, step=2), log_row(4, step=None)
+    first_day, second_day = [log_row(1), late], [log_row(2, step=25), log_row(3, step=26)]
+    for delivery in (first_day, [*second_day, *second_day, undated, undated], [log_row(0), late]):
+        ingestion.partition_arrivals(warehouse, log(*delivery))
+    ingestion.partition_arrivals(warehouse, log(*first_day, *second_day, undated))
+    stored = rows_of(warehouse.log.read(), "log_id", "simulation_day")
+    assert stored == [(0, 0), (1, 0), (2, 1), (3, 1), (9, 0)]
+    assert rows_of(warehouse.quarantine("undated_rows").read(), "log_id") == [(4,)]
+
+
 def test_ingesting_again_adds_only_rows_that_came_late(warehouse, log):
     first = [log_row(1), log_row(2, step=25), log_row(3, step=None)]
     with stopped_at("transactions"):
