@@ -132,6 +132,13 @@ def test_merging_adds_each_key_once_and_adopts_no_orphan(stocked, log):
     assert rows_of(added.where("id > 4"), "log_id") == [(10,), (12,), (14,)]
 
 
+def test_an_orphan_stays_an_orphan_over_several_batches(stocked, log):
+    scoring.score_log(stocked, log(log_row(1)))
+    scoring.score_log(stocked, log(log_row(2, nameorig="C7"), log_row(3, nameorig="C8")))
+    linked = auditing.current_audit_view(stocked)
+    assert linked.count() == 6 and linked.where("id = 13").isEmpty()
+
+
 def test_scoring_resumes_without_a_second_copy_of_anything(stocked, log):
     rows = log(
         log_row(1),
@@ -194,6 +201,7 @@ def test_a_restart_finishes_the_cascade(spark, stocked):
     assert rows_of(stocked.transactions.read(), "id") == [(2,)]
     assert rows_of(stocked.predictions.read(), "id") == [(12,)]
     assert stocked.labels.read().isEmpty()
+    assert not list(Path(stocked.transactions.path).rglob("*.parquet"))
 
 
 def test_the_dashboard_delivers_its_mistakes(stocked):

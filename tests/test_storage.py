@@ -48,6 +48,20 @@ def test_ids_of_replaced_rows_stay_below_the_high_water_mark(table, pairs):
     assert table.high_water_mark("id") == 8
 
 
+def test_a_dropped_partition_can_be_filled_again(table, pairs):
+    table.append(pairs((2, 1), (3, None), (9, 2)))
+    mark = table.newest_load()
+    table.drop_partition(1)
+    assert rows_of(table.read()) == [(3, None), (9, 2)]
+    refilled = table.append(pairs((5, 1)))
+    assert rows_of(table.read([1])) == [(5, 1)] and table.read().count() == 3
+    assert rows_of(table.appended_after("", mark), "id") == [(2,), (3,), (9,)]
+    assert table.appended_after(mark, refilled) is None
+    assert table.greatest_ever("id") == 9
+    table.append(pairs((11, 1)))
+    assert table.greatest_ever("id") == 11
+
+
 def test_an_unfinished_write_is_invisible(spark, table, pairs):
     failing = spark.range(2).selectExpr("id", "int(raise_error('made-up failure')) AS part")
     with pytest.raises(PySparkException):

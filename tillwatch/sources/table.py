@@ -5,6 +5,7 @@ the new ones are safe. So each write, a *load*, goes to a new folder::
 
     <table>/load=000000001/...          appended rows
     <table>/load=000000002-full/...     replaces everything before it
+    <table>/load=000000003-without-7/   takes partition 7 out of everything before it
 
 Readers take the loads that have Spark's ``_SUCCESS`` marker, from the newest full one onwards.
 Nothing is changed in place or deleted. A table has one writer at a time.
@@ -12,7 +13,7 @@ Nothing is changed in place or deleted. A table has one writer at a time.
 
 import re
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tillwatch.bounded import local_frame
 from tillwatch.sources import files, formats
 
 _FULL = "-full"
+_WITHOUT = "-without-"
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,6 +43,7 @@ class Table:
     partition_by: str | None = None
     base: DataFrame | None = None
     file_format: str = "parquet"
+    _peaks: dict[str, tuple[str, object]] = field(default_factory=dict, init=False, repr=False)
 
     def create(self) -> None:
         """Create the table's folder unless it exists."""
@@ -54,24 +57,39 @@ class Table:
         """The table's rows; with ``partitions``, no file of any other partition is listed."""
         loads = self._live_loads()
         base = None if loads and loads[0].endswith(_FULL) else self.base
-        if partitions is None:
+        dropped = _dropped_partitions(loads)
+        if partitions is None and not dropped:
             rows = self.read_folders(loads)
         else:
-            wanted, folders = list(partitions), self.partition_folders()
+            folders = self.partition_folders()
+            wanted = list(folders if partitions is None else partitions)
             rows = self.read_folders([f for value in wanted for f in folders.get(str(value), ())])
         if base is None:
             return rows
         inherited = formats.conform(base, self.schema)
         if partitions is not None:
             inherited = inherited.where(F.col(self.partition_by).isin(wanted))
+        for value in dropped:
+            inherited = inherited.where(~F.col(self.partition_by).eqNullSafe(value))
         return inherited.unionByName(rows)
 
+    def newest_load(self) -> str:
+        """A mark for :meth:`appended_after`; empty while nothing has been written."""
+        return max(self._finished_loads(), default="")
+
+    def appended_after(self, mark: str, up_to: str) -> DataFrame | None:
+        """The rows appended between two marks, or None if rows were also replaced or dropped."""
+        loads = [load for load in self._finished_loads() if mark < load <= up_to]
+        return None if any("-" in load for load in loads) else self.read_folders(loads)
+
     def partition_folders(self) -> dict[str, list[str]]:
         """For each partition value, as text, the folders that hold it, oldest first."""
         live, by_value = set(self._live_loads()), {}
+        dropped = _dropped_partitions(live)
         for folder in files.list_matching(self.spark, self.path, f"load=*/{self.partition_by}=*"):
-            if folder.partition("/")[0] in live:
-                by_value.setdefault(folder.rpartition("=")[2], []).append(folder)
+            load, value = folder.partition("/")[0], folder.rpartition("=")[2]
+            if load in live and load > dropped.get(value, ""):
+                by_value.setdefault(value, []).append(folder)
         return by_value
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
@@ -110,6 +128,21 @@ class Table:
         self._write(rows, _FULL, clustered=False)
         return self.read()
 
+    def drop_partition(self, value: object) -> None:
+        """Take one partition's rows out of the table without reading or writing any others."""
+        self._write(self.read_folders([]), f"{_WITHOUT}{value}", clustered=True)
+
+    def greatest_ever(self, column: str) -> int | str | None:
+        """The greatest value ever stored in any column. Each call scans only the loads new to it."""
+        mark, peak = self._peaks.get(column, ("", None))
+        loads = [load for load in self._finished_loads() if load > mark]
+        values = self.read_folders(loads).select(column)
+        if self.base is not None and column not in self._peaks:
+            values = values.union(self.base.select(column))
+        peak = max({peak, values.agg(F.max(column)).first()[0]} - {None}, default=None)
+        self._peaks[column] = max(loads, default=mark), peak
+        return peak
+
     def high_water_mark(self, column: str) -> int | str | None:
         """The greatest value ever stored in a column that rises from one append to the next.
 
@@ -152,5 +185,10 @@ class Table:
         return loads[max(full, default=0) :]
 
 
+def _dropped_partitions(loads: Iterable[str]) -> dict[str, str]:
+    """For each partition value that was dropped, the last load that did so."""
+    return {load.partition(_WITHOUT)[2]: load for load in sorted(loads) if _WITHOUT in load}
+
+
 def _load_number(load: str) -> int:
     return int(re.match(r"load=(\d+)", load)[1])
