@@ -10,16 +10,18 @@ import pytest
 
 from tests.support import amount_model, day, frame_of, log_row, rows_of, stopped_at, write_tables
 from tillwatch.bounded import local_frame
-from tillwatch.plans import auditing, ingestion, loads, master, requests, reviews, scoring
+from tillwatch.plans import auditing, daily, ingestion, loads, master, requests, reviews, scoring
 from tillwatch.schemas import (
     FILE_LINES,
     LABEL_UPDATES,
     SCORE_REQUESTS,
+    SPELLINGS,
     STRING,
     TRANSACTION_LOG,
     schema_of,
 )
 from tillwatch.sources import formats
+from tillwatch.sources.csv_folder import read_csv_lines
 from tillwatch.sources.warehouse import Warehouse
 
 NOON = datetime(2025, 11, 1, 12, 0, 0, 123456, UTC)
@@ -72,7 +74,7 @@ def test_a_new_delivery_replaces_the_partitioned_log(spark, warehouse):
 def test_a_day_comes_from_its_own_folder_or_else_from_the_csv_log(spark, warehouse, log, tmp_path):
     rows = log(*(log_row(i, step=step) for i, step in enumerate([24, 25, 48, 49, None])))
     formats.writer(rows.drop("source_file"), "csv").save(str(tmp_path / "csv"))
-    csv_log = formats.reader(spark, TRANSACTION_LOG, "csv").load(str(tmp_path / "csv"))
+    csv_log = str(tmp_path / "csv")
     from_csv = rows_of(ingestion.load_day(warehouse, 1, csv_log))
     ingestion.partition_log(warehouse, rows)
     from_folder = ingestion.load_day(warehouse, 1, csv_log)
@@ -81,6 +83,26 @@ def test_a_day_comes_from_its_own_folder_or_else_from_the_csv_log(spark, warehou
     assert ingestion.load_day(warehouse, 7, csv_log).isEmpty()
 
 
+def test_a_raw_csv_log_gives_the_same_day_as_its_folder(spark, stocked, tmp_path):
+    # Made-up transfers over three days.
+    lines = [f"{number % 72 + 1},DEBIT,{number},C1,,,C2,,,0,0" for number in range(720)]
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    (folder / "log.csv").write_text("\n".join([",".join(SPELLINGS.values()), *lines]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    from_csv = ingestion.load_day(stocked, 1, str(folder))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert from_csv.selectExpr("spark_partition_id()").distinct().count() > 1
+    summary = daily.run_day(stocked, ingest_date=day(1), csv_log=str(folder))
+    assert rows_of(summary, "ingested_rows", "scored_rows") == [(240, 240)]
+
+    ingestion.partition_log_files(stocked, read_csv_lines(spark, str(folder)))
+    assert rows_of(ingestion.load_day(stocked, 1)) == rows_of(from_csv)
+    (folder / "other.csv").write_text("when,what\n1,2")
+    with pytest.raises(ValueError, match="other.csv"):
+        ingestion.load_day(stocked, 9, str(folder))
+
+
 def test_deliveries_in_any_order_store_every_row_once(warehouse, log):
     late, undated = log_row(9, step=2), log_row(4, step=None)
     first_day, second_day = [log_row(1), late], [log_row(2, step=25), log_row(3, step=26)]

@@ -105,7 +105,9 @@ def _score(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 def _daily(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Ingest one date, check it for drift, retrain if needed, and score it."""
     arrivals = _log(warehouse, options) if options.log else None
-    return daily.run_day(warehouse, arrivals, options.date, _settings(options), _rules(options))
+    return daily.run_day(
+        warehouse, arrivals, options.date, _settings(options), _rules(options), options.csv_log
+    )
 
 
 def _label(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -200,7 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     job("ingest", _ingest, log)
     job("drift", _drift, rules)
     job("score", _score, log)
-    job("daily", _daily, log, trees, rules).add_argument("--date", type=date.fromisoformat)
+    one_day = job("daily", _daily, log, trees, rules)
+    one_day.add_argument("--date", type=date.fromisoformat)
+    one_day.add_argument("--csv-log", help="CSV files to fall back to if the date has no folder")
     job("label", _label).add_argument("updates", help="Parquet table of label requests")
     job("audit", _audit).add_argument("--export", action="store_true")
     job("delete", _delete).add_argument("date", type=date.fromisoformat)

@@ -37,6 +37,7 @@ def run_day(
     ingest_date: date | None = None,
     settings: BoostSettings = DEFAULT_SETTINGS,
     rules: DriftRules = DEFAULT_RULES,
+    csv_log: str | None = None,
 ) -> DataFrame:
     """Run every step for one date, by default the newest, and return a one-row summary.
 
@@ -46,10 +47,13 @@ def run_day(
     Args:
         log: The source log, whose new rows are partitioned first. Without it the job works on
             what the warehouse has partitioned already.
+        csv_log: CSV files from which ``ingest_date`` is taken if it has not been partitioned.
     """
     warehouse.create_tables()
     if log is not None:
         partition_arrivals(warehouse, log)
+    if csv_log and ingest_date:
+        partition_arrivals(warehouse, load_day(warehouse, day_of_date(ingest_date), csv_log))
     dates = sorted(FIRST_DATE + timedelta(int(day)) for day in warehouse.log.partition_folders())
     ingest_date = ingest_date or max(dates, default=None)
     if ingest_date not in dates:

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators.ledger import dated_rows
 from tillwatch.operators.raw_log import parse_log_lines
 from tillwatch.plans import ingestion
-from tillwatch.schemas import LOG_COLUMNS, TRANSACTION_LOG, TRANSACTIONS
+from tillwatch.schemas import LOG_COLUMNS, TRANSACTIONS
 from tillwatch.session import run_together, scratch_folder
-from tillwatch.sources import formats
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.snapshots import SnapshotStore
 from tillwatch.sources.warehouse import Warehouse
@@ -38,14 +37,11 @@ def read_day_slice(
 ) -> DataFrame:
     """Partition the log and load one day from its folder alone.
 
-    A day without a folder is cut by its step range from the CSV log at ``csv_log``, or from the
-    input table if no such file is named.
+    A day without a folder is cut by its step range from the CSV files at ``csv_log``, if any.
     """
     warehouse = Warehouse.scratch(spark)
-    log = read_input(spark, data_dir, "transaction_log")
-    ingestion.partition_log(warehouse, log)
-    fallback = formats.reader(spark, TRANSACTION_LOG, "csv").load(csv_log) if csv_log else log
-    return ingestion.load_day(warehouse, day, fallback)
+    ingestion.partition_log(warehouse, read_input(spark, data_dir, "transaction_log"))
+    return ingestion.load_day(warehouse, day, csv_log)
 
 
 def read_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.bounded import lookup_side
+from tillwatch.operators.raw_log import parse_log_lines
+from tillwatch.schemas import LOG_COLUMNS, TRANSACTION_LOG
 from tillwatch.session import materialize
+from tillwatch.sources import formats
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +39,23 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(lookup_side(shifts), ["file_name", "split_start"]).select(
         "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )
+
+
+def read_csv_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log from CSV files, each read in splits, with or without a leading ``log_id`` column.
+
+    Raw files, which have none, give the rows and ids that partitioning them would.
+
+    Raises:
+        ValueError: if a raw file's header does not name the log columns in order.
+    """
+    first_line = spark.read.option("pathGlobFilter", "*.csv").text(folder).first()
+    if first_line and first_line.value.lower().split(",") == TRANSACTION_LOG.names:
+        strict = {"multiLine": False, "enforceSchema": False, "mode": "FAILFAST"}
+        source = formats.reader(spark, TRANSACTION_LOG, "csv").options(**strict)
+        return formats.conform(source.load(folder, pathGlobFilter="*.csv"), TRANSACTION_LOG)
+    lines = read_csv_lines(spark, folder)
+    names = F.regexp_replace(F.lower("line_text"), "[^a-z,]", "")
+    if wrong := lines.where((F.col("line_no") == 1) & (names != ",".join(LOG_COLUMNS))).first():
+        raise ValueError(f"{wrong.file_name} does not start with the header of the log")
+    return parse_log_lines(lines).accepted
