@@ -262,6 +262,17 @@ def test_hostile_requests_do_not_stop_the_others(spark, stocked):
     assert [row["record"]["amount"] for row in json_lines(requests.responses(stocked))] == [1] * 3
 
 
+def test_repeated_keys_are_harmless_and_trailing_text_is_not(spark, stocked):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    sound = '{"new_data": [{"amount": 1}]}'
+    repeated = '{"new_data": [{"amount": 1}, {"amount": 2, "memo": 1, "memo": 2}]}'
+    bodies = [repeated, f" {sound}\n", f"{sound}] junk", f"{sound}, 1]", f"{sound}, {sound}"]
+    rows = [(number, NOON, body) for number, body in enumerate(bodies)]
+    requests.answer_requests(stocked, local_frame(spark, rows, SCORE_REQUESTS))
+    summaries = rows_of(requests.request_summaries(stocked).read(), "request_id", "scored_records")
+    assert summaries == [(0, 2), (1, 1), (2, 0), (3, 0), (4, 0)]
+
+
 def test_responses_keep_the_fields_that_were_sent(spark, stocked):
     record = {"amount": "250", "src_bal": 1.5, "device": {"kind": "phone"}, "prediction": "x"}
     body = json.dumps({"new_data": [record, {"amount": None}]})

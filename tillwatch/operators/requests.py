@@ -34,14 +34,22 @@ def unpack_requests(requests: DataFrame) -> DataFrame:
     Returns ``request_id``; ``record_no``, from 1; the element's JSON text as ``record``;
     ``is_object``; the log columns, merged from both naming dialects; and ``problems``, an array
     of ``field_name`` and ``problem`` that is empty for a valid record.
+
+    A key that is named twice has its later value, as in most JSON readers. Spark offers that only
+    as a setting, which this turns on in the session. A body that is nested about 1,000 levels
+    deep is beyond Spark's parser and counts as malformed.
     """
-    # Wrapping the body in an array makes text after its closing brace a syntax error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores text after the first value. It has read the whole body only if it arrives
+    # at a seal behind it, which the body cannot supply itself.
+    seal = F.xxhash64("body").cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]")))
+    is_sealed = F.get("bodies", 1).try_cast("string") == seal
     batch = F.try_variant_get(F.get("bodies", 0), "$.new_data", "array<variant>")
     elements = (
         requests.dropDuplicates(["request_id"])
         .withColumn("bodies", wrapped.try_cast("array<variant>"))
-        .withColumn("batch", F.when(F.size("bodies") == 1, batch))
+        .withColumn("batch", F.when(is_sealed, batch))
         .withColumn("refused_body", F.when(F.size("batch") > 0, None).otherwise(F.col("body")))
         .select("request_id", "refused_body", F.posexplode_outer("batch").alias("place", "record"))
     )

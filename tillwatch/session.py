@@ -15,11 +15,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A scoring request that names a field twice means the later value, as in most JSON readers.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every expression slows the building of plans fivefold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A micro-batch or a boosting stage generates more classes than the default cache holds.
+    # A micro-batch or a retrain generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
