@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import amount_model, day, frame_of, log_row, rows_of, stopped_at, write_tables
 from tillwatch.bounded import local_frame
+from tillwatch.operators.exports import clean_exports
 from tillwatch.plans import auditing, daily, ingestion, loads, master, requests, reviews, scoring
 from tillwatch.schemas import (
     FILE_LINES,
@@ -22,6 +23,7 @@ from tillwatch.schemas import (
 )
 from tillwatch.sources import formats
 from tillwatch.sources.csv_folder import read_csv_lines
+from tillwatch.sources.inputs import read_input
 from tillwatch.sources.warehouse import Warehouse
 
 NOON = datetime(2025, 11, 1, 12, 0, 0, 123456, UTC)
@@ -187,6 +189,14 @@ def test_scoring_resumes_without_a_second_copy_of_anything(stocked, log):
     assert reasons == [(4, "unknown_type"), (5, "non_finite_amount"), (6, "missing_step")]
 
 
+def test_every_export_row_is_scored_or_quarantined(spark, stocked, sample_dir):
+    lines, place = read_input(spark, sample_dir, "export_lines"), ("file_name", "line_no")
+    scored = rows_of(scoring.score_exports(stocked, lines), *place)
+    kept = stocked.quarantine("unscorable_exports").read().where("reason IS NOT NULL")
+    assert not kept.isEmpty()
+    assert sorted(scored + rows_of(kept, *place)) == rows_of(clean_exports(lines), *place)
+
+
 def test_scoring_without_a_model_writes_nothing(warehouse, log):
     with pytest.raises(FileNotFoundError):
         scoring.score_log(warehouse, log(log_row(1)))

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.bounded import local_frame
 from tillwatch.learning.boosting import DEFAULT_SETTINGS, BoostSettings
-from tillwatch.operators.exports import clean_exports, with_log_names
 from tillwatch.operators.requests import WHOLE_BODY, is_valid_record
-from tillwatch.operators.validation import split_by_reason, unscorable
+from tillwatch.operators.validation import unscorable
 from tillwatch.plans import scoring, training
 from tillwatch.plans.daily import run_day
 from tillwatch.plans.requests import answer_requests
@@ -53,9 +52,9 @@ def score_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored model's verdict on every scorable row of the CSV exports."""
-    rows = with_log_names(clean_exports(read_input(spark, data_dir, "export_lines")))
-    scored = load_model(spark, data_dir).score(split_by_reason(rows, unscorable()).accepted)
+    """The stored model's verdict on the CSV exports; rows it cannot score are quarantined."""
+    warehouse = Warehouse.scratch(spark, data_dir, "model")
+    scored = scoring.score_exports(warehouse, read_input(spark, data_dir, "export_lines"))
     return scored.select("file_name", "line_no", "amount", "predict_proba", "prediction")
 
 
