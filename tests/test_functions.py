@@ -57,6 +57,7 @@ def test_integers_have_32_bits(evaluate):
 
 def test_decimals_round_the_exact_value_with_ties_to_even(evaluate):
     values = [0.625, 0.375, 2.675, 0.005, -0.001, 1234567.891, 1e15]
+    values += [2.0**50 + 0.25, -(2.0**45) - 0.125, 1.2345678901234568e18, 2.0**62, -1e23, 1.7e308]
     texts = {value: f"{value:.2f}" for value in values} | {math.inf: None, math.nan: None}
     assert evaluate(lambda x: numbers.fixed_decimals(x, 2), DOUBLE, texts) == texts
 

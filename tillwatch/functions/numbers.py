@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INTEGER = r"\A[+-]?\d++\z"
+_MAX_DIGITS = 309
 
 
 def is_finite(value: Column) -> Column:
@@ -49,5 +50,29 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
 
 
 def fixed_decimals(value: Column, digits: int) -> Column:
-    """The value as text with that many decimals, ties to even; null unless it is finite."""
-    return F.replace(F.format_number(finite_or_null(value), digits), F.lit(","))
+    """The double's exact value with that many decimals, ties to even; null unless it is finite."""
+    # Spark prints a double from its shortest digits, which for a large one are too few.
+    whole = value.cast("long")
+    exact = whole.cast("decimal(19, 0)") + (value - whole).cast("decimal(13, 12)")
+    zeros = F.lit(f"{0:.{digits}f}"[1:])
+    text = (
+        F.when(F.abs(value) < 2.0**40, F.format_number(value, digits))
+        .when(F.abs(value) < 2.0**62, F.format_number(exact, digits))
+        .when(F.abs(value) < math.inf, F.concat(_huge_integer(value), zeros))
+    )
+    return F.replace(text, F.lit(","))
+
+
+def _huge_integer(value: Column) -> Column:
+    """All digits of a double beyond the longs: those of its leading bits, doubled often enough."""
+
+    def doubled(digits: Column, _: Column) -> Column:
+        return F.transform(
+            digits, lambda d, i: 2 * d % 10 + F.when(F.get(digits, i + 1) >= 5, 1).otherwise(0)
+        )
+
+    doublings = F.log2(F.abs(value)).cast("int") - 60
+    leading = (F.abs(value) / F.pow(F.lit(2.0), doublings)).cast("long").cast("string")
+    digits = F.split(F.lpad(leading, _MAX_DIGITS, "0"), "").cast("array<int>")
+    text = F.array_join(F.aggregate(F.array_repeat(F.lit(0), doublings), digits, doubled), "")
+    return F.concat(F.when(value < 0, "-").otherwise(""), F.ltrim(text, F.lit("0")))
