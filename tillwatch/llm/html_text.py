@@ -166,8 +166,9 @@ class _BlockReader(HTMLParser):
         self._blocks, self._pieces, self._link_chars, self._after_break = [], [], 0, False
 
     def read(self, html: str) -> list[Block]:
-        # Browsers read a marked section as a comment; the standard parser may refuse one.
-        self.feed(html.replace("<![", "<!?["))
+        # The standard parser may refuse marked sections and endless character numbers, which
+        # browsers read as comments and as the replacement character.
+        self.feed(re.sub(r"&#[0-9]{99,}", "&#0", html.replace("<![", "<!?[")))
         self.close()
         self._end_block()
         return self._blocks

@@ -75,17 +75,18 @@ def _example(random: Random) -> tuple[str, list[tuple]]:
 
     kind, make, stands_alone = random.choice(_VALUES)
     cue, link = random.choice(GENERATORS[kind].cues.split("|")), random.choice(_LINKS)
-    lead, tail, is_personal = random.choice(
-        (
-            (cue + link, "", True),
-            (cue + link, ",", True),
-            ("", "", stands_alone),
-            (f"{cue} {' '.join(random.choices(_FILLER, k=8))} ", ".", stands_alone),
-            (random.choice(COUNTER_CUES) + link, "", False),
-            ("", f" {random.choice(UNITS)}", False),
-            (*random.choice((("q", "q"), ("v_", ""), ("", "_q"))), False),
-        )
-    )
+    settings = [
+        (cue + link, "", True),
+        (cue + link, ",", True),
+        ("", "", stands_alone),
+        (f"{cue} {' '.join(random.choices(_FILLER, k=8))} ", ".", stands_alone),
+        (random.choice(COUNTER_CUES) + link, "", False),
+        ("", f" {random.choice(UNITS)}", False),
+    ]
+    # Letters around an address only make it a longer address.
+    if kind != "spelled_email":
+        settings.append((*random.choice((("q", "q"), ("v_", ""), ("", "_q"))), False))
+    lead, tail, is_personal = random.choice(settings)
     head, value = f"{filler()} {lead}", make(random)
     spans = [(kind, len(head), len(head) + len(value))] if is_personal else []
     return f"{head}{value}{tail} {filler()}", spans
