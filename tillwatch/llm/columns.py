@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def text_or_empty(column: str) -> Column:
     """A text column with null as the empty text and broken UTF-8 as replacement characters."""
-    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
+    # Naming the column twice keeps the optimizer from inlining the operator that produced it.
+    return F.when(F.isnull(column), "").otherwise(F.make_valid_utf8(column))
 
 
 def spare_name(frame: DataFrame, name: str) -> str:
