@@ -73,9 +73,13 @@ def test_few_points_have_all_others_as_neighbours(spark, size):
     assert pairs == [(a, b) for a in range(size) for b in range(size) if a != b]
 
 
-def test_a_small_minority_is_searched_exactly_even_by_the_approximate_query(spark, rough_dir):
-    found = features.minority_neighbours_approx(spark, rough_dir).toArrow()
-    assert_same_rows(found, run_sql(rough_dir, features_sql.MINORITY_NEIGHBOURS))
+def test_the_approximate_query_skips_cells_and_keeps_its_recall(spark, sample_dir):
+    order = ["id", "neighbour_rank"]
+    found = features.minority_neighbours_approx(spark, sample_dir).toPandas().set_index(order)
+    exact = run_sql(sample_dir, features_sql.MINORITY_NEIGHBOURS).to_pandas().set_index(order)
+    assert sorted(found.index) == sorted(exact.index)
+    radius = exact["distance"].groupby("id").transform("max")[found.index]
+    assert 0.92 <= (found["distance"] <= radius + 1e-9).mean() < 1
 
 
 def test_synthetic_rows_lie_between_true_neighbours(spark, sample_dir):
@@ -128,12 +132,12 @@ def test_the_neighbour_map_keeps_more_than_the_principal_one(spark, tiny_dir):
     assert kept_neighbours(points, curved) > kept_neighbours(points, linear) + 0.1
 
 
-def test_a_map_laid_out_in_blocks_holds_together(spark):
+def test_a_map_laid_out_in_tiles_holds_together(spark):
     random = np.random.default_rng(8)
     turn, height = random.uniform(4, 14, 1500), random.uniform(0, 10, 1500)
     roll = np.column_stack([turn * np.cos(turn), turn * np.sin(turn), height])
     frame = points_frame(spark, np.vstack([roll, roll[:1]])).toDF("key", *AXES)
-    mapped = embed(frame, "key", AXES, LayoutSettings(block_size=500, passes=3))
+    mapped = embed(frame, "key", AXES, LayoutSettings(passes=3))
     places = mapped.toPandas().sort_values("key")[MAP].to_numpy()
     assert kept_neighbours(roll, places[:-1]) > 0.7
     assert (places[0] == places[-1]).all()
