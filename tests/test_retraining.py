@@ -1,5 +1,7 @@
 """Retraining, promotion, the daily job and the streaming loop."""
 
+import os
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -193,20 +195,25 @@ def test_reviews_let_the_loop_replace_a_bad_model_even_across_a_stop(spark, stoc
         run()
 
 
-def test_a_promotion_in_a_backlog_has_the_later_retrains_done_again(spark, stocked):
+def test_a_backlog_is_worked_off_slice_by_slice(spark, stocked):
     warehouse = stocked(**amount_model(100.0))
     rows = [row for number in range(4) for row in day_rows(number, shift=500 * number)]
     loop.publish_slices(warehouse, frame_of(spark, TRANSACTION_LOG, rows))
     seen_versions = {}
+    # The second announcement is stamped as the oldest, so it reaches the stream first.
+    os.utime(next(Path(warehouse.root).glob("ready_slices/load=*2/*.parquet")), (10**9, 10**9))
 
     def challenge_that_wins_on_day_two(warehouse, predictions, settings, on_date):
+        assert max(warehouse.transactions.partition_folders()) == str(on_date)
         earlier = predictions.where(predictions["ingest_date"] < on_date)
         seen_versions[on_date] = [v for (v,) in rows_of(earlier, "model_version")[::ROWS_PER_DAY]]
         run = {"effective_date": on_date, "model_path": warehouse.models.serving().path}
         return training.Challenge(on_date == day(2), True, run)
 
     with mock.patch.object(loop, "challenge", challenge_that_wins_on_day_two):
-        loop.process_dates(warehouse, [day(number) for number in range(4)])
+        stream = loop.start_loop(warehouse)
+        stream.awaitTermination()
+    assert [progress.batchId for progress in stream.recentProgress] == [0, 1, 2, 3]
     assert seen_versions == {day(1): [0], day(2): [0, 0], day(3): [0, 0, 1]}
     assert warehouse.models.runs.read().count() == 3
     scored = warehouse.predictions.read().groupBy("ingest_date", "model_version").count()
