@@ -84,9 +84,10 @@ def test_late_rows_revise_the_verdicts(run_stream, assert_holds):
     warehouse = run_stream(drift.start_monitoring, "transaction_log", "drift_history", inherit)
     history = warehouse.drift_history.read()
     assert_holds(history, streams_sql.STREAM_DRIFT)
-    alerts = rows_of(warehouse.report("drift_alerts").read(), "ingest_date")
-    assert len(set(alerts)) == len(alerts)
-    assert set(alerts) >= set(rows_of(history.where("critical"), "ingest_date"))
+    alerts = warehouse.report("drift_alerts").read()
+    still_open = rows_of(alerts.where("resolved_at IS NULL"), "ingest_date")
+    assert still_open == rows_of(history.where("critical"), "ingest_date")
+    assert len(still_open) < alerts.count()
 
 
 def test_the_newest_label_wins_whenever_it_arrives(run_stream, assert_holds):

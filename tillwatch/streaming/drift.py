@@ -10,17 +10,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.bounded import MAX_DATES, collect_bounded
 from tillwatch.operators.drift import DEFAULT_RULES, DriftRules
+from tillwatch.operators.drift_measures import value_counts
 from tillwatch.operators.ledger import dated_rows
-from tillwatch.operators.monitoring import MONITORED_COLUMNS, PlannedCheck, plan_history
+from tillwatch.operators.monitoring import MONITORED_COLUMNS, PlannedCheck, dates_of, plan_history
 from tillwatch.plans.loads import Portion
 from tillwatch.plans.monitoring import dates_needed, record_checks
+from tillwatch.schemas import DATE, LONG, schema_of
 from tillwatch.sources.snapshots import SNAPSHOT_ROWS
 from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.runner import start_stream
 
-_MONITORED_ROWS = T.StructType(
-    [SNAPSHOT_ROWS[name] for name in ("log_id", *MONITORED_COLUMNS, "ingest_date")]
+_VALUE_COUNTS = schema_of(
+    T.StructType([SNAPSHOT_ROWS[name] for name in MONITORED_COLUMNS]),
+    repeats=LONG,
+    first_log_id=LONG,
+    ingest_date=DATE,
 )
 
 
@@ -40,17 +45,18 @@ def revise_verdicts(
 ) -> None:
     """Take in a batch and redo just the verdicts that it can have changed.
 
-    Exact tests need every value of both dates, which is too much for a state store, so the
-    values seen so far are kept in a table partitioned by date. A verdict is redone if either of
-    its dates got rows, or if a new date changed its reference.
+    Exact tests need every value of both dates, which is too much for a state store, so each
+    batch appends its value counts to a table partitioned by date, and no row is ever read again.
+    The verdicts whose dates got rows, or whose reference changed, are revised together.
     """
-    seen = Table(
-        warehouse.spark, f"{warehouse.root}/monitored_rows", _MONITORED_ROWS, "ingest_date"
-    )
+    seen = Table(warehouse.spark, f"{warehouse.root}/value_counts", _VALUE_COUNTS, "ingest_date")
     arrived = Portion.of(dated_rows(batch))
     if not arrived.dates:
         return
-    seen.append(arrived.missing_from(seen).rows)
+    # Its least id identifies a batch, so a replayed one is not counted again.
+    if seen.read(arrived.dates[:1]).where(F.col("first_log_id") == arrived.first_log_id).isEmpty():
+        counts = value_counts(arrived.rows, MONITORED_COLUMNS)
+        seen.append(counts.withColumn("first_log_id", F.lit(arrived.first_log_id)))
 
     history = warehouse.drift_history
     recorded = history.read().select(*PlannedCheck._fields)
@@ -63,5 +69,18 @@ def revise_verdicts(
         if check not in standing or touched & {check.ingest_date, check.reference_date}
     ]
     record_checks(warehouse, seen.read(dates_needed(stale)), stale, rules)
-    alerts = history.read().where("critical").withColumn("raised_at", F.current_timestamp())
-    warehouse.report("drift_alerts").append_new(alerts, ["ingest_date"])
+    _update_alerts(warehouse)
+
+
+def _update_alerts(warehouse: Warehouse) -> None:
+    """Keep one open alert per critical date; one whose verdict has flipped gets ``resolved_at``."""
+    table, now = warehouse.report("drift_alerts"), F.current_timestamp()
+    critical = warehouse.drift_history.read().where("critical")
+    alerts = critical.withColumns({"raised_at": now, "resolved_at": F.lit(None).cast("timestamp")})
+    if table.is_written():
+        earlier, is_open = table.read(), F.col("resolved_at").isNull()
+        has_flipped = is_open & ~F.col("ingest_date").isin(dates_of(critical))
+        resolved_at = F.when(has_flipped, now).otherwise(F.col("resolved_at"))
+        fresh = alerts.join(earlier.where(is_open), "ingest_date", "left_anti")
+        alerts = earlier.withColumn("resolved_at", resolved_at).unionByName(fresh)
+    table.replace(alerts)
