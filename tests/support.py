@@ -81,6 +81,26 @@ def stopped_at(table_name: str, *, after_write: bool = False) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def counted_scans(spark: SparkSession, file_name: str) -> Iterator[list[str]]:
+    """Fill a list with one entry for each scan of a file by any job of the enclosed code."""
+    store, scans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return [listed.apply(place) for place in range(max(listed.size() - 200, 0), listed.size())]
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    last_before = max((each.executionId() for each in executions()), default=-1)
+    yield scans
+    for each in executions():
+        if each.executionId() > last_before:
+            nodes = store.planGraph(each.executionId()).allNodes()
+            described = (nodes.apply(place).desc() for place in range(nodes.size()))
+            scans += [text for text in described if text.startswith("FileScan") and file_name in text]
+
+
 def frame_of(spark: SparkSession, schema: T.StructType, rows: Iterable[Mapping]) -> DataFrame:
     """A DataFrame from dictionaries; columns that a row leaves out are null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

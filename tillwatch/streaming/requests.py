@@ -25,6 +25,6 @@ def start_labeling(
 
     def merge(batch: DataFrame) -> None:
         apply_label_updates(warehouse, batch)
-        warehouse.report("label_metrics").replace(label_metrics(warehouse))
+        label_metrics(warehouse)
 
     return start_stream(warehouse, "labels", updates, merge, every)
