@@ -18,11 +18,13 @@ from tillwatch.learning.boosting import BoostSettings
 from tillwatch.learning.features import Feature, feature_matrix, feature_values, fit_features
 from tillwatch.learning.fitting import fit_model
 from tillwatch.learning.trees import Node, TreeModel
-from tillwatch.plans.training import train_first_model
+from tillwatch.operators.training_sets import master_examples, usable_examples
+from tillwatch.plans.training import export_model, train_first_model
 from tillwatch.queries import models as queries
 from tillwatch.schemas import BOOLEAN, LONG, TRANSACTION_LOG, schema_of
 from tillwatch.sources.inputs import read_input
-from tillwatch.sources.models import load_model, save_model
+from tillwatch.sources.models import load_features, load_model, save_model
+from tillwatch.sources.warehouse import Warehouse
 
 EXAMPLES = schema_of(TRANSACTION_LOG, id=LONG, label=BOOLEAN)
 
@@ -102,6 +104,47 @@ def test_boosting_learns_the_fraud_rates_and_survives_saving(spark, tmp_path):
     assert set(rows_of(reloaded, "type", "amount", "predict_proba")) == scores
 
 
+@pytest.mark.parametrize("split_rows", [250_000, 300])
+def test_each_tree_fits_what_the_earlier_ones_left_on_all_rows(spark, rough_dir, split_rows):
+    warehouse = Warehouse.scratch(spark, rough_dir, "all_transactions", "model")
+    features = load_features(spark, rough_dir)
+    settings = BoostSettings(23, 4, 0.3, row_sample=1.0, split_rows=split_rows)
+    nodes = export_model(warehouse, features, settings).collect()
+    examples = usable_examples(master_examples(warehouse.transactions.read()))
+    served = warehouse.models.load(warehouse.models.serving()).score(examples)
+    rows = feature_matrix(served, features, "label", "predict_proba").toPandas()
+
+    margin, merit = np.zeros(len(rows)), {}
+    for node in nodes:
+        if node.node_no == 0:
+            chance, place = 1 / (1 + np.exp(-margin)), np.zeros(len(rows))
+        here = place == node.node_no
+        gradient, curvature = (chance - rows["label"])[here].sum(), (chance - chance**2)[here].sum()
+        assert node[-3:] == pytest.approx((here.sum(), gradient, curvature))
+        merit[node[:2]] = gradient**2 / (curvature + 1)
+        if node.leaf_value is None:
+            value = rows[node.feature_name.lower()].to_numpy(float)[here]
+            child = np.where(value < node.split_value, node.left_node, node.right_node)
+            place[here] = np.where(np.isnan(value), node.missing_node, child)
+        else:
+            assert node.leaf_value == pytest.approx(-0.3 * gradient / (curvature + 1))
+            margin[here] += node.leaf_value
+    for tree_no, node_no, _, _, left, right, *_ in (n for n in nodes if n.leaf_value is None):
+        assert merit[tree_no, left] + merit[tree_no, right] > merit[tree_no, node_no]
+    assert np.allclose(rows["predict_proba"], 1 / (1 + np.exp(-margin)))
+    assert pairwise_auc(rows["label"], margin) >= 0.95
+
+
+def test_every_exported_tree_draws_its_own_rows_and_features(spark, tiny_dir, tmp_path):
+    nodes = queries.export_boosted_model(spark, tiny_dir).toPandas()
+    size = usable_examples(master_examples(read_input(spark, tiny_dir, "all_transactions"))).count()
+    drawn = nodes[nodes["node_no"] == 0]["row_count"]
+    assert len(drawn) == 400 and drawn.nunique() > 20
+    assert (drawn - 0.8 * size).abs().max() <= 2 * size**0.5
+    assert nodes.groupby("tree_no")["feature_name"].nunique().max() <= 7
+    assert queries.export_boosted_model(spark, write_tables(tmp_path, **amount_model(1.0))).isEmpty()
+
+
 def test_a_single_row_is_enough_to_fit(spark):
     examples = frame_of(spark, EXAMPLES, [log_row(1, id=1, label=False)])
     assert rows_of(fit_model(examples, FEW_TREES).model.score(examples), "prediction") == [(False,)]

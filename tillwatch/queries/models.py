@@ -12,7 +12,7 @@ from tillwatch.plans.daily import run_day
 from tillwatch.plans.requests import answer_requests
 from tillwatch.plans.screening import set_aside
 from tillwatch.sources.inputs import read_input, with_source_file
-from tillwatch.sources.models import RUNS, load_model
+from tillwatch.sources.models import RUNS, load_features, load_model
 from tillwatch.sources.warehouse import INHERITABLE, Warehouse
 
 
@@ -101,3 +101,11 @@ def saved_model_scoring(
     log = read_input(spark, data_dir, "transaction_log")
     rows = set_aside(warehouse, "unscorable_rows", log, "log_id", unscorable())
     return model.score(rows).select("log_id", "isfraud", "predict_proba", "prediction")
+
+
+def export_boosted_model(
+    spark: SparkSession, data_dir: str, settings: BoostSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """New trees for the stored features, as a table of nodes that can replace the stored one."""
+    warehouse = Warehouse.scratch(spark, data_dir, "all_transactions")
+    return training.export_model(warehouse, load_features(spark, data_dir), settings)

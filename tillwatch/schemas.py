@@ -114,6 +114,7 @@ MODEL_NODES = schema_of(
     missing_node=LONG,
     leaf_value=DOUBLE,
 )
+FITTED_NODES = schema_of(MODEL_NODES, row_count=LONG, gradient_sum=DOUBLE, hessian_sum=DOUBLE)
 PLANNED_CHECKS = schema_of(
     ingest_date=DATE, reference_date=DATE, reference_kind=STRING, status=STRING
 )
