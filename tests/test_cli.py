@@ -18,7 +18,7 @@ def test_a_stream_runs_until_it_has_caught_up(warehouse, tiny_dir):
     assert not daily_counts(warehouse).read().isEmpty()
 
 
-def test_a_warehouse_is_built_from_csv_files_alone(warehouse, tmp_path):
+def test_a_warehouse_is_built_from_csv_files_alone(warehouse, tmp_path, capsys):
     # Made-up transfers over two days, of which every fourth is large and fraudulent.
     lines = [f"{i},DEBIT,{10 if i % 4 else 900},C1,,,C2,,,{i % 4 == 0:d},0" for i in range(1, 49)]
     delivery = tmp_path / "delivery"
@@ -31,5 +31,9 @@ def test_a_warehouse_is_built_from_csv_files_alone(warehouse, tmp_path):
     main(["audit", warehouse.root, "--export"])
     dashboard = warehouse.report("dashboard").read()
     assert rows_of(dashboard, "total_predictions", "predicted_frauds") == [(24, 6)]
+    capsys.readouterr()
+    for command, *arguments, rows in (("queue", 6), ("page", "2", 8), ("lookup", "1", "99", 1)):
+        main([command, warehouse.root, *arguments])
+        assert capsys.readouterr().out.count("DEBIT") == rows
     main(["delete", warehouse.root, str(day(1))])
     assert warehouse.predictions.read().isEmpty()

@@ -8,7 +8,16 @@ from unittest import mock
 
 import pytest
 
-from tests.support import amount_model, day, frame_of, log_row, rows_of, stopped_at, write_tables
+from tests.support import (
+    amount_model,
+    counted_scans,
+    day,
+    frame_of,
+    log_row,
+    rows_of,
+    stopped_at,
+    write_tables,
+)
 from tillwatch.bounded import local_frame
 from tillwatch.operators.exports import clean_exports
 from tillwatch.plans import auditing, daily, ingestion, loads, master, requests, reviews, scoring
@@ -224,6 +233,20 @@ def test_labels_persist_and_an_older_request_never_overrides_a_newer_one(spark,
     assert rows_of(metrics, "updated_predictions", "tn", "fp", "fn", "tp") == [(2, 0, 0, 1, 1)]
 
 
+def test_a_later_batch_of_labels_reads_the_predictions_once(spark, stocked):
+    def cells_after(update_id, label):
+        update = [(update_id, "form", 10, None, label, NOON)]
+        reviews.apply_label_updates(stocked, local_frame(spark, update, LABEL_UPDATES))
+        return rows_of(reviews.label_metrics(stocked), "updated_predictions", "tn", "fp", "fn")
+
+    assert cells_after(1, "1") == [(1, 0, 1, 1)]
+    with counted_scans(spark, "predictions.parquet") as scans:
+        assert cells_after(2, "0") == [(1, 1, 1, 0)]
+    assert len(scans) == 1
+    master.delete_date(stocked, day(0))
+    assert cells_after(3, "0") == [(0, 0, 0, 0)]
+
+
 def test_a_restart_finishes_the_cascade(spark, stocked):
     update = [(1, "form", 10, None, "1", NOON)]
     reviews.apply_label_updates(stocked, local_frame(spark, update, LABEL_UPDATES))
@@ -236,6 +259,24 @@ def test_a_restart_finishes_the_cascade(spark, stocked):
     assert not list(Path(stocked.transactions.path).rglob("*.parquet"))
 
 
+def test_a_labeled_case_leaves_the_queue_and_a_new_one_joins_it(spark, stocked, log):
+    def refresh(*labels):
+        updates = [(number, "form", target, None, "1", NOON) for number, target in enumerate(labels)]
+        rows = log(log_row(1, amount=500.0), log_row(2, step=25, amount=500.0), log_row(3, step=25))
+        auditing.refresh(stocked, local_frame(spark, updates, LABEL_UPDATES), rows)
+        places = ("id", "log_id", "actual_label", "display_index", "queue_rank")
+        return rows_of(auditing.current_lists(stocked), *places)
+
+    with stopped_at("predictions"):
+        refresh(10, 14)
+    stored = [(10, None, True, 3, None), (11, None, False, 2, None), (12, None, None, 2, None)]
+    assert refresh(10, 14) == [*stored, (14, 2, None, 1, 1), (15, 3, None, 1, None)]
+    assert refresh(10, 14)[3] == (14, 2, None, 1, 1)
+    assert refresh(10, 14, 14)[3] == (14, 2, True, 1, None)
+    found = rows_of(auditing.look_up(stocked, [1, 4, 14]), "matched_on", "id", "actual_label")
+    assert found == [("none", None, None), ("prediction", 14, True), ("transaction", 11, False)]
+
+
 def test_the_dashboard_delivers_its_mistakes(stocked):
     assert rows_of(auditing.publish_dashboard(stocked), "total_predictions", "fp") == [(3, 1)]
     mistakes = stocked.report("dashboard_mistakes").read()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.learning.boosting import DEFAULT_SETTINGS, BoostSettings
+from tillwatch.operators import audit
 from tillwatch.operators.drift import DriftRules
 from tillwatch.plans import auditing, daily, exploration, ingestion, master, reviews, training
 from tillwatch.plans.monitoring import check_latest_snapshot
@@ -44,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result is not None:
-        result.show()
+        result.show(options.rows)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
@@ -81,6 +82,12 @@ def _retrain(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(run or "no data")
 
 
+def _refit(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Replace the serving model's trees by ones fitted to the master table's true classes."""
+    features = warehouse.models.load(warehouse.models.serving()).features
+    return training.export_model(warehouse, features, _settings(options))
+
+
 def _baseline(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Measure the model in service on the master table's true classes."""
     return training.measure_baseline(warehouse)
@@ -125,6 +132,23 @@ def _audit(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return auditing.publish_dashboard(warehouse)
 
 
+def _queue(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """List the pending predicted frauds to open next."""
+    queue = audit.review_queue(auditing.current_audit_view(warehouse), options.size)
+    return queue.orderBy("queue_rank")
+
+
+def _page(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Show one page of each audit list."""
+    pages = audit.list_pages(auditing.current_audit_view(warehouse), options.number, options.size)
+    return pages.orderBy("list_name", "row_no")
+
+
+def _lookup(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Show the audit rows behind prediction or transaction ids."""
+    return auditing.look_up(warehouse, options.ids)
+
+
 def _delete(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Delete one date's transactions and their predictions."""
     master.delete_date(warehouse, options.date)
@@ -169,6 +193,7 @@ def _rules(options: argparse.Namespace) -> DriftRules:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--rows", type=int, default=100, help="most rows of a result to show")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     query = commands.add_parser("query", help="Run a query over a folder of input tables.")
@@ -198,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     retrain.add_argument("--min-gain", type=float, default=0.0)
     retrain.add_argument("--reviewed-only", action="store_true")
     retrain.add_argument("--budget", type=int, help="most predictions to learn from")
+    job("refit", _refit, trees)
     job("baseline", _baseline)
     job("ingest", _ingest, log)
     job("drift", _drift, rules)
@@ -207,6 +233,11 @@ def _parser() -> argparse.ArgumentParser:
     one_day.add_argument("--csv-log", help="CSV files to fall back to if the date has no folder")
     job("label", _label).add_argument("updates", help="Parquet table of label requests")
     job("audit", _audit).add_argument("--export", action="store_true")
+    job("queue", _queue).add_argument("--size", type=int, default=50)
+    page = job("page", _page)
+    page.add_argument("number", type=int)
+    page.add_argument("--size", type=int, default=20)
+    job("lookup", _lookup).add_argument("ids", type=int, nargs="+")
     job("delete", _delete).add_argument("date", type=date.fromisoformat)
     job("compact", _compact)
     job("publish", _publish, log)

@@ -4,12 +4,17 @@ Most functions take the result of :func:`audit_view`. Every order ends in the pr
 each list is the same on every run.
 """
 
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.bounded import broadcast_if_fits, literal_array, lookup_side
 from tillwatch.functions.numbers import fixed_decimals, nan_to_null
 from tillwatch.functions.risk import risk_band, risk_indicators
 from tillwatch.operators.ordering import (
+    MAX_MERGED_ROWS,
     descending,
     first_per_key,
     number_rows,
@@ -18,6 +23,7 @@ from tillwatch.operators.ordering import (
     top_rows_per_group,
 )
 from tillwatch.schemas import DETAIL_COLUMNS, LOG_COLUMNS, PREDICTIONS
+from tillwatch.session import materialize
 
 RECENCY = ("prediction_time", "id")
 REPORT_TEXTS = ("amount_text", "probability_text", "percent_text", "label_status")
@@ -46,11 +52,13 @@ def newest_first() -> list[Column]:
     return descending(RECENCY)
 
 
-def most_suspicious(view: DataFrame, size: int, rank_name: str) -> DataFrame:
+def most_suspicious(
+    view: DataFrame, size: int, rank_name: str, recency: Sequence[str] = RECENCY
+) -> DataFrame:
     """The pending predictions with the highest probability; NaN comes last, ties newest first."""
     pending = with_label_status(view, "pending")
     ranked = pending.withColumn("suspicion", nan_to_null(F.col("predict_proba")))
-    return top_rows(ranked, ["suspicion", *RECENCY], size, rank_name).drop("suspicion")
+    return top_rows(ranked, ["suspicion", *recency], size, rank_name).drop("suspicion")
 
 
 def with_label_status(view: DataFrame, label_filter: str) -> DataFrame:
@@ -94,9 +102,33 @@ def with_risk(view: DataFrame) -> DataFrame:
 
 
 def review_queue(view: DataFrame, size: int = 50) -> DataFrame:
-    """The most suspicious pending frauds, with their place among all predicted frauds."""
-    frauds = number_rows(view.where("prediction"), newest_first(), "original_index")
-    return with_risk(most_suspicious(frauds, size, "queue_rank"))
+    """The most suspicious pending frauds, with their place among all predicted frauds.
+
+    The queue is taken first. One narrow pass then counts the frauds that fall between its entries
+    in time, which gives their places without sorting the list. Only a very long queue sorts it.
+    """
+    frauds = view.where("prediction")
+    if size > MAX_MERGED_ROWS:
+        numbered = number_rows(frauds, newest_first(), "original_index")
+        return with_risk(most_suspicious(numbered, size, "queue_rank"))
+    queue = materialize(most_suspicious(frauds, size, "queue_rank"))
+    age = F.array(F.coalesce(F.unix_micros("prediction_time"), F.lit(-(2**63))), "id")
+    entries = literal_array([key for (key,) in queue.select(age).collect()], "array<bigint>")
+    entries_before = F.size(F.filter(entries, lambda entry: entry > age))
+    between = dict(frauds.groupBy(entries_before).count().collect())
+    places = literal_array(list(accumulate(between.get(gap, 0) for gap in range(size))), "bigint")
+    return with_risk(queue.withColumn("original_index", places[entries_before]))
+
+
+def numbered_lists(view: DataFrame, recency: Sequence[str], queue_size: int = 50) -> DataFrame:
+    """Add each row's ``display_index`` in its class's list, and the queue's ``queue_rank``."""
+    frauds, others = (
+        number_rows(view.where(F.col("prediction") == fraud), descending(recency), "display_index")
+        for fraud in (True, False)
+    )
+    ranks = most_suspicious(frauds, queue_size, "queue_rank", recency).select("id", "queue_rank")
+    ranked = frauds.join(broadcast_if_fits(ranks, queue_size), "id", "left")
+    return ranked.unionByName(others, allowMissingColumns=True)
 
 
 def misclassified(view: DataFrame) -> DataFrame:
@@ -148,11 +180,19 @@ def list_pages(view: DataFrame, page: int = 1, page_size: int = 20) -> DataFrame
     )
 
 
-def lookup_by_either_id(view: DataFrame, ids: DataFrame) -> DataFrame:
-    """For each distinct ``lookup_id``, the newest row with that prediction or transaction id."""
+def lookup_by_either_id(
+    predictions: DataFrame, transactions: DataFrame, ids: DataFrame
+) -> DataFrame:
+    """For each distinct ``lookup_id``, the newest audit row with that prediction or transaction id.
+
+    The wanted rows are picked out of each table first, so a few ids cause no large shuffle.
+    """
     lookup_id = F.col("lookup_id")
-    wanted = ids.where(lookup_id.isNotNull()).select("lookup_id").distinct()
-    offers = view.withColumn("lookup_id", F.explode(F.array("id", "transaction_id")))
+    wanted = lookup_side(ids.where(lookup_id.isNotNull()).select("lookup_id").distinct())
+    by_either = predictions.withColumn("lookup_id", F.explode(F.array("id", "transaction_id")))
+    hits = materialize(by_either.join(wanted, "lookup_id", "left_semi"))
+    needed = lookup_side(hits.selectExpr("transaction_id AS id").distinct())
+    offers = audit_view(hits, transactions.join(needed, "id", "left_semi"), "lookup_id")
     matched_on = (
         F.when(F.col("id") == lookup_id, "prediction")
         .when(F.col("transaction_id") == lookup_id, "transaction")

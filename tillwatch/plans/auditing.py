@@ -1,24 +1,59 @@
-"""Publish the audit dashboard and the JSON exports of all predictions."""
+"""Serve the audit from the warehouse as it stands: lists, lookups, the dashboard and exports."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwatch.bounded import local_frame
+from tillwatch.functions.dates import day_of_step, in_days
 from tillwatch.functions.numbers import finite_or_null
 from tillwatch.operators import audit
 from tillwatch.operators.evaluation import quality_figures
-from tillwatch.plans.reviews import labeled_predictions
-from tillwatch.schemas import AUDIT_ROWS, DOUBLE
+from tillwatch.plans.reviews import apply_label_updates, labeled_predictions
+from tillwatch.plans.scoring import score_log
+from tillwatch.schemas import AUDIT_ROWS, DOUBLE, LONG, schema_of
 from tillwatch.session import materialize, run_together
 from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import Warehouse
 
 
-def current_audit_view(warehouse: Warehouse) -> DataFrame:
+def current_audit_view(warehouse: Warehouse, *carried: str) -> DataFrame:
     """The warehouse's predictions, as now labeled, with their transactions."""
-    return audit.audit_view(labeled_predictions(warehouse), warehouse.transactions.read())
+    return audit.audit_view(labeled_predictions(warehouse), warehouse.transactions.read(), *carried)
+
+
+def refresh(warehouse: Warehouse, updates: DataFrame, log: DataFrame) -> None:
+    """Close the review loop: merge the waiting labels, then score the log's newest date.
+
+    Running it again changes nothing. In particular, a request that was set aside stays so, even if
+    the unknown id that it names has since been given to a new prediction.
+    """
+    set_aside = warehouse.quarantine("label_requests")
+    if set_aside.is_written():
+        updates = updates.join(set_aside.read().select("update_id"), "update_id", "left_anti")
+    apply_label_updates(warehouse, updates)
+    step = F.col("step")
+    newest = log.agg(day_of_step(F.max(step))).first()[0] or 0
+    score_log(warehouse, log.where(step.isNull() | in_days(step, newest, newest)))
+
+
+def current_lists(warehouse: Warehouse, queue_size: int = 50) -> DataFrame:
+    """The audit view with each row's place in its list and in the review queue.
+
+    Predictions made from the log, for which ``is_new`` holds, come before all inherited ones.
+    """
+    view = current_audit_view(warehouse, "log_id").withColumn("is_new", F.col("log_id").isNotNull())
+    return audit.numbered_lists(materialize(view), ("is_new", *audit.RECENCY), queue_size)
+
+
+def look_up(warehouse: Warehouse, ids: Iterable[int]) -> DataFrame:
+    """The current audit row behind each of some prediction or transaction ids."""
+    wanted = local_frame(warehouse.spark, zip(ids), schema_of(lookup_id=LONG))
+    predictions, transactions = labeled_predictions(warehouse), warehouse.transactions.read()
+    return audit.lookup_by_either_id(predictions, transactions, wanted)
 
 
 def publish_dashboard(warehouse: Warehouse, mistakes: int = 10) -> DataFrame:

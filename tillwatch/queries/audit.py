@@ -1,13 +1,16 @@
 """What analysts ask of the stored predictions: dashboards, work lists, lookups and exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.bounded import local_frame
 from tillwatch.operators import audit
 from tillwatch.operators.ordering import number_rows, row_range
-from tillwatch.plans.auditing import export_json, publish_dashboard
-from tillwatch.schemas import DETAIL_COLUMNS, LOG_COLUMNS
-from tillwatch.sources.inputs import read_input
+from tillwatch.plans.auditing import current_lists, export_json, publish_dashboard, refresh
+from tillwatch.schemas import DETAIL_COLUMNS, LOG_COLUMNS, LONG, schema_of
+from tillwatch.sources.inputs import read_input, with_source_file
 from tillwatch.sources.warehouse import Warehouse
 
 _IDS = ("id", "transaction_id")
@@ -85,14 +88,40 @@ def audit_pages(
     return rows.select("list_name", "row_no", "total", "pages", *_VERDICT, *_BRIEF)
 
 
-def lookup_by_either_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit row behind each id in the label requests, where the two kinds get mixed up."""
-    sent = F.explode(F.array("prediction_id", "transaction_id")).alias("lookup_id")
-    ids = read_input(spark, data_dir, "label_updates").select(sent)
-    found = audit.lookup_by_either_id(audit_view(spark, data_dir), ids)
+def lookup_by_either_id(
+    spark: SparkSession, data_dir: str, ids: Sequence[int] | None = None
+) -> DataFrame:
+    """The audit row behind each prediction or transaction id; by default, the label requests' ids."""
+    if ids is None:
+        sent = F.explode(F.array("prediction_id", "transaction_id")).alias("lookup_id")
+        wanted = read_input(spark, data_dir, "label_updates").select(sent)
+    else:
+        wanted = local_frame(spark, zip(ids), schema_of(lookup_id=LONG))
+    tables = (read_input(spark, data_dir, name) for name in ("predictions", "all_transactions"))
+    found = audit.lookup_by_either_id(*tables, wanted)
     return found.select("lookup_id", "matched_on", *_VERDICT, *_BRIEF)
 
 
+def refresh_audit_lists(spark: SparkSession, data_dir: str, queue_size: int = 50) -> DataFrame:
+    """Merge the labels and score the newest date; return the lists and the queue that result.
+
+    ``origin`` is ``stored``, with the prediction's id as ``source_id``, or ``new``, with the log's.
+    """
+    warehouse = Warehouse.scratch(spark, data_dir, "predictions", "all_transactions", "model")
+    log = with_source_file(read_input(spark, data_dir, "transaction_log"))
+    refresh(warehouse, read_input(spark, data_dir, "label_updates"), log)
+    return current_lists(warehouse, queue_size).select(
+        F.when(F.col("is_new"), "new").otherwise("stored").alias("origin"),
+        F.coalesce("log_id", "id").alias("source_id"),
+        "prediction",
+        "actual_label",
+        "predict_proba",
+        *_BRIEF,
+        "display_index",
+        "queue_rank",
+    )
+
+
 def reviewed_outcome_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewed predictions tagged correct or incorrect, with a redacted, nested transaction."""
     return audit.outcome_feed(audit_view(spark, data_dir))

@@ -1,8 +1,11 @@
 """The audit queries in DuckDB SQL."""
 
+from tillwatch.queries.models_sql import LOG_PREDICTIONS
+from tillwatch.queries.reviews_sql import APPLY_LABEL_UPDATES
 from tillwatch.queries.shared_sql import (
     AUDIT_ROWS,
     CONFUSION,
+    DATED_LOG,
     DETAILS,
     LOG,
     NEWEST_FIRST,
@@ -120,3 +123,27 @@ SELECT list_name, count(id) AS total_predictions, count(actual_label) AS labeled
 FROM (VALUES ('all', true), ('all', false), ('fraud', true), ('non_fraud', false))
     AS lists(list_name, prediction)
 LEFT JOIN predictions USING (prediction) GROUP BY list_name"""
+
+REFRESH_AUDIT_LISTS = f"""
+WITH merged AS (
+    SELECT 'stored' AS origin, p.id AS source_id, prediction, actual_label, predict_proba,
+        type, amount, nameorig, namedest, prediction_time
+    FROM ({APPLY_LABEL_UPDATES}) p JOIN all_transactions t ON t.id = p.transaction_id
+    UNION ALL
+    SELECT 'new', log_id, prediction, actual_label, predict_proba,
+        type, amount, nameorig, namedest, NULL
+    FROM ({LOG_PREDICTIONS}) JOIN transaction_log USING (log_id)
+    WHERE ingest_date = (SELECT max(ingest_date) FROM {DATED_LOG})),
+listed AS (
+    SELECT * EXCLUDE prediction_time, row_number() OVER (
+        PARTITION BY prediction ORDER BY origin, prediction_time DESC, source_id DESC
+    ) AS display_index
+    FROM merged),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY prediction, actual_label
+        ORDER BY {is_nan("predict_proba")}, predict_proba DESC, display_index) AS place
+    FROM listed)
+SELECT * EXCLUDE place,
+    if(prediction AND actual_label IS NULL AND place <= 50, place, NULL)::INTEGER AS queue_rank
+FROM ranked"""
