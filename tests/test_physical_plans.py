@@ -5,6 +5,7 @@ from unittest import mock
 
 import pytest
 
+from tests.support import counted_scans
 from tillwatch import bounded
 from tillwatch.queries.catalog import all_queries
 
@@ -60,6 +61,12 @@ def test_all_columns_and_pairs_share_one_scan(spark, tiny_dir, name):
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
+def test_the_whole_exploration_scans_the_log_five_times(spark, tiny_dir):
+    with counted_scans(spark, "transaction_log.parquet") as scans:
+        QUERIES["exploration_report"](spark, tiny_dir).collect()
+    assert len(scans) == 5
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     flagged = final_plan(QUERIES["flagged_transactions"](spark, tiny_dir))
     assert "Not(EqualTo(isflaggedfraud,0))" in flagged

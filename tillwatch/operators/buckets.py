@@ -36,31 +36,43 @@ def even_borders(values: DataFrame, size: int) -> list[float]:
     They are read off a small sample. That affects only how evenly later work is spread: every
     row still lands in a bucket, and results are exact for any borders.
     """
-    sample_size = _SAMPLES_PER_BUCKET * bucket_count(values.sparkSession)
-    if size <= sample_size:
-        return []
-    sample = values.select("value").sample(fraction=sample_size / size, seed=0).toArrow()
-    return np.sort(sample["value"])[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET].tolist()
+    share = sample_share(values.sparkSession, size)
+    return borders_of(values.select("value").sample(fraction=share, seed=0)) if share < 1 else []
+
+
+def sample_share(spark: SparkSession, size: int) -> float:
+    """The share of ``size`` values that :func:`borders_of` needs to see."""
+    return _SAMPLES_PER_BUCKET * bucket_count(spark) / max(size, 1)
+
+
+def borders_of(sample: DataFrame) -> list[float]:
+    """Even borders from a sample of the column ``value``."""
+    values = np.sort(sample.select("value").toArrow()["value"])
+    return values[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET].tolist()
 
 
 def values_at_ranks(
-    bucketed: DataFrame, groups: Sequence[str], ranks: Callable[[Column], Sequence[Column]]
+    bucketed: DataFrame,
+    groups: Sequence[str],
+    ranks: Callable[[Column], Sequence[Column]],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Select the exact values at a few ranks of each group without sorting the group.
 
     ``bucketed`` has ``value`` and a ``bucket`` that rises with it; no group is null. ``ranks``
     maps a group's size to the wanted ranks, from 1. One pass counts the buckets to learn which
-    one holds each rank; a second sorts the distinct values of only those buckets.
+    one holds each rank; a second sorts the distinct values of only those buckets. A caller that
+    has the ``counts`` per group and bucket spares the first pass.
 
     Returns the group columns, ``rank`` and ``value``, leaving out ranks beyond a group's size.
     """
     in_group = Window.partitionBy(*groups)
     size, rank = F.col("count"), F.col("rank")
     holds_rank = (F.col("before") < rank) & (rank <= F.col("before") + size)
+    if counts is None:
+        counts = bucketed.groupBy(*groups, "bucket").count()
     targets = (
-        bucketed.groupBy(*groups, "bucket")
-        .count()
-        .withColumn("before", F.sum(size).over(in_group.orderBy("bucket")) - size)
+        counts.withColumn("before", F.sum(size).over(in_group.orderBy("bucket")) - size)
         .withColumn("group_size", F.sum(size).over(in_group))
         .withColumn("rank", F.explode(F.array_distinct(F.array(*ranks(F.col("group_size"))))))
         .where(holds_rank)

@@ -1,4 +1,7 @@
-"""Descriptive statistics of the transaction log."""
+"""Descriptive statistics of the transaction log.
+
+The profiles that only count rows also accept the result of :func:`condense` in place of the log.
+"""
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
@@ -7,33 +10,81 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwatch.bounded import literal_array, local_frame, lookup_side, with_few_partitions
+from tillwatch.bounded import (
+    broadcast_if_fits,
+    literal_array,
+    local_frame,
+    lookup_side,
+    with_few_partitions,
+)
 from tillwatch.functions.labels import flag_is_set, fraud_class
-from tillwatch.functions.numbers import is_finite, nan_to_null
+from tillwatch.functions.numbers import finite_or_null, is_finite, nan_to_null
 from tillwatch.functions.text import normalized_type
 from tillwatch.operators.buckets import even_borders, values_at_ranks, with_buckets_at
 from tillwatch.operators.ordering import number_rows
-from tillwatch.schemas import INT, MONEY_COLUMNS, STRING, schema_of
+from tillwatch.schemas import FLAG_COLUMNS, INT, LOG_COLUMNS, MONEY_COLUMNS, STRING, schema_of
 from tillwatch.session import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 CLASS_AND_COLUMN = ("isfraud", "column_name")
+BIN_COLUMNS = ("low", "high", "bin_no")
+
+
+def condense(log: DataFrame) -> DataFrame:
+    """Merge the rows that agree in step, type, flags and in which of their values are missing.
+
+    Adds their number as ``repeats`` and the ``moments`` of their finite money. Other values that
+    are present become a stand-in.
+    """
+
+    def stand_in(name: str) -> Column:
+        is_money = name in MONEY_COLUMNS
+        is_present = (nan_to_null(F.col(name)) if is_money else F.col(name)).isNotNull()
+        return F.when(is_present, 0.0 if is_money else "").alias(name)
+
+    moments = (
+        F.struct(F.lit(name).alias("column_name"), *_moments(finite_or_null(F.col(name))))
+        for name in MONEY_COLUMNS
+    )
+    keys = (n if n in ("step", "type", *FLAG_COLUMNS) else stand_in(n) for n in LOG_COLUMNS)
+    return log.groupBy(*keys).agg(F.count("*").alias("repeats"), F.array(*moments).alias("moments"))
+
+
+def pooled_moments(condensed: DataFrame) -> DataFrame:
+    """The moments of each class and money column, from those that :func:`condense` keeps."""
+    size, mean = F.col("value_count"), F.col("mean")
+    parts = condensed.select(fraud_class(F.col("isfraud")).alias("isfraud"), F.inline("moments"))
+    parts = parts.where(F.col("isfraud").isNotNull() & (size > 0))
+    centers = parts.groupBy(*CLASS_AND_COLUMN).agg((F.sum(size * mean) / F.sum(size)).alias("center"))
+    squares = (size - 1) * F.zeroifnull("std") ** 2 + size * (mean - F.col("center")) ** 2
+    return (
+        parts.join(broadcast_if_fits(centers, 2 * len(MONEY_COLUMNS)), list(CLASS_AND_COLUMN))
+        .groupBy(*CLASS_AND_COLUMN)
+        .agg(
+            F.sum(size).alias("value_count"),
+            F.max("center").alias("mean"),
+            F.sqrt(F.try_divide(F.sum(squares), F.sum(size) - 1)).alias("std"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+        )
+    )
 
 
 def null_profile(frame: DataFrame) -> DataFrame:
     """Each column's type and number of missing values, NaN included, from one scan."""
 
     def profile(name: str, data_type: str) -> Column:
-        present = F.count(nan_to_null(F.col(name)) if data_type in ("float", "double") else name)
+        value = nan_to_null(F.col(name)) if data_type in ("float", "double") else F.col(name)
+        present = _rows(frame, value.isNotNull())
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(data_type).alias("data_type"),
-            F.count("*").alias("total_rows"),
-            (F.count("*") - present).alias("missing_rows"),
+            _rows(frame).alias("total_rows"),
+            (_rows(frame) - present).alias("missing_rows"),
             present.alias("present_rows"),
         )
 
-    profiles = F.array(*(profile(*column) for column in frame.dtypes))
+    profiles = F.array(*(profile(*column) for column in frame.dtypes if column[0] != "repeats"))
     return frame.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
@@ -42,7 +93,7 @@ def class_balance(rows: DataFrame) -> DataFrame:
     counts = (
         rows.where(F.col("isfraud").isNotNull())
         .groupBy(fraud_class(F.col("isfraud")).alias("isfraud"))
-        .agg(F.count("*").alias("row_count"))
+        .agg(_rows(rows).alias("row_count"))
     )
     both_classes = F.sum("row_count").over(Window.partitionBy())
     return counts.withColumn("class_percent", 100.0 * F.col("row_count") / both_classes)
@@ -54,10 +105,10 @@ def type_counts(log: DataFrame) -> DataFrame:
     return (
         log.groupBy(normalized_type(F.col("type")).alias("type"))
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(fraud == 1).alias("fraud_rows"),
-            F.count_if(fraud == 0).alias("legitimate_rows"),
-            F.avg(fraud).alias("fraud_rate"),
+            _rows(log).alias("row_count"),
+            _rows(log, fraud == 1).alias("fraud_rows"),
+            _rows(log, fraud == 0).alias("legitimate_rows"),
+            F.try_divide(_rows(log, fraud == 1), _rows(log, fraud.isNotNull())).alias("fraud_rate"),
         )
         .where(F.col("type").isNotNull())
     )
@@ -72,11 +123,11 @@ def ranked_types(log: DataFrame) -> DataFrame:
 
 def frauds_per_step(log: DataFrame) -> DataFrame:
     """Rows and frauds in each hourly step that has rows."""
-    frauds = F.count_if(flag_is_set(F.col("isfraud")))
+    frauds = _rows(log, flag_is_set(F.col("isfraud")))
     return (
         log.where(F.col("step").isNotNull())
         .groupBy("step")
-        .agg(F.count("*").alias("row_count"), frauds.alias("fraud_rows"))
+        .agg(_rows(log).alias("row_count"), frauds.alias("fraud_rows"))
     )
 
 
@@ -96,7 +147,16 @@ def money_by_class(log: DataFrame) -> DataFrame:
 
 
 def summarize(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of ``value`` per group.
+    """Count, mean, sample deviation, extremes and exact quartiles of ``value`` per group."""
+    moments = materialize(values.groupBy(*groups).agg(*_moments(F.col("value"))))
+    size = moments.agg(F.sum("value_count")).first()[0] or 0
+    return with_quartiles(moments, with_buckets_at(values, even_borders(values, size)), groups)
+
+
+def with_quartiles(
+    moments: DataFrame, bucketed: DataFrame, groups: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
+    """Add each group's exact quartiles, from its bucketed values and perhaps their ``counts``.
 
     Spark's ``percentile`` holds a group's distinct values in one task's memory. Here the two
     values around each quartile are selected by rank instead, and then interpolated.
@@ -114,18 +174,8 @@ def summarize(values: DataFrame, groups: Sequence[str]) -> DataFrame:
         below, above = F.col("by_rank")[F.floor(place)], F.col("by_rank")[F.ceil(place)]
         return below + (place - F.floor(place)) * (above - below)
 
-    moments = materialize(
-        values.groupBy(*groups).agg(
-            F.count("*").alias("value_count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-    )
-    size = moments.agg(F.sum("value_count")).first()[0] or 0
     selected = (
-        values_at_ranks(with_buckets_at(values, even_borders(values, size)), groups, ranks)
+        values_at_ranks(bucketed, groups, ranks, counts)
         .groupBy(*groups)
         .agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("by_rank"))
     )
@@ -156,16 +206,30 @@ def sketch_quartiles(
 
 def histograms(values: DataFrame, groups: Sequence[str], bins: int = 50) -> DataFrame:
     """Equal-width bins over each group's own range of ``value``, empty bins included."""
-    low, high, bin_no = F.col("low"), F.col("high"), F.col("bin_no")
-    margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = values.groupBy(*groups).agg(
-        (F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")
-    )
+    moments = values.groupBy(*groups).agg(*_moments(F.col("value")))
+    counts = with_bins(values, moments, groups, bins).groupBy(*groups, *BIN_COLUMNS).count()
+    return filled_histograms(counts, groups, bins)
+
+
+def with_bins(
+    values: DataFrame, moments: DataFrame, groups: Sequence[str], bins: int = 50
+) -> DataFrame:
+    """Add the group's range, ``low`` to ``high``, and the ``bin_no`` of ``value`` in it."""
+    low, high = F.col("low"), F.col("high")
+    least, greatest = F.col("min_value"), F.col("max_value")
+    margin = F.when(least == greatest, 0.5).otherwise(0.0)
+    ranges = moments.select(*groups, (least - margin).alias("low"), (greatest + margin).alias("high"))
     place = F.floor(F.try_divide(bins * (F.col("value") - low), high - low))
+    placed = values.join(lookup_side(ranges), list(groups))
+    return placed.withColumn("bin_no", F.least(place, F.lit(bins - 1)).cast("int"))
+
+
+def filled_histograms(counts: DataFrame, groups: Sequence[str], bins: int = 50) -> DataFrame:
+    """All bins with their borders, from any ``count`` of the rows of :func:`with_bins`."""
+    low, high, bin_no = map(F.col, BIN_COLUMNS)
     return (
-        values.join(lookup_side(ranges), list(groups))
-        .groupBy(*groups, low, high, F.least(place, F.lit(bins - 1)).cast("int").alias("bin_no"))
-        .count()
+        counts.groupBy(*groups, *BIN_COLUMNS)
+        .agg(F.sum("count").alias("count"))
         .groupBy(*groups, low, high)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"))
         .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
@@ -206,11 +270,36 @@ def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
 
 def correlation_matrix(frame: DataFrame) -> DataFrame:
     """:func:`correlations` for every ordered pair of the frame's numeric columns."""
+    return full_matrix(correlations(frame, numeric_pairs(frame)))
+
+
+def numeric_pairs(frame: DataFrame) -> list[tuple[str, str]]:
+    """Every unordered pair of the frame's numeric columns."""
     numeric = [field.name for field in frame.schema if isinstance(field.dataType, T.NumericType)]
-    triangle = correlations(frame, list(combinations_with_replacement(numeric, 2)))
+    return list(combinations_with_replacement(numeric, 2))
+
+
+def full_matrix(triangle: DataFrame) -> DataFrame:
+    """Mirror the correlations of unordered pairs."""
     a, b, coefficient = F.col("column_a"), F.col("column_b"), F.col("correlation")
     mirrored = F.array(F.struct(a, b), F.struct(b.alias("column_a"), a.alias("column_b")))
     exact = F.when((a == b) & coefficient.isNotNull(), 1.0).otherwise(coefficient)
     return triangle.select(
         F.explode(F.array_distinct(mirrored)).alias("cell"), "pair_rows", exact.alias("correlation")
     ).select("cell.*", "pair_rows", "correlation")
+
+
+def _rows(frame: DataFrame, condition: Column | None = None) -> Column:
+    """The number of log rows, or of those that meet ``condition``, in a log or a condensed one."""
+    repeats = F.col("repeats") if "repeats" in frame.columns else F.lit(1)
+    return F.coalesce(F.sum(repeats if condition is None else F.when(condition, repeats)), F.lit(0))
+
+
+def _moments(value: Column) -> list[Column]:
+    return [
+        F.count(value).alias("value_count"),
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("std"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    ]

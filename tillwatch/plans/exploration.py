@@ -1,16 +1,18 @@
 """Profile the whole log: detailed tables, and one short report of their headline figures."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.bounded import local_frame
+from tillwatch.functions.draws import DEFAULT_SEED, random_fraction
 from tillwatch.functions.labels import fraud_class
 from tillwatch.operators import profiling
+from tillwatch.operators.buckets import borders_of, sample_share, with_buckets_at
 from tillwatch.schemas import KNOWN_TYPES, LOG_COLUMNS, MONEY_COLUMNS, STRING, schema_of
-from tillwatch.session import run_together
+from tillwatch.session import materialize, run_together
 from tillwatch.sources.warehouse import Warehouse
 
 _COUNTS = ("rows", "flagged_rows", "missing")
@@ -31,20 +33,7 @@ _REPORT_ROWS = (
 
 def explore(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     """Write every profile of the log; return a ``figure`` per ``measure`` and ``subject``."""
-    money, groups = profiling.money_by_class(log), profiling.CLASS_AND_COLUMN
-    classified = log.withColumn("isfraud", fraud_class(F.col("isfraud")))
-    columns, with_label = log.select(*LOG_COLUMNS), [(name, "isfraud") for name in MONEY_COLUMNS]
-    profiles = {
-        "missing_values": partial(profiling.null_profile, columns),
-        "class_balance": partial(profiling.class_balance, log),
-        "types": partial(profiling.type_counts, log),
-        "money_summary": partial(profiling.summarize, money, groups),
-        "money_histograms": partial(profiling.histograms, money, groups),
-        "frauds_per_step": partial(profiling.frauds_per_step, log),
-        "correlation_matrix": partial(profiling.correlation_matrix, columns),
-        "label_correlations": partial(profiling.correlations, classified, with_label),
-        "flagged_rows": partial(profiling.flagged_rows, log),
-    }
+    profiles = _profiles(warehouse.spark, log)
 
     def write(name: str) -> DataFrame:
         return warehouse.report(name).replace(profiles[name]())
@@ -58,6 +47,46 @@ def explore(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     return warehouse.report("exploration").replace(report)
 
 
+def _profiles(spark: SparkSession, log: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """A maker for each profile. Between them they scan the log five times.
+
+    The scans give: all counts and moments; all correlations; the flagged rows, with a sample that
+    places value buckets; the counts of those buckets and of the histograms; and the quartiles.
+    """
+    pairs = profiling.numeric_pairs(log.select(*LOG_COLUMNS))
+    pairs += [(name, "true_class") for name in MONEY_COLUMNS]
+    classified = log.withColumn("true_class", fraud_class(F.col("isfraud")))
+    condensed, correlations = run_together(
+        spark,
+        lambda: materialize(profiling.condense(log)),
+        lambda: materialize(profiling.correlations(classified, pairs)),
+    )
+    size = (condensed.agg(F.sum("repeats")).first()[0] or 0) * len(MONEY_COLUMNS)
+    is_sampled = random_fraction(F.col("log_id"), DEFAULT_SEED, "borders") < sample_share(spark, size)
+    moments, picked = run_together(
+        spark,
+        lambda: materialize(profiling.pooled_moments(condensed)),
+        lambda: materialize(log.where(is_sampled | (F.col("isflaggedfraud") != 0))),
+    )
+    groups, with_label = profiling.CLASS_AND_COLUMN, F.col("column_b") == "true_class"
+    borders = borders_of(profiling.money_by_class(picked.where(is_sampled)))
+    money = with_buckets_at(profiling.money_by_class(log), borders)
+    binned = profiling.with_bins(money, moments, groups)
+    counts = materialize(binned.groupBy(*groups, "bucket", *profiling.BIN_COLUMNS).count())
+    per_bucket = counts.groupBy(*groups, "bucket").agg(F.sum("count").alias("count"))
+    return {
+        "missing_values": partial(profiling.null_profile, condensed.drop("moments")),
+        "class_balance": partial(profiling.class_balance, condensed),
+        "types": partial(profiling.type_counts, condensed),
+        "money_summary": partial(profiling.with_quartiles, moments, money, groups, per_bucket),
+        "money_histograms": partial(profiling.filled_histograms, counts, groups),
+        "frauds_per_step": partial(profiling.frauds_per_step, condensed),
+        "correlation_matrix": partial(profiling.full_matrix, correlations.where(~with_label)),
+        "label_correlations": partial(correlations.where, with_label),
+        "flagged_rows": partial(profiling.flagged_rows, picked),
+    }
+
+
 def _headlines(profiles: Mapping[str, DataFrame]) -> Sequence[DataFrame]:
     """The measure, subject and figure that each written profile contributes."""
     class_name = "if(isfraud = 1, 'fraud', 'legitimate')"
