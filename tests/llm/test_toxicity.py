@@ -31,7 +31,8 @@ def fitted(spark):
     texts, labels = corpus(400)
     texts, labels = texts + [f"{texts[1]} copy{n}" for n in range(200)], labels + [1] * 200
     dirty_labels = [*enumerate(labels), (None, 1), (0, None), (2, 7), (1, 0), (10**6, 1)]
-    return texts, fit_toxicity(documents(spark, texts), table(spark, LABELS, dirty_labels))
+    strict = ToxicitySettings(least_g=30)
+    return texts, fit_toxicity(documents(spark, texts), table(spark, LABELS, dirty_labels), strict)
 
 
 def test_the_index_finds_what_brute_force_finds_and_skips_blocks():
@@ -106,6 +107,8 @@ def test_held_out_rows_are_scored_well_without_their_labels(spark, tmp_path):
 
 
 def test_without_documents_or_labels_nothing_is_toxic(spark):
-    model = fit_toxicity(documents(spark, []), table(spark, LABELS, []), ToxicitySettings())
+    model = fit_toxicity(documents(spark, []), table(spark, LABELS, []))
     assert score_toxicity(documents(spark, []), model).collect() == []
-    assert by_id(score_toxicity(documents(spark, ["blorg"]), model), "score") == [1 / 3]
+    assert by_id(score_toxicity(documents(spark, ["blorg"]), model), "score") == [
+        pytest.approx(1 / 3, abs=0.01)
+    ]

@@ -32,8 +32,8 @@ from tillwatch.llm.words import (
     word_hashes,
 )
 
-# The vote of an example at a cosine of 0.01, added to both sides before logarithms are taken.
-_LEAST_VOTE = 1e-4
+# The vote of an example at a cosine of 0.1, added to both sides before logarithms are taken.
+_LEAST_VOTE = 0.01
 
 _VERDICT = (
     "score double, predicted int, "
@@ -108,7 +108,7 @@ class ToxicityModel:
         self._calibrate(sample)
 
     def _calibrate(self, sample: pd.DataFrame) -> None:
-        votes = np.zeros((len(sample), 2))
+        votes = np.zeros((len(sample) + 1, 2))
         for place in np.flatnonzero(sample.example >= 0):
             terms, counts, length, example, toxic = (
                 sample[name].iat[place] for name in ("terms", "counts", "length", "example", "toxic")
@@ -119,10 +119,10 @@ class ToxicityModel:
             is_own = found == example
             rows, toxic_rows = self._rows[found] - is_own, self._toxic[found] - is_own * toxic
             votes[place] = _votes(cosines[rows > 0], toxic_rows[rows > 0] / rows[rows > 0])
-        labels, has_votes = sample.toxic.to_numpy(), votes.any(axis=1)
-        self._coefficients = fit_logistic(_log_votes(votes[has_votes]), labels[has_votes])
-        # Two pseudo-counts for "clean" keep a text without evidence below 0.5 if no label is known.
-        self._base_rate = (labels[~has_votes].sum() + 1) / ((~has_votes).sum() + 3)
+        # One more clean text without votes keeps such texts below 0.5 even if no label is known.
+        labels = np.append(sample.toxic.to_numpy(), 0)
+        self._coefficients = fit_logistic(_log_votes(votes), labels)
+        self._base_rate = float(probability(_log_votes(votes[-1]), self._coefficients))
 
     def verdicts(self, texts: pa.Array) -> list[tuple]:
         """Score, prediction and evidence for each text."""
@@ -146,7 +146,7 @@ def fit_toxicity(
     """Learn from the ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) covers.
 
     Labels other than 0 and 1, or without a document, are ignored, and a document labelled both
-    ways is toxic. Without any labels the model gives every text the score 1/3.
+    ways is toxic. Without any labels the model gives every text a score of about 1/3.
     """
     texts = documents.select("doc_id", text_or_empty("text").alias("text"))
     total, counts = texts.count(), stored(_document_frequencies(texts))
@@ -169,7 +169,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
 
     The evidence lists the nearest examples, nearest first and in index order on a tie. A score
     depends on the text alone, whatever its length. A text without cue terms, as a null or empty
-    one, gets the share of toxic rows among labelled texts like it, and no evidence.
+    one, gets the calibrated score of no votes at all, and no evidence.
     """
     return with_fields(documents, map_slices(text_or_empty(text), model.verdicts, _VERDICT))
 
