@@ -19,7 +19,7 @@ def corpus_dir(spark, tmp_path_factory):
     random = Random(15)
     texts = [prose(random, 80) + " blorg twerpo" * 2 * (number in TOXIC) for number in range(120)]
     item = prose(random, 30)
-    texts += [texts[0], f"{texts[2]} more", f"{prose(random, 50)} {item}", f"{texts[3]} blorg blorg"]
+    texts += [texts[0], f"{texts[2]} more", f"{prose(random, 50)} {item}", texts[1][9:]]
     texts += ["Use token = 'abcd1234efgh'. MIT License. a@b.org", None, "", prose(random, 20_000)]
     rows = [(number, text, "en", None, text and len(text) or 0) for number, text in enumerate(texts)]
     return write_corpus(

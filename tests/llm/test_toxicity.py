@@ -13,7 +13,13 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table, write_c
 from tillwatch.llm import queries
 from tillwatch.llm.block_max import BlockMaxIndex
 from tillwatch.llm.calibration import fit_logistic, probability
-from tillwatch.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity
+from tillwatch.llm.toxicity import (
+    STEM_LENGTH,
+    ToxicitySettings,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+)
 
 INSULTS = ["grobnik", "snarfle", "twerpo", "blorg"]
 LABELS = "doc_id long, toxic int"
@@ -63,12 +69,16 @@ def test_calibration_recovers_known_odds_and_stays_finite():
 
 def test_evidence_has_the_greatest_exact_cosines(spark, fitted):
     texts, model = fitted
-    frequencies = Counter(word for text in texts for word in set(text.split()))
+
+    def terms(words):
+        return [*words, *(f"{word[:STEM_LENGTH]}-" for word in words if len(word) > STEM_LENGTH)]
+
+    frequencies = Counter(term for text in texts for term in set(terms(text.split())))
 
     def unit_vector(words):
         weights = {
             word: math.sqrt(count) * (1 + math.log((1 + len(texts)) / (1 + frequencies[word])))
-            for word, count in Counter(words).items()
+            for word, count in Counter(terms(words)).items()
         }
         return Counter({word: each / math.hypot(*weights.values()) for word, each in weights.items()})
 

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.draws import scrambled
 from tillwatch.llm.batches import run_starts
-from tillwatch.llm.words import Hashes, mix
+from tillwatch.llm.words import Hashes
 from tillwatch.session import parallelism
 
 _KEYS_PER_SHARD = 2**18
@@ -56,14 +57,14 @@ class Banding:
         for number, collection in enumerate(permutations):
             half = np.full(len(starts), number << 32, np.uint64)
             for factor, shift in collection:
-                half = mix(half ^ np.minimum.reduceat(values * factor + shift, starts))
+                half = scrambled(half ^ np.minimum.reduceat(values * factor + shift, starts))
             halves[is_filled, number] = half
         return halves
 
     def table_keys(self, halves: np.ndarray) -> np.ndarray:
         """One key per set and table."""
         first, second = np.triu_indices(self.collections, 1)
-        return mix(halves)[:, first] + halves[:, second]
+        return scrambled(halves)[:, first] + halves[:, second]
 
 
 def bucket_links(sketches: DataFrame, banding: Banding) -> DataFrame:

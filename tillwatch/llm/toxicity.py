@@ -32,6 +32,9 @@ from tillwatch.llm.words import (
     word_hashes,
 )
 
+# Terms are words and the beginnings of longer words, so that unseen forms of a cue still count.
+STEM_LENGTH = 5
+
 # The vote of an example at a cosine of 0.1, added to both sides before logarithms are taken.
 _LEAST_VOTE = 0.01
 
@@ -72,7 +75,7 @@ class TermWeights:
 
     def profiles(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         """Per text: the numbers of its cue terms, their counts, and the length of its whole vector."""
-        words, counts = distinct(word_hashes(texts, self._alphabet))
+        words, counts = distinct(word_hashes(texts, self._alphabet, STEM_LENGTH))
         squares = np.bincount(words.owners(), counts * self._idf(words.values) ** 2, len(texts))
         numbers = self._cues.get_indexer(words.values.view(np.int64))
         found = np.flatnonzero(numbers >= 0)
@@ -192,7 +195,9 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
     alphabet = letters_and_digits()
 
     def words_once_per_text(batch: pa.Array) -> np.ndarray:
-        found = [distinct(word_hashes(part, alphabet))[0].values for part in slices(batch)]
+        found = [
+            distinct(word_hashes(part, alphabet, STEM_LENGTH))[0].values for part in slices(batch)
+        ]
         return np.concatenate([np.zeros(0, np.uint64), *found])
 
     return count_hashes(texts.select("text"), words_once_per_text)

@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.draws import scrambled
 from tillwatch.llm.batches import ranges, run_starts
 
 MAX_FREQUENT_HASHES = 2**21
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+# 2 ** 64 divided by the golden ratio.
+_GOLDEN = 0x9E3779B97F4A7C15
 
 
 class Alphabet:
@@ -59,23 +60,21 @@ class Hashes(NamedTuple):
         return np.repeat(np.arange(len(self.borders) - 1), np.diff(self.borders))
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit integers one to one."""
-    values = (values ^ (values >> 30)) * np.uint64(_MIX_1)
-    values = (values ^ (values >> 27)) * np.uint64(_MIX_2)
-    return values ^ (values >> 31)
-
-
-def word_hashes(texts: pa.Array, alphabet: Alphabet) -> Hashes:
-    """The words of each text, in order."""
+def word_hashes(texts: pa.Array, alphabet: Alphabet, stem_length: int = 0) -> Hashes:
+    """The words of each text in order; with ``stem_length``, each longer one also gives a stem."""
     codes, borders = alphabet.encode(texts)
     edges = np.flatnonzero(np.diff(codes != 0, prepend=False))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     firsts = np.cumsum(lengths) - lengths
     letters = codes[codes != 0]
     places = (np.arange(len(letters)) - np.repeat(firsts, lengths)).view(np.uint64)
-    sums = np.add.reduceat(mix((places << 32) | letters), firsts)
-    return Hashes(mix(sums), np.searchsorted(starts, borders))
+    placed = scrambled((places << 32) | letters)
+    sums = np.add.reduceat(placed, firsts)
+    if stem_length:
+        long = np.flatnonzero(lengths > stem_length)
+        stems = sum(placed[firsts[long] + place] for place in range(stem_length))
+        sums, starts = np.insert(sums, long, ~stems), np.insert(starts, long, starts[long])
+    return Hashes(scrambled(sums), np.searchsorted(starts, borders))
 
 
 def shingle_hashes(words: Hashes, width: int) -> Hashes:
@@ -90,7 +89,7 @@ def shingle_hashes(words: Hashes, width: int) -> Hashes:
     values = np.zeros(len(starts), np.uint64)
     for step in range(width):
         values = values * np.uint64(_GOLDEN) + padded[starts + step]
-    return Hashes(mix(values), np.concatenate([[0], np.cumsum(shingles)]))
+    return Hashes(scrambled(values), np.concatenate([[0], np.cumsum(shingles)]))
 
 
 def distinct(hashes: Hashes) -> tuple[Hashes, np.ndarray]:
