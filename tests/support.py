@@ -98,7 +98,7 @@ def counted_scans(spark: SparkSession, file_name: str) -> Iterator[list[str]]:
         if each.executionId() > last_before:
             nodes = store.planGraph(each.executionId()).allNodes()
             described = (nodes.apply(place).desc() for place in range(nodes.size()))
-            scans += [text for text in described if text.startswith("FileScan") and file_name in text]
+            scans += [d for d in described if d.startswith("FileScan") and file_name in d]
 
 
 def frame_of(spark: SparkSession, schema: T.StructType, rows: Iterable[Mapping]) -> DataFrame:

@@ -261,7 +261,7 @@ def test_a_restart_finishes_the_cascade(spark, stocked):
 
 def test_a_labeled_case_leaves_the_queue_and_a_new_one_joins_it(spark, stocked, log):
     def refresh(*labels):
-        updates = [(number, "form", target, None, "1", NOON) for number, target in enumerate(labels)]
+        updates = [(no, "form", target, None, "1", NOON) for no, target in enumerate(labels)]
         rows = log(log_row(1, amount=500.0), log_row(2, step=25, amount=500.0), log_row(3, step=25))
         auditing.refresh(stocked, local_frame(spark, updates, LABEL_UPDATES), rows)
         places = ("id", "log_id", "actual_label", "display_index", "queue_rank")

@@ -142,7 +142,8 @@ def test_every_exported_tree_draws_its_own_rows_and_features(spark, tiny_dir, tm
     assert len(drawn) == 400 and drawn.nunique() > 20
     assert (drawn - 0.8 * size).abs().max() <= 2 * size**0.5
     assert nodes.groupby("tree_no")["feature_name"].nunique().max() <= 7
-    assert queries.export_boosted_model(spark, write_tables(tmp_path, **amount_model(1.0))).isEmpty()
+    without_rows = write_tables(tmp_path, **amount_model(1.0))
+    assert queries.export_boosted_model(spark, without_rows).isEmpty()
 
 
 def test_a_single_row_is_enough_to_fit(spark):

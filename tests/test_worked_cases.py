@@ -18,7 +18,8 @@ NOON = datetime(2025, 11, 1, 12, tzinfo=UTC)
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory):
     def stored(number, **values):
-        return log_row(0, id=number, ingest_date=day(0), isfraud=False, isflaggedfraud=False) | values
+        flags = {"isfraud": False, "isflaggedfraud": False}
+        return log_row(0, id=number, ingest_date=day(0), **flags) | values
 
     # A prediction is the newer, the greater its id; the last one has no transaction.
     columns = ("id", "transaction_id", "prediction", "actual_label", "predict_proba")
@@ -33,7 +34,7 @@ def tables(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("worked"),
         transaction_log=[
-            log_row(1, oldbalanceorg=1.0, newbalanceorig=1.0, oldbalancedest=1.0, newbalancedest=1.0),
+            log_row(1, oldbalanceorg=1, newbalanceorig=1, oldbalancedest=1, newbalancedest=1),
             log_row(2, amount=20.0, isflaggedfraud=1),
             log_row(3, amount=20.0),
             log_row(4, step=25, type="WIRE", amount=50.0),

@@ -57,7 +57,8 @@ def fit_trees(
     random, fitted = np.random.default_rng(settings.seed), []
     columns = max(int(settings.column_sample * len(features) + 1e-9), 1)
     for tree_no in range(settings.trees):
-        cuts = {place: borders[place] for place in sorted(random.permutation(len(features))[:columns])}
+        places = sorted(random.permutation(len(features))[:columns])
+        cuts = {place: borders[place] for place in places}
         learning = growing.drawn_for(tree_no, sample, settings)
         proposal = growing.propose(learning, class_weights, cuts, settings)
         at_leaves = growing.leaf_sums(proposal, learning) + remainder.leaf_sums(tree_no, proposal)
@@ -146,7 +147,8 @@ def _sample_classes(rows: DataFrame, sizes: np.ndarray, limit: int) -> tuple[pa.
         # Draws are uniform, so a generous cut-off spares the tasks a top list of their own.
         cut_off = min(-(2**63) + 2**64 * (2 * limit + 100) // max(size, 1), 2**63 - 1)
         in_class = F.col("label") == label
-        part = rows.where(in_class & (F.col("draw") <= cut_off)).orderBy("draw").limit(limit).toArrow()
+        contenders = rows.where(in_class & (F.col("draw") <= cut_off))
+        part = contenders.orderBy("draw").limit(limit).toArrow()
         parts.append(part)
         if len(part):
             is_sampled |= in_class & (F.col("draw") <= part["draw"][-1].as_py())

@@ -44,12 +44,17 @@ class BoostSettings:
 
 
 def binned_rows(
-    values: np.ndarray, labels: np.ndarray, draws: np.ndarray, borders: Sequence[np.ndarray], bins: int
+    values: np.ndarray,
+    labels: np.ndarray,
+    draws: np.ndarray,
+    borders: Sequence[np.ndarray],
+    bins: int,
 ) -> np.ndarray:
-    """Records of ``bins``, ``label``, ``draw`` and a ``margin`` of 0. Bin ``bins`` means missing."""
+    """Records of ``bins``, ``label``, ``draw`` and a ``margin`` of 0. Bin ``bins`` is for NaN."""
     rows = np.zeros(len(labels), row_type(len(borders)))
     for place, (column, cuts) in enumerate(zip(values, borders, strict=True)):
-        rows["bins"][:, place] = np.where(np.isnan(column), bins, cuts.searchsorted(column, "right"))
+        found = cuts.searchsorted(column, "right")
+        rows["bins"][:, place] = np.where(np.isnan(column), bins, found)
     rows["label"], rows["draw"] = labels, draws.view(np.uint64)
     return rows
 
@@ -61,7 +66,7 @@ def row_type(features: int) -> np.dtype:
 
 @dataclass(frozen=True)
 class Tree:
-    """Where ``is_split`` holds, bins of ``feature`` up to ``cut`` go left; ``value`` is the leaf."""
+    """At a split, the bins of ``feature`` up to ``cut`` go left. A leaf adds its ``value``."""
 
     is_split: np.ndarray
     feature: np.ndarray
@@ -106,18 +111,23 @@ def derivatives(rows: np.ndarray) -> np.ndarray:
 def leaf_sums(tree: Tree, rows: np.ndarray) -> np.ndarray:
     """The sums of ``rows`` at the leaves of ``tree``."""
     leaves = tree.leaves(rows)
-    return np.array([np.bincount(leaves, each, len(tree.cut)) for each in (None, *derivatives(rows))])
+    weights = (None, *derivatives(rows))
+    return np.array([np.bincount(leaves, each, len(tree.cut)) for each in weights])
 
 
 def propose(
-    rows: np.ndarray, class_weights: np.ndarray, cuts: dict[int, np.ndarray], settings: BoostSettings
+    rows: np.ndarray,
+    class_weights: np.ndarray,
+    cuts: dict[int, np.ndarray],
+    settings: BoostSettings,
 ) -> Tree:
     """Search the best splits level by level, among the borders ``cuts`` of the drawn features.
 
     Where no row shows which way a missing value should go, it goes the way of 0.
     """
     size, width = 2 ** (settings.max_depth + 1) - 1, settings.bins + 1
-    tree = Tree(*(np.zeros(size, kind) for kind in (bool, np.intp, int, bool, float)), settings.bins)
+    blank = (np.zeros(size, kind) for kind in (bool, np.intp, int, bool, float))
+    tree = Tree(*blank, missing_bin=settings.bins)
     features = np.array(list(cuts))
     has_border = np.arange(settings.bins) < np.array([[len(each)] for each in cuts.values()])
     zero_bin = np.array([each.searchsorted(0.0, "right") for each in cuts.values()])
@@ -126,13 +136,15 @@ def propose(
     columns, level = np.ascontiguousarray(bins.T[features]), np.zeros(1, np.intp)
     for _ in range(settings.max_depth):
         cells = nodes * width + columns
-        counted = [[np.bincount(c, each, (level[-1] + 1) * width) for c in cells] for each in weighted]
+        length = (level[-1] + 1) * width
+        counted = [[np.bincount(column, each, length) for column in cells] for each in weighted]
         # Axes: gradient or curvature, node, feature, bin, and then the side that missing rows take.
         sums = np.reshape(counted, (2, len(features), -1, width))[:, :, level].swapaxes(1, 2)
         below, missing = sums[..., :-1].cumsum(-1), sums[..., -1:]
         left = np.stack([below, below + missing], -1)
         right = sums.sum(-1)[..., None, None] - left
-        is_allowed = has_border[..., None] & (np.minimum(left[1], right[1]) >= settings.min_leaf_weight)
+        is_heavy = np.minimum(left[1], right[1]) >= settings.min_leaf_weight
+        is_allowed = has_border[..., None] & is_heavy
         gains = (_gain(left, right, settings) * is_allowed).reshape(len(level), -1)
         chosen = np.flatnonzero(gains.max(1) > settings.min_split_gain)
         if not len(chosen):
@@ -145,7 +157,9 @@ def propose(
     return tree
 
 
-def settle(proposal: Tree, at_leaves: np.ndarray, settings: BoostSettings) -> tuple[Tree, np.ndarray]:
+def settle(
+    proposal: Tree, at_leaves: np.ndarray, settings: BoostSettings
+) -> tuple[Tree, np.ndarray]:
     """Keep the splits that pay on all rows and set the leaf values. Also gives each node's sums."""
     sums, is_split = at_leaves.astype(float), proposal.is_split.copy()
     splits = np.flatnonzero(is_split)

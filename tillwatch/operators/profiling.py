@@ -55,7 +55,8 @@ def pooled_moments(condensed: DataFrame) -> DataFrame:
     size, mean = F.col("value_count"), F.col("mean")
     parts = condensed.select(fraud_class(F.col("isfraud")).alias("isfraud"), F.inline("moments"))
     parts = parts.where(F.col("isfraud").isNotNull() & (size > 0))
-    centers = parts.groupBy(*CLASS_AND_COLUMN).agg((F.sum(size * mean) / F.sum(size)).alias("center"))
+    center = (F.sum(size * mean) / F.sum(size)).alias("center")
+    centers = parts.groupBy(*CLASS_AND_COLUMN).agg(center)
     squares = (size - 1) * F.zeroifnull("std") ** 2 + size * (mean - F.col("center")) ** 2
     return (
         parts.join(broadcast_if_fits(centers, 2 * len(MONEY_COLUMNS)), list(CLASS_AND_COLUMN))
@@ -218,7 +219,8 @@ def with_bins(
     low, high = F.col("low"), F.col("high")
     least, greatest = F.col("min_value"), F.col("max_value")
     margin = F.when(least == greatest, 0.5).otherwise(0.0)
-    ranges = moments.select(*groups, (least - margin).alias("low"), (greatest + margin).alias("high"))
+    ends = ((least - margin).alias("low"), (greatest + margin).alias("high"))
+    ranges = moments.select(*groups, *ends)
     place = F.floor(F.try_divide(bins * (F.col("value") - low), high - low))
     placed = values.join(lookup_side(ranges), list(groups))
     return placed.withColumn("bin_no", F.least(place, F.lit(bins - 1)).cast("int"))

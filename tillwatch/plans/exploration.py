@@ -62,7 +62,8 @@ def _profiles(spark: SparkSession, log: DataFrame) -> dict[str, Callable[[], Dat
         lambda: materialize(profiling.correlations(classified, pairs)),
     )
     size = (condensed.agg(F.sum("repeats")).first()[0] or 0) * len(MONEY_COLUMNS)
-    is_sampled = random_fraction(F.col("log_id"), DEFAULT_SEED, "borders") < sample_share(spark, size)
+    draw = random_fraction(F.col("log_id"), DEFAULT_SEED, "borders")
+    is_sampled = draw < sample_share(spark, size)
     moments, picked = run_together(
         spark,
         lambda: materialize(profiling.pooled_moments(condensed)),

@@ -91,7 +91,7 @@ def audit_pages(
 def lookup_by_either_id(
     spark: SparkSession, data_dir: str, ids: Sequence[int] | None = None
 ) -> DataFrame:
-    """The audit row behind each prediction or transaction id; by default, the label requests' ids."""
+    """The audit row behind each prediction or transaction id, by default the label requests'."""
     if ids is None:
         sent = F.explode(F.array("prediction_id", "transaction_id")).alias("lookup_id")
         wanted = read_input(spark, data_dir, "label_updates").select(sent)

@@ -133,7 +133,7 @@ class Table:
         self._write(self.read_folders([]), f"{_WITHOUT}{value}", clustered=True)
 
     def greatest_ever(self, column: str) -> int | str | None:
-        """The greatest value ever stored in any column. Each call scans only the loads new to it."""
+        """The greatest value ever stored in a column. Each call scans only the loads new to it."""
         mark, peak = self._peaks.get(column, ("", None))
         loads = [load for load in self._finished_loads() if load > mark]
         values = self.read_folders(loads).select(column)
