@@ -11,15 +11,16 @@ from pyspark.sql import types as T
 from tillwatch.bounded import local_frame
 from tillwatch.llm.tables import CORPUS_TABLES
 
-ODD_TEXTS = [None, "", " \t\n", "\0", "﻿😀 é", "same", "same"]
+ODD_TEXTS = [None, "", " \t\n", "\0", "\ufeff😀 é", "same", "same"]
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu ché ñor über".split()
-_WORDS = sorted({"".join(Random(n).choices(_SYLLABLES, k=1 + n % 4)) for n in range(4000)}, key=repr)
+_WORDS = sorted({"".join(Random(n).choices(_SYLLABLES, k=1 + n % 4)) for n in range(4000)})
 
 
 def prose(random: Random, words: int) -> str:
     """Invented words, some far more frequent than others."""
-    return " ".join(_WORDS[int(len(_WORDS) * random.random() ** 2) * 7 % len(_WORDS)] for _ in range(words))
+    ranks = (int(len(_WORDS) * random.random() ** 2) for _ in range(words))
+    return " ".join(_WORDS[rank * 7 % len(_WORDS)] for rank in ranks)
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:

@@ -17,8 +17,9 @@ from tillwatch.llm import bpe
 # Made-up texts on which normalisation, word splitting or the order of merges could go wrong.
 AWKWARD = [
     "It's WE'LL 'S 12345 ½ Ⅷ ΟΔΟΣ İstanbul ß ẞ ﬁ",
-    "é ́e J̌ 한글 한 漢字 👩‍👩‍👧 a\x1cb\x85c\xa0d e​f",
-    "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext|≯ x</w>y </w>",
+    "e\u0301 \u0301e J\u030c 한글 \u1112\u1161\u11ab 漢字",
+    "👩\u200d👩\u200d👧 a\x1cb\x85c\xa0d\u2028e\u200bf",
+    "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext|>\u0338 x</w>y </w>",
     *("a" * length + " " + "!" * length + " " + "ha" * length for length in range(1, 40)),
 ]
 
@@ -59,7 +60,8 @@ def test_tables_are_encoded_and_decoded_whole(spark, vocabulary, library):
     long = prose(Random(10), 30_000)
     texts = [*ODD_TEXTS, *AWKWARD, long, long.replace(" ", "")]
     encoded = bpe.encode_texts(documents(spark, texts, "tokens", "decoded", "ids"), vocabulary)
-    rows = bpe.decode_tokens(encoded, vocabulary).withColumn("list", bpe.token_list(F.col("tokens")))
+    listed = encoded.withColumn("list", bpe.token_list(F.col("tokens")))
+    rows = bpe.decode_tokens(listed, vocabulary)
     expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert by_id(rows, "list", "n_tokens", "decoded", "ids") == [
         (ids, len(ids), library.decode(ids, skip_special_tokens=False), "kept") for ids in expected

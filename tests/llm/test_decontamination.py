@@ -48,7 +48,10 @@ def test_the_filter_loses_nothing_that_alignment_finds(shortest, hits_at_once):
     random, rule = Random(7), MatchRule()
     items = [prose(random, words) for words in range(shortest, 20, 2)]
     leaks = [garbled(random, random.choice(items), random.uniform(0, 0.2)) for _ in range(150)]
-    texts = [f"{prose(random, n % 3 * 8)} {leak} {prose(random, n % 2 * 8)}" for n, leak in enumerate(leaks)]
+    texts = [
+        f"{prose(random, number % 3 * 8)} {leak} {prose(random, number % 2 * 8)}"
+        for number, leak in enumerate(leaks)
+    ]
     index = PassageIndex(pa.table({"item_id": range(len(items)), "text": items}), rule)
     with mock.patch.object(decontamination, "_HITS_AT_ONCE", hits_at_once):
         found = index.leaks(pa.array(texts))

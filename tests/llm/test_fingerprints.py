@@ -23,7 +23,8 @@ def terms_of(text):
 def texts():
     random = Random(13)
     originals = [f"the {prose(random, 200)}" for _ in range(150)]
-    reworded = [f"{', '.join(text.upper().split()[:0:-1])} typo{n}" for n, text in enumerate(originals)]
+    backwards = (", ".join(text.upper().split()[:0:-1]) for text in originals)
+    reworded = [f"{text} typo{number}" for number, text in enumerate(backwards)]
     return [*originals, *reworded[:20], *ODD_TEXTS, prose(random, 100_000)]
 
 

@@ -17,7 +17,8 @@ def test_an_unmarked_page_is_judged_by_its_blocks_and_their_neighbours():
     page = f"""<div>Sign in</div>{LINKS}<h2>Crossing</h2><p>{PROSE}</p><p>Quite so.</p>
         <p>{PROSE}</p><p>{PROSE[:80]}</p><div>Print</div>{LINKS}<p>{PROSE[:90]}</p>
         <div>{KEYWORDS}</div><div>&copy; {PROSE}</div>"""
-    assert main_text(page).split("\n") == ["Crossing", PROSE, "Quite so.", PROSE, PROSE[:80].strip()]
+    kept = ["Crossing", PROSE, "Quite so.", PROSE, PROSE[:80].strip()]
+    assert main_text(page).split("\n") == kept
 
 
 def test_a_marked_article_keeps_its_short_blocks_and_loses_the_chrome():

@@ -11,8 +11,8 @@ BINARY = " * 2. Redistributions in binary form must reproduce the above\n *    c
 ENDORSEMENT = """ * 3. The name of the author may not be used to endorse or promote products
  *    derived from this software without specific prior written permission.
 """
-MIT_GRANT = "Permission is hereby granted, free of charge, to any person\nobtaining a copy of it.\n\n"
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
+MIT_GRANT = "Permission is hereby granted, free of charge, to any person\nobtaining a copy.\n\n"
+MIT_NOTICE = "The above notice and this permission notice shall be included in all copies. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 HOLDER = "Copyright (c) 2020 Nobody. All rights\nreserved.\n"
 

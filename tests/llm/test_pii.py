@@ -39,7 +39,8 @@ def test_base_spans_equal_the_plain_patterns(spark, model):
     random = Random(12)
     pieces = ["a", "B_", "@", "x.org", ".", ".", "-", " ", "+", "+1", "(", ")", "😀", "\n", "0"]
     pieces += ["25", "256", "1.2.", "007.", "4111 1111", "4111111111111111", "5550100"]
-    texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(random.choices(pieces, k=40)) for _ in range(600))]
+    jumbles = ("".join(random.choices(pieces, k=40)) for _ in range(600))
+    texts = [*ODD_TEXTS, "a@b.c_d@e.f", *jumbles]
     expected = [
         [
             (kind, *match.span(), 1.0)

@@ -21,7 +21,7 @@ def corpus_dir(spark, tmp_path_factory):
     item = prose(random, 30)
     texts += [texts[0], f"{texts[2]} more", f"{prose(random, 50)} {item}", texts[1][9:]]
     texts += ["Use token = 'abcd1234efgh'. MIT License. a@b.org", None, "", prose(random, 20_000)]
-    rows = [(number, text, "en", None, text and len(text) or 0) for number, text in enumerate(texts)]
+    rows = [(number, text, "en", None, len(text or "")) for number, text in enumerate(texts)]
     return write_corpus(
         spark,
         tmp_path_factory.mktemp("corpus"),

@@ -16,7 +16,7 @@ MESSAGES = CORPUS_TABLES["conversations"]
 def test_random_threads_are_rebuilt_from_rewrapped_nested_quotes(spark, many_partitions):
     random, size = Random(14), 150
     said = [f"{prose(random, 12)}. {prose(random, 9)}! Thanks." for _ in range(size)]
-    parents = [None if n % 50 == 0 else random.choice([n - 1, random.randrange(n)]) for n in range(size)]
+    parents = [random.choice([n - 1, random.randrange(n)]) if n % 50 else None for n in range(size)]
 
     def mail(turn):
         lines, source, marks = [said[turn]], parents[turn], ""
@@ -32,11 +32,13 @@ def test_random_threads_are_rebuilt_from_rewrapped_nested_quotes(spark, many_par
         return [(turn, depth), *(step for reply in replies for step in walk(reply, depth + 1))]
 
     with mock.patch.object(quotations, "_TURNS_PER_WINDOW", 16):
-        linked = link_replies(table(spark, MESSAGES, [(1, n, "user", mail(n)) for n in range(size)]))
+        mails = [(1, turn, "user", mail(turn)) for turn in range(size)]
+        linked = link_replies(table(spark, MESSAGES, mails))
     rows = linked.collect()
     turn_of = {row.message_id: row.turn for row in rows} | {None: None}
     assert sorted(
-        (turn_of[r.thread_id], r.position, r.turn, r.depth, turn_of[r.parent_id], r.text) for r in rows
+        (turn_of[r.thread_id], r.position, r.turn, r.depth, turn_of[r.parent_id], r.text)
+        for r in rows
     ) == [
         (root, position, turn, depth, parents[turn], said[turn])
         for root in range(0, size, 50)

@@ -10,7 +10,9 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, write_corpus
 from tillwatch.llm import queries
 from tillwatch.llm.secret_scan import BASE_KINDS, find_secrets, redact_secrets, scan_text
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def plain_base_spans(text):
@@ -26,7 +28,7 @@ def plain_base_spans(text):
 
 def test_base_findings_equal_the_plain_patterns(spark, tmp_path):
     random = Random(11)
-    pieces = ["ToKen", "api_key", "apikey", "paſsword", "secret", "=", "=", ": ", '"', " ", "😀", "\n"]
+    pieces = ["ToKen", "api_key", "apikey", "paſsword", "secret", ": ", *'==" 😀\n']
     pieces += ["AKIA", "ABC123", "0123456789abcdef", "0123456789abcdef", "x"]
     texts = [*ODD_TEXTS, *("".join(random.choices(pieces, k=60)) for _ in range(400))]
     rows = [(number, text, None, None, None) for number, text in enumerate(texts)]
@@ -85,10 +87,10 @@ def test_hostile_long_texts_take_linear_time():
 def test_redaction_keeps_names_nulls_and_other_columns(spark):
     key, filler = "0123456789abcdef" * 2, "é " * 300_000
     cases = {text: text for text in ODD_TEXTS} | {
-        f'﻿😀 token = "{key}"﻿ pwd = \'n3t!w0rk#77\'': (
-            "﻿😀 token = \"[SECRET]\"﻿ pwd = '[SECRET]'"
+        f'\ufeff😀 token = "{key}"\ufeff pwd = \'n3t!w0rk#77\'': (
+            "\ufeff😀 token = \"[SECRET]\"\ufeff pwd = '[SECRET]'"
         ),
-        f"{key}﻿{filler}{key}": f"[SECRET]﻿{filler}[SECRET]",
+        f"{key}\ufeff{filler}{key}": f"[SECRET]\ufeff{filler}[SECRET]",
         f"{key} " * 5000: "[SECRET] " * 5000,
     }
     cleaned = redact_secrets(documents(spark, cases, "secrets"))

@@ -28,7 +28,8 @@ LABELS = "doc_id long, toxic int"
 def corpus(size):
     random = Random(1)
     labels = [int(number % 6 == 1) for number in range(size)]
-    return [" ".join([prose(random, 60), *random.choices(INSULTS, k=3 * y)]) for y in labels], labels
+    texts = [" ".join([prose(random, 60), *random.choices(INSULTS, k=3 * y)]) for y in labels]
+    return texts, labels
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +81,8 @@ def test_evidence_has_the_greatest_exact_cosines(spark, fitted):
             word: math.sqrt(count) * (1 + math.log((1 + len(texts)) / (1 + frequencies[word])))
             for word, count in Counter(terms(words)).items()
         }
-        return Counter({word: each / math.hypot(*weights.values()) for word, each in weights.items()})
+        length = math.hypot(*weights.values())
+        return Counter({word: weight / length for word, weight in weights.items()})
 
     examples = {tuple(sorted(word for word in text.split() if word in INSULTS)) for text in texts}
     scored = by_id(score_toxicity(documents(spark, texts[:60]), model), "evidence")
@@ -99,7 +101,8 @@ def test_odd_rows_get_a_score_and_long_texts_are_read_whole(spark, fitted):
     scored = by_id(score_toxicity(rows, model), "score", "predicted", "record")
     assert [row[1:] for row in scored] == [(0, "kept")] * (len(cases) - 1) + [(1, "kept")]
     assert len({row[0] for row in scored[: len(ODD_TEXTS)]}) == 1 and 0 < scored[0][0] < 0.05
-    assert by_id(drop_toxic(rows, model), "text", "score") == [(text, "kept") for text in cases[:-1]]
+    harmless = by_id(drop_toxic(rows, model), "text", "score")
+    assert harmless == [(text, "kept") for text in cases[:-1]]
 
 
 def test_held_out_rows_are_scored_well_without_their_labels(spark, tmp_path):

@@ -17,7 +17,7 @@ _ROW_OVERHEAD = 32
 
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Cut strings or binaries into runs of whole values, each about ``SLICE_BYTES`` or one value."""
+    """Cut strings or binaries into runs of whole values that hold about ``SLICE_BYTES`` each."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_OVERHEAD
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
     for start, end in pairwise([0, *cuts, len(values)]):

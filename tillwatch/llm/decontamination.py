@@ -201,7 +201,7 @@ def find_leaks(
     result: str = "leaks",
     block_chars: int = 2**22,
 ) -> DataFrame:
-    """Add ``result``: each stretch of the text that matches an item of ``benchmark`` (item_id, text).
+    """Add ``result``: each stretch of text that matches an item of ``benchmark`` (item_id, text).
 
     A leak has item_id, start, end and the edits of its best passage; overlapping passages of one
     item are merged, and leaks are sorted by item and start. Documents are never shuffled. The

@@ -4,8 +4,10 @@ The trees are fitted on a bounded sample of annotated candidates and then applie
 nodes inside one built-in expression, so a scan runs no Python and needs no shuffle.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -62,7 +64,7 @@ def fit_span_model(
     candidate, place = F.col("candidate"), ("kind", "start", "end")
     is_annotated = F.exists(
         "spans",
-        lambda span: F.struct(*(span[n] for n in place)) == F.struct(*(candidate[n] for n in place)),
+        lambda span: reduce(operator.and_, (span[name] == candidate[name] for name in place)),
     )
     labelled = proposed.where(~is_base(candidate)).select(
         F.xxhash64("source", *(candidate[name] for name in place)).alias("id"),

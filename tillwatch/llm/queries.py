@@ -74,7 +74,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, and its length."""
     extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

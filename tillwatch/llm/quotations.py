@@ -101,7 +101,8 @@ def _lines(text: Column) -> Column:
 
     def parse(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
+        body = F.regexp_replace(line, _QUOTE_MARKS, "")
+        return F.struct(level.alias("level"), body.alias("body"))
 
     def without_attributions(lines: Column) -> Column:
         def is_content(line: Column, number: Column) -> Column:
@@ -157,7 +158,8 @@ def _with_previous(rows: DataFrame, group: Sequence[str], counts: Column) -> Dat
         return F.max("offer").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     lasts = rows.groupBy(*group, "window").agg(F.max("offer").alias("offer"))
-    carried = lasts.withColumn("offer", last_offer_before(Window.partitionBy(*group).orderBy("window")))
+    over_windows = Window.partitionBy(*group).orderBy("window")
+    carried = lasts.withColumn("offer", last_offer_before(over_windows))
     both = rows.unionByName(carried.where(F.col("offer").isNotNull()), allowMissingColumns=True)
     previous = last_offer_before(Window.partitionBy(*group, "window").orderBy("key", "offer"))
     return both.withColumn("previous", previous).where(F.col("key").isNotNull())
@@ -195,7 +197,7 @@ def _reply_order(links: DataFrame) -> DataFrame:
     )
     enters, is_ranked = ~F.col("step.leaves"), F.col("before").isNull()
     while not tour.where(enters & ~is_ranked).isEmpty():
-        earlier = tour.select("scope", F.col("step").alias("before"), F.struct("*").alias("earlier"))
+        earlier = tour.selectExpr("scope", "step AS before", "struct(*) AS earlier")
         doubled = tour.join(earlier, ["scope", "before"]).select(
             "scope",
             "step",

@@ -176,7 +176,8 @@ def _assignments(text: str) -> list[_Value]:
         name = (target["macro"] or target["element"] or target["name"]).lstrip("$")
         literals, names, position = _read_value(text, target, bound)
         sources = [bound[each] for each in names if each in bound]
-        length = sum(end - start for start, end in literals) + sum(values[n].length for n in sources)
+        written = sum(end - start for start, end in literals)
+        length = written + sum(values[source].length for source in sources)
         bound[name] = len(values)
         values.append(_Value(name, literals, sources, min(length, _FULL_LENGTH)))
     return values

@@ -50,7 +50,7 @@ class ToxicitySettings:
 
     ``max_examples`` bounds the sample of labelled rows that is learned from; document frequencies
     cover all documents. A word in less than ``least_share`` of them counts as having that share.
-    A cue term passes a G-test at ``least_g`` and multiplies the odds of the label by ``least_odds``.
+    A cue term passes a G-test at ``least_g`` and raises the label's odds ``least_odds``-fold.
     """
 
     neighbours: int = 25
@@ -74,7 +74,7 @@ class TermWeights:
         return 1 + np.log((1 + self._documents) / (1 + self._frequencies.of(hashes)))
 
     def profiles(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """Per text: the numbers of its cue terms, their counts, and the length of its whole vector."""
+        """Per text: its cue terms by number, their counts, and the length of its whole vector."""
         words, counts = distinct(word_hashes(texts, self._alphabet, STEM_LENGTH))
         squares = np.bincount(words.owners(), counts * self._idf(words.values) ** 2, len(texts))
         numbers = self._cues.get_indexer(words.values.view(np.int64))
@@ -104,24 +104,21 @@ class ToxicityModel:
         number_of = {key: number for number, key in enumerate(examples)}
         sample = sample.assign(example=np.array([number_of.get(key, -1) for key in keys], int))
         merged = sample[sample.example >= 0].groupby("example")
-        self.doc_ids = merged.doc_id.min().to_numpy()
+        self._doc_ids = merged.doc_id.min().to_numpy()
         self._toxic, self._rows = merged.toxic.sum().to_numpy(), merged.size().to_numpy()
-        self.vectors = [weights.vector(*map(np.array, key)) for key in examples]
-        self._index = BlockMaxIndex(self.vectors, len(weights.cue_idf))
+        vectors = [weights.vector(*map(np.array, key)) for key in examples]
+        self._index = BlockMaxIndex(vectors, len(weights.cue_idf))
         self._calibrate(sample)
 
     def _calibrate(self, sample: pd.DataFrame) -> None:
         votes = np.zeros((len(sample) + 1, 2))
-        for place in np.flatnonzero(sample.example >= 0):
-            terms, counts, length, example, toxic = (
-                sample[name].iat[place] for name in ("terms", "counts", "length", "example", "toxic")
-            )
-            query = self._weights.vector(terms, counts, length)
-            is_alone = self._rows[example] == 1
+        for text in sample[sample.example >= 0].itertuples():
+            query = self._weights.vector(text.terms, text.counts, text.length)
+            is_alone = self._rows[text.example] == 1
             found, cosines = self._index.search(query, self._settings.neighbours + is_alone)
-            is_own = found == example
-            rows, toxic_rows = self._rows[found] - is_own, self._toxic[found] - is_own * toxic
-            votes[place] = _votes(cosines[rows > 0], toxic_rows[rows > 0] / rows[rows > 0])
+            is_own = found == text.example
+            rows, toxic = self._rows[found] - is_own, self._toxic[found] - is_own * text.toxic
+            votes[text.Index] = _votes(cosines[rows > 0], toxic[rows > 0] / rows[rows > 0])
         # One more clean text without votes keeps such texts below 0.5 even if no label is known.
         labels = np.append(sample.toxic.to_numpy(), 0)
         self._coefficients = fit_logistic(_log_votes(votes), labels)
@@ -139,7 +136,7 @@ class ToxicityModel:
         found, cosines = self._index.search(query, self._settings.neighbours)
         shares = self._toxic[found] / self._rows[found]
         score = probability(_log_votes(_votes(cosines, shares)), self._coefficients)
-        evidence = list(zip(self.doc_ids[found[: self._settings.evidence]], cosines, shares))
+        evidence = list(zip(self._doc_ids[found[: self._settings.evidence]], cosines, shares))
         return float(score), evidence
 
 
@@ -220,7 +217,8 @@ def _labelled_sample(texts: DataFrame, labels: DataFrame, limit: int) -> DataFra
 
     sample = texts.join(broadcast_if_fits(drawn, limit), "doc_id")
     sample = sample.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    sample = stored(sample.withColumn("keys", map_slices(F.col("text"), family_keys, "array<long>")))
+    families = map_slices(F.col("text"), family_keys, "array<long>")
+    sample = stored(sample.withColumn("keys", families))
     keys = sample.select("doc_id", F.posexplode("keys").alias("collection", "key"))
     firsts = keys.groupBy("collection", "key").agg(F.min("doc_id").alias("doc_id"))
     heads = firsts.groupBy("doc_id").count().where(F.col("count") == banding.collections)

@@ -103,7 +103,7 @@ def distinct(hashes: Hashes) -> tuple[Hashes, np.ndarray]:
 
 
 def count_hashes(frame: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """``hash`` and ``frequency`` of all that ``hashes_of`` finds in the only column of ``frame``."""
+    """``hash`` and ``frequency`` of all that ``hashes_of`` finds in the frame's only column."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
