@@ -41,7 +41,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text as packed token ids, and decode them to show what a model will read."""
     vocabulary = Vocabulary()
-    encoded = encode_texts(docs, vocabulary).select("doc_id", "lang", "source", "n_tokens", "tokens")
+    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary).drop("text")
     return decode_tokens(encoded, vocabulary)
 
 
