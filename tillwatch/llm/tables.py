@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.bounded import broadcast_if_fits
 from tillwatch.session import scratch_folder
+from tillwatch.sources import files
 from tillwatch.sources.inputs import input_path
 
 CORPUS_TABLES = {
@@ -14,10 +15,18 @@ CORPUS_TABLES = {
     "conversations": "conv_id long, turn long, role string, text string",
 }
 
+_SMALL_BYTES = 2**25
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(CORPUS_TABLES[name]).parquet(input_path(data_dir, name))
+    """Read the table ``<data_dir>/<name>.parquet`` with its declared schema.
+
+    Text is much work per byte, so a table too small for Spark to split is dealt out to all cores.
+    """
+    path, cores = input_path(data_dir, name), spark.sparkContext.defaultParallelism
+    table = spark.read.schema(CORPUS_TABLES[name]).parquet(path)
+    is_small = len(table.inputFiles()) < cores and files.size_in_bytes(spark, path) < _SMALL_BYTES
+    return table.repartition(cores) if is_small else table
 
 
 def stored(frame: DataFrame) -> DataFrame:
