@@ -28,6 +28,7 @@ from tillwatch.llm.pii_candidates import (
 )
 from tillwatch.llm.spans import redacted
 from tillwatch.llm.tables import stored
+from tillwatch.operators.sampling import exact_sample
 
 SPAN_TREES = BoostSettings(trees=60, max_depth=5, learning_rate=0.3, column_sample=1.0)
 
@@ -73,7 +74,7 @@ def fit_span_model(
         F.coalesce(is_annotated, F.lit(False)).alias("label"),
         features(candidate).alias("features"),
     )
-    sample = stored(labelled.orderBy("id").limit(max_candidates))
+    sample = exact_sample(stored(labelled.dropDuplicates(["id"])), "id", max_candidates)
     columns = (F.col("features")[number].alias(name) for number, name in enumerate(FEATURES))
     training = sample.where("NOT is_held_out").select("id", "label", *columns)
     nodes = [fitted.node for fitted in fit_trees(training, FEATURES, SPAN_TREES)]

@@ -31,6 +31,7 @@ from tillwatch.llm.words import (
     shingle_hashes,
     word_hashes,
 )
+from tillwatch.operators.sampling import exact_sample
 
 # Terms are words and the beginnings of longer words, so that unseen forms of a cue still count.
 STEM_LENGTH = 5
@@ -207,8 +208,8 @@ def _labelled_sample(texts: DataFrame, labels: DataFrame, limit: int) -> DataFra
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     per_id = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    present = per_id.join(texts.select("doc_id").distinct(), "doc_id")
-    drawn = stored(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    present = stored(per_id.join(texts.select("doc_id").distinct(), "doc_id"))
+    drawn = stored(exact_sample(present, "doc_id", limit))
     alphabet, banding = letters_and_digits(), Banding(collections=6)
 
     def family_keys(part: pa.Array) -> list:
