@@ -36,6 +36,17 @@ def test_a_marked_article_keeps_its_short_blocks_and_loses_the_chrome():
     assert main_text(page).split("\n") == kept
 
 
+def test_short_paragraphs_beside_the_prose_stay_without_any_helpful_markup():
+    page = f"""<div><div>Sign in</div>{LINKS}<div><h1>Crossing</h1><p>Brief.</p><p>{PROSE}</p>
+        <p>{KEYWORDS}</p><p>The end.</p></div><div><p>Advertisement</p></div></div>"""
+    assert main_text(page).split("\n") == ["Crossing", "Brief.", PROSE, KEYWORDS, "The end."]
+
+
+def test_an_article_is_preferred_to_the_main_region_around_it():
+    assert main_text(f"<main><p>Hi</p><article>{PROSE}</article><p>{PROSE}</p></main>") == PROSE
+    assert main_text(f"<p>{PROSE}</p><main><p>Hi</p><p>{PROSE}</p></main>") == f"Hi\n{PROSE}"
+
+
 def test_teasers_marked_as_articles_do_not_hide_the_prose():
     assert main_text(f"<div>{PROSE}</div>{LINKS}<article>Read next</article>") == PROSE
 

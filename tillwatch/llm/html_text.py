@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,6 +37,7 @@ _BLOCK_TAGS = _HEADINGS | frozenset(
     figcaption figure footer form header hr legend li main menu nav ol p pre section summary table
     td th tr ul""".split()
 )
+_CONTAINER_TAGS = frozenset("article div main section td".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_NEXT = frozenset("dd dt li td th tr".split())
 _UNREAD_TAGS = frozenset(
@@ -53,8 +55,11 @@ _ARTICLE_WORDS = re.compile(r"\b(article|entry|post|story)[ -]?(body|content|tex
 _LAYOUT_CLASS = re.compile(r"\b(has|no|with|tag|category)-\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-Region = Enum("Region", "PAGE ARTICLE HEADER FORM CHROME UNREAD")
+Region = Enum("Region", "PAGE MAIN ARTICLE HEADER FORM CHROME UNREAD")
 Label = Enum("Label", "GOOD BAD NEARLY_GOOD SHORT")
+_READ_REGIONS = (Region.PAGE, Region.MAIN, Region.ARTICLE)
+# Of an article's own header only the headings are read. The page's header is chrome.
+_HEADER_OF = {Region.ARTICLE: Region.HEADER, Region.HEADER: Region.HEADER, Region.MAIN: Region.MAIN}
 
 
 @dataclass(frozen=True)
@@ -71,12 +76,14 @@ class BlockRules:
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags."""
+    """A run of text between block-level tags. ``container`` numbers the division around it."""
 
-    text: str
-    link_share: float
-    is_heading: bool
     region: Region
+    text: str = ""
+    link_share: float = 0.0
+    stop_word_share: float = 0.0
+    tag: str = ""
+    container: int = 0
 
 
 def extract_main_text(
@@ -97,36 +104,52 @@ def extract_main_text(
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = _BlockReader().read(html)
+    blocks = _BlockReader(rules.stop_words).read(html)
     labels = [_first_label(block, rules) for block in blocks]
-    good_regions = {block.region for block, label in zip(blocks, labels) if label is Label.GOOD}
-    marked = [number for number, block in enumerate(blocks) if block.region is Region.ARTICLE]
-    # A marked article is believed, and its edges count as good, unless all prose lies outside it.
-    if marked and good_regions != {Region.PAGE}:
-        blocks, labels = [blocks[n] for n in marked], [labels[n] for n in marked]
-        kept = [Label.GOOD in sides for sides in _nearest_decided(labels, Label.GOOD)]
+    if article := _marked_article(blocks, labels):
+        kept = _kept_within(article, blocks, rules)
     else:
         kept = _follow_neighbours(blocks, labels)
-    return "\n".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
+        # Without such markup, an element that directly holds good blocks stands for the article.
+        holders = {blocks[number].container for number in kept} - {0}
+        held = [n for n, b in enumerate(blocks) if b.container in holders and "©" not in b.text]
+        kept |= _kept_within(held, blocks, rules)
+    return "\n".join(blocks[number].text for number in sorted(kept))
 
 
-def _first_label(block: Block, rules: BlockRules) -> Label:
-    in_article = block.region is Region.ARTICLE
+def _first_label(block: Block, rules: BlockRules, in_article: bool = False) -> Label:
     most_links = rules.most_link_text_in_article if in_article else rules.most_link_text
-    if block.region not in (Region.PAGE, Region.ARTICLE) or block.link_share > most_links:
-        return Label.SHORT if in_article and block.is_heading else Label.BAD
+    if block.region not in _READ_REGIONS or block.link_share > most_links:
+        return Label.SHORT if in_article and block.tag in _HEADINGS else Label.BAD
     if "©" in block.text and not in_article:
         return Label.BAD
     if len(block.text) < rules.short_below:
         return Label.SHORT
-    words = block.text.lower().split()
-    share = sum(word.strip(".,;:!?") in rules.stop_words for word in words) / len(words)
-    if share >= rules.many_stop_words and len(block.text) >= rules.long_from:
+    if block.stop_word_share >= rules.many_stop_words and len(block.text) >= rules.long_from:
         return Label.GOOD
-    return Label.NEARLY_GOOD if in_article or share >= rules.some_stop_words else Label.BAD
+    is_prose = in_article or block.stop_word_share >= rules.some_stop_words
+    return Label.NEARLY_GOOD if is_prose else Label.BAD
 
 
-def _follow_neighbours(blocks: list[Block], labels: list[Label]) -> list[bool]:
+def _marked_article(blocks: list[Block], labels: list[Label]) -> list[int]:
+    """The blocks of the narrowest marked region, if it holds the title or some of the prose."""
+    with_prose = {block.region for block, label in zip(blocks, labels) if label is Label.GOOD}
+    for regions in ({Region.ARTICLE}, {Region.ARTICLE, Region.MAIN}):
+        marked = [number for number, block in enumerate(blocks) if block.region in regions]
+        has_title = any(blocks[number].tag == "h1" for number in marked)
+        if marked and (has_title or with_prose & regions or not with_prose):
+            return marked
+    return []
+
+
+def _kept_within(article: list[int], blocks: list[Block], rules: BlockRules) -> set[int]:
+    """Inside an article, whose edges count as good, an undecided block needs one good side."""
+    labels = [_first_label(blocks[number], rules, in_article=True) for number in article]
+    sides = _nearest_decided(labels, Label.GOOD)
+    return {number for number, nearest in zip(article, sides) if Label.GOOD in nearest}
+
+
+def _follow_neighbours(blocks: list[Block], labels: list[Label]) -> set[int]:
     """Nearly good blocks need one good side and short ones two; a heading needs only the next."""
     if Label.GOOD not in labels:
         labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
@@ -134,10 +157,11 @@ def _follow_neighbours(blocks: list[Block], labels: list[Label]) -> list[bool]:
         (Label.GOOD if Label.GOOD in sides else Label.BAD) if label is Label.NEARLY_GOOD else label
         for label, sides in zip(labels, _nearest_decided(labels, Label.BAD))
     ]
-    return [
-        after is Label.GOOD and (before is Label.GOOD or block.is_heading)
-        for block, (before, after) in zip(blocks, _nearest_decided(labels, Label.BAD))
-    ]
+    return {
+        number
+        for number, (before, after) in enumerate(_nearest_decided(labels, Label.BAD))
+        if after is Label.GOOD and (before is Label.GOOD or blocks[number].tag in _HEADINGS)
+    }
 
 
 def _nearest_decided(labels: list[Label], edge: Label) -> Iterator[tuple[Label, Label]]:
@@ -154,14 +178,16 @@ class _Element(NamedTuple):
     tag: str
     block_tag: str
     region: Region
+    container: int
 
 
 class _BlockReader(HTMLParser):
     """Cuts a page into blocks, closing the elements that the page leaves open."""
 
-    def __init__(self):
+    def __init__(self, stop_words: frozenset[str]):
         super().__init__()
-        self._stack, self._open = [_Element("", "", Region.PAGE)], Counter()
+        self._stop_words, self._containers = stop_words, count(1)
+        self._stack, self._open = [_Element("", "", Region.PAGE, 0)], Counter()
         self._holder = self._stack[0]
         self._blocks, self._pieces, self._link_chars, self._after_break = [], [], 0, False
 
@@ -189,7 +215,9 @@ class _BlockReader(HTMLParser):
         if tag not in _VOID_TAGS:
             parent = self._stack[-1]
             block_tag = tag if tag in _BLOCK_TAGS else parent.block_tag
-            self._stack.append(_Element(tag, block_tag, _region(tag, dict(attrs), parent.region)))
+            container = next(self._containers) if tag in _CONTAINER_TAGS else parent.container
+            region = _region(tag, dict(attrs), parent.region)
+            self._stack.append(_Element(tag, block_tag, region, container))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -203,19 +231,26 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._stack[-1]
-        if element.region in (Region.PAGE, Region.ARTICLE):
+        if element.region in _READ_REGIONS:
             self._pieces.append(data)
             self._holder = element
             self._link_chars += len("".join(data.split())) if self._open["a"] else 0
             self._after_break &= data.isspace()
         elif element.region is not Region.UNREAD and not self._pieces and not data.isspace():
-            self._blocks.append(Block("", 0.0, False, element.region))
+            self._blocks.append(Block(element.region))
 
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
-            link_share = self._link_chars / sum(map(len, words))
-            is_heading = self._holder.block_tag in _HEADINGS
-            self._blocks.append(Block(" ".join(words), link_share, is_heading, self._holder.region))
+            stop_words = sum(word.lower().strip(".,;:!?") in self._stop_words for word in words)
+            block = Block(
+                region=self._holder.region,
+                text=" ".join(words),
+                link_share=self._link_chars / sum(map(len, words)),
+                stop_word_share=stop_words / len(words),
+                tag=self._holder.block_tag,
+                container=self._holder.container,
+            )
+            self._blocks.append(block)
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
@@ -225,7 +260,7 @@ def _region(tag: str, attributes: dict[str, str | None], outer: Region) -> Regio
     if outer is Region.UNREAD or tag in _UNREAD_TAGS or is_hidden:
         return Region.UNREAD
     if tag == "main" or attributes.get("role") == "main":
-        return Region.ARTICLE
+        return Region.ARTICLE if tag == "article" or outer is Region.ARTICLE else Region.MAIN
     names = ""
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
@@ -235,7 +270,7 @@ def _region(tag: str, attributes: dict[str, str | None], outer: Region) -> Regio
     if tag == "article" or _ARTICLE_WORDS.search(names):
         return Region.ARTICLE
     if tag == "header" or "header" in names:
-        return Region.HEADER if outer in (Region.ARTICLE, Region.HEADER) else Region.CHROME
+        return _HEADER_OF.get(outer, Region.CHROME)
     if outer is Region.HEADER and tag in _HEADINGS:
         return Region.ARTICLE
     return Region.FORM if tag == "form" else outer
