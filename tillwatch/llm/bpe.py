@@ -26,7 +26,9 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 # A word's last symbol is moved up by this much, past all 256 symbols of the byte alphabet.
 _WORD_END_SHIFT = 0x200
-_MEMO_ENTRIES = 2**18
+# Hangul jamo are the first letters that normalisation joins to the letter before them.
+_FIRST_COMPOSING_LETTER = 0x1100
+_MEMO_ENTRIES = 600_000
 _MEMO_KEY_LENGTH = 64
 
 
@@ -106,18 +108,30 @@ class Encoder:
     """Encodes texts as little-endian 32-bit token ids. Each task builds its own."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._lengths = {token: len(text) for token, text in vocabulary.spellings.items()}
+        self._vocabulary, limit = vocabulary, len(vocabulary.tokens)
         self._matcher = ahocorasick.Automaton()
-        for token, spelling in vocabulary.spellings.items():
-            self._matcher.add_word(spelling, (token, len(spelling) - 1))
+        self._lengths, self._shorter = [0] * limit, [None] * limit
+        tokens = {spelling: token for token, spelling in vocabulary.spellings.items()}
+        for spelling, token in tokens.items():
+            self._matcher.add_word(spelling, token)
+            prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
+            self._shorter[token] = next((tokens[each] for each in prefixes if each in tokens), None)
+            self._lengths[token] = len(spelling)
         self._matcher.make_automaton()
-        rules = Tokenizer.from_str(vocabulary.word_rules)
-        self._normalise = rules.normalizer.normalize_str
-        self._split = rules.pre_tokenizer.pre_tokenize_str
+
+        self._rules = Tokenizer.from_str(vocabulary.word_rules)
         special = sorted(vocabulary.special, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
+        # The letters that merely continue a word, each with the symbols that the rules make of it.
+        self._letters = {
+            point: words[0][1:-1]
+            for point in range(_FIRST_COMPOSING_LETTER)
+            if chr(point).isalpha() and len(words := self._split(f"a{chr(point)}a")) == 1
+        }
+        letters = "".join(map(chr, self._letters))
+        self._plain_word = re.compile(rf"([{letters}]++)([!-~].*|)", re.DOTALL).fullmatch
         self._chunks, self._words = _Memo(self._encode_chunk), _Memo(self._encode_word)
+        self._compatible = _Memo(lambda pair: vocabulary.compatible(*pair, limit))
 
     def __reduce__(self):
         return Encoder, (self._vocabulary,)
@@ -128,30 +142,40 @@ class Encoder:
         encoded = texts.cast(pa.large_binary()).to_pylist()
         return [b"".join(map(ids_of, text.split())) for text in encoded]
 
+    def _split(self, text: str) -> list[str]:
+        normalised = self._rules.normalizer.normalize_str(text)
+        return [word for word, _ in self._rules.pre_tokenizer.pre_tokenize_str(normalised)]
+
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids = []
-        for place, piece in enumerate(self._special.split(chunk.decode())):
+        text, ids = chunk.decode(), []
+        if plain := self._plain_word(text):
+            word, rest = plain.groups()
+            return self._words[word.translate(self._letters)] + self._chunks[rest.encode()]
+        for place, piece in enumerate(self._special.split(text)):
             if place % 2:
                 ids.append(self._vocabulary.special[piece].to_bytes(4, "little"))
             else:
-                ids += [self._words[word] for word, _ in self._split(self._normalise(piece))]
+                ids += [self._words[word] for word in self._split(piece)]
         return b"".join(ids)
 
     def _encode_word(self, word: str) -> bytes:
         """Only one compatible sequence leads to each position, so no match is ever tried twice."""
-        compatible, limit = self._vocabulary.compatible, len(self._vocabulary.tokens)
-        untried = [[] for _ in word]
-        for end, (token, back) in self._matcher.iter(_with_word_end(word)):
-            untried[end - back].append(token)
-        tokens, position = [], 0
-        while position < len(word):
-            if not untried[position]:
-                position -= self._lengths[tokens.pop()]
-                continue
-            longest = untried[position].pop()
-            if not tokens or compatible(tokens[-1], longest, limit):
-                tokens.append(longest)
-                position += self._lengths[longest]
+        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
+        longest = [None] * (len(word) + 1)
+        for last, token in self._matcher.iter(_with_word_end(word)):
+            longest[last + 1 - lengths[token]] = token
+        tokens, position, end, token = [], 0, len(word), longest[0]
+        while position < end:
+            if token is None:
+                token = tokens.pop()
+                position -= lengths[token]
+                token = shorter[token]
+            elif not tokens or compatible[tokens[-1], token]:
+                tokens.append(token)
+                position += lengths[token]
+                token = longest[position]
+            else:
+                token = shorter[token]
         return array("I", tokens).tobytes()
 
 
