@@ -6,11 +6,14 @@ from unittest import mock
 
 import pytest
 
-from tests.support import amount_model, day, log_row, rows_of, write_tables
+from tests.support import amount_model, day, frame_of, log_row, rows_of, write_tables
 from tillwatch.learning.features import Feature
+from tillwatch.operators.ledger import dated_rows
 from tillwatch.queries.catalog import all_queries
+from tillwatch.schemas import TRANSACTION_LOG
 from tillwatch.sources import warehouse as warehouse_module
 from tillwatch.sources.models import load_features
+from tillwatch.sources.snapshots import SnapshotStore
 
 NOON = datetime(2025, 11, 1, 12, tzinfo=UTC)
 
@@ -139,6 +142,13 @@ def test_the_serving_run_is_the_last_promoted_but_the_training_date_the_last_of_
     assert rows_of(serving, "run_id", "val_auc", "last_training_date") == [("good", 1.0, day(1))]
 
 
+def test_drift_is_checked_on_a_store_that_exists(spark, ask, tmp_path):
+    rows = frame_of(spark, TRANSACTION_LOG, [log_row(1, step=25), log_row(2, step=100)])
+    SnapshotStore(spark, str(tmp_path / "store")).write(dated_rows(rows), ["parquet"])
+    report = ask("check_latest_drift", snapshots=str(tmp_path / "store"))
+    assert rows_of(report, "ingest_date", "reference_date") == [(day(4), day(1))] * 8
+
+
 def test_the_exploration_writes_its_detailed_profiles(ask, warehouse):
     def written(name):
         return warehouse.report(name).read()

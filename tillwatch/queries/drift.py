@@ -20,6 +20,7 @@ from tillwatch.operators.ledger import dated_rows
 from tillwatch.plans.monitoring import check_latest_snapshot, record_history
 from tillwatch.schemas import FLAG_COLUMNS, MONEY_COLUMNS, SCHEDULE, TEXT_COLUMNS
 from tillwatch.sources.inputs import read_input
+from tillwatch.sources.snapshots import SnapshotStore
 from tillwatch.sources.warehouse import Warehouse
 
 _COMPARED = (*COMPARISON, "reference_values", "current_values")
@@ -74,10 +75,18 @@ def drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_history(warehouse, _rows(spark, data_dir))
 
 
-def check_latest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest daily snapshot against the last training date's, column by column."""
+def check_latest_drift(
+    spark: SparkSession, data_dir: str, snapshots: str | None = None
+) -> DataFrame:
+    """The newest daily snapshot against the last training date's, column by column.
+
+    ``snapshots`` names an existing store; without it the log is first cut into snapshots.
+    """
     warehouse = Warehouse.scratch(spark, data_dir, "training_runs")
-    warehouse.snapshots.write(_rows(spark, data_dir), ["parquet"])
+    if snapshots:
+        warehouse.snapshots = SnapshotStore(spark, snapshots)
+    else:
+        warehouse.snapshots.write(_rows(spark, data_dir), ["parquet"])
     return check_latest_snapshot(warehouse).select(
         "column_name", *DatePair._fields, "test", "statistic", "drifted", "drift_share", "critical"
     )
