@@ -1,4 +1,4 @@
-"""One round of regularised gradient boosting on binned rows (Chen and Guestrin, 2016).
+"""One step of regularised gradient boosting on binned rows (Chen and Guestrin, 2016).
 
 A tree is kept in heap order: the children of node n are 2n + 1 and 2n + 2. *Sums* are three rows
 with one column per node: the number of training rows, their gradients and their curvatures.
