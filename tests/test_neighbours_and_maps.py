@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import rows_of, run_sql
 from tillwatch.bounded import local_frame
 from tillwatch.learning import smote
 from tillwatch.learning.embedding import LayoutSettings, embed
