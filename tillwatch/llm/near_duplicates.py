@@ -76,10 +76,9 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     members = connect(_confirmed(candidates, sets, likeness))
 
     unsettled = _ends(between_components(candidates, members), "component_id")
-    doubtful = with_component(sets.select("doc_id"), members, "doc_id", "component_id").join(
-        unsettled, "component_id", "left_semi"
-    )
-    prefixes = _prefixes(sets.join(id_list(doubtful.distinct()), "doc_id"), likeness)
+    placed = with_component(sets.select("doc_id").distinct(), members, "doc_id", "component_id")
+    doubtful = placed.join(id_list(unsettled), "component_id", "left_semi")
+    prefixes = _prefixes(sets.join(id_list(doubtful), "doc_id"), likeness)
     # Trying each shingle's most central holder first leaves few pairs for the complete pass.
     holders = _disputed(stored(prefixes))
     members = connect(_confirmed(_pairs_with_centre(holders), sets, likeness), members)
