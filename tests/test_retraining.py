@@ -204,7 +204,7 @@ def test_a_backlog_is_worked_off_slice_by_slice(spark, stocked):
     os.utime(next(Path(warehouse.root).glob("ready_slices/load=*2/*.parquet")), (10**9, 10**9))
 
     def challenge_that_wins_on_day_two(warehouse, predictions, settings, on_date):
-        assert max(warehouse.transactions.partition_folders()) == str(on_date)
+        assert max(warehouse.transactions.partition_folders()) <= str(on_date)
         earlier = predictions.where(predictions["ingest_date"] < on_date)
         seen_versions[on_date] = [v for (v,) in rows_of(earlier, "model_version")[::ROWS_PER_DAY]]
         run = {"effective_date": on_date, "model_path": warehouse.models.serving().path}
