@@ -5,12 +5,13 @@ from itertools import combinations
 from random import Random
 from unittest import mock
 
+import duckdb
 import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table
-from tests.support import rows_of
-from tillwatch.llm import near_duplicates
+from tests.support import assert_same_rows, rows_of
+from tillwatch.llm import near_duplicates, queries, queries_sql
 from tillwatch.llm.banding import Banding
 from tillwatch.llm.components import connect
 from tillwatch.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
@@ -57,6 +58,13 @@ def test_groups_equal_brute_force(spark, many_partitions):
     assert by_id(groups, *RESULT) == brute_force(texts, likeness)
 
 
+def test_the_query_equals_its_sql(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.sql(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+        expected = connection.sql(queries_sql.NEAR_DUPLICATES).to_arrow_table()
+    assert_same_rows(queries.near_duplicates(spark, sample_dir).toArrow(), expected)
+
+
 def test_links_are_found_in_a_bucket_whose_leader_matches_nothing(spark):
     random = Random(4)
     bases = [prose(random, random.randrange(20, 90)) for _ in range(8)]
