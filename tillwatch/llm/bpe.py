@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillwatch.llm.batches import map_slices
-from tillwatch.llm.columns import text_or_empty
+from tillwatch.llm.columns import text_or_empty, with_fields
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -179,34 +179,50 @@ class Encoder:
         return array("I", tokens).tobytes()
 
 
+class Decoder:
+    """Spells out packed ids, word-end marks included, with a space between tokens."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        # An Arrow string array is one buffer of bytes and a table of each token's offset in it.
+        self._spellings = pa.array(vocabulary.tokens)
+
+    def decode(self, packed: pa.Array) -> pa.Array:
+        """The text of each row. Unknown ids are skipped, and null gives the empty text."""
+        ids, borders = _unpacked(packed)
+        unknown = np.flatnonzero(ids >= len(self._spellings))
+        borders = (borders - np.searchsorted(unknown, borders)).astype(np.int32)
+        words = pa.ListArray.from_arrays(borders, self._spellings.take(np.delete(ids, unknown)))
+        return pc.binary_join(words, " ")
+
+
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``tokens``, the ids as little-endian 32-bit integers, and ``n_tokens``.
 
     That is the layout which training loaders map into memory; ``token_list`` makes an array of it.
     Nothing is truncated, padded or added, and a special token spelled out in a text gets its own
-    id. A null, empty or blank text has no tokens. Time is linear in a word's length.
+    id. A null, empty or blank text has no tokens. Rows are independent of each other, and time is
+    linear in their length, also within a word.
     """
     tokens = map_slices(text_or_empty(text), Encoder(vocabulary).encode, "binary")
-    count = (F.octet_length("tokens") / 4).cast("long")
-    return documents.withColumn("tokens", tokens).withColumn("n_tokens", count)
+    return _with_token_count(documents.withColumn("tokens", tokens))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens") -> DataFrame:
-    """Add ``decoded``: the vocabulary's spelling of each token, word-end marks included, spaced.
+    """Add ``decoded``, the text that ``Decoder`` makes of the packed ids."""
+    decoded = map_slices(F.col(tokens), Decoder(vocabulary).decode, "string")
+    return encoded.withColumn("decoded", decoded)
 
-    Unknown ids are skipped, and null decodes to the empty text.
-    """
-    # An Arrow string array is one buffer of bytes and a table of each token's offset in it.
-    spellings = pa.array(vocabulary.tokens)
 
-    def decode(packed: pa.Array) -> pa.Array:
-        ids, borders = _unpacked(packed)
-        unknown = np.flatnonzero(ids >= len(spellings))
-        borders = (borders - np.searchsorted(unknown, borders)).astype(np.int32)
-        words = pa.ListArray.from_arrays(borders, spellings.take(np.delete(ids, unknown)))
-        return pc.binary_join(words, " ")
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, in one Python process per task, not two."""
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
 
-    return encoded.withColumn("decoded", map_slices(F.col(tokens), decode, "string"))
+    def both(texts: pa.Array) -> pa.Array:
+        tokens = pa.array(encoder.encode(texts))
+        return pa.StructArray.from_arrays([tokens, decoder.decode(tokens)], ["tokens", "decoded"])
+
+    fields = map_slices(text_or_empty(text), both, "tokens binary, decoded string")
+    return _with_token_count(with_fields(documents, fields))
 
 
 def token_list(tokens: Column) -> Column:
@@ -219,6 +235,10 @@ def token_list(tokens: Column) -> Column:
     return map_slices(tokens, as_lists, "array<int>")
 
 
+def _with_token_count(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long"))
+
+
 def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rows = [np.frombuffer(row or b"", "<u4") for row in packed.to_pylist()]
     return np.concatenate(rows), np.cumsum([0, *map(len, rows)])

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import secret_scan
-from tillwatch.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from tillwatch.llm.bpe import Vocabulary, round_trip
 from tillwatch.llm.decontamination import find_leaks
 from tillwatch.llm.html_text import extract_main_text
 from tillwatch.llm.licences import scan_licences
@@ -79,9 +79,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of their decoded text."""
-    tables = Vocabulary(vocabulary)
-    encoded = encode_texts(read_corpus(spark, data_dir, "documents"), tables)
-    return decode_tokens(encoded.select("doc_id", "n_tokens", "tokens"), tables).select(
+    return round_trip(read_corpus(spark, data_dir, "documents"), Vocabulary(vocabulary)).select(
         "doc_id",
         "n_tokens",
         F.sha2("tokens", 256).alias("ids_sha256"),
