@@ -8,7 +8,7 @@ stage and end up with no tokens; an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from tillwatch.llm.bpe import Vocabulary, round_trip
 from tillwatch.llm.decontamination import drop_contaminated
 from tillwatch.llm.near_duplicates import drop_near_duplicates
 from tillwatch.llm.queries import training_labels
@@ -40,9 +40,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text as packed token ids, and decode them to show what a model will read."""
-    vocabulary = Vocabulary()
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary).drop("text")
-    return decode_tokens(encoded, vocabulary)
+    return round_trip(docs.select("doc_id", "lang", "source", "text"), Vocabulary()).drop("text")
 
 
 STAGES = [
