@@ -31,7 +31,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def encoder(vocabulary):
-    return bpe.Encoder(vocabulary)
+    return bpe.Encoder(vocabulary, memo_size=1000)
 
 
 @pytest.fixture(scope="module")

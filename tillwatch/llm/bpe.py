@@ -23,12 +23,13 @@ from tillwatch.llm.batches import map_slices
 from tillwatch.llm.columns import text_or_empty, with_fields
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
+# Remembering this many words takes about 100 MB per task; fewer cost time instead.
+DEFAULT_MEMO_SIZE = 600_000
 
 # A word's last symbol is moved up by this much, past all 256 symbols of the byte alphabet.
 _WORD_END_SHIFT = 0x200
 # Hangul jamo are the first letters that normalisation joins to the letter before them.
 _FIRST_COMPOSING_LETTER = 0x1100
-_MEMO_ENTRIES = 600_000
 _MEMO_KEY_LENGTH = 64
 
 
@@ -92,13 +93,13 @@ class Vocabulary:
 class _Memo(dict):
     """Remembers a function's results for short arguments, and starts afresh when full."""
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
+    def __init__(self, compute: Callable, size: int):
+        self._compute, self._size = compute, size
 
     def __missing__(self, key):
         value = self._compute(key)
         if len(key) <= _MEMO_KEY_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
+            if len(self) >= self._size:
                 self.clear()
             self[key] = value
         return value
@@ -107,8 +108,8 @@ class _Memo(dict):
 class Encoder:
     """Encodes texts as little-endian 32-bit token ids. Each task builds its own."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary, limit = vocabulary, len(vocabulary.tokens)
+    def __init__(self, vocabulary: Vocabulary, memo_size: int = DEFAULT_MEMO_SIZE):
+        self._vocabulary, self._memo_size, limit = vocabulary, memo_size, len(vocabulary.tokens)
         self._matcher = ahocorasick.Automaton()
         self._lengths, self._shorter = [0] * limit, [None] * limit
         tokens = {spelling: token for token, spelling in vocabulary.spellings.items()}
@@ -130,11 +131,12 @@ class Encoder:
         }
         letters = "".join(map(chr, self._letters))
         self._plain_word = re.compile(rf"([{letters}]++)([!-~].*|)", re.DOTALL).fullmatch
-        self._chunks, self._words = _Memo(self._encode_chunk), _Memo(self._encode_word)
-        self._compatible = _Memo(lambda pair: vocabulary.compatible(*pair, limit))
+        self._chunks = _Memo(self._encode_chunk, memo_size)
+        self._words = _Memo(self._encode_word, memo_size)
+        self._compatible = _Memo(lambda pair: vocabulary.compatible(*pair, limit), memo_size)
 
     def __reduce__(self):
-        return Encoder, (self._vocabulary,)
+        return Encoder, (self._vocabulary, self._memo_size)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text. White space yields no token, so chunks between it stand alone."""
@@ -213,9 +215,14 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, tokens: str = "tok
     return encoded.withColumn("decoded", decoded)
 
 
-def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+def round_trip(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    text: str = "text",
+    memo_size: int = DEFAULT_MEMO_SIZE,
+) -> DataFrame:
     """``encode_texts`` and then ``decode_tokens``, in one Python process per task, not two."""
-    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+    encoder, decoder = Encoder(vocabulary, memo_size), Decoder(vocabulary)
 
     def both(texts: pa.Array) -> pa.Array:
         tokens = pa.array(encoder.encode(texts))
