@@ -40,7 +40,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text as packed token ids, and decode them to show what a model will read."""
-    return round_trip(docs.select("doc_id", "lang", "source", "text"), Vocabulary()).drop("text")
+    texts = docs.select("doc_id", "lang", "source", "text")
+    # The earlier stages have filled the executors' heaps, so memory is scarcer here than time.
+    return round_trip(texts, Vocabulary(), memo_size=80_000).drop("text")
 
 
 STAGES = [
