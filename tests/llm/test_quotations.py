@@ -83,3 +83,21 @@ def test_messages_of_one_turn_all_stay_and_an_empty_table_stays_empty(spark):
     tied = table(spark, MESSAGES, [(1, 0, "user", "A."), (1, 0, "user", "B."), (1, 0, None, "A.")])
     assert rows_of(link_replies(tied), "text", "position") == [("A.", 0), ("A.", 0), ("B.", 0)]
     assert format_chats(link_replies(tied.limit(0))).collect() == []
+
+
+def test_repeated_rows_and_self_quotes_change_no_link_across_windows(spark, many_partitions):
+    rows = [
+        *[(1, -9000, "user", "First. Second.")] * 40,
+        *[(1, 0, "user", "> First.\n> Third.\nThird.")] * 40,
+        (1, 9000, "user", "> Second\n>\n> unknown\nFourth."),
+        (1, 90_000, "user", "> unknown\n> > Third.\nFifth."),
+        (2, 90_000, "user", "> Third.\nElsewhere."),
+    ]
+    linked = link_replies(table(spark, MESSAGES, rows).selectExpr("*", "1 AS row", "2 AS id"))
+    assert rows_of(linked, "conv_id", "position", "depth", "text") == [
+        (1, 0, 0, "First. Second."),
+        (1, 1, 1, "Third."),
+        (1, 2, 2, "Fifth."),
+        (1, 3, 1, "Fourth."),
+        (2, 0, 0, "Elsewhere."),
+    ]

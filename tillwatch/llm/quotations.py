@@ -5,18 +5,17 @@ message replies to. Threads are then put in reply order. Only built-in operation
 step needs a whole conversation, thread or set of copies in one task.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.llm.columns import let, text_or_empty
-from tillwatch.llm.tables import stored
+from tillwatch.llm.tables import id_list, stored
 
 _QUOTE_MARKS = r"^(?:[ \t]*+>)++"
 # How mail programs introduce a quote in English, German, French and Spanish.
 _ATTRIBUTION = r"(?iu)\b(?:wrote|writes|schrieb\b.{0,120}|a écrit|escribió) ?:\s*$"
-_SENTENCE_BREAK = r"(?<=[.!?])\s++|\n\s*\n"
+# The end of a sentence or a blank line. One class comes first, as that is all most characters meet.
+_SENTENCE_BREAK = r"[.!?\n](?:(?<!\n)\s|(?<=\n)[\s>]*\n)"
 _TURNS_PER_WINDOW = 4096
 _AFTER_ALL_TURNS = 2**63 - 1
 
@@ -32,17 +31,29 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     ``text`` loses quotes and their attribution lines; null becomes empty. Messages with the same
     turn are ordered by ``message_id``, and those without a turn come last. Null conversation ids
-    form one conversation. Other columns are ignored.
+    form one conversation. Conversations and sentences are told apart by 64-bit hashes. Other
+    columns are ignored.
     """
-    parsed = stored(_parse(messages).dropDuplicates(["scope", "key"]))
-    links = stored(parsed.select("scope", "key").join(_parents(parsed), ["scope", "key"], "left"))
-    placed = parsed.join(links, ["scope", "key"]).join(_reply_order(links), ["scope", "key"])
+    parsed = stored(_parse(messages))
+    # Repeats are found on the keys alone, so that texts and sentences stay where they are.
+    firsts = stored(
+        parsed.groupBy("id", "scope", "order").agg(
+            F.min("row").alias("row"), F.count("*").alias("copies")
+        )
+    )
+    spans = firsts.groupBy("scope").agg((F.min(_window()) < F.max(_window())).alias("is_long"))
+    long_scopes = id_list(spans.where("is_long").select("scope"))
+    parents = _parents(_without_repeats(parsed, firsts), long_scopes)
+    links = stored(firsts.drop("copies").join(parents, ["id", "scope"], "left"))
+    ordered = links.join(_reply_order(links, long_scopes), ["id", "scope"])
+    places = id_list(ordered.drop("scope", "order"))
+    placed = parsed.select("row", "conv_id", "turn", "role", "text").join(places, "row")
     return placed.select(
         "conv_id",
         "turn",
-        F.col("key.id").alias("message_id"),
-        F.col("parent.id").alias("parent_id"),
-        F.col("root.id").alias("thread_id"),
+        F.col("id").alias("message_id"),
+        F.col("parent").alias("parent_id"),
+        F.col("root").alias("thread_id"),
         "depth",
         "position",
         "role",
@@ -72,24 +83,25 @@ def format_chats(linked: DataFrame, messages_per_part: int = 64) -> DataFrame:
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Each message with a sortable ``key``, its own ``text`` and the sentences of every level."""
+    """Each numbered ``row`` with its own ``text`` and the sentences of every level.
+
+    ``scope`` stands for the conversation, in which messages sort by ``order`` and ``id``.
+    """
     text = text_or_empty("text")
-    key = F.struct(
-        F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS)).alias("turn"),
-        F.xxhash64(F.to_json(F.struct("conv_id", "turn", "role")), text).alias("id"),
-    )
     parsed = messages.select(
         "conv_id",
         "turn",
         "role",
-        F.struct("conv_id").alias("scope"),
-        key.alias("key"),
+        F.xxhash64("conv_id").alias("scope"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS)).alias("order"),
+        F.xxhash64(F.to_json(F.struct("conv_id", "turn", "role")), text).alias("id"),
         _lines(text).alias("lines"),
     )
     own_lines = F.filter("lines", lambda line: line["level"] == 0)["body"]
     levels = F.array_distinct("lines.level")
     return parsed.withColumns(
         {
+            "row": F.monotonically_increasing_id(),
             "text": F.btrim(F.array_join(own_lines, "\n"), F.lit(" \t\n")),
             "sentences": F.flatten(F.transform(levels, lambda n: _sentences(F.col("lines"), n))),
         }
@@ -100,26 +112,30 @@ def _lines(text: Column) -> Column:
     """The ``level`` and ``body`` of each line, without the lines that only introduce a quote."""
 
     def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        body = F.regexp_replace(line, _QUOTE_MARKS, "")
-        return F.struct(level.alias("level"), body.alias("body"))
+        marks = F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", "")
+        return F.struct(F.length(marks).alias("level"), line.alias("body"))
 
     def without_attributions(lines: Column) -> Column:
         def is_content(line: Column, number: Column) -> Column:
             following = F.get(lines, number + 1)
-            is_blank = F.trim(following["body"]) == ""
+            is_blank = F.ltrim(following["body"], F.lit(" \t>")) == ""
             quoted = F.when(is_blank, F.get(lines, number + 2)).otherwise(following)
             goes_deeper = F.coalesce(quoted["level"] > line["level"], F.lit(False))
-            return ~(goes_deeper & line["body"].rlike(_ATTRIBUTION))
+            return ~(line["body"].contains(":") & goes_deeper & line["body"].rlike(_ATTRIBUTION))
 
         return F.filter(lines, is_content)
 
-    return let(F.transform(F.split(text, r"\r?\n"), parse), without_attributions)
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return let(F.transform(lines, parse), without_attributions)
 
 
 def _sentences(lines: Column, level: Column) -> Column:
     """The hash and length of each normalised sentence at one quote level."""
 
+    def normalise(sentence: Column) -> Column:
+        # Spaces and plain letters are most of a text, and are settled before the costly classes.
+        return F.regexp_replace(F.replace(sentence, F.lit(" ")), r"[^a-z\p{L}\p{N}]", "")
+
     def describe(sentence: Column) -> Column:
         return F.struct(
             level.alias("level"),
@@ -129,84 +145,120 @@ def _sentences(lines: Column, level: Column) -> Column:
 
     bodies = F.transform(lines, lambda x: F.when(x["level"] == level, x["body"]).otherwise(""))
     raw = F.split(F.lower(F.array_join(bodies, "\n")), _SENTENCE_BREAK)
-    normal = F.transform(raw, lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", ""))
-    return F.transform(F.array_distinct(F.array_remove(normal, "")), describe)
+    return F.transform(F.array_distinct(F.array_remove(F.transform(raw, normalise), "")), describe)
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
-    sentences = parsed.select("scope", "key", F.inline("sentences"))
-    sourced = _with_previous(sentences, ["scope", "sentence"], F.col("level") == 0)
-    quotes = sourced.where((F.col("level") > 0) & F.col("previous").isNotNull())
-    votes = quotes.groupBy("scope", "key", "level", "previous").agg(F.sum("chars").alias("chars"))
-    best = F.max(F.struct(-F.col("level"), "chars", "previous"))
-    return votes.groupBy("scope", "key").agg(best["previous"].alias("parent"))
+def _without_repeats(parsed: DataFrame, firsts: DataFrame) -> DataFrame:
+    repeated = firsts.where(F.col("copies") > 1).select("id", "scope", F.col("row").alias("first"))
+    marked = parsed.join(id_list(repeated), ["id", "scope"], "left")
+    return marked.where(F.col("row") == F.coalesce("first", "row"))
 
 
-def _with_previous(rows: DataFrame, group: Sequence[str], counts: Column) -> DataFrame:
-    """Add ``previous``: the greatest smaller ``key`` among the group's rows where ``counts`` holds.
-
-    Windows span a fixed range of turns. Each gets one extra row with the last key before it.
-    """
-    rows = rows.withColumns(
-        {
-            "window": F.floor(F.col("key.turn") / _TURNS_PER_WINDOW),
-            "offer": F.when(counts, F.col("key")),
-        }
+def _parents(parsed: DataFrame, long_scopes: DataFrame) -> DataFrame:
+    sentences = parsed.select("scope", "order", "id", F.inline("sentences"))
+    sourced = _with_previous(sentences, "sentence", F.col("level") == 0, long_scopes)
+    quotes = sourced.where((F.col("level") > 0) & F.col("previous_id").isNotNull())
+    votes = quotes.groupBy("id", "scope", "level", "previous_order", "previous_id").agg(
+        F.sum("chars").alias("chars")
     )
+    best = F.max(F.struct(-F.col("level"), "chars", "previous_order", "previous_id"))
+    return votes.groupBy("id", "scope").agg(best["previous_id"].alias("parent"))
+
 
-    def last_offer_before(window: Window) -> Column:
-        return F.max("offer").over(window.rowsBetween(Window.unboundedPreceding, -1))
+def _window() -> Column:
+    return F.floor(F.col("order") / _TURNS_PER_WINDOW)
 
-    lasts = rows.groupBy(*group, "window").agg(F.max("offer").alias("offer"))
-    over_windows = Window.partitionBy(*group).orderBy("window")
-    carried = lasts.withColumn("offer", last_offer_before(over_windows))
-    both = rows.unionByName(carried.where(F.col("offer").isNotNull()), allowMissingColumns=True)
-    previous = last_offer_before(Window.partitionBy(*group, "window").orderBy("key", "offer"))
-    return both.withColumn("previous", previous).where(F.col("key").isNotNull())
 
+def _with_previous(
+    rows: DataFrame, group: str, counts: Column, long_scopes: DataFrame
+) -> DataFrame:
+    """Add ``previous_order`` and ``previous_id``: the group's last earlier message that ``counts``.
 
-def _reply_order(links: DataFrame) -> DataFrame:
+    Windows span a fixed range of turns. In the ``long_scopes``, which have several, each window
+    gets the last such message before it as a guest.
+    """
+
+    def earlier(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    def offered(value: Column) -> Column:
+        return F.when(F.col("counts"), value)
+
+    rows = rows.withColumns({"window": _window(), "counts": counts})
+    over_windows = earlier(Window.partitionBy(group, "scope").orderBy("window"))
+    guests = (
+        rows.join(long_scopes, "scope", "left_semi")
+        .groupBy(group, "scope", "window")
+        .agg(F.max(offered(F.struct("order", "id"))).alias("last"))
+        .withColumn("last", F.max("last").over(over_windows))
+        .where(F.col("last").isNotNull())
+        .selectExpr(group, "scope", "window", "last.*", "true AS counts", "true AS is_guest")
+    )
+    inside = earlier(Window.partitionBy(group, "scope", "window").orderBy("order", "id", "counts"))
+    previous = {
+        f"previous_{name}": F.last(offered(F.col(name)), ignorenulls=True).over(inside)
+        for name in ("order", "id")
+    }
+    both = rows.unionByName(guests, allowMissingColumns=True)
+    return both.withColumns(previous).where(F.col("is_guest").isNull())
+
+
+def _reply_order(links: DataFrame, long_scopes: DataFrame) -> DataFrame:
     """``root``, ``depth`` and ``position`` of each message, by ranking an Euler tour of its thread.
 
-    The tour enters a message, visits its replies and leaves it (Tarjan and Vishkin 1985). Each
-    step knows the one before it, and every pass doubles the stretch that a step has summed up.
+    Each step knows the one before it, and every pass doubles the stretch that a step has summed up
+    (Tarjan and Vishkin 1985). A step that has reached its root is not written again.
     """
+    tour, is_ranked = stored(_tour(links, long_scopes)), F.col("before").isNull()
+    ranked, waiting = tour.where(is_ranked), tour.where(~is_ranked)
+    while not waiting.where("enters").isEmpty():
+        tour = ranked.union(waiting)
+        earlier = tour.selectExpr("scope", "step AS before", "struct(*) AS earlier")
+        doubled = stored(
+            waiting.join(earlier, ["before", "scope"]).selectExpr(
+                "scope",
+                "step",
+                "enters",
+                "earlier.before",
+                "earlier.root",
+                "entered + earlier.entered AS entered",
+                "open + earlier.open AS open",
+            )
+        )
+        ranked, waiting = ranked.union(doubled.where(is_ranked)), doubled.where(~is_ranked)
+    return ranked.where("enters").selectExpr(
+        "scope", "step AS id", "root", "open - 1 AS depth", "entered - 1 AS position"
+    )
+
 
-    def step(key: str, leaves: bool) -> Column:
-        named = F.struct(F.col(key).alias("key"), F.lit(leaves).alias("leaves"))
-        return F.when(F.col(key).isNotNull(), named)
+def _tour(links: DataFrame, long_scopes: DataFrame) -> DataFrame:
+    """The steps that enter a message, visit its replies and leave it, each with the one ``before``.
+
+    Entering is named by the message's id and leaving by that id's complement. Where no message has
+    two replies, nothing is entered after a leaving, so those conversations need no such steps.
+    """
 
-    def steps(rows: DataFrame, leaves: bool, before: Column) -> DataFrame:
+    def steps(rows: DataFrame, enters: bool, before: Column) -> DataFrame:
         return rows.select(
             "scope",
-            step("key", leaves).alias("step"),
+            (F.col("id") if enters else F.bitwise_not("id")).alias("step"),
+            F.lit(enters).alias("enters"),
             before.alias("before"),
-            F.col("key").alias("root"),
-            F.lit(0 if leaves else 1).cast("long").alias("entered"),
-            F.lit(-1 if leaves else 1).cast("long").alias("open"),
+            F.col("id").alias("root"),
+            F.lit(1 if enters else 0).cast("long").alias("entered"),
+            F.lit(1 if enters else -1).cast("long").alias("open"),
         )
 
     replies = links.where(F.col("parent").isNotNull())
-    siblings = _with_previous(replies, ["scope", "parent"], F.lit(True))
-    last_replies = replies.groupBy("scope", "parent").agg(F.max("key")).toDF("scope", "key", "last")
-    with_last = links.join(last_replies, ["scope", "key"], "left")
-    tour = stored(
-        steps(links.where(F.col("parent").isNull()), False, step("parent", False))
-        .union(steps(siblings, False, F.coalesce(step("previous", True), step("parent", False))))
-        .union(steps(with_last, True, F.coalesce(step("last", True), step("key", False))))
+    siblings = stored(_with_previous(replies, "parent", F.lit(True), long_scopes))
+    forked = siblings.where(F.col("previous_id").isNotNull()).select("scope").distinct()
+    in_forks = links.join(id_list(forked), "scope", "left_semi")
+    last_replies = in_forks.groupBy(F.col("parent").alias("id"), "scope").agg(
+        F.max(F.struct("order", "id"))["id"].alias("last")
     )
-    enters, is_ranked = ~F.col("step.leaves"), F.col("before").isNull()
-    while not tour.where(enters & ~is_ranked).isEmpty():
-        earlier = tour.selectExpr("scope", "step AS before", "struct(*) AS earlier")
-        doubled = tour.join(earlier, ["scope", "before"]).select(
-            "scope",
-            "step",
-            "earlier.before",
-            "earlier.root",
-            F.col("entered") + F.col("earlier.entered"),
-            F.col("open") + F.col("earlier.open"),
-        )
-        tour = stored(tour.where(is_ranked).union(doubled))
-    return tour.where(enters).selectExpr(
-        "scope", "step.key", "root", "open - 1 AS depth", "entered - 1 AS position"
+    with_last = in_forks.join(last_replies, ["id", "scope"], "left")
+    return (
+        steps(links.where(F.col("parent").isNull()), True, F.col("parent"))
+        .union(steps(siblings, True, F.coalesce(F.bitwise_not("previous_id"), "parent")))
+        .union(steps(with_last, False, F.coalesce(F.bitwise_not("last"), "id")))
     )
