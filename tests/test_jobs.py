@@ -309,8 +309,8 @@ def test_hostile_requests_do_not_stop_the_others(spark, stocked):
     rows = [(number, NOON, body) for number, body in enumerate(bodies)]
     requests.answer_requests(stocked, local_frame(spark, rows, SCORE_REQUESTS))
     summaries = rows_of(requests.request_summaries(stocked).read(), "request_id", "scored_records")
-    assert summaries == [(0, 1), (1, 1), (2, 0), (3, 1)]
-    assert [row["record"]["amount"] for row in json_lines(requests.responses(stocked))] == [1] * 3
+    assert summaries == [(0, 1), (1, 1), (2, 1), (3, 1)]
+    assert [row["record"]["amount"] for row in json_lines(requests.responses(stocked))] == [1] * 4
 
 
 def test_repeated_keys_are_harmless_and_trailing_text_is_not(spark, stocked):

@@ -77,6 +77,19 @@ def test_a_body_without_a_batch_is_malformed(spark):
     assert rows_of(problems) == [(number, 0, "body", "malformed") for number in range(len(bodies))]
 
 
+def test_deep_nesting_affects_no_other_field_or_record(spark):
+    def body(core):
+        deep = '{"a": [' * 2000 + core + "]}" * 2000
+        return batch({"amount": 1, "extra": "?"}, {"amount": "?"}).replace('"?"', deep)
+
+    sound = body(r'"]\"}"')
+    broken = [body("1 2"), body("NaN"), body("[}"), body('"'), body("-[]"), f"{sound} x"]
+    assert rows_of(requests.list_problems(unpack(spark, sound, *broken))) == [
+        (0, 2, "amount", "wrong_kind"),
+        *((number + 1, 0, "body", "malformed") for number in range(len(broken))),
+    ]
+
+
 def test_every_problem_of_a_record_is_listed(spark):
     body = batch(
         {"amount": "-1e3", "step": "7.0", "time_ind": "noon", "created_at": "2025-11-02T10:00Z"},
