@@ -40,6 +40,12 @@ def test_appends_add_to_the_base_and_a_replacement_supersedes_both(table, pairs)
     assert list(table.partition_folders()) == ["1"]
 
 
+def test_keys_are_stored_once_in_whatever_order_they_come(table, pairs):
+    for ids in ([7, 9], [], [9, 12], [3, 7], [1, 3, 12]):
+        table.append_new(pairs(*((each, 1) for each in ids)), ["id"])
+    assert rows_of(table.read(), "id") == [(1,), (3,), (7,), (9,), (12,)]
+
+
 def test_ids_of_replaced_rows_stay_below_the_high_water_mark(table, pairs):
     assert table.high_water_mark("id") == 1
     table.append(pairs((8, 1)))

@@ -10,7 +10,12 @@ def list_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     file_system, path = _resolve(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
-    found = (status.getPath().toString() for status in file_system.globStatus(path) or ())
+    statuses = file_system.globStatus(path)
+    if not statuses:
+        return []
+    # Joined in the JVM, the paths take one round trip instead of several each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    found = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
     return sorted("/".join(name.split("/")[-depth:]) for name in found)
 
 
@@ -33,5 +38,9 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

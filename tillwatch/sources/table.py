@@ -112,7 +112,8 @@ class Table:
     def append_new(self, rows: DataFrame, key: Sequence[str], after: str | None = None) -> str:
         """Add the rows whose key is not stored yet, so that a second call changes nothing.
 
-        If the caller knows that no load up to ``after`` has any of the keys, those are not read.
+        Keys mostly rise, so the scan skips the stored ones below the least that is offered. If the
+        caller knows that no load up to ``after`` has any of the keys, those are not even opened.
         """
         if after is None:
             stored = self.read() if self.base is not None or self.is_written() else None
@@ -120,7 +121,8 @@ class Table:
             later = [load for load in self._live_loads() if load > after]
             stored = self.read_folders(later) if later else None
         if stored is not None:
-            rows = rows.join(stored.select(*key), list(key), "left_anti").select(rows.columns)
+            in_reach = stored.where(F.col(key[0]) >= rows.agg(F.min(key[0])).scalar())
+            rows = rows.join(in_reach.select(*key), list(key), "left_anti").select(rows.columns)
         return self.append(rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
