@@ -67,6 +67,12 @@ def test_the_whole_exploration_scans_the_log_five_times(spark, tiny_dir):
     assert len(scans) == 5
 
 
+def test_the_drift_report_counts_the_log_once(spark, tiny_dir):
+    with counted_scans(spark, "transaction_log.parquet") as scans:
+        QUERIES["drift_report"](spark, tiny_dir)
+    assert sum(scan.endswith("struct<step:int>") for scan in scans) == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     flagged = final_plan(QUERIES["flagged_transactions"](spark, tiny_dir))
     assert "Not(EqualTo(isflaggedfraud,0))" in flagged

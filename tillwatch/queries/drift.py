@@ -52,8 +52,8 @@ def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the fraud rate or the rate of the source's alarm changed."""
-    measures = flag_measures(*_rows_and_pairs(spark, data_dir), FLAG_COLUMNS)
-    tested = drift.with_outcome(measures, "z_test")
+    rows, pairs, _ = _paired_days(spark, data_dir)
+    tested = drift.with_outcome(flag_measures(rows, pairs, FLAG_COLUMNS), "z_test")
     shares = ("reference_share", "current_share")
     return tested.select(*_COMPARED, *shares, "statistic", "p_value", "drifted")
 
@@ -66,7 +66,8 @@ def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight monitored columns, each by the test that suits its kind and the sample size."""
-    return drift.drift_report(*_rows_and_pairs(spark, data_dir), monitoring.MONITORED_COLUMNS)
+    rows, pairs, size = _paired_days(spark, data_dir)
+    return drift.drift_report(rows, pairs, monitoring.MONITORED_COLUMNS, size=size)
 
 
 def drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +105,13 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_rows(read_input(spark, data_dir, "transaction_log"))
 
 
-def _rows_and_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[DatePair]]:
+def _paired_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[DatePair], int]:
+    """The dated rows, each date with the one before it, and the number of rows."""
     rows = _rows(spark, data_dir)
-    return rows, monitoring.consecutive_pairs(monitoring.dates_of(rows))
+    sizes = monitoring.count_dates(rows)
+    return rows, monitoring.consecutive_pairs(list(sizes)), sum(sizes.values())
 
 
 def _day_to_day(spark: SparkSession, data_dir: str, columns: Sequence[str], test: str) -> DataFrame:
-    measures = distribution_measures(*_rows_and_pairs(spark, data_dir), columns)
-    return drift.with_outcome(measures, test)
+    rows, pairs, size = _paired_days(spark, data_dir)
+    return drift.with_outcome(distribution_measures(rows, pairs, columns, size), test)
