@@ -12,6 +12,7 @@ from tillwatch.bounded import local_frame
 from tillwatch.operators.ledger import dated_rows
 from tillwatch.schemas import INT, LONG, TRANSACTION_LOG, TRANSACTIONS, schema_of
 from tillwatch.session import shared_folder
+from tillwatch.sources import files
 from tillwatch.sources.csv_folder import read_csv_lines
 from tillwatch.sources.inputs import read_source
 from tillwatch.sources.snapshots import SnapshotStore
@@ -46,6 +47,29 @@ def test_keys_are_stored_once_in_whatever_order_they_come(table, pairs):
     assert rows_of(table.read(), "id") == [(1,), (3,), (7,), (9,), (12,)]
 
 
+def test_a_read_does_not_look_into_superseded_loads(table, pairs):
+    table.append(pairs((2, 1)))
+    table.replace(table.read())
+    list_matching, seen = files.list_matching, []
+
+    def watched(*arguments):
+        seen.extend(found := list_matching(*arguments))
+        return found
+
+    with mock.patch.object(files, "list_matching", watched):
+        assert rows_of(table.read([1])) == [(1, 1), (2, 1)]
+    assert {path.partition("/")[0] for path in seen if "/" in path} == {table.newest_load()}
+
+
+def test_compacting_gathers_a_quarantine_into_one_load(warehouse, pairs):
+    quarantine = warehouse.quarantine("pairs")
+    for number in (1, 2):
+        quarantine.append_new(pairs((number, 1)), ["id"])
+    warehouse.compact()
+    assert rows_of(quarantine.read()) == [(1, 1), (2, 1)]
+    assert all(quarantine.newest_load() in name for name in quarantine.read().inputFiles())
+
+
 def test_ids_of_replaced_rows_stay_below_the_high_water_mark(table, pairs):
     assert table.high_water_mark("id") == 1
     table.append(pairs((8, 1)))

@@ -11,6 +11,7 @@ Readers take the loads that have Spark's ``_SUCCESS`` marker, from the newest fu
 Nothing is changed in place or deleted. A table has one writer at a time.
 """
 
+import os.path
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -51,7 +52,7 @@ class Table:
 
     def is_written(self) -> bool:
         """Whether any load has finished."""
-        return bool(self._finished_loads())
+        return bool(self.newest_load())
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The table's rows; with ``partitions``, no file of any other partition is listed."""
@@ -75,18 +76,19 @@ class Table:
 
     def newest_load(self) -> str:
         """A mark for :meth:`appended_after`; empty while nothing has been written."""
-        return max(self._finished_loads(), default="")
+        return next(filter(self._is_finished, reversed(self._started_loads())), "")
 
     def appended_after(self, mark: str, up_to: str) -> DataFrame | None:
         """The rows appended between two marks, or None if rows were also replaced or dropped."""
-        loads = [load for load in self._finished_loads() if mark < load <= up_to]
+        loads = [load for load in self._finished_loads(mark) if mark < load <= up_to]
         return None if any("-" in load for load in loads) else self.read_folders(loads)
 
     def partition_folders(self) -> dict[str, list[str]]:
         """For each partition value, as text, the folders that hold it, oldest first."""
         live, by_value = set(self._live_loads()), {}
         dropped = _dropped_partitions(live)
-        for folder in files.list_matching(self.spark, self.path, f"load=*/{self.partition_by}=*"):
+        pattern = f"{os.path.commonprefix(list(live))}*/{self.partition_by}=*"
+        for folder in files.list_matching(self.spark, self.path, pattern):
             load, value = folder.partition("/")[0], folder.rpartition("=")[2]
             if load in live and load > dropped.get(value, ""):
                 by_value.setdefault(value, []).append(folder)
@@ -137,7 +139,7 @@ class Table:
     def greatest_ever(self, column: str) -> int | str | None:
         """The greatest value ever stored in a column. Each call scans only the loads new to it."""
         mark, peak = self._peaks.get(column, ("", None))
-        loads = [load for load in self._finished_loads() if load > mark]
+        loads = [load for load in self._finished_loads(mark) if load > mark]
         values = self.read_folders(loads).select(column)
         if self.base is not None and column not in self._peaks:
             values = values.union(self.base.select(column))
@@ -152,7 +154,7 @@ class Table:
         their ids are not handed out again.
         """
         peaks = []
-        for load in reversed(self._finished_loads()):
+        for load in filter(self._is_finished, reversed(self._started_loads())):
             peak = self.read_folders([load]).agg(F.max(column)).first()[0]
             peaks.append(peak)
             if peak is not None and not load.endswith(_FULL):
@@ -171,20 +173,28 @@ class Table:
         target = formats.writer(rows, self.file_format)
         if self.partition_by:
             target = target.partitionBy(self.partition_by)
-        started = files.list_matching(self.spark, self.path, "load=*")
-        load = f"load={max(map(_load_number, started), default=0) + 1:09d}{suffix}"
+        load = f"load={max(map(_load_number, self._started_loads()), default=0) + 1:09d}{suffix}"
         target = target.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         target.save(f"{self.path}/{load}")
         return load
 
-    def _finished_loads(self) -> list[str]:
-        markers = files.list_matching(self.spark, self.path, "load=*/_SUCCESS")
-        return [marker.partition("/")[0] for marker in markers]
+    def _started_loads(self) -> list[str]:
+        return files.list_matching(self.spark, self.path, "load=*")
+
+    def _is_finished(self, load: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/{load}/_SUCCESS")
+
+    def _finished_loads(self, first: str) -> list[str]:
+        """From ``first`` on. Markers are sought only under the prefix that those loads share."""
+        prefix = os.path.commonprefix([load for load in self._started_loads() if load >= first])
+        if not prefix:
+            return []
+        markers = files.list_matching(self.spark, self.path, f"{prefix}*/_SUCCESS")
+        return [load for marker in markers if (load := marker.partition("/")[0]) >= first]
 
     def _live_loads(self) -> list[str]:
-        loads = self._finished_loads()
-        full = [place for place, load in enumerate(loads) if load.endswith(_FULL)]
-        return loads[max(full, default=0) :]
+        full = files.list_matching(self.spark, self.path, f"load=*{_FULL}")
+        return self._finished_loads(next(filter(self._is_finished, reversed(full)), ""))
 
 
 def _dropped_partitions(loads: Iterable[str]) -> dict[str, str]:

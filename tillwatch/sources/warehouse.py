@@ -19,6 +19,7 @@ from tillwatch.schemas import (
     schema_of,
 )
 from tillwatch.session import scratch_folder
+from tillwatch.sources import files
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.models import ModelRegistry
 from tillwatch.sources.snapshots import SnapshotStore
@@ -114,7 +115,9 @@ class Warehouse:
 
     def compact(self) -> None:
         """Rewrite the tables that streams append to, each as a single load of large files."""
-        for table in (self.labels, self.predictions, self.transactions):
+        names = files.list_matching(self.spark, f"{self.root}/quarantine", "*")
+        quarantines = filter(Table.is_written, map(self.quarantine, names))
+        for table in (self.labels, self.predictions, self.transactions, *quarantines):
             table.replace(table.read())
 
     def report(self, name: str) -> Table:
