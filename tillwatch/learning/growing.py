@@ -11,6 +11,9 @@ import numpy as np
 
 from tillwatch.functions.draws import DEFAULT_SEED, scrambled
 
+# What a subtraction of sums leaves below this is rounding, and stands for an empty bin.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class BoostSettings:
@@ -75,21 +78,29 @@ class Tree:
     value: np.ndarray
     missing_bin: int
 
-    def step(self, bins: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Move each row down by one level, unless it is at a leaf."""
-        own = np.arange(len(self.cut))[:, None]
-        goes_left = np.arange(self.missing_bin + 1) <= self.cut[:, None]
-        goes_left[:, -1] = self.missing_left
-        following = np.where(self.is_split[:, None], 2 * own + 2 - goes_left, own)
-        found = bins.take(np.arange(0, bins.size, bins.shape[1]) + self.feature.take(nodes))
-        return following.take(nodes * following.shape[1] + found)
+    def descend(self, columns: np.ndarray, nodes: np.ndarray, splits: np.ndarray) -> None:
+        """Move the rows whose ``nodes`` are among the rising ``splits`` to a child, in place.
+
+        Comparing whole columns of bytes is several times faster than looking up each row's own.
+        """
+        for node in splits.tolist():
+            column = columns[self.feature[node]]
+            goes_left = column <= int(self.cut[node])
+            if self.missing_left[node]:
+                goes_left |= column == self.missing_bin
+            stride = nodes.dtype.type(node + 2) - goes_left.view(np.uint8)
+            nodes += (nodes == node).view(np.uint8) * stride
+
+    def at_root(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bins of ``rows`` feature by feature, and the node that each row starts from."""
+        nodes = np.zeros(len(rows), np.min_scalar_type(len(self.cut)))
+        return np.ascontiguousarray(rows["bins"].T), nodes
 
     def leaves(self, rows: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches."""
-        bins, nodes = np.ascontiguousarray(rows["bins"]), np.zeros(len(rows), np.intp)
-        for _ in range(int(np.flatnonzero(self.is_split).max(initial=-1) + 1).bit_length()):
-            nodes = self.step(bins, nodes)
-        return nodes
+        columns, nodes = self.at_root(rows)
+        self.descend(columns, nodes, np.flatnonzero(self.is_split))
+        return nodes.astype(np.intp)
 
     def add_to_margins(self, rows: np.ndarray) -> None:
         """Let ``rows`` remember what this tree says about them."""
@@ -132,14 +143,14 @@ def propose(
     has_border = np.arange(settings.bins) < np.array([[len(each)] for each in cuts.values()])
     zero_bin = np.array([each.searchsorted(0.0, "right") for each in cuts.values()])
     weighted = derivatives(rows) * class_weights.take(rows["label"])
-    bins, nodes = np.ascontiguousarray(rows["bins"]), np.zeros(len(rows), np.intp)
-    columns, level = np.ascontiguousarray(bins.T[features]), np.zeros(1, np.intp)
-    for _ in range(settings.max_depth):
-        cells = nodes * width + columns
-        length = (level[-1] + 1) * width
-        counted = [[np.bincount(column, each, length) for column in cells] for each in weighted]
-        # Axes: gradient or curvature, node, feature, bin, and then the side that missing rows take.
-        sums = np.reshape(counted, (2, len(features), -1, width))[:, :, level].swapaxes(1, 2)
+    bins, nodes = tree.at_root(rows)
+    columns, level = bins[features], np.zeros(1, np.intp)
+    sums = _histograms(columns, weighted, nodes.astype(np.intp), (1, width))
+    for depth in range(settings.max_depth):
+        if depth:
+            tree.descend(bins, nodes, level[::2] // 2)
+            sums = _children_histograms(sums, columns, weighted, nodes.astype(np.intp), level)
+        # The histograms get one more axis: the side that missing rows take.
         below, missing = sums[..., :-1].cumsum(-1), sums[..., -1:]
         left = np.stack([below, below + missing], -1)
         right = sums.sum(-1)[..., None, None] - left
@@ -153,10 +164,41 @@ def propose(
         split, saw_missing = level[chosen], missing[1, chosen, place, 0] > 0
         tree.is_split[split], tree.feature[split], tree.cut[split] = True, features[place], cut
         tree.missing_left[split] = np.where(saw_missing, side, zero_bin[place] <= cut)
-        nodes, level = tree.step(bins, nodes), (2 * split[:, None] + [1, 2]).ravel()
+        sums, level = sums[:, chosen], (2 * split[:, None] + [1, 2]).ravel()
     return tree
 
 
+def _histograms(
+    columns: np.ndarray, weighted: np.ndarray, groups: np.ndarray, shape: tuple[int, int]
+) -> np.ndarray:
+    """Axes: gradient or curvature, group, feature, bin. ``shape`` counts the groups and bins."""
+    firsts, length = groups * shape[1], shape[0] * shape[1]
+    cells = (firsts + column for column in columns)
+    counted = [[np.bincount(cell, each, length) for each in weighted] for cell in cells]
+    return np.reshape(counted, (len(columns), 2, *shape)).transpose(1, 2, 0, 3)
+
+
+def _children_histograms(
+    parents: np.ndarray,
+    columns: np.ndarray,
+    weighted: np.ndarray,
+    nodes: np.ndarray,
+    children: np.ndarray,
+) -> np.ndarray:
+    """Count the rows of each parent's smaller child; the other child has what is left."""
+    sizes = np.bincount(nodes, minlength=children[-1] + 1)
+    smaller = sizes[children].reshape(-1, 2).argmin(1)
+    group_of = np.full(len(sizes), -1)
+    group_of[children[::2] + smaller] = np.arange(len(smaller))
+    rows = np.flatnonzero((group_of >= 0).take(nodes))
+    groups, shape = group_of.take(nodes.take(rows)), (len(smaller), parents.shape[-1])
+    counted = _histograms(columns.take(rows, 1), weighted.take(rows, 1), groups, shape)
+    rest = parents - counted
+    rest[np.abs(rest) < _ROUNDING] = 0
+    sides = [np.where(smaller[:, None, None] == side, counted, rest) for side in (0, 1)]
+    return np.stack(sides, 2).reshape(2, len(children), *parents.shape[2:])
+
+
 def settle(
     proposal: Tree, at_leaves: np.ndarray, settings: BoostSettings
 ) -> tuple[Tree, np.ndarray]:
