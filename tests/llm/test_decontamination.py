@@ -15,14 +15,15 @@ from tillwatch.llm.decontamination import MatchRule, PassageIndex, drop_contamin
 ITEMS = "item_id long, text string"
 
 
-def least_edits(passage, text):
-    """The edit distance between a passage and the part of a text that is closest to it."""
+def least_edits(passages, text):
+    """The least edit distance between any of some equally long passages and any part of a text."""
     codes, steps = np.array(list(map(ord, text))), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for char in passage:
-        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (codes != ord(char))))
-        row = np.minimum.accumulate(row - steps) + steps
-    return int(row.min())
+    rows = np.zeros((len(passages), len(text) + 1), int)
+    for chars in zip(*passages):
+        differs = codes != np.array(list(map(ord, chars)))[:, None]
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(rows[:, 1:] + 1, rows[:, :-1] + differs)])
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+    return int(rows.min())
 
 
 def brute_force(text, items, rule):
@@ -30,8 +31,8 @@ def brute_force(text, items, rule):
     text, *items = (" ".join(re.findall(r"[^\W_]+", each.lower())) for each in (text, *items))
     for number, item in enumerate(items):
         length = min(len(item), rule.passage_chars)
-        starts = [*range(0, len(item) - length, rule.stride), len(item) - length]
-        edits = min(least_edits(item[start : start + length], text) for start in starts)
+        starts = range(len(item) - length + 1)
+        edits = least_edits([item[start : start + length] for start in starts], text)
         budget = min(int(rule.error_rate * length), length // rule.q - 1)
         if length >= rule.least_chars and edits <= budget:
             found[number] = edits
@@ -61,6 +62,25 @@ def test_the_filter_loses_nothing_that_alignment_finds(shortest, hits_at_once):
     assert 30 < sum(map(bool, expected)) < 140
 
 
+@pytest.mark.parametrize("change", ["0", "", "0{}"])
+def test_an_excerpt_leaks_wherever_it_starts_until_the_budget_is_spent(change):
+    # Random letters, and excerpts corrupted on purpose, all made up for the test.
+    item = "".join(Random(9).choices("abcdefghijklmnopqrstuvwxyz", k=150))
+    index = PassageIndex(pa.table({"item_id": [1], "text": [item]}), MatchRule())
+
+    def excerpt(start, edits):
+        chars = list(item[start : start + 64])
+        for place in range(7, 8 * edits, 8):
+            chars[place] = change.format(chars[place])
+        return f"12345678 {''.join(chars)} 12345678"
+
+    for edits in (6, 7):
+        texts = [excerpt(start, edits) for start in range(len(item) - 63)]
+        found = [{0: leak[3] for leak in each} for each in index.leaks(pa.array(texts))]
+        assert found == [brute_force(text, [item], MatchRule()) for text in texts]
+        assert found == [{0: 6} if edits == 6 else {}] * len(texts)
+
+
 @pytest.mark.parametrize("block_chars", [2**22, 250])
 def test_leaks_are_located_in_odd_and_long_texts(spark, block_chars):
     random = Random(8)

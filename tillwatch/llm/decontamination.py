@@ -29,20 +29,19 @@ _REGIONS_AT_ONCE = 2**12
 class MatchRule:
     """What counts as a leak, after case is folded and all but letters and digits become one space.
 
-    An item is cut into passages of ``passage_chars`` that start every ``stride`` characters, the
-    last one ending with the item. It has leaked if one of them occurs with at most ``error_rate``
-    edits per character. A shorter item is one passage, with no more edits than leave a q-gram
-    intact. One under ``least_chars`` could occur by chance and is ignored.
+    Every run of ``passage_chars`` characters of an item is a passage, wherever it starts. The item
+    has leaked if one of them occurs with at most ``error_rate`` edits per character. A shorter item
+    is one passage, with no more edits than leave a q-gram intact. One under ``least_chars`` could
+    occur by chance and is ignored.
     """
 
     passage_chars: int = 64
-    stride: int = 16
     error_rate: float = 0.1
     least_chars: int = 24
     q: int = 8
 
     def __post_init__(self):
-        if not 0 < self.q <= self.least_chars <= self.passage_chars or self.stride < 1:
+        if not 0 < self.q <= self.least_chars <= self.passage_chars:
             raise ValueError(f"not a usable rule: {self}")
         if (int(self.error_rate * self.passage_chars) + 1) * self.q > self.passage_chars:
             raise ValueError(f"{self.error_rate} edits per character need a q below {self.q}")
@@ -69,8 +68,18 @@ def _normalise(texts: pa.Array, alphabet: Alphabet) -> _Normalised:
     return _Normalised(codes[places], np.searchsorted(places, borders), places, borders)
 
 
+def _merged(matches: np.ndarray) -> np.ndarray:
+    """Unite the overlapping matches (text, item, start, end, edits) of each text and item."""
+    row, item, start, end, edits = matches[:, np.lexsort(matches[2::-1])]
+    apart = np.cumsum(run_starts(row) | run_starts(item)) * (end.max(initial=0) + 1)
+    reached = np.maximum.accumulate(np.append(-1, apart + end))[:-1]
+    firsts = np.flatnonzero(apart + start > reached)
+    end, edits = np.maximum.reduceat(end, firsts), np.minimum.reduceat(edits, firsts)
+    return np.array([row[firsts], item[firsts], start[firsts], end, edits])
+
+
 class PassageIndex:
-    """The q-grams of a block of benchmark items, and the passages cut from those items."""
+    """The q-grams of a block of benchmark items, and what a passage of each item must share."""
 
     def __init__(self, items: pa.Table, rule: MatchRule):
         self._rule, self._alphabet = rule, letters_and_digits()
@@ -78,18 +87,13 @@ class PassageIndex:
         self._codes, borders, _, _ = _normalise(items["text"].combine_chunks(), self._alphabet)
         sizes = np.diff(borders) - 1
         is_usable = sizes >= rule.least_chars
-        slack = np.maximum(sizes - rule.passage_chars, 0)
-        passages = is_usable * (-(-slack // rule.stride) + 1)
-        self._item = np.repeat(np.arange(len(sizes)), passages)
-        steps = ranges(np.zeros_like(passages), passages) * rule.stride
-        self._start = borders[self._item] + np.minimum(steps, slack[self._item])
-        self._length = np.minimum(sizes, rule.passage_chars)[self._item]
-        self._last_gram = self._start + self._length - rule.q
+        self._length = np.clip(sizes, rule.least_chars, rule.passage_chars)
+        self._first_start, self._last_start = borders[:-1], borders[:-1] + sizes - self._length
         self._budget = rule.edit_budget(self._length)
         self._needed = self._length + 1 - (self._budget + 1) * rule.q
-        self._least_needed = int(self._needed.min(initial=rule.passage_chars))
+        self._least_needed = int(self._needed[is_usable].min(initial=rule.passage_chars))
         # A band is two steps wide and starts at every step, so it can hold any k + 1 diagonals.
-        self._step = int(self._budget.max(initial=1))
+        self._step = int(self._budget[is_usable].max(initial=1))
 
         self._bits = min(max(int(8 * len(self._codes)).bit_length(), 10), 23)
         grams = ranges(borders[:-1], is_usable * (sizes - rule.q + 1))
@@ -111,21 +115,18 @@ class PassageIndex:
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """Per text, each stretch that matches an item: item_id, start, end and least edits."""
         text = _normalise(texts, self._alphabet)
-        matches = set()
+        matches = [np.zeros((5, 0), np.int64)]
         for regions in self._regions(text):
             for first in range(0, regions.shape[1], _REGIONS_AT_ONCE):
-                matches.update(self._align(text, *regions[:, first : first + _REGIONS_AT_ONCE]))
-        found, previous = [[] for _ in range(len(texts))], None
-        for row, item, start, end, edits in sorted(matches):
-            if previous == (row, item) and start <= found[row][-1][2]:
-                _, start, earlier_end, earlier_edits = found[row].pop()
-                end, edits = max(end, earlier_end), min(edits, earlier_edits)
+                part = regions[:, first : first + _REGIONS_AT_ONCE]
+                matches.append(_merged(self._align(text, *part)))
+        found = [[] for _ in range(len(texts))]
+        for row, item, start, end, edits in _merged(np.hstack(matches)).T.tolist():
             found[row].append((self._item_ids[item], start, end, edits))
-            previous = row, item
         return found
 
     def _regions(self, text: _Normalised):
-        """Yield arrays of (text, passage, band) in which enough q-grams are shared."""
+        """Yield arrays of (text, item, passage start, band) in which enough q-grams are shared."""
         slots = self._slots(text.codes)
         positions = np.flatnonzero(self._is_used.take(slots))
         firsts = self._firsts[slots[positions]]
@@ -154,43 +155,61 @@ class PassageIndex:
     def _crowded_bands(
         self, text: _Normalised, in_text: np.ndarray, in_items: np.ndarray
     ) -> np.ndarray:
-        first = np.searchsorted(self._last_gram, in_items)
-        covering = np.searchsorted(self._start, in_items, "right") - first
-        passage = ranges(first, covering)
-        in_text, in_items = np.repeat(in_text, covering), np.repeat(in_items, covering)
-        step = (in_text - (in_items - self._start[passage])) // self._step
+        """Slide a window along the item, by single characters, over the hits of each band."""
         row = np.searchsorted(text.borders, in_text, "right") - 1
-        hits = np.hstack([[row, passage, step], [row, passage, step - 1]])
-        hits = hits[:, np.lexsort(hits)]
-        starts = np.flatnonzero(run_starts(hits[0]) | run_starts(hits[1]) | run_starts(hits[2]))
-        shared = np.diff(starts, append=hits.shape[1])
-        return hits[:, starts[shared >= self._needed[hits[1, starts]]]]
-
-    def _align(self, text: _Normalised, row: np.ndarray, passage: np.ndarray, band: np.ndarray):
+        item = np.searchsorted(self._first_start, in_items, "right") - 1
+        step = (in_text - in_items) // self._step
+        hits = np.hstack([[row, item, step, in_items], [row, item, step - 1, in_items]])
+        row, item, band, gram = hits[:, np.lexsort(hits[::-1])]
+        group = np.cumsum(run_starts(row) | run_starts(item) | run_starts(band))
+        # Passages that start from low to high hold a hit and as many after it as are needed.
+        last = np.arange(len(gram)) + self._needed[item] - 1
+        low = gram.take(last, mode="clip") + self._rule.q - self._length[item]
+        low = np.maximum(low, self._first_start[item])
+        high = np.minimum(gram, self._last_start[item])
+        is_crowded = (np.append(group, 0).take(last, mode="clip") == group) & (low <= high)
+        row, item, band, group, low, high = (
+            each[is_crowded] for each in (row, item, band, group, low, high)
+        )
+        # Both ends rise within a group, so starting after the last range gives each passage once.
+        low = np.where(run_starts(group), low, np.maximum(low, np.roll(high, 1) + 1))
+        passages = high + 1 - low
+        row, item, band = np.repeat([row, item, band], passages, axis=1)
+        return np.array([row, item, ranges(low, passages), band])
+
+    def _align(
+        self,
+        text: _Normalised,
+        row: np.ndarray,
+        item: np.ndarray,
+        passage: np.ndarray,
+        band: np.ndarray,
+    ) -> np.ndarray:
         """Align each passage within its band, widened by the edit budget, all regions at once.
 
         A cell holds edits * width + the diagonal that its alignment began on.
         """
-        width, length = 4 * self._step, self._length[passage]
-        diagonals = np.arange(width, dtype=np.int32)[:, None]
-        origin = (band - 1) * self._step
+        width, length = 4 * self._step, self._length[item]
+        cell_type = np.min_scalar_type((self._rule.passage_chars + width) * width).type
+        origin = passage + (band - 1) * self._step
         places = origin + np.arange(length.max() + width)[:, None]
         low, high = text.borders[row], text.borders[row + 1] - 1
         codes = text.codes.take(places, mode="clip").astype(np.int32)
         window = np.where((places >= low) & (places < high), codes, -1)
-        cells = np.repeat(diagonals, len(row), axis=1)
+        cells = np.repeat(np.arange(width, dtype=cell_type)[:, None], len(row), axis=1)
         for done in range(length.max()):
-            wanted = self._codes.take(self._start[passage] + done, mode="clip").astype(np.int32)
-            moved = cells + np.int32(width) * (window[done : done + width] != wanted)
-            moved[:-1] = np.minimum(moved[:-1], cells[1:] + width)
-            moved = np.minimum.accumulate(moved - width * diagonals) + width * diagonals
-            cells = np.where(done < length, moved, cells)
+            wanted = self._codes.take(passage + done, mode="clip").astype(np.int32)
+            moved = cells + cell_type(width) * (window[done : done + width] != wanted)
+            np.minimum(moved[:-1], cells[1:] + width, out=moved[:-1])
+            # Doubling reaches every run of inserted characters that the budget allows.
+            for run in (2**power for power in range(self._step.bit_length())):
+                np.minimum(moved[run:], moved[:-run] + run * width, out=moved[run:])
+            cells = moved if done < length.min() else np.where(done < length, moved, cells)
         edits, began = np.divmod(cells.min(axis=0), width)
         first = np.clip(origin + began, low, high - 1)
         last = np.clip(origin + cells.argmin(axis=0) + length - 1, low, high - 1)
         start, end = (text.places[place] - text.original_borders[row] for place in (first, last))
-        matches = np.column_stack([row, self._item[passage], start, end + 1, edits])
-        return map(tuple, matches[edits <= self._budget[passage]].tolist())
+        return np.array([row, item, start, end + 1, edits])[:, edits <= self._budget[item]]
 
 
 def find_leaks(
