@@ -42,9 +42,32 @@ def test_short_paragraphs_beside_the_prose_stay_without_any_helpful_markup():
     assert main_text(page).split("\n") == ["Crossing", "Brief.", PROSE, KEYWORDS, "The end."]
 
 
+def test_prose_outside_the_marked_region_is_judged_by_the_block_rules():
+    page = f"<main><p>Hi</p><article>{PROSE}</article><p>{PROSE}</p></main>"
+    assert main_text(page).split("\n") == ["Hi", PROSE, PROSE]
+    page = f"<p>{PROSE}</p><main><p>Hi</p><p>{PROSE}</p></main>"
+    assert main_text(page).split("\n") == [PROSE, "Hi", PROSE]
+
+
 def test_an_article_is_preferred_to_the_main_region_around_it():
-    assert main_text(f"<main><p>Hi</p><article>{PROSE}</article><p>{PROSE}</p></main>") == PROSE
-    assert main_text(f"<p>{PROSE}</p><main><p>Hi</p><p>{PROSE}</p></main>") == f"Hi\n{PROSE}"
+    assert main_text(f"<main><p>Hi</p><article>{PROSE}</article><p>{KEYWORDS}</p></main>") == PROSE
+
+
+@pytest.mark.parametrize(("tag", "teaser"), [("h1", "Read next"), ("p", f"Next: {PROSE}")])
+def test_a_story_in_a_plain_division_outlives_a_teaser_with_a_title_or_prose(tag, teaser):
+    page = f"<div><p>{PROSE}<p>The end.</div>{LINKS}<article><{tag}>{teaser}</{tag}></article>"
+    assert main_text(page).split("\n") == [PROSE, "The end.", teaser]
+
+
+def test_unclassed_adverts_and_notices_inside_an_article_go():
+    page = f"""<article><div>Advertisement</div><h1>Crossing</h1><p>{PROSE}</p>
+        <div>{KEYWORDS}</div><p>{PROSE}</p><div>Sign up today</div></article>"""
+    assert main_text(page).split("\n") == ["Crossing", PROSE, PROSE]
+
+
+def test_a_marked_article_without_known_stop_words_stays():
+    page = f"<div>Sign in</div><article><h1>Crossing</h1><div>{KEYWORDS}</div></article>"
+    assert main_text(page).split("\n") == ["Crossing", KEYWORDS]
 
 
 def test_teasers_marked_as_articles_do_not_hide_the_prose():

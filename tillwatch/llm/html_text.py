@@ -2,7 +2,8 @@
 
 The first pass judges each block by its length, its share of stop words and its share of link text.
 The second lets the blocks that this leaves undecided follow their nearest decided neighbours.
-Markup that names a region, such as a menu or the article, takes part in both.
+Markup that names chrome, such as a menu, makes its blocks bad. Markup that names the article is a
+hint: it can speak for blocks within the article, but never against those outside it.
 """
 
 import re
@@ -106,14 +107,19 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks = _BlockReader(rules.stop_words).read(html)
     labels = [_first_label(block, rules) for block in blocks]
-    if article := _marked_article(blocks, labels):
-        kept = _kept_within(article, blocks, rules)
-    else:
-        kept = _follow_neighbours(blocks, labels)
-        # Without such markup, an element that directly holds good blocks stands for the article.
-        holders = {blocks[number].container for number in kept} - {0}
-        held = [n for n, b in enumerate(blocks) if b.container in holders and "©" not in b.text]
-        kept |= _kept_within(held, blocks, rules)
+    kept, marked = _follow_neighbours(blocks, labels), set(_marked_article(blocks, labels))
+    # An element that directly holds good blocks or the marked title stands for the article. Where
+    # the rules see no prose in a marked region, as in an unknown language, all of it does.
+    has_prose = any(labels[number] is Label.GOOD for number in marked)
+    hinted = {number for number in marked if blocks[number].tag == "h1" or not has_prose}
+    holders = {blocks[number].container for number in kept | hinted}
+    held = [
+        number
+        for number, block in enumerate(blocks)
+        if block.container in holders
+        and (number in marked or (block.container and "©" not in block.text))
+    ]
+    kept |= _kept_within(held, blocks, rules)
     return "\n".join(blocks[number].text for number in sorted(kept))
 
 
