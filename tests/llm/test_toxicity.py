@@ -93,6 +93,16 @@ def test_evidence_has_the_greatest_exact_cosines(spark, fitted):
         assert all(each.doc_id % 6 == 1 and each.toxic_share == 1 for each in evidence)
 
 
+def test_every_cue_of_a_large_vocabulary_is_indexed(spark):
+    cues = [f"x{number}" for number in range(2500)]
+    toxic = [" ".join(Random(number).sample(cues, len(cues))) for number in range(6)]
+    texts = [*toxic, *(prose(Random(number), 20) for number in range(30))]
+    labels = table(spark, LABELS, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    model = fit_toxicity(documents(spark, texts), labels)
+    evidence = by_id(score_toxicity(documents(spark, cues), model), "evidence")
+    assert sum(map(bool, evidence)) == len(cues)
+
+
 def test_odd_rows_get_a_score_and_long_texts_are_read_whole(spark, fitted):
     texts, model = fitted
     filler, harmless_twin = prose(Random(2), 100_000), texts[1].rsplit(" ", 3)[0]

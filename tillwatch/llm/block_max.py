@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tillwatch.llm.batches import ranges
+from tillwatch.llm.batches import ranges, run_starts
 
 SparseVector = tuple[np.ndarray, np.ndarray]
 
@@ -17,6 +17,7 @@ class BlockMaxIndex:
 
     Each list records its greatest weight in each block. Those maxima bound the product of a query
     with any vector of the block, so most blocks are ruled out without reading their postings.
+    Only blocks that hold a term are listed for it, so the size follows the number of postings.
     """
 
     def __init__(self, vectors: Sequence[SparseVector], terms: int, block_size: int = 32):
@@ -28,16 +29,19 @@ class BlockMaxIndex:
         cell = term * self._blocks + owner // block_size
         order = np.argsort(cell, kind="stable")
         self._places, self._weights = owner[order] % block_size, weight[order]
-        cells = np.arange(terms * self._blocks + 1)
-        self._starts = np.searchsorted(cell[order], cells).astype(np.int32)
-        maxima = np.zeros(terms * self._blocks, np.float32)
-        np.maximum.at(maxima, cell, np.nextafter(weight.astype(np.float32), np.float32(np.inf)))
-        self._maxima = maxima.reshape(terms, self._blocks)
+        self._cells = cell[order]
+        firsts = np.flatnonzero(run_starts(self._cells))
+        self._maxima = np.maximum.reduceat(self._weights, firsts)
+        self._listed_blocks = owner[order[firsts]] // block_size
+        self._list_starts = np.searchsorted(term[order[firsts]], np.arange(terms + 1))
 
     def search(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and products of the k best vectors that share a term; ties go to the earlier."""
         terms, weights = query
-        bounds = weights @ self._maxima[terms]
+        lengths = self._list_starts[terms + 1] - self._list_starts[terms]
+        listed = ranges(self._list_starts[terms], lengths)
+        greatest = np.repeat(weights, lengths) * self._maxima[listed]
+        bounds = np.bincount(self._listed_blocks[listed], greatest)
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         numbers, products, wave = np.zeros(0, np.int64), np.zeros(0), k
         while len(waiting):
@@ -53,8 +57,9 @@ class BlockMaxIndex:
     def _score(self, query: SparseVector, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         terms, weights = query
         cells = (blocks[:, None] + terms * self._blocks).ravel()
-        lengths = self._starts[cells + 1] - self._starts[cells]
-        postings = ranges(self._starts[cells], lengths)
+        starts = self._cells.searchsorted(cells)
+        lengths = self._cells.searchsorted(cells, "right") - starts
+        postings = ranges(starts, lengths)
         block, term = np.divmod(np.repeat(np.arange(len(cells)), lengths), len(terms))
         slots = block * self._block_size + self._places[postings]
         sums = np.bincount(slots, weights[term] * self._weights[postings])

@@ -57,7 +57,6 @@ class ToxicitySettings:
     neighbours: int = 25
     evidence: int = 3
     max_examples: int = 60_000
-    max_cue_terms: int = 2048
     least_share: float = 1e-4
     least_g: float = 10.83
     least_odds: float = 8.0
@@ -227,7 +226,10 @@ def _labelled_sample(texts: DataFrame, labels: DataFrame, limit: int) -> DataFra
 
 
 def _cue_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    """The hashes of the words that go with the toxic label, most telling first."""
+    """The hashes of all words that go with the toxic label, most telling first.
+
+    They are words of the labelled sample, which bounds their number.
+    """
     is_toxic = F.col("toxic") == 1
     toxic_rows, clean_rows = examples.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
     in_toxic = _document_frequencies(examples.where(is_toxic)).toDF("hash", "toxic")
@@ -243,8 +245,7 @@ def _cue_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarray:
     cues = in_toxic.join(in_clean, "hash", "left").where(
         (g_statistic >= settings.least_g) & (odds_ratio >= settings.least_odds)
     )
-    best = cues.orderBy(g_statistic.desc(), "hash").limit(settings.max_cue_terms)
-    return np.array([row.hash for row in best.collect()], np.int64)
+    return cues.orderBy(g_statistic.desc(), "hash").select("hash").toArrow()["hash"].to_numpy()
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
