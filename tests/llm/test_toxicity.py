@@ -93,6 +93,19 @@ def test_evidence_has_the_greatest_exact_cosines(spark, fitted):
         assert all(each.doc_id % 6 == 1 and each.toxic_share == 1 for each in evidence)
 
 
+def test_scores_do_not_depend_on_how_many_frequencies_fit_in_a_task(spark):
+    texts, labels = corpus(120)
+    rows, labels = documents(spark, texts), table(spark, LABELS, enumerate(labels))
+
+    def figures():
+        scored = by_id(score_toxicity(rows, fit_toxicity(rows, labels)), "score", "evidence")
+        return [x for score, found in scored for x in (score, *(each.cosine for each in found))]
+
+    expected = figures()
+    with mock.patch("tillwatch.llm.words.MAX_FREQUENT_HASHES", 200):
+        assert len(expected) > len(texts) and figures() == pytest.approx(expected)
+
+
 def test_every_cue_of_a_large_vocabulary_is_indexed(spark):
     cues = [f"x{number}" for number in range(2500)]
     toxic = [" ".join(Random(number).sample(cues, len(cues))) for number in range(6)]

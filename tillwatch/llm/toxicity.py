@@ -15,13 +15,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from tillwatch.bounded import broadcast_if_fits
+from tillwatch.bounded import broadcast_if_fits, lookup_side
 from tillwatch.llm.banding import Banding
 from tillwatch.llm.batches import map_slices, slices
 from tillwatch.llm.block_max import BlockMaxIndex, SparseVector
 from tillwatch.llm.calibration import fit_logistic, probability
-from tillwatch.llm.columns import text_or_empty, with_fields
+from tillwatch.llm.columns import spare_name, text_or_empty, with_fields
 from tillwatch.llm.tables import stored
 from tillwatch.llm.words import (
     Frequencies,
@@ -32,6 +34,7 @@ from tillwatch.llm.words import (
     word_hashes,
 )
 from tillwatch.operators.sampling import exact_sample
+from tillwatch.session import parallelism
 
 # Terms are words and the beginnings of longer words, so that unseen forms of a cue still count.
 STEM_LENGTH = 5
@@ -39,9 +42,13 @@ STEM_LENGTH = 5
 # The vote of an example at a cosine of 0.1, added to both sides before logarithms are taken.
 _LEAST_VOTE = 0.01
 
+_PROFILE = (
+    "terms array<long>, counts array<long>, squares double, "
+    "rare array<long>, rare_counts array<long>"
+)
 _VERDICT = (
-    "score double, predicted int, "
-    "evidence array<struct<doc_id: long, cosine: double, toxic_share: double>>"
+    "struct<score: double, predicted: int, "
+    "evidence: array<struct<doc_id: long, cosine: double, toxic_share: double>>>"
 )
 
 
@@ -50,14 +57,13 @@ class ToxicitySettings:
     """How the examples are chosen and consulted.
 
     ``max_examples`` bounds the sample of labelled rows that is learned from; document frequencies
-    cover all documents. A word in less than ``least_share`` of them counts as having that share.
+    cover all documents and are exact. A word that none of them has counts as being in one.
     A cue term passes a G-test at ``least_g`` and raises the label's odds ``least_odds``-fold.
     """
 
     neighbours: int = 25
     evidence: int = 3
     max_examples: int = 60_000
-    least_share: float = 1e-4
     least_g: float = 10.83
     least_odds: float = 8.0
 
@@ -65,23 +71,37 @@ class ToxicitySettings:
 class TermWeights:
     """TF-IDF: a word weighs sqrt(its count) * (1 + ln((1 + documents) / (1 + its frequency)))."""
 
-    def __init__(self, documents: int, frequencies: Frequencies, cue_terms: np.ndarray):
+    def __init__(self, documents: int, frequencies: Frequencies, cues: pa.Table):
         self._documents, self._frequencies = documents, frequencies
-        self._alphabet, self._cues = letters_and_digits(), pd.Index(cue_terms)
-        self.cue_idf = self._idf(cue_terms)
+        self._alphabet, self._cues = letters_and_digits(), pd.Index(cues["hash"].to_numpy())
+        self.cue_idf = self.idf(cues["frequency"].to_numpy())
+
+    def idf(self, frequency: np.ndarray | Column) -> np.ndarray | Column:
+        """The weight of one occurrence of words with these document frequencies."""
+        log = F.log if isinstance(frequency, Column) else np.log
+        return 1 + log((1 + self._documents) / (1 + frequency))
 
-    def _idf(self, hashes: np.ndarray) -> np.ndarray:
-        return 1 + np.log((1 + self._documents) / (1 + self._frequencies.of(hashes)))
+    def profiles(self, texts: pa.Array) -> list[tuple | None]:
+        """Describe each text that has cue terms.
 
-    def profiles(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """Per text: its cue terms by number, their counts, and the length of its whole vector."""
+        A profile has those terms by number and their counts, the sum of the squared weights of all
+        frequent words, and the hashes and counts of the words that are too rare for a task to know.
+        """
         words, counts = distinct(word_hashes(texts, self._alphabet, STEM_LENGTH))
-        squares = np.bincount(words.owners(), counts * self._idf(words.values) ** 2, len(texts))
-        numbers = self._cues.get_indexer(words.values.view(np.int64))
-        found = np.flatnonzero(numbers >= 0)
-        borders = np.searchsorted(found, words.borders)
-        for (start, end), length in zip(pairwise(borders), np.sqrt(squares)):
-            yield numbers[found[start:end]], counts[found[start:end]], length
+        hashes, frequencies = words.values.view(np.int64), self._frequencies.of(words.values)
+        is_rare = frequencies <= self._frequencies.floor
+        known = ~is_rare * counts * self.idf(frequencies) ** 2
+        squares = np.bincount(words.owners(), known, len(texts))
+        numbers = self._cues.get_indexer(hashes)
+
+        def per_text(is_chosen: np.ndarray) -> Iterator[np.ndarray]:
+            found = np.flatnonzero(is_chosen)
+            return (found[start:end] for start, end in pairwise(found.searchsorted(words.borders)))
+
+        return [
+            (numbers[cues], counts[cues], total, hashes[rare], counts[rare]) if len(cues) else None
+            for cues, total, rare in zip(per_text(numbers >= 0), squares, per_text(is_rare))
+        ]
 
     def vector(self, terms: np.ndarray, counts: np.ndarray, length: float = 0.0) -> SparseVector:
         """The weights of cue terms, divided by ``length`` or else scaled to length 1."""
@@ -89,11 +109,13 @@ class TermWeights:
         return terms, weights / (length or np.linalg.norm(weights))
 
 
-class ToxicityModel:
+class Examples:
     """The indexed examples and the calibration of their votes.
 
-    ``sample`` has doc_id, toxic and a profile per labelled text. Texts with the same cue terms and
-    counts are one example, which splits its vote by their labels. A vote weighs the squared cosine.
+    ``sample`` has doc_id, toxic, terms, counts and length per labelled text. Texts with the same
+    cue terms and counts are one example, which splits its vote by their labels. A vote weighs the
+    squared cosine.
+
     The calibration is fitted on the votes that each labelled text gets from all the others.
     """
 
@@ -122,16 +144,15 @@ class ToxicityModel:
         # One more clean text without votes keeps such texts below 0.5 even if no label is known.
         labels = np.append(sample.toxic.to_numpy(), 0)
         self._coefficients = fit_logistic(_log_votes(votes), labels)
-        self._base_rate = float(probability(_log_votes(votes[-1]), self._coefficients))
+        self.base_rate = float(probability(_log_votes(votes[-1]), self._coefficients))
 
-    def verdicts(self, texts: pa.Array) -> list[tuple]:
-        """Score, prediction and evidence for each text."""
-        scored = (self._score(*profile) for profile in self._weights.profiles(texts))
+    def verdicts(self, terms: pa.Array, counts: pa.Array, lengths: pa.Array) -> list[tuple]:
+        """Score, prediction and evidence for each text with cue terms."""
+        columns = (each.to_numpy(zero_copy_only=False) for each in (terms, counts, lengths))
+        scored = map(self._score, *columns)
         return [(score, int(score >= 0.5), evidence) for score, evidence in scored]
 
     def _score(self, terms: np.ndarray, counts: np.ndarray, length: float) -> tuple[float, list]:
-        if not len(terms):
-            return self._base_rate, []
         query = self._weights.vector(terms, counts, length)
         found, cosines = self._index.search(query, self._settings.neighbours)
         shares = self._toxic[found] / self._rows[found]
@@ -140,6 +161,15 @@ class ToxicityModel:
         return float(score), evidence
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The weights and examples that go to every task, and the stored frequencies of all words."""
+
+    weights: TermWeights
+    examples: Examples
+    counts: DataFrame
+
+
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
@@ -151,33 +181,73 @@ def fit_toxicity(
     texts = documents.select("doc_id", text_or_empty("text").alias("text"))
     total, counts = texts.count(), stored(_document_frequencies(texts))
     postings = counts.agg(F.sum("frequency")).first()[0] or 0
-    frequencies = Frequencies(counts, postings, max(1.0, settings.least_share * total))
     examples = _labelled_sample(texts, labels, settings.max_examples)
-    weights = TermWeights(total, frequencies, _cue_terms(examples, settings))
-    profile = map_slices(
-        F.col("text"),
-        lambda part: list(weights.profiles(part)),
-        "terms array<long>, counts array<long>, length double",
-    )
-    sample = examples.select("doc_id", "toxic", profile.alias("profile"))
-    table = sample.select("doc_id", "toxic", "profile.*").toArrow().sort_by("doc_id")
-    return ToxicityModel(weights, table.to_pandas(), settings)
+    cues = _cue_terms(examples, counts, settings)
+    weights = TermWeights(total, Frequencies(counts, postings), cues)
+    sample = examples.select("doc_id", "toxic", _digest("text").alias("digest"))
+    sample = sample.join(_vectors(examples, "text", weights, counts), "digest", "left")
+    filled = {name: F.coalesce(name, F.array()) for name in ("terms", "counts")}
+    table = sample.withColumns(filled).drop("digest").toArrow().sort_by("doc_id")
+    return ToxicityModel(weights, Examples(weights, table.to_pandas(), settings), counts)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add ``score``, ``predicted`` (1 from a score of 0.5) and ``evidence``, without a shuffle.
+    """Add ``score``, ``predicted`` (1 from a score of 0.5) and ``evidence``.
 
     The evidence lists the nearest examples, nearest first and in index order on a tie. A score
     depends on the text alone, whatever its length. A text without cue terms, as a null or empty
-    one, gets the calibrated score of no votes at all, and no evidence.
+    one, gets the calibrated score of no votes at all, and no evidence. The others are scored when
+    this is called, and their verdicts are joined back to the rows.
     """
-    return with_fields(documents, map_slices(text_or_empty(text), model.verdicts, _VERDICT))
+    digest, verdict = spare_name(documents, "digest"), spare_name(documents, "verdict")
+    verdicts = stored(_verdicts(documents, text, model)).toDF(digest, verdict)
+    joined = documents.withColumn(digest, _digest(text)).join(verdicts, digest, "left")
+    rate = model.examples.base_rate
+    no_votes = F.struct(F.lit(rate), F.lit(int(rate >= 0.5)), F.array()).cast(_VERDICT)
+    return with_fields(joined, F.coalesce(verdict, no_votes)).drop(digest, verdict)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Keep the rows that ``score_toxicity`` does not predict to be toxic, unchanged."""
-    verdict = map_slices(text_or_empty(text), model.verdicts, _VERDICT)
-    return documents.where(verdict["predicted"] == 0)
+    usual, digest = int(model.examples.base_rate >= 0.5), spare_name(documents, "digest")
+    unusual = _verdicts(documents, text, model).where(F.col("verdict.predicted") != usual)
+    digests = lookup_side(unusual.select(F.col("digest").alias(digest)))
+    return documents.join(digests, _digest(text) == F.col(digest), "semi" if usual else "anti")
+
+
+def _digest(text: str) -> Column:
+    return F.sha2(text_or_empty(text), 256)
+
+
+def _vectors(documents: DataFrame, text: str, weights: TermWeights, counts: DataFrame) -> DataFrame:
+    """Per distinct text with cue terms: digest, terms, counts and its whole vector's length."""
+    profile = map_slices(text_or_empty(text), weights.profiles, _PROFILE)
+    profiles = documents.select(_digest(text).alias("digest"), profile.alias("profile"))
+    profiles = profiles.where(F.isnotnull("profile")).select("digest", "profile.*")
+    profiles = profiles.dropDuplicates(["digest"])
+    profiles = stored(profiles.withColumn("number", F.monotonically_increasing_id()))
+    rare = profiles.select("number", F.inline(F.arrays_zip("rare", "rare_counts")))
+    rare = rare.join(counts, F.col("rare") == F.col("hash"), "left")
+    square = F.col("rare_counts") * weights.idf(F.coalesce("frequency", F.lit(1))) ** 2
+    # Decimals add up to the same sum in any order.
+    sums = rare.groupBy("number").agg(F.sum(square.cast("decimal(30, 14)")).alias("rest"))
+    length = F.sqrt(F.col("squares") + F.coalesce(F.col("rest").cast("double"), F.lit(0.0)))
+    whole = profiles.join(sums, "number", "left")
+    return whole.select("digest", "terms", "counts", length.alias("length"))
+
+
+def _verdicts(documents: DataFrame, text: str, model: ToxicityModel) -> DataFrame:
+    """The digest and the verdict of each distinct text with cue terms."""
+    examples, spark_type = model.examples, T.DataType.fromDDL(_VERDICT)
+
+    def judge(terms: pa.Array, counts: pa.Array, lengths: pa.Array) -> pa.Array:
+        return pa.array(examples.verdicts(terms, counts, lengths), to_arrow_type(spark_type))
+
+    verdict = F.arrow_udf(judge, spark_type).asNondeterministic()("terms", "counts", "length")
+    vectors = _vectors(documents, text, model.weights, model.counts)
+    # These rows are much work per byte, so they must not be merged into a few tasks.
+    spread = vectors.repartition(parallelism(documents.sparkSession), "digest")
+    return spread.select("digest", verdict.alias("verdict"))
 
 
 def _votes(cosines: np.ndarray, toxic_shares: np.ndarray) -> np.ndarray:
@@ -225,8 +295,8 @@ def _labelled_sample(texts: DataFrame, labels: DataFrame, limit: int) -> DataFra
     return sample.join(broadcast_if_fits(stored(heads), limit), "doc_id", "left_semi").drop("keys")
 
 
-def _cue_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    """The hashes of all words that go with the toxic label, most telling first.
+def _cue_terms(examples: DataFrame, counts: DataFrame, settings: ToxicitySettings) -> pa.Table:
+    """Hash and frequency of all words that go with the toxic label, most telling first.
 
     They are words of the labelled sample, which bounds their number.
     """
@@ -245,7 +315,8 @@ def _cue_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarray:
     cues = in_toxic.join(in_clean, "hash", "left").where(
         (g_statistic >= settings.least_g) & (odds_ratio >= settings.least_odds)
     )
-    return cues.orderBy(g_statistic.desc(), "hash").select("hash").toArrow()["hash"].to_numpy()
+    table = cues.join(counts, "hash").select("hash", "frequency", g_statistic.alias("g")).toArrow()
+    return table.sort_by([("g", "descending"), ("hash", "ascending")])
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:

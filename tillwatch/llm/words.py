@@ -123,7 +123,7 @@ class Frequencies:
     """
 
     def __init__(self, counts: DataFrame, total: int, floor: float = 1.0):
-        floor = max(floor, total / MAX_FREQUENT_HASHES)
+        self.floor = floor = max(floor, total / MAX_FREQUENT_HASHES)
         table = counts.where(F.col("frequency") > floor).toArrow()
         self._hashes = pd.Index(table["hash"].to_numpy())
         self._counts = np.append(table["frequency"].to_numpy(), floor)
