@@ -14,7 +14,7 @@ from tests.support import (
     rows_of,
     write_tables,
 )
-from tillwatch.learning.boosting import BoostSettings
+from tillwatch.learning.boosting import BoostSettings, fit_trees
 from tillwatch.learning.features import Feature, feature_matrix, feature_values, fit_features
 from tillwatch.learning.fitting import fit_model
 from tillwatch.learning.trees import Node, TreeModel
@@ -135,6 +135,20 @@ def test_each_tree_fits_what_the_earlier_ones_left_on_all_rows(spark, rough_dir,
     assert pairwise_auc(rows["label"], margin) >= 0.95
 
 
+def test_splits_come_from_all_rows_however_small_the_sample(spark):
+    random = np.random.default_rng(3)
+    values = random.integers(0, 3, (2000, 4))
+    labels = random.random(2000) < 0.2 + values @ [0.04, 0.06, 0.08, 0.1]
+    rows = [(n, bool(labels[n]), *values[n].tolist()) for n in range(2000)]
+    examples = spark.createDataFrame(rows, "id long, label boolean, a int, b int, c int, d int")
+
+    def splits(split_rows):
+        fitted = fit_trees(examples, list("abcd"), BoostSettings(2, 3, split_rows=split_rows))
+        return [(*each.node[:4], each.row_count) for each in fitted]
+
+    assert splits(60) == splits(250_000)
+
+
 def test_every_exported_tree_draws_its_own_rows_and_features(spark, tiny_dir, tmp_path):
     nodes = queries.export_boosted_model(spark, tiny_dir).toPandas()
     size = usable_examples(master_examples(read_input(spark, tiny_dir, "all_transactions"))).count()

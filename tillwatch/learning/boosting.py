@@ -1,12 +1,13 @@
 """Boosted trees for the logistic loss: every tree fits what all earlier ones left.
 
-MLlib's booster has no L2 term and no missing values, and reads all rows once per level of every
-tree. Here a tree costs one pass. Its splits are searched on a bounded sample of each class
-(``BoostSettings.split_rows``), and Spark then adds up the gradients of all other rows at its
-leaves. So leaf values, and which splits stay, are exact over the whole table at any size.
+MLlib's booster has no L2 term and no missing values. Here a bounded sample of each class
+(``BoostSettings.split_rows``) places the bin borders and is added up locally. For every level of
+every tree the executors add the histograms of all other rows, by node, feature and bin. So splits
+and leaf values come from the whole table at any size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -52,7 +53,6 @@ def fit_trees(
     drawn, others = _sample_classes(rows, sizes, settings.split_rows // 2)
     borders = _bin_borders(drawn, settings.bins)
     sample = _binned(drawn, borders, settings.bins)
-    class_weights = sizes / np.maximum(np.bincount(sample["label"], minlength=2), 1)
     remainder = _Remainder(others, int(sizes.sum()) - len(sample), borders, settings)
     random, fitted = np.random.default_rng(settings.seed), []
     columns = max(int(settings.column_sample * len(features) + 1e-9), 1)
@@ -60,7 +60,7 @@ def fit_trees(
         places = sorted(random.permutation(len(features))[:columns])
         cuts = {place: borders[place] for place in places}
         learning = growing.drawn_for(tree_no, sample, settings)
-        proposal = growing.propose(learning, class_weights, cuts, settings)
+        proposal = growing.propose(learning, partial(remainder.histograms, tree_no), cuts, settings)
         at_leaves = growing.leaf_sums(proposal, learning) + remainder.leaf_sums(tree_no, proposal)
         tree, sums = growing.settle(proposal, at_leaves, settings)
         tree.add_to_margins(sample)
@@ -89,20 +89,15 @@ class _Remainder:
             tasks = min(count // _MIN_ROWS_PER_TASK + 1, parallelism(rows.sparkSession))
             self._keep(rows.repartition(tasks, "draw").mapInArrow(pack, "block binary"))
 
-    def leaf_sums(self, tree_no: int, tree: Tree) -> np.ndarray | int:
-        """The sums of the rows drawn for this tree at its leaves; each task returns one set."""
-        if self._blocks is None:
-            return 0
-        settings, row_type, newer = self._settings, self._row_type, self._newer
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((3, len(tree.cut)))
-            for rows in _up_to_date(batches, row_type, newer):
-                total += growing.leaf_sums(tree, growing.drawn_for(tree_no, rows, settings))
-            yield _as_block(total)
+    def histograms(
+        self, tree_no: int, tree: Tree, features: np.ndarray, level: np.ndarray
+    ) -> np.ndarray | int:
+        """The histograms of the rows drawn for this tree at the nodes of one level."""
+        return self._total(tree_no, partial(growing.level_histograms, tree, features, level))
 
-        per_task = self._blocks.mapInArrow(add_up, self._blocks.schema).collect()
-        return sum(np.frombuffer(row.block).reshape(3, -1) for row in per_task)
+    def leaf_sums(self, tree_no: int, tree: Tree) -> np.ndarray | int:
+        """The sums of the rows drawn for this tree at its leaves."""
+        return self._total(tree_no, partial(growing.leaf_sums, tree))
 
     def add_to_margins(self, tree: Tree) -> None:
         """Take a finished tree into account from now on."""
@@ -120,6 +115,22 @@ class _Remainder:
         if self._blocks is not None:
             self._blocks.unpersist()
 
+    def _total(self, tree_no: int, sums_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | int:
+        """Add up ``sums_of`` the rows drawn for this tree; each task returns one set."""
+        if self._blocks is None:
+            return 0
+        settings, row_type, newer = self._settings, self._row_type, self._newer
+        shape = sums_of(np.zeros(0, row_type)).shape
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape)
+            for rows in _up_to_date(batches, row_type, newer):
+                total += sums_of(growing.drawn_for(tree_no, rows, settings))
+            yield _as_block(total)
+
+        per_task = self._blocks.mapInArrow(add_up, self._blocks.schema).collect()
+        return sum(np.frombuffer(row.block).reshape(shape) for row in per_task)
+
     def _keep(self, blocks: DataFrame) -> None:
         saved = materialize(blocks)
         self.release()

@@ -4,7 +4,7 @@ A tree is kept in heap order: the children of node n are 2n + 1 and 2n + 2. *Sum
 with one column per node: the number of training rows, their gradients and their curvatures.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,7 +26,7 @@ class BoostSettings:
         min_leaf_weight: The least curvature that a proposed leaf must cover.
         min_split_gain: The least by which a split must raise gradient ** 2 / (curvature + L2).
         bins: Into how many quantile bins each feature is cut.
-        split_rows: The most rows, half from each class, on which splits are searched.
+        split_rows: The most rows, half from each class, that place the borders of the bins.
     """
 
     trees: int = 400
@@ -126,14 +126,26 @@ def leaf_sums(tree: Tree, rows: np.ndarray) -> np.ndarray:
     return np.array([np.bincount(leaves, each, len(tree.cut)) for each in weights])
 
 
+def level_histograms(
+    tree: Tree, features: np.ndarray, level: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """The histograms of ``rows`` at the leaves ``level`` of a growing tree."""
+    group_of = np.full(len(tree.cut), -1)
+    group_of[level] = np.arange(len(level))
+    groups = group_of.take(tree.leaves(rows))
+    rows, shape = rows.compress(groups >= 0), (len(level), tree.missing_bin + 1)
+    return _histograms(rows["bins"].T[features], derivatives(rows), groups[groups >= 0], shape)
+
+
 def propose(
     rows: np.ndarray,
-    class_weights: np.ndarray,
+    other_histograms: Callable[[Tree, np.ndarray, np.ndarray], np.ndarray | int],
     cuts: dict[int, np.ndarray],
     settings: BoostSettings,
 ) -> Tree:
     """Search the best splits level by level, among the borders ``cuts`` of the drawn features.
 
+    ``other_histograms`` gives the ``level_histograms`` of all training rows beyond ``rows``.
     Where no row shows which way a missing value should go, it goes the way of 0.
     """
     size, width = 2 ** (settings.max_depth + 1) - 1, settings.bins + 1
@@ -142,14 +154,15 @@ def propose(
     features = np.array(list(cuts))
     has_border = np.arange(settings.bins) < np.array([[len(each)] for each in cuts.values()])
     zero_bin = np.array([each.searchsorted(0.0, "right") for each in cuts.values()])
-    weighted = derivatives(rows) * class_weights.take(rows["label"])
+    weighted = derivatives(rows)
     bins, nodes = tree.at_root(rows)
     columns, level = bins[features], np.zeros(1, np.intp)
-    sums = _histograms(columns, weighted, nodes.astype(np.intp), (1, width))
+    own = _histograms(columns, weighted, nodes.astype(np.intp), (1, width))
     for depth in range(settings.max_depth):
         if depth:
             tree.descend(bins, nodes, level[::2] // 2)
-            sums = _children_histograms(sums, columns, weighted, nodes.astype(np.intp), level)
+            own = _children_histograms(own, columns, weighted, nodes.astype(np.intp), level)
+        sums = own + other_histograms(tree, features, level)
         # The histograms get one more axis: the side that missing rows take.
         below, missing = sums[..., :-1].cumsum(-1), sums[..., -1:]
         left = np.stack([below, below + missing], -1)
@@ -164,7 +177,7 @@ def propose(
         split, saw_missing = level[chosen], missing[1, chosen, place, 0] > 0
         tree.is_split[split], tree.feature[split], tree.cut[split] = True, features[place], cut
         tree.missing_left[split] = np.where(saw_missing, side, zero_bin[place] <= cut)
-        sums, level = sums[:, chosen], (2 * split[:, None] + [1, 2]).ravel()
+        own, level = own[:, chosen], (2 * split[:, None] + [1, 2]).ravel()
     return tree
 
 
