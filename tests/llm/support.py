@@ -4,6 +4,8 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 from random import Random
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +49,14 @@ def write_corpus(spark: SparkSession, folder: Path, **tables: Iterable[Sequence]
     return str(folder)
 
 
+def corpus_sql(data_dir: str, sql: str) -> pa.Table:
+    """Run DuckDB SQL over the tables of a corpus folder."""
+    with duckdb.connect() as connection:
+        for name in CORPUS_TABLES:
+            connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(sql).to_arrow_table()
+
+
 def runs_python(frame: DataFrame) -> bool:
     """Whether the plan of ``frame`` leaves the JVM."""
     plan = frame._jdf.queryExecution().executedPlan().toString()

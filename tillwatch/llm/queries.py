@@ -7,7 +7,10 @@ from tillwatch.llm import secret_scan
 from tillwatch.llm.bpe import Vocabulary, round_trip
 from tillwatch.llm.decontamination import find_leaks
 from tillwatch.llm.html_text import extract_main_text
+from tillwatch.llm.jaccard_join import jaccard_components
+from tillwatch.llm.lexical_search import build_index, search
 from tillwatch.llm.licences import scan_licences
+from tillwatch.llm.manifest import build_manifest, fold_proof, proof_digest, row_digest
 from tillwatch.llm.near_duplicates import Likeness, near_duplicate_groups
 from tillwatch.llm.pii import find_personal_data, fit_span_model
 from tillwatch.llm.pii_candidates import BASE_GENERATORS, is_base
@@ -16,6 +19,8 @@ from tillwatch.llm.spans import count_of_kind, span_list
 from tillwatch.llm.tables import read_corpus
 from tillwatch.llm.toxicity import fit_toxicity, score_toxicity
 
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
 
 def is_held_out() -> Column:
     """Whether a document is in the fifth whose labels are kept for evaluation."""
@@ -98,3 +103,32 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(span_list(base), 256).alias("base_sha256"),
         span_list(F.col("personal_data")).alias("spans"),
     )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    items = read_corpus(spark, data_dir, "benchmark")
+    return search(build_index(read_corpus(spark, data_dir, "documents"), only_for=items), items)
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str, **presented: Column) -> DataFrame:
+    """Commit to the documents, language by language, and check each one against its proof.
+
+    ``presented`` gives, by field, the values to check in place of those that were committed to.
+    """
+    checked = row_digest(*(presented.get(name, name) for name in MANIFEST_FIELDS))
+    documents = read_corpus(spark, data_dir, "documents").withColumn("checked", checked)
+    manifest = build_manifest(documents, MANIFEST_FIELDS, "doc_id", "lang", carried=["checked"])
+    return manifest.prove().select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest("proof").alias("proof_sha256"),
+        fold_proof("checked", "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking exactly the texts whose five-word shingles are 80% alike."""
+    return jaccard_components(read_corpus(spark, data_dir, "documents"))

@@ -59,6 +59,10 @@ class Hashes(NamedTuple):
         """The number of the text that each value belongs to."""
         return np.repeat(np.arange(len(self.borders) - 1), np.diff(self.borders))
 
+    def as_lists(self) -> pa.ListArray:
+        """Each text's hashes as a list of signed integers."""
+        return pa.ListArray.from_arrays(self.borders.astype(np.int32), self.values.view(np.int64))
+
 
 def word_hashes(texts: pa.Array, alphabet: Alphabet, stem_length: int = 0) -> Hashes:
     """The words of each text in order; with ``stem_length``, each longer one also gives a stem."""
