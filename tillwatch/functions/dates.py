@@ -10,6 +10,7 @@ FIRST_DATE = date(2025, 10, 23)
 STEPS_PER_DAY = 24
 
 _SECONDS_PER_DAY = 86_400
+_SECONDS_PER_STEP = _SECONDS_PER_DAY // STEPS_PER_DAY
 _HOUR = r"(?:[01]\d|2[0-3])"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _ISO_TIME = rf"[T ]{_HOUR}:[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]{_HOUR}:[0-5]\d)?"
@@ -25,6 +26,12 @@ def date_of_step(step: Column, first_date: date = FIRST_DATE) -> Column:
     return F.date_add(F.lit(first_date), day_of_step(step))
 
 
+def time_of_step(step: Column, first_date: date = FIRST_DATE) -> Column:
+    """The instant at which a step's hour begins."""
+    first_hour = STEPS_PER_DAY * (first_date - date(1970, 1, 1)).days
+    return F.timestamp_seconds((step.cast("long") - 1 + first_hour) * _SECONDS_PER_STEP)
+
+
 def day_of_date(ingest_date: date, first_date: date = FIRST_DATE) -> int:
     """The day number of a calendar date."""
     return (ingest_date - first_date).days

@@ -3,12 +3,32 @@
 from tillwatch.queries.drift_sql import DRIFT_HISTORY
 from tillwatch.queries.models_sql import SCORE_REQUEST_BATCHES
 from tillwatch.queries.reviews_sql import APPLY_LABEL_UPDATES
-from tillwatch.queries.shared_sql import CONFUSION, DATED_LOG, quality
+from tillwatch.queries.shared_sql import CONFUSION, DATED_LOG, DAY, quality
 
 STREAM_DAILY_COUNTS = f"""
 SELECT ingest_date, count(*) AS record_count, count(*) FILTER (isfraud <> 0) AS fraud_rows
 FROM {DATED_LOG} GROUP BY ingest_date"""
 
+# A day closes at the end of the delivery that has the first row timed six hours past its end.
+STREAM_CLOSE_DAYS = f"""
+WITH arrivals AS MATERIALIZED (
+    SELECT *, 24 * ({DAY} + 1) + 6 + 1 AS closing_step,
+        max(ingest_date) OVER (ORDER BY log_id) AS delivery
+    FROM {DATED_LOG}),
+deliveries AS (
+    SELECT delivery, lag(max(step)) OVER (ORDER BY delivery) AS step_before
+    FROM arrivals GROUP BY delivery),
+judged AS (
+    SELECT *, coalesce(step_before >= closing_step, false) AS is_late
+    FROM arrivals JOIN deliveries USING (delivery))
+SELECT ingest_date, closing_step <= (SELECT max(step) FROM arrivals) AS closed,
+    count(*) FILTER (NOT is_late) AS record_count,
+    count(*) FILTER (NOT is_late AND isfraud <> 0) AS fraud_rows,
+    count(*) FILTER (is_late) AS late_rows,
+    count(*) FILTER (is_late AND isfraud <> 0) AS late_frauds,
+    count(*) AS total_rows, count(*) FILTER (isfraud <> 0) AS total_frauds
+FROM judged GROUP BY ingest_date, closing_step"""
+
 STREAM_DRIFT = DRIFT_HISTORY
 
 STREAM_LABEL_METRICS = f"""

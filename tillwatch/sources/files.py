@@ -37,6 +37,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a new place on its file system."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.rename(path, _resolve(spark, new_location)[1]):
+        raise OSError(f"could not rename {location} to {new_location}")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
