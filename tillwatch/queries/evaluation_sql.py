@@ -87,6 +87,28 @@ judged AS (
 SELECT *, model_version IS NOT DISTINCT FROM max(model_version) FILTER (promoted) OVER () AS serving
 FROM judged"""
 
+PREDICTION_LINEAGE = f"""
+WITH promotions AS MATERIALIZED (
+    SELECT run_id, model_version, val_auc, finished_at AS serving_since
+    FROM ({RUN_PROMOTION_LOG}) JOIN training_runs USING (run_id) WHERE promoted)
+SELECT id, transaction_id, prediction_time, promotions.*, (
+    SELECT training_date FROM training_runs t
+    WHERE training_date IS NOT NULL AND finished_at <= prediction_time
+    ORDER BY finished_at DESC, t.run_id DESC LIMIT 1) AS training_date
+FROM predictions LEFT JOIN promotions ON serving_since <= prediction_time
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY serving_since DESC, run_id DESC) = 1"""
+
+LABEL_REQUEST_LINEAGE = """
+WITH requests AS (
+    SELECT DISTINCT update_id, received_at, prediction_id,
+        coalesce(u.transaction_id, p.transaction_id) AS transaction_id
+    FROM label_updates u LEFT JOIN predictions p ON p.id = u.prediction_id)
+SELECT r.*, id AS current_id, prediction_time, prediction, predict_proba,
+    prediction_id <> id AS outdated
+FROM requests r
+LEFT JOIN predictions p ON p.transaction_id = r.transaction_id AND prediction_time <= received_at
+QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY prediction_time DESC, id DESC) = 1"""
+
 DAILY_MODEL_QUALITY = f"""
 SELECT cells.*, auc FROM (
     SELECT ingest_date, count(*) AS total_predictions, count(actual_label) AS labeled_count,
