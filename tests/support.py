@@ -1,7 +1,7 @@
 """Helpers for building small tables and for comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
@@ -24,6 +24,8 @@ from tillwatch.sources.table import Table
 
 # Enough trees to learn the simple rules that the tests of jobs plant in their rows.
 FEW_TREES = BoostSettings(trees=4, max_depth=2, learning_rate=0.5, column_sample=1.0)
+# The same 400 trees as by default, without a Spark job for each.
+ALL_TREES = BoostSettings(local_rows=100_000)
 
 
 def day(number: int) -> date:
@@ -84,6 +86,25 @@ def stopped_at(table_name: str, *, after_write: bool = False) -> Iterator[None]:
 @contextmanager
 def counted_scans(spark: SparkSession, file_name: str) -> Iterator[list[str]]:
     """Fill a list with one entry for each scan of a file by any job of the enclosed code."""
+    with _file_scans(spark, file_name, lambda node, _: node.desc()) as scans:
+        yield scans
+
+
+@contextmanager
+def scanned_rows(spark: SparkSession, file_name: str) -> Iterator[list[int]]:
+    """Fill a list with the number of rows that each scan of a file read from it."""
+
+    def rows_read(node: object, values: Mapping[int, str]) -> int:
+        metrics = (node.metrics().apply(place) for place in range(node.metrics().size()))
+        (metric,) = (each for each in metrics if each.name() == "number of output rows")
+        return int(values.get(metric.accumulatorId(), "0").replace(",", ""))
+
+    with _file_scans(spark, file_name, rows_read) as counts:
+        yield counts
+
+
+@contextmanager
+def _file_scans(spark: SparkSession, file_name: str, describe: Callable) -> Iterator[list]:
     store, scans = spark._jsparkSession.sharedState().statusStore(), []
 
     def executions() -> list:
@@ -96,9 +117,13 @@ def counted_scans(spark: SparkSession, file_name: str) -> Iterator[list[str]]:
     yield scans
     for each in executions():
         if each.executionId() > last_before:
-            nodes = store.planGraph(each.executionId()).allNodes()
-            described = (nodes.apply(place).desc() for place in range(nodes.size()))
-            scans += [d for d in described if d.startswith("FileScan") and file_name in d]
+            pairs = store.executionMetrics(each.executionId()).mkString("|").split("|")
+            parts = (pair.partition(" -> ") for pair in pairs if pair)
+            values = {int(key): value for key, _, value in parts}
+            graph = store.planGraph(each.executionId()).allNodes()
+            for node in (graph.apply(place) for place in range(graph.size())):
+                if node.desc().startswith("FileScan") and file_name in node.desc():
+                    scans.append(describe(node, values))
 
 
 def frame_of(spark: SparkSession, schema: T.StructType, rows: Iterable[Mapping]) -> DataFrame:

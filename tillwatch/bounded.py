@@ -16,6 +16,9 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # Jobs plan their work from a list of calendar dates; this allows for a century of them.
 MAX_DATES = 36_600
 
+# Up to this many wanted values become a filter that Parquet tests against each row group.
+MAX_PUSHED_VALUES = 200
+
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect all rows of ``frame``, or fail if there are more than ``limit``."""
@@ -57,6 +60,12 @@ def lookup_side(frame: DataFrame) -> DataFrame:
     return broadcast_if_fits(stored, rows, text_bytes or 0)
 
 
+def few_values(frame: DataFrame) -> list | None:
+    """The values of a one-column frame, or None if they are too many to push into a scan."""
+    values = [value for (value,) in frame.limit(MAX_PUSHED_VALUES + 1).collect()]
+    return values if len(values) <= MAX_PUSHED_VALUES else None
+
+
 def with_few_partitions(frame: DataFrame) -> DataFrame:
     """Merge partitions, without a shuffle, down to a few per core.
 

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.bounded import broadcast_if_fits, literal_array, lookup_side
+from tillwatch.bounded import broadcast_if_fits, few_values, literal_array, lookup_side
 from tillwatch.functions.numbers import fixed_decimals, nan_to_null
 from tillwatch.functions.risk import risk_band, risk_indicators
 from tillwatch.operators.ordering import (
@@ -185,13 +185,20 @@ def lookup_by_either_id(
 ) -> DataFrame:
     """For each distinct ``lookup_id``, the newest audit row with that prediction or transaction id.
 
-    The wanted rows are picked out of each table first, so a few ids cause no large shuffle.
+    The wanted rows are picked out of each table first, so that neither is shuffled for them. A few
+    ids become filters, by which a scan skips the buckets, files and pages that lack them.
     """
     lookup_id = F.col("lookup_id")
     wanted = lookup_side(ids.where(lookup_id.isNotNull()).select("lookup_id").distinct())
+    if (few := few_values(wanted)) is not None:
+        # Each filter gets a scan of its own, because buckets are not pruned under an OR.
+        by_id, by_transaction = (F.col(name).isin(few) for name in ("id", "transaction_id"))
+        predictions = predictions.where(by_id).union(predictions.where(by_transaction))
     by_either = predictions.withColumn("lookup_id", F.explode(F.array("id", "transaction_id")))
     hits = materialize(by_either.join(wanted, "lookup_id", "left_semi"))
     needed = lookup_side(hits.selectExpr("transaction_id AS id").distinct())
+    if few is not None and (owners := few_values(needed)) is not None:
+        transactions = transactions.where(F.col("id").isin(owners))
     offers = audit_view(hits, transactions.join(needed, "id", "left_semi"), "lookup_id")
     matched_on = (
         F.when(F.col("id") == lookup_id, "prediction")

@@ -71,6 +71,11 @@ def first_of_missing_keys(rows: DataFrame, transactions: DataFrame) -> DataFrame
     return winners.where(F.col("log_id").isNotNull())
 
 
+def without_repeats(transactions: DataFrame) -> DataFrame:
+    """Of the master rows that share a natural key, the one with the greatest id."""
+    return first_per_key(transactions, NATURAL_KEY, [F.desc("id")])
+
+
 def with_transaction(predictions: DataFrame, transactions: DataFrame) -> DataFrame:
     """The predictions whose transaction exists."""
     ids = transactions.select(F.col("id").alias("transaction_id"))

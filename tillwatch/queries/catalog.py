@@ -15,6 +15,7 @@ from tillwatch.queries import (
     ledger,
     models,
     profiling,
+    published,
     reviews,
     streams,
 )
@@ -29,6 +30,7 @@ _MODULES = (
     ledger,
     models,
     profiling,
+    published,
     reviews,
     streams,
 )
