@@ -1,11 +1,13 @@
 """Features, tree scoring and boosting."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tests.support import (
+    ALL_TREES,
     FEW_TREES,
     amount_model,
     frame_of,
@@ -14,6 +16,7 @@ from tests.support import (
     rows_of,
     write_tables,
 )
+from tillwatch.learning import boosting
 from tillwatch.learning.boosting import BoostSettings, fit_trees
 from tillwatch.learning.features import Feature, feature_matrix, feature_values, fit_features
 from tillwatch.learning.fitting import fit_model
@@ -104,11 +107,11 @@ def test_boosting_learns_the_fraud_rates_and_survives_saving(spark, tmp_path):
     assert set(rows_of(reloaded, "type", "amount", "predict_proba")) == scores
 
 
-@pytest.mark.parametrize("split_rows", [250_000, 300])
-def test_each_tree_fits_what_the_earlier_ones_left_on_all_rows(spark, rough_dir, split_rows):
+@pytest.mark.parametrize("choice", [{}, {"split_rows": 300}, {"overlap": 1.5}], ids=str)
+def test_each_tree_fits_what_the_earlier_ones_left_on_all_rows(spark, rough_dir, choice):
     warehouse = Warehouse.scratch(spark, rough_dir, "all_transactions", "model")
     features = load_features(spark, rough_dir)
-    settings = BoostSettings(23, 4, 0.3, row_sample=1.0, split_rows=split_rows)
+    settings = BoostSettings(23, 4, 0.3, row_sample=1.0, **choice)
     nodes = export_model(warehouse, features, settings).collect()
     examples = usable_examples(master_examples(warehouse.transactions.read()))
     served = warehouse.models.load(warehouse.models.serving()).score(examples)
@@ -149,6 +152,24 @@ def test_splits_come_from_all_rows_however_small_the_sample(spark):
     assert splits(60) == splits(250_000)
 
 
+def test_tasks_sum_the_trees_of_one_process_in_about_one_pass_each(spark):
+    examples = spark.range(3000).selectExpr(
+        "id", "hash(id, 1) AS a", "nullif(id % 7, 0) AS b", "hash(id, 1) / 2 > hash(id) AS label"
+    )
+    sums = boosting._SpreadRows.sums
+    with (
+        mock.patch.multiple(boosting, _MIN_ROWS_PER_TASK=500, _FAN_IN=2, _TREES_PER_CHECKPOINT=3),
+        mock.patch.object(boosting._SpreadRows, "sums", autospec=True, side_effect=sums) as passes,
+    ):
+        spread = fit_trees(examples, ["a", "b"], BoostSettings(8, 3, column_sample=1.0))
+    assert passes.call_count == 8 + 3
+    local = fit_trees(examples, ["a", "b"], BoostSettings(8, 3, column_sample=1.0, local_rows=3000))
+    assert [(*each.node[:-1], each.row_count) for each in spread] == [
+        (*each.node[:-1], each.row_count) for each in local
+    ]
+    assert [each.gradient_sum for each in spread] == pytest.approx([e.gradient_sum for e in local])
+
+
 def test_every_exported_tree_draws_its_own_rows_and_features(spark, tiny_dir, tmp_path):
     nodes = queries.export_boosted_model(spark, tiny_dir).toPandas()
     size = usable_examples(master_examples(read_input(spark, tiny_dir, "all_transactions"))).count()
@@ -167,7 +188,7 @@ def test_a_single_row_is_enough_to_fit(spark):
 
 def test_the_first_model_is_good_on_rows_it_never_saw(spark, warehouse, sample_dir):
     log = read_input(spark, sample_dir, "transaction_log")
-    rows = train_first_model(warehouse, log).toPandas()
+    rows = train_first_model(warehouse, log, ALL_TREES).toPandas()
     test, train = rows[rows["split"] == "test"], rows[rows["split"] == "train"]
     assert rows["log_id"].is_unique and abs(len(test) - 0.2 * len(rows)) <= 2 * len(rows) ** 0.5
     assert train["predict_proba"].isna().all() and test["predict_proba"].between(0, 1).all()
@@ -189,7 +210,7 @@ def test_the_first_model_is_good_on_rows_it_never_saw(spark, warehouse, sample_d
 
 
 def test_a_model_from_the_master_table_scores_the_log_well(spark, rough_dir):
-    rows = queries.saved_model_scoring(spark, rough_dir).toPandas()
+    rows = queries.saved_model_scoring(spark, rough_dir, ALL_TREES).toPandas()
     assert (rows["prediction"] == (rows["predict_proba"] >= 0.5)).all()
     labeled = rows.dropna(subset="isfraud")
     assert pairwise_auc(labeled["isfraud"], labeled["predict_proba"]) >= 0.95

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
+    ALL_TREES,
     FEW_TREES,
     amount_model,
     day,
@@ -108,7 +109,7 @@ def test_the_baseline_auc_is_stored_once(stocked):
 
 
 def test_retraining_from_feedback_is_good_on_its_holdout(spark, sample_dir):
-    run = models.retrain_and_promote(spark, sample_dir).first()
+    run = models.retrain_and_promote(spark, sample_dir, ALL_TREES).first()
     sizes = f"""
         SELECT count(*) AS n FROM {AUDIT_ROWS} WHERE {USABLE_TYPE}
         GROUP BY coalesce(actual_label, prediction) ORDER BY n"""

@@ -1,12 +1,16 @@
 """Boosted trees for the logistic loss: every tree fits what all earlier ones left.
 
-MLlib's booster has no L2 term and no missing values. Here a bounded sample of each class
-(``BoostSettings.split_rows``) places the bin borders and is added up locally. For every level of
-every tree the executors add the histograms of all other rows, by node, feature and bin. So splits
-and leaf values come from the whole table at any size.
+MLlib's booster has no L2 term and no missing values. Here the executors sum gradients over all
+rows, by node, feature and bin, and only those totals come back. A bounded sample of each class does
+no more than place the borders of the bins.
+
+Growing level by level would take seven passes over the rows for a tree of depth six. Instead each
+pass adds a level to several trees, which makes it one pass per tree. A tree's splits are thus
+chosen without the last few trees before it; its leaf values are summed once those are all finished.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -14,17 +18,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwatch.functions.draws import random_bits
 from tillwatch.learning import growing
-from tillwatch.learning.growing import BoostSettings, Tree
+from tillwatch.learning.growing import BoostSettings, Growth, Tree
 from tillwatch.learning.trees import Node
 from tillwatch.session import materialize, parallelism
 
 DEFAULT_SETTINGS = BoostSettings()
 
-_MIN_ROWS_PER_TASK = 50_000
+_MIN_ROWS_PER_TASK = 20_000
 _TREES_PER_CHECKPOINT = 20
+# Totals are added up in a tree of tasks with this many branches, until no more than that are left.
+_FAN_IN = 16
+_BLOCKS = T.StructType().add("block", T.BinaryType())
 
 
 class FittedNode(NamedTuple):
@@ -50,28 +58,23 @@ def fit_trees(
     if not sizes.any():
         return []
 
-    drawn, others = _sample_classes(rows, sizes, settings.split_rows // 2)
-    borders = _bin_borders(drawn, settings.bins)
-    sample = _binned(drawn, borders, settings.bins)
-    remainder = _Remainder(others, int(sizes.sum()) - len(sample), borders, settings)
-    random, fitted = np.random.default_rng(settings.seed), []
-    columns = max(int(settings.column_sample * len(features) + 1e-9), 1)
-    for tree_no in range(settings.trees):
-        places = sorted(random.permutation(len(features))[:columns])
-        cuts = {place: borders[place] for place in places}
-        learning = growing.drawn_for(tree_no, sample, settings)
-        proposal = growing.propose(learning, partial(remainder.histograms, tree_no), cuts, settings)
-        at_leaves = growing.leaf_sums(proposal, learning) + remainder.leaf_sums(tree_no, proposal)
-        tree, sums = growing.settle(proposal, at_leaves, settings)
-        tree.add_to_margins(sample)
-        remainder.add_to_margins(tree)
-        fitted += _nodes(tree_no, tree, sums, features, borders)
-    remainder.release()
-    return fitted
-
-
-class _Remainder:
-    """The rows outside the sample, as cached blocks of binned records over a checkpoint.
+    borders = _bin_borders(_sample_classes(rows, sizes, settings.split_rows // 2), settings.bins)
+    if sizes.sum() <= settings.local_rows:
+        binned = _LocalRows(_binned(rows.toArrow(), borders, settings.bins))
+    else:
+        binned = _SpreadRows(rows, int(sizes.sum()), borders, settings)
+    try:
+        return [
+            node
+            for tree_no, (tree, sums) in enumerate(_boost(binned, borders, settings))
+            for node in _nodes(tree_no, tree, sums, features, borders)
+        ]
+    finally:
+        binned.release()
+
+
+class _SpreadRows:
+    """The rows as cached blocks of binned records, over a checkpoint that outlives any executor.
 
     Their margins are rewritten only at intervals; in between, each pass replays the newer trees.
     """
@@ -82,22 +85,20 @@ class _Remainder:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_as_block(_binned(batch, borders, settings.bins)) for batch in batches)
 
-        self._settings, self._row_type = settings, growing.row_type(len(borders))
+        self._row_type = growing.row_type(len(borders))
+        self._tasks = min(count // _MIN_ROWS_PER_TASK + 1, parallelism(rows.sparkSession))
+        packed = rows.repartition(self._tasks, "draw").mapInArrow(pack, _BLOCKS)
+        self._blocks = materialize(packed).persist()
         self._newer: list[Tree] = []
-        self._blocks = None
-        if count:
-            tasks = min(count // _MIN_ROWS_PER_TASK + 1, parallelism(rows.sparkSession))
-            self._keep(rows.repartition(tasks, "draw").mapInArrow(pack, "block binary"))
 
-    def histograms(
-        self, tree_no: int, tree: Tree, features: np.ndarray, level: np.ndarray
-    ) -> np.ndarray | int:
-        """The histograms of the rows drawn for this tree at the nodes of one level."""
-        return self._total(tree_no, partial(growing.level_histograms, tree, features, level))
-
-    def leaf_sums(self, tree_no: int, tree: Tree) -> np.ndarray | int:
-        """The sums of the rows drawn for this tree at its leaves."""
-        return self._total(tree_no, partial(growing.leaf_sums, tree))
+    def sums(self, growths: Sequence[Growth]) -> np.ndarray:
+        """The ``pass_sums`` of all rows."""
+        sum_rows = partial(_sum_rows, growths, self._row_type, self._newer)
+        totals, tasks = self._blocks.mapInArrow(sum_rows, _BLOCKS), self._tasks
+        while tasks > _FAN_IN:
+            tasks = math.ceil(tasks / _FAN_IN)
+            totals = totals.repartition(tasks).mapInArrow(_sum_totals, _BLOCKS)
+        return sum(np.frombuffer(row.block) for row in totals.collect())
 
     def add_to_margins(self, tree: Tree) -> None:
         """Take a finished tree into account from now on."""
@@ -107,63 +108,100 @@ class _Remainder:
         def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return map(_as_block, _up_to_date(batches, row_type, newer))
 
-        if self._blocks is not None and len(newer) == _TREES_PER_CHECKPOINT:
-            self._keep(self._blocks.mapInArrow(rewrite, self._blocks.schema))
+        if len(newer) == _TREES_PER_CHECKPOINT:
+            saved = materialize(self._blocks.mapInArrow(rewrite, _BLOCKS))
+            self.release()
+            self._blocks, self._newer = saved.persist(), []
 
     def release(self) -> None:
         """Free the executors' memory."""
-        if self._blocks is not None:
-            self._blocks.unpersist()
+        self._blocks.unpersist()
+
 
-    def _total(self, tree_no: int, sums_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | int:
-        """Add up ``sums_of`` the rows drawn for this tree; each task returns one set."""
-        if self._blocks is None:
-            return 0
-        settings, row_type, newer = self._settings, self._row_type, self._newer
-        shape = sums_of(np.zeros(0, row_type)).shape
+class _LocalRows(NamedTuple):
+    """A few rows that answer like :class:`_SpreadRows`, but without a job."""
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shape)
-            for rows in _up_to_date(batches, row_type, newer):
-                total += sums_of(growing.drawn_for(tree_no, rows, settings))
-            yield _as_block(total)
+    rows: np.ndarray
 
-        per_task = self._blocks.mapInArrow(add_up, self._blocks.schema).collect()
-        return sum(np.frombuffer(row.block).reshape(shape) for row in per_task)
+    def sums(self, growths: Sequence[Growth]) -> np.ndarray:
+        return growing.pass_sums(growths, self.rows)
 
-    def _keep(self, blocks: DataFrame) -> None:
-        saved = materialize(blocks)
-        self.release()
-        self._blocks, self._newer = saved.persist(), []
+    def add_to_margins(self, tree: Tree) -> None:
+        growing.add_to_margins(self.rows, [tree])
+
+    def release(self) -> None:
+        """There is nothing to free."""
+
+
+def _boost(
+    rows: _SpreadRows | _LocalRows, borders: list[np.ndarray], settings: BoostSettings
+) -> Iterator[tuple[Tree, np.ndarray]]:
+    """The finished trees in their order, each with the sums of its nodes."""
+    random, started = np.random.default_rng(settings.seed), 0
+    columns = max(int(settings.column_sample * len(borders) + 1e-9), 1)
+    unfinished: list[Growth] = []
+    while unfinished or started < settings.trees:
+        if started < settings.trees and len(unfinished) < settings.trees_at_once:
+            places = sorted(random.permutation(len(borders))[:columns])
+            unfinished.append(Growth(started, {at: borders[at] for at in places}, settings))
+            started += 1
+        due = [each for each in unfinished if each is unfinished[0] or not each.is_grown]
+        ends = np.cumsum([math.prod(each.shape) for each in due])
+        for growth, flat in zip(due, np.split(rows.sums(due), ends[:-1]), strict=True):
+            if growth.is_grown:
+                tree, sums = growing.settle(growth.tree, flat.reshape(growth.shape), settings)
+                rows.add_to_margins(tree)
+                unfinished.remove(growth)
+                yield tree, sums
+            else:
+                growth.split(flat.reshape(growth.shape))
+
+
+def _sum_rows(
+    growths: Sequence[Growth],
+    row_type: np.dtype,
+    newer: Sequence[Tree],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    blocks = _up_to_date(batches, row_type, newer)
+    return _added_up(growing.pass_sums(growths, rows) for rows in blocks)
+
+
+def _sum_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _added_up(_unpacked(batches, np.dtype(float)))
+
+
+def _added_up(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    if (first := next(parts, None)) is not None:
+        yield _as_block(sum(parts, first.astype(float)))
 
 
 def _as_block(records: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"block": [records.tobytes()]})
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
+    blocks = (block for batch in batches for block in batch["block"])
+    return (np.frombuffer(bytearray(block.as_buffer()), dtype) for block in blocks)
+
+
 def _up_to_date(
     batches: Iterator[pa.RecordBatch], row_type: np.dtype, trees: Sequence[Tree]
 ) -> Iterator[np.ndarray]:
-    for block in (block for batch in batches for block in batch["block"]):
-        rows = np.frombuffer(bytearray(block.as_buffer()), row_type)
-        for tree in trees:
-            tree.add_to_margins(rows)
+    for rows in _unpacked(batches, row_type):
+        growing.add_to_margins(rows, trees)
         yield rows
 
 
-def _sample_classes(rows: DataFrame, sizes: np.ndarray, limit: int) -> tuple[pa.Table, DataFrame]:
-    """The ``limit`` rows of each class with the least draws, and all other rows."""
-    parts, is_sampled = [], F.lit(False)
+def _sample_classes(rows: DataFrame, sizes: np.ndarray, limit: int) -> pa.Table:
+    """The ``limit`` rows of each class with the least draws."""
+    parts = []
     for label, size in zip((False, True), sizes.tolist(), strict=True):
         # Draws are uniform, so a generous cut-off spares the tasks a top list of their own.
         cut_off = min(-(2**63) + 2**64 * (2 * limit + 100) // max(size, 1), 2**63 - 1)
-        in_class = F.col("label") == label
-        contenders = rows.where(in_class & (F.col("draw") <= cut_off))
-        part = contenders.orderBy("draw").limit(limit).toArrow()
-        parts.append(part)
-        if len(part):
-            is_sampled |= in_class & (F.col("draw") <= part["draw"][-1].as_py())
-    return pa.concat_tables(parts), rows.where(~is_sampled)
+        contenders = rows.where((F.col("label") == label) & (F.col("draw") <= cut_off))
+        parts.append(contenders.orderBy("draw").limit(limit).toArrow())
+    return pa.concat_tables(parts)
 
 
 def _feature_values(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -4,16 +4,13 @@ A tree is kept in heap order: the children of node n are 2n + 1 and 2n + 2. *Sum
 with one column per node: the number of training rows, their gradients and their curvatures.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 
 from tillwatch.functions.draws import DEFAULT_SEED, scrambled
 
-# What a subtraction of sums leaves below this is rounding, and stands for an empty bin.
-_ROUNDING = 1e-9
-
 
 @dataclass(frozen=True)
 class BoostSettings:
@@ -27,6 +24,9 @@ class BoostSettings:
         min_split_gain: The least by which a split must raise gradient ** 2 / (curvature + L2).
         bins: Into how many quantile bins each feature is cut.
         split_rows: The most rows, half from each class, that place the borders of the bins.
+        overlap: The most learning rate that the trees which grow at the same time may add up to.
+        local_rows: A training set of at most this many rows is summed in the calling process. That
+            spares a small fit hundreds of Spark jobs, and gives the same trees.
     """
 
     trees: int = 400
@@ -40,11 +40,18 @@ class BoostSettings:
     min_split_gain: float = 1e-6
     bins: int = 64
     split_rows: int = 250_000
+    overlap: float = 0.35
+    local_rows: int = 0
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_depth <= 14 and 5 <= self.bins <= 255 and self.l2_weight > 0):
             raise ValueError("need a depth of at most 14, 5 to 255 bins and a positive L2 weight")
 
+    @property
+    def trees_at_once(self) -> int:
+        """How many trees may be unfinished. Small steps hardly change which splits are best."""
+        return max(int(self.overlap / self.learning_rate + 1e-9), 1)
+
 
 def binned_rows(
     values: np.ndarray,
@@ -78,138 +85,109 @@ class Tree:
     value: np.ndarray
     missing_bin: int
 
-    def descend(self, columns: np.ndarray, nodes: np.ndarray, splits: np.ndarray) -> None:
-        """Move the rows whose ``nodes`` are among the rising ``splits`` to a child, in place.
+    def leaves(self, columns: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches, given the bins of the rows feature by feature.
 
         Comparing whole columns of bytes is several times faster than looking up each row's own.
         """
-        for node in splits.tolist():
+        nodes = np.zeros(columns.shape[1], np.min_scalar_type(len(self.cut)))
+        for node in np.flatnonzero(self.is_split).tolist():
             column = columns[self.feature[node]]
             goes_left = column <= int(self.cut[node])
             if self.missing_left[node]:
                 goes_left |= column == self.missing_bin
             stride = nodes.dtype.type(node + 2) - goes_left.view(np.uint8)
             nodes += (nodes == node).view(np.uint8) * stride
-
-    def at_root(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bins of ``rows`` feature by feature, and the node that each row starts from."""
-        nodes = np.zeros(len(rows), np.min_scalar_type(len(self.cut)))
-        return np.ascontiguousarray(rows["bins"].T), nodes
-
-    def leaves(self, rows: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches."""
-        columns, nodes = self.at_root(rows)
-        self.descend(columns, nodes, np.flatnonzero(self.is_split))
         return nodes.astype(np.intp)
 
-    def add_to_margins(self, rows: np.ndarray) -> None:
-        """Let ``rows`` remember what this tree says about them."""
-        rows["margin"] += self.value.take(self.leaves(rows))
 
+def add_to_margins(rows: np.ndarray, trees: Sequence[Tree]) -> None:
+    """Let ``rows`` remember what these trees say about them."""
+    columns = _bin_columns(rows)
+    for tree in trees:
+        rows["margin"] += tree.value.take(tree.leaves(columns))
 
-def drawn_for(tree_no: int, rows: np.ndarray, settings: BoostSettings) -> np.ndarray:
-    """The rows that a tree learns from, whichever task holds them."""
-    fractions = (scrambled(rows["draw"] + np.uint64(tree_no)) >> 11) / 2**53
-    return rows.compress(fractions < settings.row_sample)
 
+class Growth:
+    """A tree that gains a level with each pass over the rows, among the borders ``cuts``."""
 
-def derivatives(rows: np.ndarray) -> np.ndarray:
-    """The gradient and the curvature of each row's logistic loss."""
-    chance = 0.5 + 0.5 * np.tanh(rows["margin"] / 2)
-    return np.array([chance - rows["label"], chance * (1 - chance)])
-
+    def __init__(self, tree_no: int, cuts: dict[int, np.ndarray], settings: BoostSettings) -> None:
+        size = 2 ** (settings.max_depth + 1) - 1
+        blank = (np.zeros(size, kind) for kind in (bool, np.intp, int, bool, float))
+        self.tree_no, self.tree = tree_no, Tree(*blank, missing_bin=settings.bins)
+        self._settings, self._features = settings, np.array(list(cuts))
+        self._border_counts = np.array([[len(each)] for each in cuts.values()])
+        self._zero_bin = np.array([each.searchsorted(0.0, "right") for each in cuts.values()])
+        self._level = np.zeros(min(settings.max_depth, 1), np.intp)
 
-def leaf_sums(tree: Tree, rows: np.ndarray) -> np.ndarray:
-    """The sums of ``rows`` at the leaves of ``tree``."""
-    leaves = tree.leaves(rows)
-    weights = (None, *derivatives(rows))
-    return np.array([np.bincount(leaves, each, len(tree.cut)) for each in weights])
+    @property
+    def is_grown(self) -> bool:
+        """Whether all its splits are chosen, so that only the values of its leaves are open."""
+        return not len(self._level)
 
+    @property
+    def shape(self) -> tuple[int, ...]:
+        """The axes of the sums that it needs next.
 
-def level_histograms(
-    tree: Tree, features: np.ndarray, level: np.ndarray, rows: np.ndarray
-) -> np.ndarray:
-    """The histograms of ``rows`` at the leaves ``level`` of a growing tree."""
-    group_of = np.full(len(tree.cut), -1)
-    group_of[level] = np.arange(len(level))
-    groups = group_of.take(tree.leaves(rows))
-    rows, shape = rows.compress(groups >= 0), (len(level), tree.missing_bin + 1)
-    return _histograms(rows["bins"].T[features], derivatives(rows), groups[groups >= 0], shape)
-
-
-def propose(
-    rows: np.ndarray,
-    other_histograms: Callable[[Tree, np.ndarray, np.ndarray], np.ndarray | int],
-    cuts: dict[int, np.ndarray],
-    settings: BoostSettings,
-) -> Tree:
-    """Search the best splits level by level, among the borders ``cuts`` of the drawn features.
-
-    ``other_histograms`` gives the ``level_histograms`` of all training rows beyond ``rows``.
-    Where no row shows which way a missing value should go, it goes the way of 0.
-    """
-    size, width = 2 ** (settings.max_depth + 1) - 1, settings.bins + 1
-    blank = (np.zeros(size, kind) for kind in (bool, np.intp, int, bool, float))
-    tree = Tree(*blank, missing_bin=settings.bins)
-    features = np.array(list(cuts))
-    has_border = np.arange(settings.bins) < np.array([[len(each)] for each in cuts.values()])
-    zero_bin = np.array([each.searchsorted(0.0, "right") for each in cuts.values()])
-    weighted = derivatives(rows)
-    bins, nodes = tree.at_root(rows)
-    columns, level = bins[features], np.zeros(1, np.intp)
-    own = _histograms(columns, weighted, nodes.astype(np.intp), (1, width))
-    for depth in range(settings.max_depth):
-        if depth:
-            tree.descend(bins, nodes, level[::2] // 2)
-            own = _children_histograms(own, columns, weighted, nodes.astype(np.intp), level)
-        sums = own + other_histograms(tree, features, level)
+        A grown tree needs those of its nodes. Any other needs histograms: gradient or curvature,
+        by node of its lowest level, by drawn feature and by bin.
+        """
+        if self.is_grown:
+            return 3, len(self.tree.cut)
+        return 2, len(self._level), len(self._features), self._settings.bins + 1
+
+    def sums(self, columns: np.ndarray, weighted: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """What some rows add to its sums. It draws the same ones whichever task holds them."""
+        fractions = (scrambled(draws + np.uint64(self.tree_no)) >> 11) / 2**53
+        is_drawn, leaves = fractions < self._settings.row_sample, self.tree.leaves(columns)
+        if self.is_grown:
+            weights = (is_drawn, *(weighted * is_drawn))
+            return np.array([np.bincount(leaves, each, self.shape[1]) for each in weights])
+        _, nodes, _, width = self.shape
+        first_cell = np.full(len(self.tree.cut), -1)
+        first_cell[self._level] = width * np.arange(nodes)
+        firsts = first_cell.take(leaves)
+        chosen = np.flatnonzero(is_drawn & (firsts >= 0))
+        firsts, weighted = firsts.take(chosen), weighted.take(chosen, 1)
+        cells = (firsts + columns[place].take(chosen) for place in self._features)
+        counted = [[np.bincount(cell, each, nodes * width) for each in weighted] for cell in cells]
+        return np.reshape(counted, (-1, 2, nodes, width)).transpose(1, 2, 0, 3)
+
+    def split(self, histograms: np.ndarray) -> None:
+        """Give each node of the lowest level its best split, if it has one that pays.
+
+        Where no row shows which way a missing value should go, it goes the way of 0.
+        """
+        settings, tree = self._settings, self.tree
         # The histograms get one more axis: the side that missing rows take.
-        below, missing = sums[..., :-1].cumsum(-1), sums[..., -1:]
+        below, missing = histograms[..., :-1].cumsum(-1), histograms[..., -1:]
         left = np.stack([below, below + missing], -1)
-        right = sums.sum(-1)[..., None, None] - left
+        right = histograms.sum(-1)[..., None, None] - left
+        has_border = np.arange(settings.bins) < self._border_counts
         is_heavy = np.minimum(left[1], right[1]) >= settings.min_leaf_weight
-        is_allowed = has_border[..., None] & is_heavy
-        gains = (_gain(left, right, settings) * is_allowed).reshape(len(level), -1)
+        gains = _gain(left, right, settings) * (has_border[..., None] & is_heavy)
+        # Gains that differ only by the order of a sum are a tie, which the first split wins.
+        gains = gains.astype(np.float32).reshape(len(self._level), -1)
         chosen = np.flatnonzero(gains.max(1) > settings.min_split_gain)
-        if not len(chosen):
-            break
         place, cut, side = np.unravel_index(gains[chosen].argmax(1), left.shape[2:])
-        split, saw_missing = level[chosen], missing[1, chosen, place, 0] > 0
-        tree.is_split[split], tree.feature[split], tree.cut[split] = True, features[place], cut
-        tree.missing_left[split] = np.where(saw_missing, side, zero_bin[place] <= cut)
-        own, level = own[:, chosen], (2 * split[:, None] + [1, 2]).ravel()
-    return tree
+        split, saw_missing = self._level[chosen], missing[1, chosen, place, 0] > 0
+        tree.is_split[split], tree.feature[split] = True, self._features[place]
+        tree.cut[split] = cut
+        tree.missing_left[split] = np.where(saw_missing, side, self._zero_bin[place] <= cut)
+        children = (2 * split[:, None] + [1, 2]).ravel()
+        self._level = children[2 * children + 2 < len(tree.cut)]
 
 
-def _histograms(
-    columns: np.ndarray, weighted: np.ndarray, groups: np.ndarray, shape: tuple[int, int]
-) -> np.ndarray:
-    """Axes: gradient or curvature, group, feature, bin. ``shape`` counts the groups and bins."""
-    firsts, length = groups * shape[1], shape[0] * shape[1]
-    cells = (firsts + column for column in columns)
-    counted = [[np.bincount(cell, each, length) for each in weighted] for cell in cells]
-    return np.reshape(counted, (len(columns), 2, *shape)).transpose(1, 2, 0, 3)
-
-
-def _children_histograms(
-    parents: np.ndarray,
-    columns: np.ndarray,
-    weighted: np.ndarray,
-    nodes: np.ndarray,
-    children: np.ndarray,
-) -> np.ndarray:
-    """Count the rows of each parent's smaller child; the other child has what is left."""
-    sizes = np.bincount(nodes, minlength=children[-1] + 1)
-    smaller = sizes[children].reshape(-1, 2).argmin(1)
-    group_of = np.full(len(sizes), -1)
-    group_of[children[::2] + smaller] = np.arange(len(smaller))
-    rows = np.flatnonzero((group_of >= 0).take(nodes))
-    groups, shape = group_of.take(nodes.take(rows)), (len(smaller), parents.shape[-1])
-    counted = _histograms(columns.take(rows, 1), weighted.take(rows, 1), groups, shape)
-    rest = parents - counted
-    rest[np.abs(rest) < _ROUNDING] = 0
-    sides = [np.where(smaller[:, None, None] == side, counted, rest) for side in (0, 1)]
-    return np.stack(sides, 2).reshape(2, len(children), *parents.shape[2:])
+def pass_sums(growths: Sequence[Growth], rows: np.ndarray) -> np.ndarray:
+    """What ``rows`` add to the sums of all these trees, as one flat array."""
+    chance = 0.5 + 0.5 * np.tanh(rows["margin"] / 2)
+    weighted = np.array([chance - rows["label"], chance * (1 - chance)])
+    columns, draws = _bin_columns(rows), np.ascontiguousarray(rows["draw"])
+    return np.concatenate([each.sums(columns, weighted, draws).ravel() for each in growths])
+
+
+def _bin_columns(rows: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(rows["bins"].T)
 
 
 def settle(
