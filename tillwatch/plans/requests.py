@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwatch.functions.text import normalized_type
+from tillwatch.learning.scorers import score
 from tillwatch.operators.requests import is_valid_record, summarize_requests, unpack_requests
 from tillwatch.operators.validation import Screened
 from tillwatch.plans.screening import separate
@@ -68,7 +69,7 @@ def answer_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         "prediction": F.col("prediction").cast("int"),
     }
     records = materialize(
-        model.score(unpack_requests(requests)).select(
+        score(unpack_requests(requests), model).select(
             *_AS_SENT, *(F.when(valid, value).alias(name) for name, value in results.items())
         )
     )

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import is_finite
-from tillwatch.operators import evaluation, roc
+from tillwatch.learning.scorers import with_probability
+from tillwatch.operators import evaluation, lineage, roc
+from tillwatch.operators.promotion import promotion_log
 from tillwatch.operators.training_sets import usable_examples
 from tillwatch.plans.training import log_past_runs
 from tillwatch.queries.audit import audit_view
@@ -51,6 +53,21 @@ def run_promotion_log(spark: SparkSession, data_dir: str, min_gain: float = 0.0)
     )
 
 
+def prediction_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prediction with the run in service and the training date in force when it was made."""
+    runs = read_input(spark, data_dir, "training_runs")
+    judged = promotion_log(runs, read_input(spark, data_dir, "validation_scores"))
+    predictions = read_input(spark, data_dir, "predictions")
+    made = predictions.select("id", "transaction_id", "prediction_time")
+    return lineage.with_training_date(lineage.with_serving_run(made, judged), runs)
+
+
+def label_request_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every label request with the prediction that stood for its transaction when it came in."""
+    tables = (read_input(spark, data_dir, name) for name in ("label_updates", "predictions"))
+    return lineage.with_current_prediction(*tables)
+
+
 def daily_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review coverage, precision, recall and AUC per ingest date, to see when the model slipped."""
     dated = audit_view(spark, data_dir).where(F.col("ingest_date").isNotNull())
@@ -69,7 +86,7 @@ def rescore_reviewed_predictions(spark: SparkSession, data_dir: str) -> DataFram
     reviewed = usable_examples(audit_view(spark, data_dir)).where(
         F.col("actual_label").isNotNull() & is_finite(F.col("predict_proba"))
     )
-    rescored = reviewed.withColumn("rescored", load_model(spark, data_dir).probability)
+    rescored = with_probability(reviewed, load_model(spark, data_dir), "rescored")
     return roc.compare_scorers(rescored, "actual_label", scorers)
 
 

@@ -1,8 +1,9 @@
 """Saved models, and the log of training runs that says which one is in service.
 
-A model is a folder with the tables ``model_features`` and ``model_nodes``. It is complete before
-its run is logged, and only a logged, promoted run puts it in service. A job that stops midway
-therefore leaves the earlier model serving.
+A model is a folder. Trees are its tables ``model_features`` and ``model_nodes``, an MLlib model is
+its ``pipeline``, preprocessing included, and a score formula its table ``model_formula``. A model
+is complete before its run is logged, and only a logged, promoted run puts it in service. A job that
+stops midway therefore leaves the earlier model serving.
 """
 
 import uuid
@@ -10,11 +11,13 @@ from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.bounded import MAX_DATES, collect_bounded, local_frame
 from tillwatch.learning.features import Feature
+from tillwatch.learning.scorers import Scorer
 from tillwatch.learning.trees import Node, TreeModel
 from tillwatch.schemas import (
     BOOLEAN,
@@ -75,7 +78,7 @@ class ModelRegistry:
         self._spark = spark
         self._root = root
         self._initial_model = initial_model
-        self._loaded: dict[str, TreeModel] = {}
+        self._loaded: dict[str, Scorer] = {}
 
     def serving(self) -> Serving | None:
         """The model in service, if there is one."""
@@ -85,7 +88,7 @@ class ModelRegistry:
                 return Serving(*newest)
         return Serving(0, self._initial_model, None) if self._initial_model else None
 
-    def load(self, serving: Serving | None) -> TreeModel:
+    def load(self, serving: Serving | None) -> Scorer:
         """The model that :meth:`serving` named, read once from its saved files."""
         if serving is None:
             raise FileNotFoundError(f"no model is in service in {self._root}")
@@ -93,7 +96,7 @@ class ModelRegistry:
             self._loaded = {serving.path: load_model(self._spark, serving.path)}
         return self._loaded[serving.path]
 
-    def save(self, model: TreeModel, settings: Mapping[str, object]) -> str:
+    def save(self, model: Scorer, settings: Mapping[str, object]) -> str:
         """Save a model in a new folder, without putting it in service, and return the folder."""
         folder = f"{self._root}/models/{uuid.uuid4().hex}"
         save_model(self._spark, model, folder, settings)
@@ -123,8 +126,12 @@ def load_features(spark: SparkSession, folder: str) -> list[Feature]:
     return [Feature(row.feature_name, row.center, row.spread) for row in rows]
 
 
-def load_model(spark: SparkSession, folder: str) -> TreeModel:
-    """A saved model. Raises ``FileNotFoundError`` if its trees or its features are absent."""
+def load_model(spark: SparkSession, folder: str) -> Scorer:
+    """A saved model. Raises ``FileNotFoundError`` if it or its preprocessing is absent."""
+    if files.exists(spark, f"{folder}/pipeline"):
+        return _load_pipeline(spark, f"{folder}/pipeline")
+    if files.exists(spark, input_path(folder, "model_formula")):
+        return spark.read.parquet(input_path(folder, "model_formula")).first().formula
     nodes = [Node(*row) for row in _model_rows(spark, folder, "model_nodes")]
     return TreeModel(load_features(spark, folder), nodes)
 
@@ -136,16 +143,43 @@ def save_features(spark: SparkSession, features: Sequence[Feature], folder: str)
 
 
 def save_model(
-    spark: SparkSession, model: TreeModel, folder: str, settings: Mapping[str, object]
+    spark: SparkSession, model: Scorer, folder: str, settings: Mapping[str, object]
 ) -> None:
-    """Save a model's features and trees together with the settings that it was fitted with."""
-    described = spark.range(1).select([F.lit(v).alias(name) for name, v in settings.items()])
-    run_together(
-        spark,
-        lambda: save_features(spark, model.features, folder),
-        lambda: _save_part(local_frame(spark, model.nodes, MODEL_NODES), folder, "model_nodes"),
-        lambda: _save_part(described, folder, "model_settings"),
-    )
+    """Save trees, an MLlib model or a formula's text, with the settings that it was fitted with.
+
+    Python objects are refused with a ``TypeError``: loading a pickle runs whatever it holds.
+    """
+
+    def save_row(name: str, values: Mapping[str, object]) -> None:
+        columns = (F.lit(value).alias(column) for column, value in values.items())
+        _save_part(spark.range(1).select(*columns), folder, name)
+
+    match model:
+        case TreeModel():
+            nodes = local_frame(spark, model.nodes, MODEL_NODES)
+            writes = [
+                lambda: save_features(spark, model.features, folder),
+                lambda: _save_part(nodes, folder, "model_nodes"),
+            ]
+        case Transformer():
+            stages = model if isinstance(model, PipelineModel) else PipelineModel([model])
+            writes = [lambda: stages.save(f"{folder}/pipeline")]
+        case str():
+            writes = [lambda: save_row("model_formula", {"formula": model})]
+        case _:
+            raise TypeError(f"cannot save a {type(model).__name__}")
+    if settings:
+        writes.append(lambda: save_row("model_settings", settings))
+    run_together(spark, *writes)
+
+
+def _load_pipeline(spark: SparkSession, folder: str) -> PipelineModel:
+    if not files.list_matching(spark, folder, "metadata/part-*"):
+        raise FileNotFoundError(f"the pipeline in {folder} has no list of its stages")
+    (listed,) = spark.read.json(f"{folder}/metadata").select("paramMap.stageUids").first()
+    if len(files.list_matching(spark, folder, "stages/*/metadata")) < len(listed):
+        raise FileNotFoundError(f"the pipeline in {folder} lacks one of {listed}")
+    return PipelineModel.load(folder)
 
 
 def _save_part(rows: DataFrame, folder: str, name: str) -> None:
