@@ -129,10 +129,12 @@ def test_ingesting_again_adds_only_rows_that_came_late(warehouse, log):
     first = [log_row(1), log_row(2, step=25), log_row(3, step=None)]
     with stopped_at("transactions"):
         ingestion.ingest_slices(warehouse, log(*first))
-    assert rows_of(ingestion.ingest_slices(warehouse, log(*first))) == [(day(0), 1), (day(1), 1)]
+    report = ingestion.ingest_slices(warehouse, log(*first))
+    assert rows_of(report) == [(day(0), 1, 1), (day(1), 1, 1)]
     before = rows_of(warehouse.transactions.read())
 
-    ingestion.ingest_slices(warehouse, log(first[0], first[2], log_row(9)))
+    report = ingestion.ingest_slices(warehouse, log(first[0], first[2], log_row(9)))
+    assert rows_of(report) == [(day(0), 2, 1)]
     after = warehouse.transactions.read()
     assert rows_of(after.where("log_id < 9")) == before
     assert len(set(rows_of(after, "id"))) == after.count() == 3
@@ -193,11 +195,21 @@ def test_scoring_resumes_without_a_second_copy_of_anything(stocked, log):
     ]
     assert len(set(rows_of(stocked.predictions.read(), "id"))) == 7
     assert stocked.transactions.read().count() == 3
-    assert rows_of(scoring.report_scoring(stocked, dates)) == [(day(0), 3, 3, 1)]
+    assert rows_of(scoring.report_scoring(stocked, dates)) == [(day(0), 3, 3, 1, 2)]
     reasons = rows_of(stocked.quarantine("unscorable_rows").read(), "log_id", "reason")
     assert reasons == [(4, "unknown_type"), (5, "non_finite_amount"), (6, "missing_step")]
 
 
+def test_the_scoring_report_equals_a_recount_and_reads_no_prediction(spark, stocked, log):
+    rows = log(log_row(1), *(log_row(n, step=20 * n, amount=n // 4 * 1.0) for n in range(2, 8)))
+    scored = scoring.score_log(stocked, rows.union(log(log_row(9, step=40, amount=0.0))))
+    with counted_scans(spark, "/predictions") as scans:
+        report = rows_of(scoring.report_scoring(stocked, scored))
+    assert not scans and report[:2] == [(day(0), 1, 1, 0, 0), (day(1), 2, 2, 1, 2)]
+    uncounted = {date: each._replace(counts=None) for date, each in scored.items()}
+    assert rows_of(scoring.report_scoring(stocked, uncounted)) == report
+
+
 def test_every_export_row_is_scored_or_quarantined(spark, stocked, sample_dir):
     lines, place = read_input(spark, sample_dir, "export_lines"), ("file_name", "line_no")
     scored = rows_of(scoring.score_exports(stocked, lines), *place)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.bounded import local_frame
 from tillwatch.learning.boosting import DEFAULT_SETTINGS, BoostSettings
+from tillwatch.learning.scorers import score
 from tillwatch.operators.requests import WHOLE_BODY, is_valid_record
 from tillwatch.operators.validation import unscorable
-from tillwatch.plans import scoring, training
+from tillwatch.plans import scoring, serving, training
 from tillwatch.plans.daily import run_day
 from tillwatch.plans.requests import answer_requests
 from tillwatch.plans.screening import set_aside
@@ -41,6 +42,17 @@ def score_daily_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every day of the log, and return what the job counted per date while it wrote.
+
+    ``lookup_misses`` are the scored rows whose transaction the master table lacked, and
+    ``added_rows`` the transactions that it gained for them.
+    """
+    warehouse = Warehouse.scratch(spark, data_dir, "all_transactions", "model")
+    log = with_source_file(read_input(spark, data_dir, "transaction_log"))
+    return scoring.report_scoring(warehouse, scoring.score_log(warehouse, log))
+
+
 def score_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the JSON scoring batches, either scored by the stored model or rejected."""
     warehouse = Warehouse.scratch(spark, data_dir, "model")
@@ -100,7 +112,7 @@ def saved_model_scoring(
     model = load_model(spark, training.train_on_master(warehouse, settings))
     log = read_input(spark, data_dir, "transaction_log")
     rows = set_aside(warehouse, "unscorable_rows", log, "log_id", unscorable())
-    return model.score(rows).select("log_id", "isfraud", "predict_proba", "prediction")
+    return score(rows, model).select("log_id", "isfraud", "predict_proba", "prediction")
 
 
 def export_boosted_model(
@@ -109,3 +121,11 @@ def export_boosted_model(
     """New trees for the stored features, as a table of nodes that can replace the stored one."""
     warehouse = Warehouse.scratch(spark, data_dir, "all_transactions")
     return training.export_model(warehouse, load_features(spark, data_dir), settings)
+
+
+def serve_logistic_model(spark: SparkSession, data_dir: str, l2_weight: float = 1.0) -> DataFrame:
+    """Fit, save and serve a logistic regression; return its scores of the log beside the trees'."""
+    warehouse = Warehouse.scratch(spark, data_dir, "all_transactions", "model")
+    saved = serving.train_logistic(warehouse, l2_weight)
+    log = read_input(spark, data_dir, "transaction_log")
+    return serving.try_model(warehouse, saved, log, force=True)

@@ -35,6 +35,12 @@ SELECT log_id, ingest_date, transaction_id AS existing_id,
     probability AS predict_proba, probability >= 0.5 AS prediction, NULL::BOOLEAN AS actual_label
 FROM {_SCORED_LOG}"""
 
+DAILY_SCORING_REPORT = f"""
+SELECT ingest_date, count(*) AS scored_rows, count(*) AS stored_predictions,
+    count(DISTINCT ({KEY})) FILTER (match_count = 0) AS added_rows,
+    count(*) FILTER (match_count = 0) AS lookup_misses
+FROM {RESOLVED_LOG} WHERE isfinite(amount) AND {USABLE_TYPE} GROUP BY ingest_date"""
+
 SCORE_REQUEST_BATCHES = f"""
 SELECT request_id, record_no, if(probability IS NULL, 'rejected', 'scored') AS status,
     {CLEAN_TYPE} AS type, amount, probability AS predict_proba,
