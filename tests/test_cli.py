@@ -18,6 +18,12 @@ def test_a_stream_runs_until_it_has_caught_up(warehouse, tiny_dir):
     assert not daily_counts(warehouse).read().isEmpty()
 
 
+def test_days_are_closed_and_listed(warehouse, tiny_dir, capsys):
+    main(["close", warehouse.root, f"{tiny_dir}/transaction_log*", "--delay-hours", "0"])
+    main(["days", warehouse.root])
+    assert capsys.readouterr().out.count("false") == 1
+
+
 def test_a_warehouse_is_built_from_csv_files_alone(warehouse, tmp_path, capsys):
     # Made-up transfers over two days, of which every fourth is large and fraudulent.
     lines = [f"{i},DEBIT,{10 if i % 4 else 900},C1,,,C2,,,{i % 4 == 0:d},0" for i in range(1, 49)]
@@ -35,5 +41,13 @@ def test_a_warehouse_is_built_from_csv_files_alone(warehouse, tmp_path, capsys):
     for command, *arguments, rows in (("queue", 6), ("page", "2", 8), ("lookup", "1", "99", 1)):
         main([command, warehouse.root, *arguments])
         assert capsys.readouterr().out.count("DEBIT") == rows
+    main(["try", warehouse.root, "--formula", "amount / 1000", "--force"])
+    main(["lineage", warehouse.root])
+    assert warehouse.models.serving().version == 1
+    assert rows_of(warehouse.report("lineage").read(), "model_version") == [(0,)] * 24
+    main(["tables", warehouse.root, "--buckets", "2"])
+    main(["tables", warehouse.root, "--renew", str(day(1))])
+    main(["sql", warehouse.root, "SELECT concat(count(*), ' rows') FROM audit.predictions"])
+    assert "24 rows" in capsys.readouterr().out
     main(["delete", warehouse.root, str(day(1))])
     assert warehouse.predictions.read().isEmpty()

@@ -6,21 +6,33 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.learning.boosting import DEFAULT_SETTINGS, BoostSettings
-from tillwatch.operators import audit
+from tillwatch.operators import audit, lineage
 from tillwatch.operators.drift import DriftRules
-from tillwatch.plans import auditing, daily, exploration, ingestion, master, reviews, training
+from tillwatch.plans import (
+    auditing,
+    daily,
+    exploration,
+    ingestion,
+    master,
+    reviews,
+    serving,
+    training,
+)
 from tillwatch.plans.monitoring import check_latest_snapshot
+from tillwatch.plans.publishing import AuditTables
 from tillwatch.plans.scoring import report_scoring, score_log
 from tillwatch.queries.catalog import all_queries
 from tillwatch.schemas import LABEL_UPDATES, SCORE_REQUESTS, TRANSACTION_LOG
 from tillwatch.session import build_session
 from tillwatch.sources.csv_folder import read_csv_lines
 from tillwatch.sources.inputs import read_source, stream_files, with_source_file
+from tillwatch.sources.models import load_features
 from tillwatch.sources.warehouse import INHERITABLE, Warehouse
-from tillwatch.streaming import drift, loop, requests, transactions
+from tillwatch.streaming import closing, drift, loop, requests, transactions
 
 # Each stream's starter, and the schema of the Parquet files that it expects in its inbox.
 _FILE_STREAMS = {
@@ -84,10 +96,30 @@ def _retrain(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _refit(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Replace the serving model's trees by ones fitted to the master table's true classes."""
-    features = warehouse.models.load(warehouse.models.serving()).features
+    if (in_service := warehouse.models.serving()) is None:
+        raise FileNotFoundError(f"no model is in service in {warehouse.root}")
+    features = load_features(warehouse.spark, in_service.path)
     return training.export_model(warehouse, features, _settings(options))
 
 
+def _try(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Compare a model with the one in service, and serve it if it is better."""
+    if options.formula:
+        folder = warehouse.models.save(options.formula, {})
+    else:
+        folder = options.model or serving.train_logistic(warehouse)
+    serving.try_model(warehouse, folder, _log(warehouse, options), force=options.force)
+    return warehouse.report("trial_auc").read()
+
+
+def _lineage(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Write which run was in service, and which training date in force, for every prediction."""
+    runs = warehouse.models.runs.read()
+    made = warehouse.predictions.read().select("id", "transaction_id", "prediction_time")
+    traced = lineage.with_training_date(lineage.with_serving_run(made, runs), runs)
+    return warehouse.report("lineage").replace(traced)
+
+
 def _baseline(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Measure the model in service on the master table's true classes."""
     return training.measure_baseline(warehouse)
@@ -149,6 +181,27 @@ def _lookup(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return auditing.look_up(warehouse, options.ids)
 
 
+def _tables(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Append new rows to the named audit tables, or renew or drop one of their dates."""
+    tables = AuditTables(warehouse, options.database, options.buckets)
+    master_rows, predictions = warehouse.transactions, reviews.labeled_predictions(warehouse)
+    if options.renew:
+        tables.replace_date(options.renew, master_rows.read([options.renew]), predictions)
+    elif options.drop:
+        tables.drop_date(options.drop)
+    elif options.compact:
+        tables.compact()
+    else:
+        tables.append(master_rows.read(), predictions)
+    return tables.changes.read().orderBy(F.desc("load_no"))
+
+
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Run SQL over the named audit tables."""
+    AuditTables(warehouse, options.database)
+    return warehouse.spark.sql(options.statement)
+
+
 def _delete(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Delete one date's transactions and their predictions."""
     master.delete_date(warehouse, options.date)
@@ -166,6 +219,17 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> StreamingQuery
     return start(warehouse, arrivals, options.every)
 
 
+def _close(warehouse: Warehouse, options: argparse.Namespace) -> StreamingQuery:
+    """Close the days of the log that arrives in a folder, and keep the rows that come too late."""
+    log = stream_files(warehouse.spark, options.inbox, TRANSACTION_LOG, options.files_per_batch)
+    return closing.start_closing(warehouse, log, options.every, options.delay_hours)
+
+
+def _days(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Show the closed and open days with their late rows."""
+    return closing.day_accounts(warehouse).orderBy("ingest_date")
+
+
 def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Hand complete days of the log to the loop."""
     loop.publish_slices(warehouse, _log(warehouse, options))
@@ -183,7 +247,7 @@ def _log(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def _settings(options: argparse.Namespace) -> BoostSettings:
-    return BoostSettings(trees=options.trees, max_depth=options.max_depth)
+    return BoostSettings(options.trees, options.max_depth, local_rows=options.local_rows)
 
 
 def _rules(options: argparse.Namespace) -> DriftRules:
@@ -201,15 +265,18 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir")
     query.add_argument("--output", help="new folder for the result, instead of showing it")
 
-    stored, log, trees, rules, cadence = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    stored, log, trees, rules, cadence, named = groups
     stored.add_argument("warehouse", help="folder of the warehouse")
     stored.add_argument("--data-dir", help="input tables that the warehouse starts as a copy of")
     stored.add_argument("--inherit", nargs="+", choices=INHERITABLE, default=INHERITABLE)
     log.add_argument("--log", help="Parquet log; by default the warehouse's partitioned log")
     trees.add_argument("--trees", type=int, default=DEFAULT_SETTINGS.trees)
     trees.add_argument("--max-depth", type=int, default=DEFAULT_SETTINGS.max_depth)
+    trees.add_argument("--local-rows", type=int, default=0, help="fit this few rows without jobs")
     rules.add_argument("--ignore", nargs="+", default=(), help="columns not to check for drift")
     cadence.add_argument("--every", help="such as '5 minutes'; by default stop when caught up")
+    named.add_argument("--database", default="audit", help="where the catalog lists the tables")
 
     def job(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[stored, *shared], help=inspect.getdoc(run))
@@ -224,7 +291,14 @@ def _parser() -> argparse.ArgumentParser:
     retrain.add_argument("--reviewed-only", action="store_true")
     retrain.add_argument("--budget", type=int, help="most predictions to learn from")
     job("refit", _refit, trees)
+    trial = job("try", _try, log)
+    contender = trial.add_mutually_exclusive_group(required=True)
+    contender.add_argument("--logistic", action="store_true", help="fit one to the master table")
+    contender.add_argument("--formula", help="a fraud probability in Spark SQL")
+    contender.add_argument("--model", help="folder of a saved model")
+    trial.add_argument("--force", action="store_true", help="serve it even if it is no better")
     job("baseline", _baseline)
+    job("lineage", _lineage)
     job("ingest", _ingest, log)
     job("drift", _drift, rules)
     job("score", _score, log)
@@ -238,6 +312,13 @@ def _parser() -> argparse.ArgumentParser:
     page.add_argument("number", type=int)
     page.add_argument("--size", type=int, default=20)
     job("lookup", _lookup).add_argument("ids", type=int, nargs="+")
+    tables = job("tables", _tables, named)
+    tables.add_argument("--buckets", type=int, help="fixed by the first load; default: the cores")
+    change = tables.add_mutually_exclusive_group()
+    change.add_argument("--renew", type=date.fromisoformat, help="take a date with its new labels")
+    change.add_argument("--drop", type=date.fromisoformat)
+    change.add_argument("--compact", action="store_true")
+    job("sql", _sql, named).add_argument("statement")
     job("delete", _delete).add_argument("date", type=date.fromisoformat)
     job("compact", _compact)
     job("publish", _publish, log)
@@ -246,4 +327,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("kind", choices=_FILE_STREAMS)
     stream.add_argument("inbox")
     stream.add_argument("--files-per-batch", type=int)
+    close = job("close", _close, cadence)
+    close.add_argument("inbox")
+    close.add_argument("--files-per-batch", type=int)
+    close.add_argument("--delay-hours", type=int, default=closing.DEFAULT_DELAY_HOURS)
+    job("days", _days)
     return parser
