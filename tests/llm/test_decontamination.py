@@ -9,17 +9,18 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table
-from tillwatch.llm import decontamination
-from tillwatch.llm.decontamination import MatchRule, PassageIndex, drop_contaminated, find_leaks
+from tillwatch.llm import passages
+from tillwatch.llm.decontamination import ItemIndex, drop_contaminated, find_leaks
+from tillwatch.llm.passages import MatchRule
 
 ITEMS = "item_id long, text string"
 
 
-def least_edits(passages, text):
+def least_edits(parts, text):
     """The least edit distance between any of some equally long passages and any part of a text."""
     codes, steps = np.array(list(map(ord, text))), np.arange(len(text) + 1)
-    rows = np.zeros((len(passages), len(text) + 1), int)
-    for chars in zip(*passages):
+    rows = np.zeros((len(parts), len(text) + 1), int)
+    for chars in zip(*parts):
         differs = codes != np.array(list(map(ord, chars)))[:, None]
         rows = np.hstack([rows[:, :1] + 1, np.minimum(rows[:, 1:] + 1, rows[:, :-1] + differs)])
         rows = np.minimum.accumulate(rows - steps, axis=1) + steps
@@ -33,8 +34,8 @@ def brute_force(text, items, rule):
         length = min(len(item), rule.passage_chars)
         starts = range(len(item) - length + 1)
         edits = least_edits([item[start : start + length] for start in starts], text)
-        budget = min(int(rule.error_rate * length), length // rule.q - 1)
-        if length >= rule.least_chars and edits <= budget:
+        budget = min(int(rule.error_rate * length), length // (2 * rule.q) - 1)
+        if edits <= budget if length >= rule.least_chars else f" {item} " in f" {text} ":
             found[number] = edits
     return found
 
@@ -44,7 +45,7 @@ def garbled(random, text, rate):
     return "".join(random.choice(changes)(c) if random.random() < rate else c for c in text)
 
 
-@pytest.mark.parametrize(("shortest", "hits_at_once"), [(3, 2**19), (14, 40)])
+@pytest.mark.parametrize(("shortest", "hits_at_once"), [(1, 2**19), (14, 40)])
 def test_the_filter_loses_nothing_that_alignment_finds(shortest, hits_at_once):
     random, rule = Random(7), MatchRule()
     items = [prose(random, words) for words in range(shortest, 20, 2)]
@@ -53,8 +54,8 @@ def test_the_filter_loses_nothing_that_alignment_finds(shortest, hits_at_once):
         f"{prose(random, number % 3 * 8)} {leak} {prose(random, number % 2 * 8)}"
         for number, leak in enumerate(leaks)
     ]
-    index = PassageIndex(pa.table({"item_id": range(len(items)), "text": items}), rule)
-    with mock.patch.object(decontamination, "_HITS_AT_ONCE", hits_at_once):
+    index = ItemIndex(pa.table({"item_id": range(len(items)), "text": items}), rule)
+    with mock.patch.object(passages, "_HITS_AT_ONCE", hits_at_once):
         found = index.leaks(pa.array(texts))
     expected = [brute_force(text, items, rule) for text in texts]
     by_edits = (sorted(each, key=lambda leak: -leak[3]) for each in found)
@@ -66,7 +67,7 @@ def test_the_filter_loses_nothing_that_alignment_finds(shortest, hits_at_once):
 def test_an_excerpt_leaks_wherever_it_starts_until_the_budget_is_spent(change):
     # Random letters, and excerpts corrupted on purpose, all made up for the test.
     item = "".join(Random(9).choices("abcdefghijklmnopqrstuvwxyz", k=150))
-    index = PassageIndex(pa.table({"item_id": [1], "text": [item]}), MatchRule())
+    index = ItemIndex(pa.table({"item_id": [1], "text": [item]}), MatchRule())
 
     def excerpt(start, edits):
         chars = list(item[start : start + 64])
@@ -81,6 +82,35 @@ def test_an_excerpt_leaks_wherever_it_starts_until_the_budget_is_spent(change):
         assert found == [{0: 6} if edits == 6 else {}] * len(texts)
 
 
+def test_no_placing_of_the_edits_hides_a_passage():
+    # Random letters, and excerpts corrupted on purpose, all made up for the test.
+    random = Random(10)
+    item = "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=90))
+    index = ItemIndex(pa.table({"item_id": [1], "text": [item]}), MatchRule())
+    in_every_other_piece = [[at + n for n in (1, 5, 17, 21, 33, 37)] for at in range(6, 20)]
+    texts = []
+    for places in in_every_other_piece * 200 + [random.sample(range(64), 6) for _ in range(9000)]:
+        chars = list(item[random.randrange(27) :][:64])
+        for place in places:
+            chars[place] = random.choice(["0", "", f"0{chars[place]}"])
+        texts.append("".join(chars))
+    assert all(index.leaks(pa.array(texts)))
+
+
+def test_short_items_match_exactly_and_the_caller_says_which_count(spark):
+    items = [(1, "Who wrote Middlemarch?"), (2, "中国的首都是哪里？"), (3, "Yes"), (4, "YES!")]
+    texts = ["So: who wrote  Middlemarch", "请问中国的首都是哪里呢", "yes", "eyes who wrote middlemarches"]
+    rows, benchmark = documents(spark, texts), table(spark, ITEMS, items)
+    assert by_id(find_leaks(rows, benchmark), "leaks") == [
+        [(1, 4, 26, 0, "short_item")],
+        [(2, 2, 10, 0, "short_item")],
+        [(3, 0, 3, 0, "tiny_item"), (4, 0, 3, 0, "tiny_item")],
+        [],
+    ]
+    assert by_id(drop_contaminated(rows, benchmark), "text") == texts[2:]
+    assert by_id(drop_contaminated(rows, benchmark, kinds=["passage"]), "text") == texts
+
+
 @pytest.mark.parametrize("block_chars", [2**22, 250])
 def test_leaks_are_located_in_odd_and_long_texts(spark, block_chars):
     random = Random(8)
@@ -91,16 +121,17 @@ def test_leaks_are_located_in_odd_and_long_texts(spark, block_chars):
     rows, benchmark = documents(spark, texts, "leaks", "item_id"), table(spark, ITEMS, items)
     found = by_id(find_leaks(rows, benchmark, block_chars=block_chars), "leaks")
     start, far = len(shouted) + 4, len(filler) + 1
-    assert found[:-2] == [[]] * (len(texts) - 2)
-    assert found[-2] == [(None, 2, 2 + len(shouted), 0), (1, start, start + len(first), 0)]
-    assert found[-1] == [(1, far, far + len(first), 0)]
+    assert found[:-2] == [[(5, 0, 4, 0, "tiny_item")] * (text == "same") for text in texts[:-2]]
+    stretches = [(None, 2, 2 + len(shouted)), (1, start, start + len(first))]
+    assert found[-2] == [(*stretch, 0, "passage") for stretch in stretches]
+    assert found[-1] == [(1, far, far + len(first), 0, "passage")]
     clean = by_id(drop_contaminated(rows, benchmark), "text", "leaks")
     assert clean == [(text, "kept") for text in texts[:-2]]
 
 
 def test_a_repetitive_text_is_one_leak():
-    index = PassageIndex(pa.table({"item_id": [1], "text": ["ha" * 50]}), MatchRule())
-    assert index.leaks(pa.array(["ha" * 10_000])) == [[(1, 0, 20_000, 0)]]
+    index = ItemIndex(pa.table({"item_id": [1], "text": ["ha" * 50]}), MatchRule())
+    assert index.leaks(pa.array(["ha" * 10_000])) == [[(1, 0, 20_000, 0, "passage")]]
 
 
 def test_empty_tables_have_no_leaks(spark):

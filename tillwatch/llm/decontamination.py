@@ -1,215 +1,65 @@
-"""Find benchmark passages in documents: a q-gram filter on diagonal bands, then banded alignment.
+"""Find the benchmark items that have leaked into documents, verbatim or lightly edited."""
 
-By the q-gram lemma (Jokinen and Ukkonen 1991), a passage of m characters that occurs with at most
-k edits shares at least m + 1 - (k + 1) q of its q-grams with the text, on at most k + 1 adjacent
-diagonals. Counting shared q-grams in overlapping bands of diagonals therefore loses no occurrence
-and leaves very few regions to align (Rasmussen, Stoye and Myers 2006).
-"""
-
-from dataclasses import dataclass
-from typing import NamedTuple
+import re
+from collections.abc import Collection
+from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import map_slices, ranges, run_starts
+from tillwatch.llm.batches import map_slices
 from tillwatch.llm.columns import spare_name, text_or_empty
-from tillwatch.llm.words import Alphabet, letters_and_digits
-from tillwatch.session import materialize
-
-_LEAKS = "array<struct<item_id: long, start: long, end: long, edits: int>>"
-_GRAM_FACTOR = np.uint32(0x9E3779B1)
-_HITS_AT_ONCE = 2**19
-_REGIONS_AT_ONCE = 2**12
-
-
-@dataclass(frozen=True)
-class MatchRule:
-    """What counts as a leak, after case is folded and all but letters and digits become one space.
-
-    Every run of ``passage_chars`` characters of an item is a passage, wherever it starts. The item
-    has leaked if one of them occurs with at most ``error_rate`` edits per character. A shorter item
-    is one passage, with no more edits than leave a q-gram intact. One under ``least_chars`` could
-    occur by chance and is ignored.
-    """
-
-    passage_chars: int = 64
-    error_rate: float = 0.1
-    least_chars: int = 24
-    q: int = 8
-
-    def __post_init__(self):
-        if not 0 < self.q <= self.least_chars <= self.passage_chars:
-            raise ValueError(f"not a usable rule: {self}")
-        if (int(self.error_rate * self.passage_chars) + 1) * self.q > self.passage_chars:
-            raise ValueError(f"{self.error_rate} edits per character need a q below {self.q}")
-
-    def edit_budget(self, lengths: np.ndarray) -> np.ndarray:
-        """How many edits passages of these lengths may have."""
-        return np.minimum((self.error_rate * lengths).astype(np.int64), lengths // self.q - 1)
-
-
-class _Normalised(NamedTuple):
-    """Texts as one run of codes, with each code's place in the run of original characters."""
-
-    codes: np.ndarray
-    borders: np.ndarray
-    places: np.ndarray
-    original_borders: np.ndarray
-
+from tillwatch.llm.passages import MatchRule, Normalised, PassageFinder, merged, normalise
+from tillwatch.llm.tables import stored
+from tillwatch.llm.words import letters_and_digits
 
-def _normalise(texts: pa.Array, alphabet: Alphabet) -> _Normalised:
-    codes, borders = alphabet.encode(texts)
-    is_kept = codes != 0
-    is_kept[1:] |= codes[:-1] != 0
-    places = np.flatnonzero(is_kept)
-    return _Normalised(codes[places], np.searchsorted(places, borders), places, borders)
+# The third kind of leak, ``tiny_item``, is reported too, but proves nothing.
+TELLING_KINDS = ("passage", "short_item")
 
+_LEAKS = "array<struct<item_id: long, start: long, end: long, edits: int, kind: string>>"
+# Scripts without spaces between words: Thai and Lao, Burmese, Khmer, and those of China and Japan.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff]")
 
-def _merged(matches: np.ndarray) -> np.ndarray:
-    """Unite the overlapping matches (text, item, start, end, edits) of each text and item."""
-    row, item, start, end, edits = matches[:, np.lexsort(matches[2::-1])]
-    apart = np.cumsum(run_starts(row) | run_starts(item)) * (end.max(initial=0) + 1)
-    reached = np.maximum.accumulate(np.append(-1, apart + end))[:-1]
-    firsts = np.flatnonzero(apart + start > reached)
-    end, edits = np.maximum.reduceat(end, firsts), np.minimum.reduceat(edits, firsts)
-    return np.array([row[firsts], item[firsts], start[firsts], end, edits])
 
-
-class PassageIndex:
-    """The q-grams of a block of benchmark items, and what a passage of each item must share."""
+class ItemIndex:
+    """A block of benchmark items (item_id, text), ready to be searched for."""
 
     def __init__(self, items: pa.Table, rule: MatchRule):
-        self._rule, self._alphabet = rule, letters_and_digits()
-        self._item_ids = items["item_id"].to_pylist()
-        self._codes, borders, _, _ = _normalise(items["text"].combine_chunks(), self._alphabet)
-        sizes = np.diff(borders) - 1
-        is_usable = sizes >= rule.least_chars
-        self._length = np.clip(sizes, rule.least_chars, rule.passage_chars)
-        self._first_start, self._last_start = borders[:-1], borders[:-1] + sizes - self._length
-        self._budget = rule.edit_budget(self._length)
-        self._needed = self._length + 1 - (self._budget + 1) * rule.q
-        self._least_needed = int(self._needed[is_usable].min(initial=rule.passage_chars))
-        # A band is two steps wide and starts at every step, so it can hold any k + 1 diagonals.
-        self._step = int(self._budget[is_usable].max(initial=1))
-
-        self._bits = min(max(int(8 * len(self._codes)).bit_length(), 10), 23)
-        grams = ranges(borders[:-1], is_usable * (sizes - rule.q + 1))
-        slots = self._slots(self._codes)[grams]
-        self._grams = grams[np.argsort(slots, kind="stable")].astype(np.int32)
-        counts = np.bincount(slots, minlength=2**self._bits)
-        self._is_used = counts > 0
-        self._firsts = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-
-    def _slots(self, codes: np.ndarray) -> np.ndarray:
-        """The hash slot of each q-gram. A collision can only add a region to align."""
-        count = max(len(codes) - self._rule.q + 1, 0)
-        hashes = np.zeros(count, np.uint32)
-        for offset in range(self._rule.q):
-            hashes += codes[offset : offset + count]
-            hashes *= _GRAM_FACTOR
-        return hashes >> (32 - self._bits)
+        self._alphabet, self._item_ids = letters_and_digits(), items["item_id"].to_pylist()
+        normalised = normalise(items["text"].combine_chunks(), self._alphabet)
+        self._passages = PassageFinder(normalised, rule)
+        self._short_items, self._kinds = ahocorasick.Automaton(), {}
+        spelled, borders = _spelled(normalised), normalised.borders
+        for item in np.flatnonzero(np.diff(borders) <= rule.least_chars).tolist():
+            if words := spelled[borders[item] : borders[item + 1]].strip():
+                is_telling = len(words.encode()) >= rule.telling_bytes
+                self._kinds[item] = "short_item" if is_telling else "tiny_item"
+                before, after = _word_border(words[0]), _word_border(words[-1])
+                equal_items = self._short_items.get(before + words + after, [])
+                entry = (item, len(words), len(after))
+                self._short_items.add_word(before + words + after, [*equal_items, entry])
+        self._short_items.make_automaton()
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        """Per text, each stretch that matches an item: item_id, start, end and least edits."""
-        text = _normalise(texts, self._alphabet)
-        matches = [np.zeros((5, 0), np.int64)]
-        for regions in self._regions(text):
-            for first in range(0, regions.shape[1], _REGIONS_AT_ONCE):
-                part = regions[:, first : first + _REGIONS_AT_ONCE]
-                matches.append(_merged(self._align(text, *part)))
+        """Per text, each stretch that matches an item: item_id, start, end, edits and kind."""
+        text = normalise(texts, self._alphabet)
+        matches = [self._exact_matches(text), *self._passages.matches(text)]
         found = [[] for _ in range(len(texts))]
-        for row, item, start, end, edits in _merged(np.hstack(matches)).T.tolist():
-            found[row].append((self._item_ids[item], start, end, edits))
+        for row, item, *stretch in merged(np.hstack(matches)).T.tolist():
+            found[row].append((self._item_ids[item], *stretch, self._kinds.get(item, "passage")))
         return found
 
-    def _regions(self, text: _Normalised):
-        """Yield arrays of (text, item, passage start, band) in which enough q-grams are shared."""
-        slots = self._slots(text.codes)
-        positions = np.flatnonzero(self._is_used.take(slots))
-        firsts = self._firsts[slots[positions]]
-        counts = self._firsts[slots[positions] + 1] - firsts
-        cuts = np.flatnonzero(run_starts(np.cumsum(counts) // _HITS_AT_ONCE))
-        for start, end in zip(cuts, [*cuts[1:], len(positions)]):
-            # Stretches overlap by more than a match is long, so none falls between two of them.
-            part = slice(start, end + self._rule.passage_chars + self._step)
-            in_text = np.repeat(positions[part], counts[part])
-            in_items = self._grams[ranges(firsts[part], counts[part])]
-            yield self._crowded_bands(text, *self._clustered(in_text, in_items))
-
-    def _clustered(self, in_text: np.ndarray, in_items: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Drop the hits whose band is too empty for any passage, before passages are told apart."""
-        steps = (in_text - in_items + len(self._codes)) // self._step
-        span = 2 * self._rule.passage_chars
-        is_kept = np.zeros(len(steps), bool)
-        for shift in (0, span // 2):
-            cells = ((in_items + shift) // span * 40_503 + steps) % 2**18 + 1
-            counts = np.bincount(cells, minlength=2**18 + 2)
-            counts[0], counts[-1] = counts[-2], counts[1]
-            fullest = counts[cells] + np.maximum(counts[cells - 1], counts[cells + 1])
-            is_kept |= fullest >= self._least_needed
-        return in_text[is_kept], in_items[is_kept]
-
-    def _crowded_bands(
-        self, text: _Normalised, in_text: np.ndarray, in_items: np.ndarray
-    ) -> np.ndarray:
-        """Slide a window along the item, by single characters, over the hits of each band."""
-        row = np.searchsorted(text.borders, in_text, "right") - 1
-        item = np.searchsorted(self._first_start, in_items, "right") - 1
-        step = (in_text - in_items) // self._step
-        hits = np.hstack([[row, item, step, in_items], [row, item, step - 1, in_items]])
-        row, item, band, gram = hits[:, np.lexsort(hits[::-1])]
-        group = np.cumsum(run_starts(row) | run_starts(item) | run_starts(band))
-        # Passages that start from low to high hold a hit and as many after it as are needed.
-        last = np.arange(len(gram)) + self._needed[item] - 1
-        low = gram.take(last, mode="clip") + self._rule.q - self._length[item]
-        low = np.maximum(low, self._first_start[item])
-        high = np.minimum(gram, self._last_start[item])
-        is_crowded = (np.append(group, 0).take(last, mode="clip") == group) & (low <= high)
-        row, item, band, group, low, high = (
-            each[is_crowded] for each in (row, item, band, group, low, high)
-        )
-        # Both ends rise within a group, so starting after the last range gives each passage once.
-        low = np.where(run_starts(group), low, np.maximum(low, np.roll(high, 1) + 1))
-        passages = high + 1 - low
-        row, item, band = np.repeat([row, item, band], passages, axis=1)
-        return np.array([row, item, ranges(low, passages), band])
-
-    def _align(
-        self,
-        text: _Normalised,
-        row: np.ndarray,
-        item: np.ndarray,
-        passage: np.ndarray,
-        band: np.ndarray,
-    ) -> np.ndarray:
-        """Align each passage within its band, widened by the edit budget, all regions at once.
-
-        A cell holds edits * width + the diagonal that its alignment began on.
-        """
-        width, length = 4 * self._step, self._length[item]
-        cell_type = np.min_scalar_type((self._rule.passage_chars + width) * width).type
-        origin = passage + (band - 1) * self._step
-        places = origin + np.arange(length.max() + width)[:, None]
-        low, high = text.borders[row], text.borders[row + 1] - 1
-        codes = text.codes.take(places, mode="clip").astype(np.int32)
-        window = np.where((places >= low) & (places < high), codes, -1)
-        cells = np.repeat(np.arange(width, dtype=cell_type)[:, None], len(row), axis=1)
-        for done in range(length.max()):
-            wanted = self._codes.take(passage + done, mode="clip").astype(np.int32)
-            moved = cells + cell_type(width) * (window[done : done + width] != wanted)
-            np.minimum(moved[:-1], cells[1:] + width, out=moved[:-1])
-            # Doubling reaches every run of inserted characters that the budget allows.
-            for run in (2**power for power in range(self._step.bit_length())):
-                np.minimum(moved[run:], moved[:-run] + run * width, out=moved[run:])
-            cells = moved if done < length.min() else np.where(done < length, moved, cells)
-        edits, began = np.divmod(cells.min(axis=0), width)
-        first = np.clip(origin + began, low, high - 1)
-        last = np.clip(origin + cells.argmin(axis=0) + length - 1, low, high - 1)
-        start, end = (text.places[place] - text.original_borders[row] for place in (first, last))
-        return np.array([row, item, start, end + 1, edits])[:, edits <= self._budget[item]]
+    def _exact_matches(self, text: Normalised) -> np.ndarray:
+        ends = self._short_items.iter(f" {_spelled(text)}") if self._kinds else ()
+        hits = [(end - 1, *entry) for end, entries in ends for entry in entries]
+        end, item, length, border = np.array(hits, np.int64).reshape(-1, 4).T
+        last = end - border
+        row = text.rows_at(last)
+        stretch = text.offsets(row, last - length + 1), text.offsets(row, last) + 1
+        return np.array([row, item, *stretch, np.zeros_like(row)])
 
 
 def find_leaks(
@@ -222,28 +72,59 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``result``: each stretch of text that matches an item of ``benchmark`` (item_id, text).
 
-    A leak has item_id, start, end and the edits of its best passage; overlapping passages of one
-    item are merged, and leaks are sorted by item and start. Documents are never shuffled. The
-    benchmark goes to them in blocks of about ``block_chars``, one pass per block. Null and empty
-    texts match nothing on either side, and a repeated item counts once.
+    A leak has item_id, start, end, the edits of its best passage, and the ``kind`` that the rule
+    gives its item: ``passage``, ``short_item`` or ``tiny_item``. Overlapping passages of one item
+    are merged, and leaks are sorted by item and start. Texts of any length are read whole. Those
+    that are null or have no letter or digit match nothing on either side, a repeated item counts
+    once, and an empty benchmark leaves every list empty.
+
+    The benchmark goes to the documents in blocks of about ``block_chars``, one pass per block. With
+    a single block no document moves. Further blocks store only their leaks, under a digest of the
+    text, and these are joined back once.
     """
     items = benchmark.select("item_id", text_or_empty("text").alias("text")).distinct()
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
 
     def leaks_of(block: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        return map_slices(text_or_empty(text), PassageIndex(chosen.toArrow(), rule).leaks, _LEAKS)
+        return map_slices(text_or_empty(text), ItemIndex(chosen.toArrow(), rule).leaks, _LEAKS)
+
+    if blocks == 1:
+        return documents.withColumn(result, F.sort_array(leaks_of(0)))
+    digest = F.sha2(text_or_empty(text), 256)
+    key, earlier = spare_name(documents, "leaky_text"), spare_name(documents, "earlier_leaks")
+    per_block = (
+        stored(documents.select(digest.alias(key), F.explode(leaks_of(block)).alias("leak")))
+        for block in range(1, blocks)
+    )
+    per_text = reduce(DataFrame.union, per_block).groupBy(key)
+    known = stored(per_text.agg(F.collect_set("leak").alias(earlier)))
+    leaks = F.concat(leaks_of(0), F.coalesce(earlier, F.array()))
+    joined = documents.join(known, digest == F.col(key), "left")
+    return joined.withColumn(result, F.sort_array(leaks)).drop(key, earlier)
 
-    found = documents.withColumn(result, leaks_of(0))
-    for block in range(1, blocks):
-        found = materialize(found).withColumn(result, F.concat(result, leaks_of(block)))
-    return found.withColumn(result, F.sort_array(result))
+
+def leaks_of_kinds(leaks: str, kinds: Collection[str] = TELLING_KINDS) -> Column:
+    """Those of a text's leaks that count against it."""
+    return F.filter(leaks, lambda leak: leak["kind"].isin(*kinds))
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), text: str = "text"
+    documents: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = MatchRule(),
+    text: str = "text",
+    kinds: Collection[str] = TELLING_KINDS,
 ) -> DataFrame:
-    """Keep the rows in which ``find_leaks`` finds nothing, unchanged."""
+    """Keep, unchanged, the rows in which ``find_leaks`` finds no leak of one of the ``kinds``."""
     leaks = spare_name(documents, "leaks")
     found = find_leaks(documents, benchmark, rule, text, leaks)
-    return found.where(F.size(leaks) == 0).drop(leaks)
+    return found.where(F.size(leaks_of_kinds(leaks, kinds)) == 0).drop(leaks)
+
+
+def _spelled(texts: Normalised) -> str:
+    return texts.codes.tobytes().decode("utf-32-le").replace("\0", " ")
+
+
+def _word_border(char: str) -> str:
+    return "" if _UNSPACED.match(char) else " "

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm import secret_scan
 from tillwatch.llm.bpe import Vocabulary, round_trip
-from tillwatch.llm.decontamination import find_leaks
+from tillwatch.llm.decontamination import find_leaks, leaks_of_kinds
 from tillwatch.llm.html_text import extract_main_text
 from tillwatch.llm.jaccard_join import jaccard_components
 from tillwatch.llm.lexical_search import build_index, search
@@ -70,8 +70,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus(spark, data_dir, "documents")
     return find_leaks(documents, read_corpus(spark, data_dir, "benchmark")).select(
         "doc_id",
-        (F.size("leaks") > 0).alias("contaminated"),
-        F.size(F.array_distinct("leaks.item_id")).cast("long").alias("n_items"),
+        (F.size(leaks_of_kinds("leaks")) > 0).alias("contaminated"),
+        F.size(F.array_distinct(leaks_of_kinds("leaks")["item_id"])).cast("long").alias("n_items"),
         "leaks",
     )
 
