@@ -1,5 +1,10 @@
 """Main text extraction on made-up pages."""
 
+import re
+from html import unescape
+from random import Random
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import by_id, documents
@@ -74,6 +79,72 @@ def test_teasers_marked_as_articles_do_not_hide_the_prose():
     assert main_text(f"<div>{PROSE}</div>{LINKS}<article>Read next</article>") == PROSE
 
 
+def test_tables_code_and_short_sections_of_an_article_stay():
+    page = f"""<article><p>{PROSE}</p><table><tr><td>Mon<td>6:10</table>
+        <div><pre>sail(dawn)</pre></div><div><p>{KEYWORDS}</div><section>The end.</section>"""
+    assert main_text(page).split("\n") == [PROSE, "Mon", "6:10", "sail(dawn)", KEYWORDS, "The end."]
+
+
+@pytest.mark.parametrize(
+    ("title", "comment"),
+    [("<h1>Crossing</h1>", "<p>{}"), ("", "<div><h3>Replies</h3><div><p>{}</div></div>")],
+)
+def test_an_unclassed_comment_after_the_article_goes(title, comment):
+    page = f"<article>{title}<p>{PROSE}</p></article>{comment.format('I agree. ' + PROSE)}"
+    assert main_text(page).removeprefix("Crossing\n") == PROSE
+
+
+def test_a_long_story_outlives_a_whole_teaser_before_it():
+    page = f"<article><h1>Also</h1><p>{PROSE}</article><div>{f'<p>{PROSE}' * 3}</div>"
+    assert main_text(page).split("\n") == ["Also", *[PROSE] * 4]
+
+
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<div class="content-sidebar-wrap">',
+        '<div class="layout-sidebar"><article>',
+        '<article class="post share-enabled">',
+        '<article><section id="social-history">',
+    ],
+)
+def test_a_word_in_a_class_is_outweighed_by_the_prose_inside(opening):
+    page = f"""{opening}<h1>Crossing</h1><p>{PROSE}<p>Yes.<div class="share-this"><p>Tell all</div>
+        <div class="sidebar-left"><p>{PROSE}</div><div class="comment-body"><p>{PROSE}</div>"""
+    assert main_text(page).split("\n") == ["Crossing", PROSE, "Yes."]
+
+
+def test_random_runs_of_blocks_equal_the_two_passes_written_plainly():
+    texts = {"good": PROSE, "near": PROSE[:91], "short": "Yes.", "bad": KEYWORDS, "link": PROSE}
+    random = Random(2)
+
+    def sides(kinds, place):
+        runs = (kinds[:place][::-1], kinds[place + 1 :])
+        return [next((k == "good" for k in run if k in ("good", "bad")), False) for run in runs]
+
+    for _ in range(500):
+        drawn = random.choices(list(texts), k=random.randrange(12))
+        kinds = [kind.replace("link", "bad") for kind in drawn]
+        rises = [any(sides(kinds, n)) or "good" not in kinds for n in range(len(kinds))]
+        kinds = [("good" if up else "bad") if k == "near" else k for k, up in zip(kinds, rises)]
+        kept = [
+            f"{texts[drawn[n]]} {n}"
+            for n, kind in enumerate(kinds)
+            if kind == "good" or (kind == "short" and all(sides(kinds, n)))
+        ]
+        tags = ["a" if kind == "link" else "b" for kind in drawn]
+        page = (f"<p><{t}>{texts[k]} {n}</{t}>" for n, (k, t) in enumerate(zip(drawn, tags)))
+        assert main_text("".join(page)).split() == " ".join(kept).split()
+
+
+def test_the_sample_pages_give_their_articles_even_without_telling_markup(sample_dir):
+    for page in pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist():
+        parts = re.split("<p>|<h1>", re.search("(?s)<article>(.*)</article>", page)[1])
+        lines = (" ".join(unescape(re.sub("<.*?>", "", part)).split()) for part in parts)
+        plain = re.sub(r'(</?)(?:nav|article|footer|div class="ad")>', r"\1div>", page)
+        assert main_text(page) == main_text(plain) == "\n".join(filter(None, lines))
+
+
 @pytest.mark.parametrize("broken", ["<![x[", "</div></p>", "<", "<a href='", "&#99999999999;<!--"])
 def test_broken_markup_is_read_as_far_as_it_goes(broken):
     assert main_text(f"<p>{PROSE}</p>{broken}") == PROSE

@@ -2,24 +2,23 @@
 
 The first pass judges each block by its length, its share of stop words and its share of link text.
 The second lets the blocks that this leaves undecided follow their nearest decided neighbours.
-Markup that names chrome, such as a menu, makes its blocks bad. Markup that names the article is a
-hint: it can speak for blocks within the article, but never against those outside it.
+
+Between the two, markup is weighed against what the first pass found. An element whose name suggests
+chrome is believed unless its blocks say otherwise. And the element around prose is a *story*, in
+which a short paragraph, a table cell or a line of code needs only one good neighbour.
 """
 
-import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
-from html.parser import HTMLParser
-from itertools import count
-from typing import NamedTuple
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillwatch.llm.batches import map_slices
 from tillwatch.llm.columns import text_or_empty
+from tillwatch.llm.html_blocks import HEADINGS, Block, Division, Page, Region, Suspicion, read_page
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -32,35 +31,13 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCK_TAGS = _HEADINGS | frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form header hr legend li main menu nav ol p pre section summary table
-    td th tr ul""".split()
-)
-_CONTAINER_TAGS = frozenset("article div main section td".split())
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_CLOSED_BY_NEXT = frozenset("dd dt li td th tr".split())
-_UNREAD_TAGS = frozenset(
-    """audio button canvas iframe noscript object script select style svg template textarea title
-    video""".split()
-)
-_CHROME_TAGS = frozenset("aside dialog footer menu nav".split())
-# Words in a class, id or role that name page chrome, and that name the article.
-_CHROME_WORDS = re.compile(
-    r"\b(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"
-    r"|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related"
-    r"|replies|share|sidebar|social|sponsor\w*|subscribe|widget)\b"
-)
-_ARTICLE_WORDS = re.compile(r"\b(article|entry|post|story)[ -]?(body|content|text)\b")
-_LAYOUT_CLASS = re.compile(r"\b(has|no|with|tag|category)-\S*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Text directly in these is not marked up as any kind of content.
+_BARE_TAGS = ("body", "div")
+# A marked article is a teaser if a later division has this many times its text.
+_TEASER_FACTOR = 2
 
-Region = Enum("Region", "PAGE MAIN ARTICLE HEADER FORM CHROME UNREAD")
 Label = Enum("Label", "GOOD BAD NEARLY_GOOD SHORT")
-_READ_REGIONS = (Region.PAGE, Region.MAIN, Region.ARTICLE)
-# Of an article's own header only the headings are read. The page's header is chrome.
-_HEADER_OF = {Region.ARTICLE: Region.HEADER, Region.HEADER: Region.HEADER, Region.MAIN: Region.MAIN}
+_PROSE = (Label.GOOD, Label.NEARLY_GOOD)
 
 
 @dataclass(frozen=True)
@@ -72,21 +49,10 @@ class BlockRules:
     some_stop_words: float = 0.08
     many_stop_words: float = 0.15
     most_link_text: float = 0.35
-    most_link_text_in_article: float = 0.8
+    most_link_text_in_story: float = 0.8
     stop_words: frozenset[str] = STOP_WORDS
 
 
-class Block(NamedTuple):
-    """A run of text between block-level tags. ``container`` numbers the division around it."""
-
-    region: Region
-    text: str = ""
-    link_share: float = 0.0
-    stop_word_share: float = 0.0
-    tag: str = ""
-    container: int = 0
-
-
 def extract_main_text(
     pages: DataFrame, html: str = "html", result: str = "text", rules: BlockRules = BlockRules()
 ) -> DataFrame:
@@ -105,178 +71,151 @@ def extract_main_text(
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = _BlockReader(rules.stop_words).read(html)
-    labels = [_first_label(block, rules) for block in blocks]
-    kept, marked = _follow_neighbours(blocks, labels), set(_marked_article(blocks, labels))
-    # An element that directly holds good blocks or the marked title stands for the article. Where
-    # the rules see no prose in a marked region, as in an unknown language, all of it does.
-    has_prose = any(labels[number] is Label.GOOD for number in marked)
-    hinted = {number for number in marked if blocks[number].tag == "h1" or not has_prose}
-    holders = {blocks[number].container for number in kept | hinted}
-    held = [
-        number
-        for number, block in enumerate(blocks)
-        if block.container in holders
-        and (number in marked or (block.container and "©" not in block.text))
-    ]
-    kept |= _kept_within(held, blocks, rules)
-    return "\n".join(blocks[number].text for number in sorted(kept))
-
-
-def _first_label(block: Block, rules: BlockRules, in_article: bool = False) -> Label:
-    most_links = rules.most_link_text_in_article if in_article else rules.most_link_text
-    if block.region not in _READ_REGIONS or block.link_share > most_links:
-        return Label.SHORT if in_article and block.tag in _HEADINGS else Label.BAD
-    if "©" in block.text and not in_article:
+    page = read_page(html, rules.stop_words)
+    labels = [first_label(block, rules) if block.text else None for block in page.blocks]
+    for division in _outermost(_chrome(page, labels)):
+        labels[division.start : division.end] = [None] * len(division.blocks)
+    for number in _after_the_article(page, labels):
+        labels[number] = None
+
+    stories = _stories(page, labels)
+    judged = dict(enumerate(label or Label.BAD for label in labels))
+    if any(map(_totals(_titles(page, labels)), stories)):
+        judged |= {n: Label.BAD for n, label in judged.items() if label is Label.NEARLY_GOOD}
+    for story in stories:
+        judged |= _story_labels(page, story, labels, rules)
+
+    # Chrome has no label. Within a story it does not come between neighbours.
+    blocks = [page.blocks[number] for number, label in judged.items() if label]
+    is_heading = [block.tag in HEADINGS for block in blocks]
+    is_kept = follow_neighbours([label for label in judged.values() if label], is_heading)
+    return "\n".join(block.text for block, stays in zip(blocks, is_kept, strict=True) if stays)
+
+
+def first_label(block: Block, rules: BlockRules) -> Label:
+    """The first pass: what a block looks like on its own."""
+    if block.link_share > rules.most_link_text or _is_page_notice(block):
         return Label.BAD
     if len(block.text) < rules.short_below:
         return Label.SHORT
     if block.stop_word_share >= rules.many_stop_words and len(block.text) >= rules.long_from:
         return Label.GOOD
-    is_prose = in_article or block.stop_word_share >= rules.some_stop_words
-    return Label.NEARLY_GOOD if is_prose else Label.BAD
+    return Label.NEARLY_GOOD if block.stop_word_share >= rules.some_stop_words else Label.BAD
 
 
-def _marked_article(blocks: list[Block], labels: list[Label]) -> list[int]:
-    """The blocks of the narrowest marked region, if it holds the title or some of the prose."""
-    with_prose = {block.region for block, label in zip(blocks, labels) if label is Label.GOOD}
-    for regions in ({Region.ARTICLE}, {Region.ARTICLE, Region.MAIN}):
-        marked = [number for number, block in enumerate(blocks) if block.region in regions]
-        has_title = any(blocks[number].tag == "h1" for number in marked)
-        if marked and (has_title or with_prose & regions or not with_prose):
-            return marked
-    return []
+def follow_neighbours(labels: Sequence[Label], is_heading: Sequence[bool]) -> list[bool]:
+    """The second pass: which blocks are kept, with the edges of the page counting as bad.
 
-
-def _kept_within(article: list[int], blocks: list[Block], rules: BlockRules) -> set[int]:
-    """Inside an article, whose edges count as good, an undecided block needs one good side."""
-    labels = [_first_label(blocks[number], rules, in_article=True) for number in article]
-    sides = _nearest_decided(labels, Label.GOOD)
-    return {number for number, nearest in zip(article, sides) if Label.GOOD in nearest}
-
-
-def _follow_neighbours(blocks: list[Block], labels: list[Label]) -> set[int]:
-    """Nearly good blocks need one good side and short ones two; a heading needs only the next."""
+    Nearly good blocks need one good side, or a page without any. Short ones then need two, but a
+    heading only the next.
+    """
     if Label.GOOD not in labels:
         labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
     labels = [
         (Label.GOOD if Label.GOOD in sides else Label.BAD) if label is Label.NEARLY_GOOD else label
-        for label, sides in zip(labels, _nearest_decided(labels, Label.BAD))
+        for label, sides in zip(labels, _nearest_decided(labels), strict=True)
+    ]
+    return [
+        after is Label.GOOD and (before is Label.GOOD or leads)
+        for (before, after), leads in zip(_nearest_decided(labels), is_heading, strict=True)
     ]
-    return {
-        number
-        for number, (before, after) in enumerate(_nearest_decided(labels, Label.BAD))
-        if after is Label.GOOD and (before is Label.GOOD or blocks[number].tag in _HEADINGS)
-    }
 
 
-def _nearest_decided(labels: list[Label], edge: Label) -> Iterator[tuple[Label, Label]]:
+def _nearest_decided(labels: Sequence[Label]) -> Iterator[tuple[Label, Label]]:
     """The nearest decided label on each side of each block; a decided block is its own nearest."""
 
     def sweep(ordered: Iterable[Label]) -> list[Label]:
-        last = edge
+        last = Label.BAD
         return [last := label if label in (Label.GOOD, Label.BAD) else last for label in ordered]
 
     return zip(sweep(labels), reversed(sweep(reversed(labels))))
 
 
-class _Element(NamedTuple):
-    tag: str
-    block_tag: str
-    region: Region
-    container: int
-
-
-class _BlockReader(HTMLParser):
-    """Cuts a page into blocks, closing the elements that the page leaves open."""
-
-    def __init__(self, stop_words: frozenset[str]):
-        super().__init__()
-        self._stop_words, self._containers = stop_words, count(1)
-        self._stack, self._open = [_Element("", "", Region.PAGE, 0)], Counter()
-        self._holder = self._stack[0]
-        self._blocks, self._pieces, self._link_chars, self._after_break = [], [], 0, False
-
-    def read(self, html: str) -> list[Block]:
-        # The standard parser may refuse marked sections and endless character numbers, which
-        # browsers read as comments and as the replacement character.
-        self.feed(re.sub(r"&#[0-9]{99,}", "&#0", html.replace("<![", "<!?[")))
-        self.close()
-        self._end_block()
-        return self._blocks
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        around = self._stack[-1].block_tag
-        if tag in _BLOCK_TAGS:
-            self._end_block()
-            if around == "p" or (around == tag and tag in _CLOSED_BY_NEXT):
-                self.handle_endtag(around)
-        elif tag == "br":
-            if self._after_break:
-                self._end_block()
-            self._pieces.append(" ")
-            self._after_break = True
-        elif tag == "a":
-            self.handle_endtag(tag)
-        if tag not in _VOID_TAGS:
-            parent = self._stack[-1]
-            block_tag = tag if tag in _BLOCK_TAGS else parent.block_tag
-            container = next(self._containers) if tag in _CONTAINER_TAGS else parent.container
-            region = _region(tag, dict(attrs), parent.region)
-            self._stack.append(_Element(tag, block_tag, region, container))
-            self._open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
-            self._end_block()
-        still_open = self._open[tag] - 1
-        while 0 <= still_open < self._open[tag]:
-            if self._stack[-1].tag in _BLOCK_TAGS:
-                self._end_block()
-            self._open[self._stack.pop().tag] -= 1
-
-    def handle_data(self, data: str) -> None:
-        element = self._stack[-1]
-        if element.region in _READ_REGIONS:
-            self._pieces.append(data)
-            self._holder = element
-            self._link_chars += len("".join(data.split())) if self._open["a"] else 0
-            self._after_break &= data.isspace()
-        elif element.region is not Region.UNREAD and not self._pieces and not data.isspace():
-            self._blocks.append(Block(element.region))
-
-    def _end_block(self) -> None:
-        if words := "".join(self._pieces).split():
-            stop_words = sum(word.lower().strip(".,;:!?") in self._stop_words for word in words)
-            block = Block(
-                region=self._holder.region,
-                text=" ".join(words),
-                link_share=self._link_chars / sum(map(len, words)),
-                stop_word_share=stop_words / len(words),
-                tag=self._holder.block_tag,
-                container=self._holder.container,
-            )
-            self._blocks.append(block)
-        self._pieces, self._link_chars, self._after_break = [], 0, False
-
-
-def _region(tag: str, attributes: dict[str, str | None], outer: Region) -> Region:
-    """The region that an element opens inside ``outer``."""
-    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-    if outer is Region.UNREAD or tag in _UNREAD_TAGS or is_hidden:
-        return Region.UNREAD
-    if tag == "main" or attributes.get("role") == "main":
-        return Region.ARTICLE if tag == "article" or outer is Region.ARTICLE else Region.MAIN
-    names = ""
-    if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        names = _LAYOUT_CLASS.sub("", names.lower().replace("_", "-"))
-    if outer is Region.CHROME or tag in _CHROME_TAGS or _CHROME_WORDS.search(names):
-        return Region.CHROME
-    if tag == "article" or _ARTICLE_WORDS.search(names):
-        return Region.ARTICLE
-    if tag == "header" or "header" in names:
-        return _HEADER_OF.get(outer, Region.CHROME)
-    if outer is Region.HEADER and tag in _HEADINGS:
-        return Region.ARTICLE
-    return Region.FORM if tag == "form" else outer
+def _chrome(page: Page, labels: list[Label | None]) -> Iterator[Division]:
+    """The suspected divisions but those with prose; a strong suspicion also takes the title."""
+    prose, titles = _totals(label in _PROSE for label in labels), _totals(_titles(page, labels))
+    for division in page.divisions:
+        is_slight = division.suspicion is Suspicion.SLIGHT
+        is_cleared = prose(division) and (is_slight or titles(division))
+        if division.suspicion is not Suspicion.NONE and not is_cleared:
+            yield division
+
+
+def _after_the_article(page: Page, labels: list[Label | None]) -> Iterator[int]:
+    """The blocks that follow a marked article with prose, which is where readers have their say.
+
+    Further articles stay, and so does a division that is far longer. After an article without a
+    title, which may be only part of the text, so does what goes on in the division around it.
+    """
+    good, titles = _totals(each is Label.GOOD for each in labels), _totals(_titles(page, labels))
+    length = _totals(len(block.text) for block in page.blocks)
+    article = next((d for d in page.divisions if d.region is Region.ARTICLE and good(d)), None)
+    for number in range(article.end, len(labels)) if article else ():
+        around = page.blocks[number].container
+        if around.start < article.end:
+            stays = not titles(article)
+        else:
+            stays = titles(around) or length(around) > _TEASER_FACTOR * length(article)
+        if not stays and around.region is not Region.ARTICLE:
+            yield number
+
+
+def _stories(page: Page, labels: list[Label | None]) -> list[Division]:
+    """The marked regions that have prose or the title, and the divisions that hold them directly.
+
+    Where the rules see no prose at all, as in an unknown language, the markup alone decides.
+    """
+    whole, is_title = page.divisions[0], _titles(page, labels)
+    good, titles = _totals(label is Label.GOOD for label in labels), _totals(is_title)
+    prose = _totals(label in _PROSE for label in labels)
+    found = [block.container for block, label in zip(page.blocks, labels) if label is Label.GOOD]
+    for number in (number for number, heads in enumerate(is_title) if heads):
+        holder = page.blocks[number].container
+        below_title = Division(number, end=whole.end) if holder is whole else holder
+        if prose(below_title) or not good(whole):
+            found.append(below_title)
+    for region in (Region.ARTICLE, Region.MAIN):
+        marked = [division for division in page.divisions if division.region is region]
+        telling = [division for division in marked if good(division) or titles(division)]
+        if chosen := telling or ([] if good(whole) else marked):
+            found += chosen
+            break
+    return _outermost(division for division in found if division is not whole)
+
+
+def _story_labels(
+    page: Page, story: Division, labels: list[Label | None], rules: BlockRules
+) -> dict[int, Label | None]:
+    """Content that is no list of links is at least nearly good, and good at the story's edges."""
+    judged = {number: labels[number] for number in story.blocks}
+    has_prose = Label.GOOD in judged.values()
+    for number in (number for number, label in judged.items() if label not in (None, Label.GOOD)):
+        block = page.blocks[number]
+        is_content = block.tag not in _BARE_TAGS or block.container is story or not has_prose
+        is_links = block.link_share > rules.most_link_text_in_story and block.tag not in HEADINGS
+        if is_content and not is_links and not _is_page_notice(block):
+            judged[number] = Label.NEARLY_GOOD
+    not_short = [number for number, label in judged.items() if label not in (None, Label.SHORT)]
+    edges = (n for n in not_short[:1] + not_short[-1:] if judged[n] is Label.NEARLY_GOOD)
+    return judged | dict.fromkeys(edges, Label.GOOD)
+
+
+def _is_page_notice(block: Block) -> bool:
+    return "©" in block.text and block.container.region is Region.PAGE
+
+
+def _titles(page: Page, labels: list[Label | None]) -> list[bool]:
+    return [bool(label) and block.tag == "h1" for block, label in zip(page.blocks, labels)]
+
+
+def _totals(per_block: Iterable[int]) -> Callable[[Division], int]:
+    sums = list(accumulate(per_block, initial=0))
+    return lambda division: sums[division.end] - sums[division.start]
+
+
+def _outermost(divisions: Iterable[Division]) -> list[Division]:
+    kept: list[Division] = []
+    for division in sorted(divisions, key=lambda each: (each.start, -each.end)):
+        if not kept or division.start >= kept[-1].end:
+            kept.append(division)
+    return kept
