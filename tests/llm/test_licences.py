@@ -1,7 +1,9 @@
 """Licence scans on made-up file headers, which quote the telling clauses of public licences."""
 
+from random import Random
+
 from tests.llm.support import ODD_TEXTS, by_id, documents, runs_python
-from tillwatch.llm.licences import RULES, SENTENCES, scan_licences
+from tillwatch.llm.licences import NEUTRAL_SENTENCES, RULES, SENTENCES, scan_licences
 
 GRANT = """ * Redistribution and use in source and binary forms, with or without
  * modification, are permitted provided that the following conditions are met:
@@ -36,6 +38,16 @@ CASES = {
         "restricted",
     ),
     "This is not licensed under the MIT License. It is CC0.": (["CC0-1.0"], "public_domain"),
+    "All rights reserved. Do not copy. We do not use the MIT License.": (
+        ["All-Rights-Reserved"],
+        "proprietary",
+    ),
+    "version 2 of the GNU General Public License. All rights reserved.": (["GPL-2.0"], "copyleft"),
+    MIT_GRANT + HOLDER + MIT_NOTICE: (["MIT"], "permissive"),
+    "not licensed under the MIT License but under the GPL version 3": (["GPL-3.0"], "copyleft"),
+    "It isn't released under the MIT License or the GPLv2.": ([], "unknown"),
+    "The MIT License is short. Many firms like the Apache License 2.0.": ([], "unknown"),
+    "SPDX-License-Identifier: Unlicense": (["Unlicense"], "public_domain"),
     "Er kam mit. She lost a driving licence.": ([], "unknown"),
     "Filler words. " * 50_000 + "Licensed under the Apache License, Version 2.0.": (
         ["Apache-2.0"],
@@ -53,6 +65,45 @@ def test_rules_recognise_licences_by_the_order_of_their_sentences(spark):
     assert not runs_python(scanned)
 
 
+def test_random_runs_of_sentences_equal_a_plain_matcher(spark):
+    texts = {
+        **{"bsd_grant": GRANT, "bsd_source": SOURCE, "bsd_binary": BINARY, "as_is": AS_IS},
+        **{"bsd_endorsement": ENDORSEMENT, "mit_grant": MIT_GRANT, "mit_notice": MIT_NOTICE},
+        **{"copyright": "Copyright 2020 Nobody.", "reserved": "All rights reserved."},
+        **{"unknown": "Read the licence.", "names_GPL-3.0": "Licensed under the GPLv3."},
+    }
+    random = Random(3)
+
+    def run_of_sentences():
+        rules = random.choices(RULES[1:5], k=random.randrange(3))
+        names = [name for rule in rules for name in rule.sentences if random.random() < 0.9]
+        for extra in random.choices([*texts, *["copyright"] * 9], k=random.randrange(9)):
+            names.insert(random.randint(0, len(names)), extra)
+        return names
+
+    def end_of_match(names, at, wanted):
+        for number, name in enumerate(wanted):
+            for _ in range(3 if number else 0):
+                at += at < len(names) and names[at] in NEUTRAL_SENTENCES
+            if names[at : at + 1] != [name]:
+                return None
+            at += 1
+        return at
+
+    def licences(names):
+        found = []
+        for rule in RULES:
+            for start in range(len(names) * (rule.category != "proprietary" or not found)):
+                if end := end_of_match(names, start, rule.sentences):
+                    names[start:end] = [None] * (end - start)
+                    found.append(rule.licence)
+        return list(dict.fromkeys(found))
+
+    runs = [run_of_sentences() for _ in range(400)]
+    scanned = scan_licences(documents(spark, ("\n\n".join(map(texts.get, run)) for run in runs)))
+    assert by_id(scanned, "licence_sentences", "licences") == [(r, licences(r[:])) for r in runs]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert scan_licences(documents(spark, [])).collect() == []
 

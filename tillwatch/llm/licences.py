@@ -35,6 +35,7 @@ _NORMAL_FORMS = (
     (r"(?:lesser|library) general public license", "lgpl"),
     (r"affero general public license", "agpl"),
     (r"general public license", "gpl"),
+    (r"(\d(?:\.\d)?) +(?:or (?:any )?later )?of the ([al]?gpl|apache license)", "$2 $1"),
     (r"as published by the free software foundation(?: either)?", ""),
     (r"creative commons attribution", "cc by"),
     (r"non ?commercial", "nc"),
@@ -67,6 +68,7 @@ _NAMES = {
     "MIT": ("permissive", r"mit licensed?|license (?:identifier )?mit|licensed under mit"),
     "ISC": ("permissive", r"isc licensed?|license (?:identifier )?isc|licensed under isc"),
     "BSL-1.0": ("permissive", r"boost software license 1|bsl 1"),
+    "Unlicense": ("public_domain", r"unlicense"),
     "CC0-1.0": ("public_domain", r"cc0|creative commons zero"),
     **{
         f"CC-{terms}-{version}.0": (
@@ -78,9 +80,21 @@ _NAMES = {
     },
 }
 
+_ANY_NAME = f"(?:{'|'.join(words for _, words in _NAMES.values())})"
+
+# A name states a licence only in a sentence that grants something, or that is no more than a title.
+_GRANTING = (
+    r"\b(?:under|subject to|governed by|covered by|pursuant to|terms of|compliance with|licensed)\b"
+    rf"|\blicense identifier|\b(?:license|is|are) (?:the )?{_ANY_NAME}"
+    rf"|^ ?(?:the )?{_ANY_NAME}(?! (?:\w+ )?(?:is|was|has|does|can|allows|permits|requires)\b)"
+)
+
 # The telling words of each known sentence, as they read once normalised.
 SENTENCES = {
-    "denial": r"(?:not|no longer|never) (?:\w+ )?(?:licensed|released|available) under .*",
+    "denial": (
+        r"(?:not|no longer|never|neither|cannot|\w+n t|unlike|instead of|rather than)"
+        rf" (?:(?!but )\w+ ){{0,6}}?{_ANY_NAME}(?: n?or (?:under )?(?:the )?{_ANY_NAME})*+"
+    ),
     "copyright": r"copyright (?:c )?\d{4}",
     "reserved": r"all rights reserved",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
@@ -97,6 +111,9 @@ SENTENCES = {
     **{f"names_{licence}": words for licence, (_, words) in _NAMES.items()},
 }
 
+# Up to three of these may stand between two sentences of a rule.
+NEUTRAL_SENTENCES = ("copyright", "reserved", "mention", "unknown")
+
 _BSD_CORE = ("bsd_grant", "bsd_source", "bsd_binary")
 RULES = (
     Rule("BSD-4-Clause", "permissive", (*_BSD_CORE, "bsd_advertising", "bsd_endorsement")),
@@ -116,9 +133,11 @@ def scan_licences(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add ``licences``, their strictest ``licence_category`` and the ``licence_sentences`` found.
 
     Licences are listed once each, in the order of ``RULES``. Reserved rights count only where
-    nothing is granted. A legal sentence that is not known gets the identifier ``unknown``, and a
-    text with legal sentences but no licence gets that category. Any other text, null and empty
-    ones included, has the category ``none`` and empty lists. Rows are independent of each other.
+    nothing is granted. A licence that is denied or merely talked about gets the identifier
+    ``denial`` or ``mention``. A legal sentence that is not known gets ``unknown``, and a text with
+    legal sentences but no licence gets that category. Any other text, null and empty ones included,
+    has the category ``none`` and empty lists. Texts of any length are read whole, rows are
+    independent of each other, and an empty table stays empty.
     """
 
     def verdict(identifiers: Column, rules: Column) -> Column:
@@ -146,17 +165,26 @@ def sentence_identifiers(text: Column) -> Column:
         tests = (F.when(words.rlike(f"^(?:{known})$"), name) for name, known in SENTENCES.items())
         return F.coalesce(*tests)
 
-    def identify(sentence: Column) -> Column:
+    def normalised(sentence: Column) -> Column:
         for pattern, replacement in _NORMAL_FORMS:
             sentence = F.regexp_replace(sentence, pattern, replacement)
-        return let(
-            F.transform(F.regexp_extract_all(sentence, any_known, 0), identifier),
-            lambda known: F.when(F.size(known) > 0, known).otherwise(F.lit(["unknown"])),
-        )
+        return sentence
+
+    def as_mention(name: Column) -> Column:
+        return F.when(name.startswith("names_"), "mention").otherwise(name)
+
+    def identify(sentence: Column) -> Column:
+        def weighed(known: Column) -> Column:
+            stated = F.when(F.size(known) == 0, F.lit(["unknown"]))
+            return stated.when(sentence.rlike(_GRANTING), known).otherwise(
+                F.transform(known, as_mention)
+            )
+
+        return let(F.transform(F.regexp_extract_all(sentence, any_known, 0), identifier), weighed)
 
     legal_text = F.filter(F.array(F.lower(text)), _is_legal)
     sentences = F.flatten(F.transform(legal_text, lambda whole: F.split(whole, _SENTENCE_BREAK)))
-    return F.flatten(F.transform(F.filter(sentences, _is_legal), identify))
+    return F.flatten(F.transform(F.transform(F.filter(sentences, _is_legal), normalised), identify))
 
 
 def _is_legal(lowered: Column) -> Column:
@@ -169,8 +197,9 @@ def _is_legal(lowered: Column) -> Column:
 
 
 def _matching_rules(identifiers: Column) -> Column:
+    gap = f">(?:<(?:{'|'.join(NEUTRAL_SENTENCES)})>){{0,3}}<"
     rules = literal_array(
-        [rule._asdict() | {"sentences": f"<{'><'.join(rule.sentences)}>"} for rule in RULES],
+        [rule._asdict() | {"sentences": f"<{gap.join(rule.sentences)}>"} for rule in RULES],
         "struct<licence: string, category: string, sentences: string>",
     )
 
@@ -180,8 +209,8 @@ def _matching_rules(identifiers: Column) -> Column:
     def apply(so_far: Column, rule: Column) -> Column:
         rest, matched = so_far["rest"], so_far["matched"]
         is_overruled = (rule["category"] == "proprietary") & (F.size(matched) > 0)
-        used = state(F.replace(rest, rule["sentences"], F.lit("|")), F.array_append(matched, rule))
-        return F.when(rest.contains(rule["sentences"]) & ~is_overruled, used).otherwise(so_far)
+        used = state(F.regexp_replace(rest, rule["sentences"], "|"), F.array_append(matched, rule))
+        return F.when(F.rlike(rest, rule["sentences"]) & ~is_overruled, used).otherwise(so_far)
 
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     return F.aggregate(rules, state(sequence, F.slice(rules, 1, 0)), apply)["matched"]
