@@ -1,6 +1,7 @@
 """Quotation linking. All messages are made up for the test."""
 
 import textwrap
+from collections import Counter
 from random import Random
 from unittest import mock
 
@@ -31,7 +32,7 @@ def test_random_threads_are_rebuilt_from_rewrapped_nested_quotes(spark, many_par
         replies = (reply for reply in range(size) if parents[reply] == turn)
         return [(turn, depth), *(step for reply in replies for step in walk(reply, depth + 1))]
 
-    with mock.patch.object(quotations, "_TURNS_PER_WINDOW", 16):
+    with mock.patch.object(quotations, "_MESSAGES_PER_WINDOW", 16):
         mails = [(1, turn, "user", mail(turn)) for turn in range(size)]
         linked = link_replies(table(spark, MESSAGES, mails))
     rows = linked.collect()
@@ -72,7 +73,7 @@ def test_odd_messages_are_formatted_as_chats(spark):
             "<|assistant|>\nNo.\nAs I wrote:\nyes.<|end|>",
         ),
         (1, 1, [None], "<|unknown|>\nGood.<|end|>"),
-        (2, 0, [0], "<|user|>\n<|end|>"),
+        (2, 0, [0], "<|user|>\n> Is it late?\n> Not from here.<|end|>"),
         (3, 0, [0], "<|user|>\n<|end|>"),
         (4, 0, [0], "<|user|>\nHello.<|end|>"),
         (4, 0, [1, 2], "<|user|>\nHello.<|end|>\n<|assistant|>\nHi.<|end|>"),
@@ -85,7 +86,7 @@ def test_messages_of_one_turn_all_stay_and_an_empty_table_stays_empty(spark):
     assert format_chats(link_replies(tied.limit(0))).collect() == []
 
 
-def test_repeated_rows_and_self_quotes_change_no_link_across_windows(spark, many_partitions):
+def test_repeated_rows_and_self_quotes_change_no_link(spark, many_partitions):
     rows = [
         *[(1, -9000, "user", "First. Second.")] * 40,
         *[(1, 0, "user", "> First.\n> Third.\nThird.")] * 40,
@@ -96,8 +97,43 @@ def test_repeated_rows_and_self_quotes_change_no_link_across_windows(spark, many
     linked = link_replies(table(spark, MESSAGES, rows).selectExpr("*", "1 AS row", "2 AS id"))
     assert rows_of(linked, "conv_id", "position", "depth", "text") == [
         (1, 0, 0, "First. Second."),
-        (1, 1, 1, "Third."),
-        (1, 2, 2, "Fifth."),
-        (1, 3, 1, "Fourth."),
-        (2, 0, 0, "Elsewhere."),
+        (1, 1, 1, "> Third.\nThird."),
+        (1, 2, 2, "> unknown\nFifth."),
+        (1, 3, 1, "> unknown\nFourth."),
+        (2, 0, 0, "> Third.\nElsewhere."),
     ]
+
+
+def test_only_quotes_that_were_found_are_removed(spark):
+    whole = ["Fix this:\n>>> print(1)\n1", "Kant wrote:\n> Dare to\n> know.\nWhy?", "So\n>>> ..."]
+    mixed = "Ann wrote:\n\n> Fix this\n>\n> Why?\nBecause.\nHume wrote:\n> Be a man."
+    rows = [(1, turn, "user", text) for turn, text in enumerate([*whole, mixed])]
+    linked = link_replies(table(spark, MESSAGES, rows))
+    texts = [text for _, text in rows_of(linked, "turn", "text")]
+    assert texts == [*whole, "Because.\nHume wrote:\n> Be a man."]
+
+
+def test_links_equal_a_search_through_all_earlier_messages(spark, many_partitions):
+    random, sentences = Random(5), [f"{'a' * size}." for size in range(1, 40)]
+
+    def message(conv_id):
+        lines = {(random.randrange(3), random.choice(sentences)) for _ in range(5)}
+        text = "\n".join("> " * level + sentence for level, sentence in lines)
+        return conv_id, random.choice([None, 3, 3, random.randrange(99)]), "user", text
+
+    mails = {row[3]: row for row in map(message, [1] * 900 + [2] * 30)}
+    with mock.patch.object(quotations, "_MESSAGES_PER_WINDOW", 50):
+        frame = table(spark, MESSAGES, mails.values())
+        found = dict(rows_of(link_replies(frame), "message_id", "parent_id"))
+    authors, expected = {}, {}
+    in_order = rows_of(quotations._identified(frame), "conv_id", "order", "id", "text")
+    for conv_id, order, message_id, text in in_order:
+        lines = [(line.count(">"), line.lstrip("> ")) for line in text.split("\n")]
+        votes = Counter()
+        for level, sentence in lines:
+            if level and (conv_id, sentence) in authors:
+                votes[level, authors[conv_id, sentence]] += len(sentence) - 1
+        ranked = [(-level, chars, *author) for (level, author), chars in votes.items()]
+        expected[message_id] = max(ranked)[-1] if ranked else None
+        authors |= {(conv_id, said): (order, message_id) for level, said in lines if not level}
+    assert found == expected

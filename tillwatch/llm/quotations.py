@@ -5,18 +5,20 @@ message replies to. Threads are then put in reply order. Only built-in operation
 step needs a whole conversation, thread or set of copies in one task.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.columns import let, text_or_empty
 from tillwatch.llm.tables import id_list, stored
+from tillwatch.operators.as_of import as_of_join
 
 _QUOTE_MARKS = r"^(?:[ \t]*+>)++"
 # How mail programs introduce a quote in English, German, French and Spanish.
 _ATTRIBUTION = r"(?iu)\b(?:wrote|writes|schrieb\b.{0,120}|a écrit|escribió) ?:\s*$"
 # The end of a sentence or a blank line. One class comes first, as that is all most characters meet.
 _SENTENCE_BREAK = r"[.!?\n](?:(?<!\n)\s|(?<=\n)[\s>]*\n)"
-_TURNS_PER_WINDOW = 4096
+_LAST_LINE_OF_PASSAGE = r"[.!?]\s*+$|^[\s>]*+$"
+_MESSAGES_PER_WINDOW = 4096
 _AFTER_ALL_TURNS = 2**63 - 1
 
 
@@ -29,10 +31,12 @@ def link_replies(messages: DataFrame) -> DataFrame:
     nothing known starts a thread, whose ``thread_id`` is its ``message_id``. ``position`` counts
     from 0: a message, then each reply to it in turn order, followed by its own replies.
 
-    ``text`` loses quotes and their attribution lines; null becomes empty. Messages with the same
-    turn are ordered by ``message_id``, and those without a turn come last. Null conversation ids
-    form one conversation. Conversations and sentences are told apart by 64-bit hashes. Other
-    columns are ignored.
+    ``text`` loses the quoted lines whose sentences were all found, and their attribution lines. Any
+    other line stays, such as a quote from outside or a ``>>>`` prompt. A null text becomes empty,
+    and one of any length is read whole. Turns only give the order: they may have gaps, equal ones
+    go by ``message_id``, and null comes last. Null conversation ids form one conversation.
+    Conversations and sentences are told apart by 64-bit hashes. Other columns are ignored, and an
+    empty table stays empty.
     """
     parsed = stored(_parse(messages))
     # Repeats are found on the keys alone, so that texts and sentences stay where they are.
@@ -41,13 +45,20 @@ def link_replies(messages: DataFrame) -> DataFrame:
             F.min("row").alias("row"), F.count("*").alias("copies")
         )
     )
-    spans = firsts.groupBy("scope").agg((F.min(_window()) < F.max(_window())).alias("is_long"))
-    long_scopes = id_list(spans.where("is_long").select("scope"))
+    sizes = firsts.groupBy("scope").count()
+    long_scopes = id_list(sizes.where(F.col("count") > _MESSAGES_PER_WINDOW).select("scope"))
+    if long_scopes.isEmpty():
+        long_scopes = None
     parents = _parents(_without_repeats(parsed, firsts), long_scopes)
-    links = stored(firsts.drop("copies").join(parents, ["id", "scope"], "left"))
+    sourced = stored(firsts.drop("copies").join(parents, ["id", "scope"], "left"))
+    links = sourced.drop("unlinked")
     ordered = links.join(_reply_order(links, long_scopes), ["id", "scope"])
     places = id_list(ordered.drop("scope", "order"))
     placed = parsed.select("row", "conv_id", "turn", "role", "text").join(places, "row")
+    strays = sourced.where(F.size("unlinked") > 0).select("id", "scope", "row", "unlinked")
+    if not strays.isEmpty():
+        restored = placed.join(_with_unlinked_quotes(messages, strays), "row", "left")
+        placed = restored.withColumn("text", F.coalesce("restored", "text"))
     return placed.select(
         "conv_id",
         "turn",
@@ -82,51 +93,101 @@ def format_chats(linked: DataFrame, messages_per_part: int = 64) -> DataFrame:
     )
 
 
-def _parse(messages: DataFrame) -> DataFrame:
-    """Each numbered ``row`` with its own ``text`` and the sentences of every level.
-
-    ``scope`` stands for the conversation, in which messages sort by ``order`` and ``id``.
-    """
+def _identified(messages: DataFrame) -> DataFrame:
+    """``scope`` stands for the conversation, in which messages sort by ``order`` and ``id``."""
     text = text_or_empty("text")
-    parsed = messages.select(
+    return messages.select(
         "conv_id",
         "turn",
         "role",
         F.xxhash64("conv_id").alias("scope"),
         F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS)).alias("order"),
         F.xxhash64(F.to_json(F.struct("conv_id", "turn", "role")), text).alias("id"),
-        _lines(text).alias("lines"),
+        text.alias("text"),
     )
-    own_lines = F.filter("lines", lambda line: line["level"] == 0)["body"]
+
+
+def _parse(messages: DataFrame) -> DataFrame:
+    """Each numbered ``row`` with the sentences of every level, and its ``text`` without quotes."""
+    own_text = _joined(F.filter("lines", lambda line: (line["level"] == 0) & ~line["introduces"]))
+    has_quotes = F.exists("sentences", lambda sentence: sentence["level"] > 0)
     levels = F.array_distinct("lines.level")
-    return parsed.withColumns(
-        {
-            "row": F.monotonically_increasing_id(),
-            "text": F.btrim(F.array_join(own_lines, "\n"), F.lit(" \t\n")),
-            "sentences": F.flatten(F.transform(levels, lambda n: _sentences(F.col("lines"), n))),
-        }
-    ).drop("lines")
+    per_level = F.transform(levels, lambda level: _sentences(F.col("lines"), level))
+    return (
+        _identified(messages)
+        .withColumns({"row": F.monotonically_increasing_id(), "lines": _lines(F.col("text"))})
+        .withColumn("sentences", F.flatten(per_level))
+        .withColumn("text", F.when(has_quotes, own_text).otherwise(_joined(F.col("lines"))))
+        .drop("lines")
+    )
+
+
+def _with_unlinked_quotes(messages: DataFrame, strays: DataFrame) -> DataFrame:
+    """The ``restored`` text of each ``row`` that quotes sentences which nobody wrote before.
+
+    Lines are kept or removed in *passages*: runs of one level that end with a sentence. One without
+    any sentence, such as an attribution, goes only if the nearest quote does.
+    """
+
+    def passages(lines: Column) -> Column:
+        def is_last(number: Column) -> Column:
+            line, following = lines[number - 1], F.get(lines, number)
+            goes_on = line["level"].eqNullSafe(following["level"]) & ~following["introduces"]
+            return ~goes_on | line["introduces"] | line["body"].rlike(_LAST_LINE_OF_PASSAGE)
+
+        def cut(ends: Column, end: Column, number: Column) -> Column:
+            start = F.coalesce(F.get(ends, number - 1), F.lit(0))
+            return F.slice(lines, start + 1, end - start)
+
+        ends = F.filter(F.sequence(F.lit(1), F.size(lines)), is_last)
+        return let(ends, lambda known: F.transform(known, lambda end, n: cut(known, end, n)))
+
+    def judged(lines: Column) -> Column:
+        level = lines[0]["level"]
+        goes = let(
+            _sentences(lines, level)["sentence"],
+            lambda found: F.when(F.size(found) > 0, ~F.arrays_overlap(found, "unlinked")),
+        )
+        is_own = (level == 0) & ~lines[0]["introduces"]
+        return F.struct(lines.alias("lines"), is_own.alias("is_own"), goes.alias("goes"))
+
+    def kept(all_judged: Column) -> Column:
+        def stays(passage: Column, number: Column) -> Column:
+            near = (F.get(all_judged, number + step) for step in (0, 1, 2, 3, -1))
+            verdicts = (F.when(~each["is_own"], each["goes"]) for each in near)
+            return passage["is_own"] | ~F.coalesce(*verdicts, F.lit(False))
+
+        return _joined(F.flatten(F.filter(all_judged, stays)["lines"]))
+
+    restored = let(F.transform(let(_lines(F.col("text")), passages), judged), kept)
+    raw = _identified(messages).join(strays, ["id", "scope"]).dropDuplicates(["row"])
+    return stored(raw.select("row", restored.alias("restored")))
+
+
+def _joined(lines: Column) -> Column:
+    return F.btrim(F.array_join(lines["body"], "\n"), F.lit(" \t\n"))
 
 
 def _lines(text: Column) -> Column:
-    """The ``level`` and ``body`` of each line, without the lines that only introduce a quote."""
+    """The ``level`` and ``body`` of each line, and whether it only ``introduces`` a quote."""
 
     def parse(line: Column) -> Column:
         marks = F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", "")
         return F.struct(F.length(marks).alias("level"), line.alias("body"))
 
-    def without_attributions(lines: Column) -> Column:
-        def is_content(line: Column, number: Column) -> Column:
+    def with_attributions(lines: Column) -> Column:
+        def marked(line: Column, number: Column) -> Column:
             following = F.get(lines, number + 1)
             is_blank = F.ltrim(following["body"], F.lit(" \t>")) == ""
             quoted = F.when(is_blank, F.get(lines, number + 2)).otherwise(following)
             goes_deeper = F.coalesce(quoted["level"] > line["level"], F.lit(False))
-            return ~(line["body"].contains(":") & goes_deeper & line["body"].rlike(_ATTRIBUTION))
+            introduces = line["body"].contains(":") & goes_deeper & line["body"].rlike(_ATTRIBUTION)
+            return line.withField("introduces", introduces)
 
-        return F.filter(lines, is_content)
+        return F.transform(lines, marked)
 
     lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
-    return let(F.transform(lines, parse), without_attributions)
+    return let(F.transform(lines, parse), with_attributions)
 
 
 def _sentences(lines: Column, level: Column) -> Column:
@@ -143,8 +204,10 @@ def _sentences(lines: Column, level: Column) -> Column:
             F.length(sentence).alias("chars"),
         )
 
-    bodies = F.transform(lines, lambda x: F.when(x["level"] == level, x["body"]).otherwise(""))
-    raw = F.split(F.lower(F.array_join(bodies, "\n")), _SENTENCE_BREAK)
+    def said(line: Column) -> Column:
+        return F.when((line["level"] == level) & ~line["introduces"], line["body"]).otherwise("")
+
+    raw = F.split(F.lower(F.array_join(F.transform(lines, said), "\n")), _SENTENCE_BREAK)
     return F.transform(F.array_distinct(F.array_remove(F.transform(raw, normalise), "")), describe)
 
 
@@ -154,56 +217,51 @@ def _without_repeats(parsed: DataFrame, firsts: DataFrame) -> DataFrame:
     return marked.where(F.col("row") == F.coalesce("first", "row"))
 
 
-def _parents(parsed: DataFrame, long_scopes: DataFrame) -> DataFrame:
+def _parents(parsed: DataFrame, long_scopes: DataFrame | None) -> DataFrame:
+    """Per message with quotes: its ``parent``, if any, and the sentences that are ``unlinked``."""
     sentences = parsed.select("scope", "order", "id", F.inline("sentences"))
     sourced = _with_previous(sentences, "sentence", F.col("level") == 0, long_scopes)
-    quotes = sourced.where((F.col("level") > 0) & F.col("previous_id").isNotNull())
-    votes = quotes.groupBy("id", "scope", "level", "previous_order", "previous_id").agg(
-        F.sum("chars").alias("chars")
+    is_found = F.col("previous_id").isNotNull()
+    votes = (
+        sourced.where(F.col("level") > 0)
+        .withColumn("unlinked", F.when(~is_found, F.col("sentence")))
+        .groupBy("id", "scope", "level", "previous_order", "previous_id", "unlinked")
+        .agg(F.sum("chars").alias("chars"))
+    )
+    vote = F.when(is_found, F.struct(-F.col("level"), "chars", "previous_order", "previous_id"))
+    return votes.groupBy("id", "scope").agg(
+        F.max(vote)["previous_id"].alias("parent"), F.collect_list("unlinked").alias("unlinked")
     )
-    best = F.max(F.struct(-F.col("level"), "chars", "previous_order", "previous_id"))
-    return votes.groupBy("id", "scope").agg(best["previous_id"].alias("parent"))
-
-
-def _window() -> Column:
-    return F.floor(F.col("order") / _TURNS_PER_WINDOW)
 
 
 def _with_previous(
-    rows: DataFrame, group: str, counts: Column, long_scopes: DataFrame
+    rows: DataFrame, group: str, counts: Column, long_scopes: DataFrame | None
 ) -> DataFrame:
     """Add ``previous_order`` and ``previous_id``: the group's last earlier message that ``counts``.
 
-    Windows span a fixed range of turns. In the ``long_scopes``, which have several, each window
-    gets the last such message before it as a guest.
+    A window does this for all but the ``long_scopes``, whose groups an as-of join spreads out.
     """
-
-    def earlier(window: WindowSpec) -> WindowSpec:
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    def offered(value: Column) -> Column:
-        return F.when(F.col("counts"), value)
-
-    rows = rows.withColumns({"window": _window(), "counts": counts})
-    over_windows = earlier(Window.partitionBy(group, "scope").orderBy("window"))
-    guests = (
-        rows.join(long_scopes, "scope", "left_semi")
-        .groupBy(group, "scope", "window")
-        .agg(F.max(offered(F.struct("order", "id"))).alias("last"))
-        .withColumn("last", F.max("last").over(over_windows))
-        .where(F.col("last").isNotNull())
-        .selectExpr(group, "scope", "window", "last.*", "true AS counts", "true AS is_guest")
-    )
-    inside = earlier(Window.partitionBy(group, "scope", "window").orderBy("order", "id", "counts"))
+    earlier = Window.partitionBy(group, "scope").orderBy("order", "id", counts)
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     previous = {
-        f"previous_{name}": F.last(offered(F.col(name)), ignorenulls=True).over(inside)
+        f"previous_{name}": F.last(F.when(counts, F.col(name)), ignorenulls=True).over(earlier)
         for name in ("order", "id")
     }
-    both = rows.unionByName(guests, allowMissingColumns=True)
-    return both.withColumns(previous).where(F.col("is_guest").isNull())
+    if long_scopes is None:
+        return rows.withColumns(previous)
+
+    def moment(is_written: bool) -> Column:
+        return F.struct("order", "id", F.lit(is_written).alias("is_written"))
+
+    short, long = (rows.join(long_scopes, "scope", how) for how in ("left_anti", "left_semi"))
+    authors = (F.col(name).alias(f"previous_{name}") for name in ("order", "id"))
+    written = long.where(counts).select(group, "scope", moment(True).alias("since"), *authors)
+    asking = long.withColumn("at", moment(False))
+    traced = as_of_join(asking, written, "at", "since", [group, "scope"])
+    return short.withColumns(previous).unionByName(traced.drop("at", "since"))
 
 
-def _reply_order(links: DataFrame, long_scopes: DataFrame) -> DataFrame:
+def _reply_order(links: DataFrame, long_scopes: DataFrame | None) -> DataFrame:
     """``root``, ``depth`` and ``position`` of each message, by ranking an Euler tour of its thread.
 
     Each step knows the one before it, and every pass doubles the stretch that a step has summed up
@@ -231,7 +289,7 @@ def _reply_order(links: DataFrame, long_scopes: DataFrame) -> DataFrame:
     )
 
 
-def _tour(links: DataFrame, long_scopes: DataFrame) -> DataFrame:
+def _tour(links: DataFrame, long_scopes: DataFrame | None) -> DataFrame:
     """The steps that enter a message, visit its replies and leave it, each with the one ``before``.
 
     Entering is named by the message's id and leaving by that id's complement. Where no message has
