@@ -105,12 +105,11 @@ class Manifest:
             wanted = lookup_side(keys.select(F.col(self._facts.key).alias("wanted")).distinct())
             leaves = leaves.join(wanted, F.col("row")[self._facts.key] == F.col("wanted"), "semi")
 
-        top = F.lit(0).cast("long").alias("tree")
-        no_segments = F.array().cast(f"array<{_SEGMENT}>").alias("segments")
-        root = self._head.select(top, F.col("root").alias("digest"), no_segments)
-        groups = leaves.select(top, F.col("tree").alias("rank"), F.lit(0).alias("row")).distinct()
+        no_segments = f"CAST(array() AS array<{_SEGMENT}>) AS segments"
+        root = self._head.selectExpr("0L AS tree", "rank", "root AS digest", no_segments)
+        groups = leaves.selectExpr("0L AS tree", "tree AS rank", "0 AS row").distinct()
         subroots = self._descend(root, groups, self._tiers[self._facts.group_tiers :])
-        subroots = subroots.select(F.col("rank").alias("tree"), "digest", "segments")
+        subroots = subroots.selectExpr("rank AS tree", "0L AS rank", "digest", "segments")
         reached = self._descend(subroots, leaves, self._tiers[: self._facts.group_tiers])
 
         added = {
@@ -130,7 +129,7 @@ class Manifest:
         requests with the same leading digits are a single one.
         """
         span = self.shape.span
-        reached = starts.selectExpr("*", "digest AS start", "0L AS rank")
+        reached = starts.withColumn("start", F.col("digest"))
         for tier, packs in reversed(list(enumerate(tiers))):
             leading = requests.selectExpr("tree", f"rank div {span**tier} AS rank", "0 AS row")
             parties = (
@@ -215,7 +214,8 @@ def build_manifest(
     for tier, packs in enumerate(lower + upper):
         packs.dropDuplicates(["digest"]).write.parquet(f"{folder}/packs/{tier}")
     facts = {"key": key, "group_tiers": len(lower), "tiers": len(lower + upper), **vars(shape)}
-    head = root.agg(F.max("digest").alias("root"), *(F.lit(v).alias(k) for k, v in facts.items()))
+    top = root.agg(F.max("digest").alias("root"), F.max("rank").alias("rank"))
+    head = top.withColumns({name: F.lit(value) for name, value in facts.items()})
     head.write.parquet(f"{folder}/head")
     return Manifest(spark, folder)
 
