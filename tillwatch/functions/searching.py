@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_COMPARED = 16
+
 
 def count_up_to(value: Column, ordered: Column, length: int) -> Column:
     """How many of the ``length`` rising elements of ``ordered`` are at most ``value``."""
@@ -10,5 +12,9 @@ def count_up_to(value: Column, ordered: Column, length: int) -> Column:
     def advance(found: Column, step: Column) -> Column:
         return F.when(F.get(ordered, found + step - 1) <= value, found + step).otherwise(found)
 
-    steps = [2**power for power in reversed(range(max(length.bit_length(), 1)))]
+    # A few plain comparisons are compiled, and so beat the interpreted search.
+    if length <= _MAX_COMPARED:
+        reached = (F.when(ordered[place] <= value, 1).otherwise(0) for place in range(length))
+        return sum(reached, F.lit(0))
+    steps = [2**power for power in reversed(range(length.bit_length()))]
     return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -76,7 +76,9 @@ def _looked_up(rows: DataFrame) -> DataFrame:
     numbered = changes.select(
         F.row_number().over(Window.orderBy("place")).alias("change_no"), "by", "change"
     )
-    events = rows.where("is_event").select(_places_up_to(changes).alias("change_no"), "by", "event")
+    moments = rows.withColumn("place", F.struct("by", "time"))
+    reached = count_up_to(F.col("place"), *_sorted_places(moments.where("NOT is_event"), 1))
+    events = moments.where("is_event").select(reached.alias("change_no"), "by", "event")
     return events.join(lookup_side(numbered), ["change_no", "by"], "left")
 
 
@@ -106,10 +108,6 @@ def _merged(rows: DataFrame, size: int) -> DataFrame:
     return ranged.unionByName(carried).withColumn("change", in_force).where("is_event")
 
 
-def _places_up_to(few_rows: DataFrame) -> Column:
-    return count_up_to(F.col("place"), *_sorted_places(few_rows, 1))
-
-
 def _sorted_places(few_rows: DataFrame, stride: int) -> tuple[Column, int]:
     """Every ``stride``-th place of a bounded frame as a constant array, and that array's length."""
     places = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % stride == 0)
