@@ -1,14 +1,18 @@
 """Personal data. Every name, number and address here is made up for the test."""
 
+import math
 import re
+from collections import Counter
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, runs_python
-from tillwatch.llm.pii import find_personal_data, fit_span_model, redact_personal_data
-from tillwatch.llm.pii_examples import made_up_examples
+from tests.llm.support import ODD_TEXTS, by_id, documents, runs_python, table
+from tillwatch.llm.pii import FEATURES, find_personal_data, fit_span_model, redact_personal_data
+from tillwatch.llm.pii_candidates import GENERATORS, candidates
+from tillwatch.llm.pii_examples import ANNOTATED, UNMISTAKABLE, VALUES, planted_examples
+from tillwatch.llm.tables import read_corpus
 
 
 def digits_of(value):
@@ -31,8 +35,8 @@ PLAIN_RULES = {
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return fit_span_model(made_up_examples(spark))
+def model(spark, sample_dir):
+    return fit_span_model(planted_examples(read_corpus(spark, sample_dir, "documents")))
 
 
 def test_base_spans_equal_the_plain_patterns(spark, model):
@@ -57,14 +61,70 @@ def test_base_spans_equal_the_plain_patterns(spark, model):
     assert not runs_python(found)
 
 
-def test_the_model_is_right_on_examples_that_it_never_saw(spark, model):
-    found = find_personal_data(made_up_examples(spark, 1000, seed=7).repartition(3), model)
-    right = 0
-    for row in found.collect():
-        added = {span[:3] for span in row.personal_data if span.kind not in PLAIN_RULES}
-        extents = {(span.start, span.end) for span in row.personal_data}
-        right += all(span[1:] in extents for span in row.spans) if row.spans else not added
-    assert right >= 950
+# Sentences that no example was made from. Per kind, two make a value personal and a third does not.
+UNSEEN = {
+    "local_phone": ("Our nanny can be had by phone under {}", "Try {} tonight", "Lot {} was sold"),
+    "ssn": ("The form gave her social security as {}", "Employee {} was hired", "Spare part {}"),
+    "iban": ("Refunds go to my account, {}, thanks", "Send the rent: {}", "A serial like {} fails"),
+    "account": ("They stole a card with {} on it", "His passport says {}", "It counted {} stars"),
+    "birth_date": ("Our baby, born in Rome {}", "Her birthday falls on {}", "The war ended on {}"),
+    "ipv6": ("The user came from {} twice", "Blocked IP {} for spam", "The build hash {} broke"),
+    "spelled_email": ("Questions? {} answers", "Send CVs to {} soon", None),
+    "address": ("Grandma still lives in {}", "Please deliver this at {}", "It sold {} items"),
+    "name": ("Our neighbour, Mrs. {}, waved", "Then {} said no", "They launched the {} brand"),
+}
+
+
+def precision_and_recall(spark, model):
+    random, cases = Random(7), []
+    for kind, make, stands_alone in VALUES * 20:
+        for place, sentence in enumerate(filter(None, UNSEEN[kind])):
+            value, start = make(random), sentence.index("{")
+            is_personal = place < 2 or (stands_alone and kind in UNMISTAKABLE)
+            cases.append((kind, sentence.format(value), (start, start + len(value)), is_personal))
+    found = find_personal_data(documents(spark, [case[1] for case in cases]), model)
+    right, flagged, wanted = Counter(), Counter(), Counter()
+    for (kind, _, extent, is_personal), spans in zip(cases, by_id(found, "personal_data")):
+        right[kind] += is_personal and any(span[1:3] == extent for span in spans)
+        flagged[kind] += bool(spans)
+        wanted[kind] += is_personal
+    return {kind: (right[kind] / flagged[kind], right[kind] / wanted[kind]) for kind in UNSEEN}
+
+
+def test_the_model_is_mostly_right_in_sentences_that_it_never_saw(spark, model):
+    precisions, recalls = zip(*precision_and_recall(spark, model).values())
+    assert min(precisions) >= 0.7 and sum(precisions) / len(UNSEEN) >= 0.9
+    assert min(recalls) >= 0.5 and sum(recalls) / len(UNSEEN) >= 0.75
+
+
+def test_the_expression_equals_walking_the_trees_and_comparing_all_spans(spark, model):
+    nodes, kinds = {node[:2]: node for node in model.nodes}, list(GENERATORS)
+
+    def score(values):
+        margin = 0
+        for node in (node for node in model.nodes if node.node_no == 0):
+            while node.leaf_value is None:
+                is_low = values[FEATURES.index(node.feature_name)] < node.split_value
+                node = nodes[node.tree_no, node.left_node if is_low else node.right_node]
+            margin += node.leaf_value
+        return 1 / (1 + math.exp(-model.slope * margin - model.intercept))
+
+    def outranks(other, span):
+        rank, own = ((s[1], -s[2], -s[3], kinds.index(s[0])) for s in (other, span))
+        return rank < own and other[2] >= span[2]
+
+    numbers = documents(spark, ["+1 (202) 555-0142 and 4111111111111111"])
+    examples = planted_examples(numbers, 400, seed=7)
+    proposed = F.transform(candidates(F.col("text")), lambda c: F.struct(c, model.features(c)))
+    found = find_personal_data(examples.repartition(3), model)
+    for spans, described in found.select("personal_data", proposed).collect():
+        base = [tuple(span) for span in spans if span.kind in PLAIN_RULES]
+        scored = {(*c[:3], score(values)) for c, values in described if c.kind not in PLAIN_RULES}
+        accepted = [span for span in scored if span[3] >= model.thresholds[span[0]]]
+        kept = [s for s in accepted if not any(outranks(other, s) for other in base + accepted)]
+        expected = sorted(base + kept, key=lambda span: (kinds.index(span[0]), span[1]))
+        assert [span[:3] for span in spans] == [span[:3] for span in expected]
+        assert [span.score for span in spans] == pytest.approx([span[3] for span in expected])
 
 
 def test_context_decides_what_is_redacted(spark, model):
@@ -76,11 +136,13 @@ def test_context_decides_what_is_redacted(spark, model):
         "my card number is 4111 1111 1111 1112": "my card number is [ACCOUNT]",
         "my card number is 4111 1111 1111 1111": "my card number is [CARD]",
         "phone +1 (202) 555-0142 at 12 Elm Street": "phone [PHONE] at [ADDRESS]",
+        "Contact Mary Jones about it": "Contact [NAME] about it",
+        "You can reach me at 555-0142": "You can reach me at [LOCAL_PHONE]",
         "ask jo (at) example (dot) org": "ask [SPELLED_EMAIL]",
     }
     harmless = ["order 219-09-9999", "released 12.04.1987", "we saw 4111111111111112 of them"]
     harmless += ["under the General Public License", "it weighs 555-0142 kg", "host 300.1.1.1"]
-    cases |= {text: text for text in harmless}
+    cases |= {text: text for text in [*harmless, "The brand name Coca Cola"]}
     cleaned = redact_personal_data(documents(spark, cases, "personal_data", "kind"), model)
     assert by_id(cleaned, "text", "personal_data") == [(text, "kept") for text in cases.values()]
 
@@ -95,6 +157,6 @@ def test_long_runs_and_many_spans_do_no_harm(spark, model):
 
 
 def test_without_examples_only_base_spans_are_redacted(spark):
-    untrained = fit_span_model(made_up_examples(spark, 0))
+    untrained = fit_span_model(table(spark, ANNOTATED, []))
     rows = documents(spark, ["SSN: 219-09-9999 from 10.0.0.1"])
     assert by_id(redact_personal_data(rows, untrained), "text") == ["SSN: 219-09-9999 from [IP]"]

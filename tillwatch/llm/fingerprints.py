@@ -3,7 +3,7 @@
 A document's signature is the hash of its sorted distinct terms from a *lexicon*, the terms of
 middling inverse document frequency. Word order, stop words and typos do not change it. Further
 signatures use random subsets of the lexicon, and an edit changes only those that hold a changed
-term. Only built-in expressions are used, and fingerprinting needs no shuffle.
+term. Only built-in expressions are used, and only a huge lexicon makes fingerprinting shuffle.
 """
 
 import math
@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.bounded import collect_bounded, literal_array
-from tillwatch.llm.columns import let, text_or_empty
+from tillwatch.bounded import literal_array
+from tillwatch.llm.columns import let, spare_name, text_or_empty
+from tillwatch.llm.heavy_keys import join_counted
+from tillwatch.llm.tables import stored
 
 # From terms in 40% of the documents, which leaves room for a huge group of copies, to 0.1%.
 DEFAULT_IDF_BAND = (math.log(2.5), math.log(1000))
@@ -24,21 +26,25 @@ MAX_LEXICON_TERMS = 1_000_000
 GROUPS = 16
 THINNINGS = (1, 4, 16, 64)
 
+# Term hashes, or a table of each ``term`` that is not too rare, its ``count`` and ``in_band``.
+Lexicon = Sequence[int] | DataFrame
+
 
 def fit_lexicon(
     documents: DataFrame, idf_band: tuple[float, float] = DEFAULT_IDF_BAND, text: str = "text"
-) -> list[int]:
+) -> Lexicon:
     """The hashes of the terms whose ln(documents / documents with the term) lies in ``idf_band``.
 
     All rows count, repeated and empty ones too. However many there are, the lexicon has at most
     e ** idf_band[1] times as many terms as the average document; beyond ``MAX_LEXICON_TERMS`` it
-    is refused.
+    stays a table.
     """
     occurrences = documents.select(F.explode(_terms(text_or_empty(text))).alias("term"))
     idf = F.log(documents.count() / F.col("count"))
-    in_band = occurrences.groupBy("term").count().where(idf.between(*idf_band)).select("term")
-    rows = collect_bounded(in_band, MAX_LEXICON_TERMS, "terms in the band")
-    return sorted(row.term for row in rows)
+    common = occurrences.groupBy("term").count().where(idf <= idf_band[1])
+    table = stored(common.withColumn("in_band", idf >= idf_band[0]))
+    terms = table.where("in_band").select("term").limit(MAX_LEXICON_TERMS + 1).toArrow()
+    return sorted(terms["term"].to_pylist()) if len(terms) <= MAX_LEXICON_TERMS else table
 
 
 def fingerprint(text: Column, lexicon: Sequence[int]) -> Column:
@@ -55,6 +61,36 @@ def fingerprint(text: Column, lexicon: Sequence[int]) -> Column:
     def in_lexicon(term: Column) -> Column:
         return F.array_contains(table[F.pmod(term, F.lit(len(buckets))).cast("int")], term)
 
+    return _signed(F.filter(_terms(text), in_lexicon), text)
+
+
+def add_fingerprints(
+    documents: DataFrame, lexicon: Lexicon, text: str = "text", result: str = "fingerprint"
+) -> DataFrame:
+    """Add each whole text's ``fingerprint``, which is the same for both forms of a lexicon.
+
+    Null counts as empty, equal texts get equal fingerprints, and an empty table stays empty.
+    """
+    whole = text_or_empty(text)
+    if not isinstance(lexicon, DataFrame):
+        return documents.withColumn(result, fingerprint(whole, lexicon))
+    row, kept = spare_name(documents, "row"), spare_name(documents, "lexicon_terms")
+    rows = stored(documents.withColumn(row, F.monotonically_increasing_id()))
+    occurrences = rows.select(row, F.explode(_terms(whole)).alias("term"))
+    known = join_counted(occurrences, lexicon, "term", "count").where("in_band")
+    joined = rows.join(known.groupBy(row).agg(F.collect_list("term").alias(kept)), row, "left")
+    return joined.withColumn(result, _signed(F.coalesce(kept, F.array()), whole)).drop(row, kept)
+
+
+def likeness(first: Column, second: Column) -> Column:
+    """The share of signatures that two fingerprints have in common: 1 if equal, 0 if none."""
+    ours, theirs = F.split(first, "-"), F.split(second, "-")
+    return F.size(F.array_intersect(ours, theirs)) / F.greatest(
+        F.size(F.array_distinct(ours)), F.size(F.array_distinct(theirs))
+    )
+
+
+def _signed(lexicon_terms: Column, text: Column) -> Column:
     def signature(terms: Column, thinning: Column) -> Column:
         subset = F.filter(terms, lambda term: F.shiftright(term, 32) % thinning == 0)
         return let(subset, lambda kept: F.when(F.size(kept) > 0, _hex32(thinning, kept)))
@@ -71,20 +107,7 @@ def fingerprint(text: Column, lexicon: Sequence[int]) -> Column:
         subsets = F.flatten(F.transform(groups, lambda group: group_signatures(terms, group)))
         return F.lower(F.concat_ws("-", F.lpad(F.hex(whole), 16, "0"), subsets))
 
-    return let(F.sort_array(F.filter(_terms(text), in_lexicon)), signatures)
-
-
-def add_fingerprints(documents: DataFrame, lexicon: Sequence[int], text: str = "text") -> DataFrame:
-    """Add the ``fingerprint`` of each whole text. Null is empty; equal texts get equal ones."""
-    return documents.withColumn("fingerprint", fingerprint(text_or_empty(text), lexicon))
-
-
-def likeness(first: Column, second: Column) -> Column:
-    """The share of signatures that two fingerprints have in common: 1 if equal, 0 if none."""
-    ours, theirs = F.split(first, "-"), F.split(second, "-")
-    return F.size(F.array_intersect(ours, theirs)) / F.greatest(
-        F.size(F.array_distinct(ours)), F.size(F.array_distinct(theirs))
-    )
+    return let(F.sort_array(lexicon_terms), signatures)
 
 
 def _terms(text: Column) -> Column:

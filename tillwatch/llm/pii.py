@@ -1,12 +1,13 @@
 """Find and redact personal data: generators propose spans, and boosted trees choose among them.
 
-The trees are fitted on a bounded sample of annotated candidates and then applied as a table of
-nodes inside one built-in expression, so a scan runs no Python and needs no shuffle.
+The trees see a candidate's format, and the log-odds that were learned for the hashed words around
+it. Both are fitted on a bounded sample of annotated candidates and then applied as tables inside
+one built-in expression, so a scan runs no Python and needs no shuffle.
 """
 
 import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -19,32 +20,45 @@ from tillwatch.learning.trees import Node
 from tillwatch.llm.calibration import fit_logistic, probability
 from tillwatch.llm.columns import let, running, spare_name, text_or_empty
 from tillwatch.llm.pii_candidates import (
-    FEATURES,
+    FORMAT_FEATURES,
     GENERATORS,
+    ZONES,
     candidates,
-    features,
+    context_keys,
+    format_features,
     is_base,
     is_well_formed,
 )
 from tillwatch.llm.spans import redacted
 from tillwatch.llm.tables import stored
 from tillwatch.operators.sampling import exact_sample
+from tillwatch.session import parallelism
 
 SPAN_TREES = BoostSettings(trees=60, max_depth=5, learning_rate=0.3, column_sample=1.0)
+FEATURES = (*FORMAT_FEATURES, *(f"{zone}_{of}" for zone in ZONES for of in ("sum", "max", "min")))
+
+# A word needs this many candidates to get a weight, and starts with this many average ones.
+_LEAST_SIGHTINGS = 3
+_PRIOR_SIGHTINGS = 2
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Boosted trees, the calibration of their sum, and the least score to redact for each kind."""
+    """Word weights, trees, the calibration of their sum, and each kind's least score to redact."""
 
+    word_weights: Mapping[int, float]
     nodes: Sequence[Node]
     slope: float
     intercept: float
     thresholds: Mapping[str, float]
 
+    def features(self, candidate: Column) -> Column:
+        """The values of ``FEATURES`` for a candidate."""
+        return _features(format_features(candidate), context_keys(candidate), self.word_weights)
+
     def score(self, candidate: Column) -> Column:
         """The calibrated chance that a candidate is personal data."""
-        margin = _sum_of_leaves(self.nodes, features(candidate))
+        margin = _sum_of_leaves(self.nodes, self.features(candidate))
         return 1 / (1 + F.exp(-(self.slope * margin + self.intercept)))
 
 
@@ -53,34 +67,22 @@ def fit_span_model(
 ) -> SpanModel:
     """Learn from rows of ``text`` and ``spans`` (kind, start, end) which candidates are right.
 
-    At most ``max_candidates`` are drawn. Two thirds fit the trees. The rest calibrate the scores
-    and set each kind's threshold, the least from 0.5 on at which that kind reaches ``precision``.
-    A kind that never does, or that the rows do not cover, is not redacted.
+    At most ``max_candidates`` are drawn, but none that lies within other personal data, where it is
+    neither right nor wrong. Half of the texts give the word weights and a third the trees. The rest
+    calibrate the scores and set each kind's threshold, the least from 0.5 on at which that kind
+    reaches ``precision``. A kind that never does, or that the rows do not cover, is not redacted.
     """
-    proposed = annotated.select(
-        "spans",
-        F.xxhash64("text").alias("source"),
-        F.explode(candidates(text_or_empty("text"))).alias("candidate"),
-    )
-    candidate, place = F.col("candidate"), ("kind", "start", "end")
-    is_annotated = F.exists(
-        "spans",
-        lambda span: reduce(operator.and_, (span[name] == candidate[name] for name in place)),
-    )
-    labelled = proposed.where(~is_base(candidate)).select(
-        F.xxhash64("source", *(candidate[name] for name in place)).alias("id"),
-        (F.col("source") % 3 == 0).alias("is_held_out"),
-        "candidate.kind",
-        F.coalesce(is_annotated, F.lit(False)).alias("label"),
-        features(candidate).alias("features"),
-    )
-    sample = exact_sample(stored(labelled.dropDuplicates(["id"])), "id", max_candidates)
+    sample = exact_sample(stored(_labelled_candidates(annotated)), "id", max_candidates)
+    weights = _word_weights(sample.where("sixth < 3"))
+    described = sample.withColumn("features", _features(F.col("format"), F.col("keys"), weights))
+    described = stored(described.where("sixth >= 3"))
     columns = (F.col("features")[number].alias(name) for number, name in enumerate(FEATURES))
-    training = sample.where("NOT is_held_out").select("id", "label", *columns)
-    nodes = [fitted.node for fitted in fit_trees(training, FEATURES, SPAN_TREES)]
+    training = described.where("sixth < 5").select("id", "label", *columns)
+    settings = replace(SPAN_TREES, local_rows=max_candidates)
+    nodes = [fitted.node for fitted in fit_trees(training, FEATURES, settings)]
 
     margin = _sum_of_leaves(nodes, F.col("features")).alias("margin")
-    rows = sample.where("is_held_out").select("kind", "label", margin).collect()
+    rows = described.where("sixth = 5").select("kind", "label", margin).collect()
     margins, labels = np.array([r.margin for r in rows])[:, None], np.array([r.label for r in rows])
     slope, intercept = coefficients = fit_logistic(margins, labels)
     scores, kinds = probability(margins, coefficients), np.array([row.kind for row in rows], str)
@@ -88,7 +90,7 @@ def fit_span_model(
         kind: _threshold(scores[kinds == kind], labels[kinds == kind], precision)
         for kind in GENERATORS
     }
-    return SpanModel(nodes, float(slope), float(intercept), thresholds)
+    return SpanModel(weights, nodes, float(slope), float(intercept), thresholds)
 
 
 def find_personal_data(
@@ -98,7 +100,8 @@ def find_personal_data(
 
     Well-formed base spans always stay, with the score 1. A span that the model accepts is left out
     if another contains it; of two with the same extent the higher score wins, then the earlier
-    kind. A null or empty text has no spans. Rows are independent, and texts are read whole.
+    kind. A null or empty text has no spans. Rows are independent, texts are read whole, and an
+    empty table stays empty.
     """
     thresholds = F.create_map(*(F.lit(x) for pair in model.thresholds.items() for x in pair))
 
@@ -122,11 +125,76 @@ def redact_personal_data(documents: DataFrame, model: SpanModel, text: str = "te
     return found.withColumn(text, redacted(F.col(text), F.col(spans))).drop(spans)
 
 
+def _labelled_candidates(annotated: DataFrame) -> DataFrame:
+    def is_settled(found: Column) -> Column:
+        return is_base(found) & is_well_formed(found)
+
+    spread = annotated.repartition(parallelism(annotated.sparkSession))
+    proposed = spread.withColumn("found", candidates(text_or_empty("text"))).select(
+        "spans",
+        F.xxhash64("text").alias("source"),
+        F.filter("found", is_settled).alias("settled"),
+        F.explode_outer("found").alias("candidate"),
+    )
+    candidate, place = F.col("candidate"), ("kind", "start", "end")
+    is_annotated = F.exists(
+        "spans",
+        lambda span: reduce(operator.and_, (span[name] == candidate[name] for name in place)),
+    )
+
+    def covers(span: Column) -> Column:
+        return (span["start"] <= candidate["start"]) & (candidate["end"] <= span["end"])
+
+    longer = F.filter("spans", lambda s: s["end"] - s["start"] > F.length(candidate["value"]))
+    is_part = F.coalesce(F.exists("settled", covers) | F.exists(longer, covers), F.lit(False))
+    labelled = proposed.where(~is_base(candidate) & ~is_part).select(
+        F.xxhash64("source", *(candidate[name] for name in place)).alias("id"),
+        F.pmod("source", F.lit(6)).alias("sixth"),
+        "candidate.kind",
+        F.coalesce(is_annotated, F.lit(False)).alias("label"),
+        format_features(candidate).alias("format"),
+        context_keys(candidate).alias("keys"),
+    )
+    return labelled.dropDuplicates(["id"])
+
+
+def _word_weights(labelled: DataFrame) -> dict[int, float]:
+    """For each hashed word, by how much the candidates near it have higher log-odds than all."""
+    rate = labelled.agg((F.count_if("label") + 1) / (F.count("*") + 2)).first()[0]
+    sightings = labelled.select("label", F.explode(F.flatten("keys")).alias("key")).groupBy("key")
+    counted = sightings.agg(F.count_if("label").alias("right"), F.count("*").alias("seen"))
+    chance = (F.col("right") + _PRIOR_SIGHTINGS * rate) / (F.col("seen") + _PRIOR_SIGHTINGS)
+    weight = F.round(F.ln(chance / (1 - chance) * (1 - rate) / rate), 3)
+    return dict(counted.where(F.col("seen") >= _LEAST_SIGHTINGS).select("key", weight).collect())
+
+
+def _features(format_values: Column, keys: Column, weights: Mapping[int, float]) -> Column:
+    buckets = [[] for _ in range(len(weights) // 2 + 1)]
+    for key, weight in sorted(weights.items()):
+        buckets[key % len(buckets)].append({"key": key, "weight": weight})
+    table = literal_array(buckets, "array<struct<key: long, weight: double>>")
+
+    def weight_if_known(key: Column) -> Column:
+        bucket = table[F.pmod(key, F.lit(len(buckets))).cast("int")]
+        return F.filter(bucket, lambda entry: entry["key"] == key)["weight"]
+
+    def known_weights(zone: Column) -> Column:
+        return F.array_append(F.flatten(F.transform(zone, weight_if_known)), 0.0)
+
+    def summary(known: Column) -> Column:
+        total = F.aggregate(known, F.lit(0.0), operator.add)
+        return F.array(total, F.array_max(known), F.array_min(known))
+
+    per_zone = F.transform(F.transform(keys, known_weights), summary)
+    return F.concat(format_values, F.flatten(per_zone))
+
+
 def _without_contained(spans: Column) -> Column:
     """Sweep the spans from left to right, longest first, and drop those that end no later."""
 
-    def sweep_key(span: Column, number: Column) -> Column:
+    def sweep_key(span: Column) -> Column:
         order = (span["start"], -span["end"], -span["score"])
+        number = F.array_position(F.lit([*GENERATORS]), span["kind"])
         return F.struct(*order, number.alias("number"), span.alias("span"))
 
     def sweep(ordered: Column, reached: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.columns import let, running
 
 _CONTEXT_CHARS = 48
+_CONTEXT_WORDS = 4
 
 
 def _digits(value: Column) -> Column:
@@ -51,11 +52,15 @@ def _reads(pattern: str) -> Callable[[Column], Column]:
 
 
 class Generator(NamedTuple):
-    """A pattern for candidates, the test of a well-formed one, and the words that announce one."""
+    """A pattern for candidates, the test of a well-formed one, and a text that each one has.
+
+    ``mark`` is None for a digit. ``overlapping`` is a second pattern, for what the first swallows.
+    """
 
     pattern: str
     is_well_formed: Callable[[Column], Column]
-    cues: str = "(?!)"
+    mark: str | None = None
+    overlapping: str | None = None
 
 
 # Well-formed matches of these are personal data without asking the model; others are dropped.
@@ -63,6 +68,7 @@ BASE_GENERATORS = {
     "email": Generator(
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         _reads("@"),
+        "@",
     ),
     "ip": Generator(r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", _is_ip),
     "card": Generator(r"[0-9](?:[ -]?[0-9])++", _is_card),
@@ -74,72 +80,61 @@ GENERATORS = BASE_GENERATORS | {
     "local_phone": Generator(
         r"[(0-9](?<![0-9(].)[0-9]{1,4}+(?:\) ?|[ ./-])[0-9]{2,8}+(?:[ .-][0-9]{2,5}+){0,3}+",
         _reads(r"^\(?\d{3}\D{1,2}\d{3}\D\d{4}$|^0\d(?:\D\d\d){4}$"),
-        "phone|tel|call|mobile|cell|fax|telefon|téléphone|teléfono",
     ),
     "ssn": Generator(
         r"[0-9](?<![0-9]{2})[0-9]{2}[ -][0-9]{2}[ -][0-9]{4}(?![0-9])",
         _reads(r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)"),
-        "ssn|social security|tax id",
-    ),
-    "iban": Generator(
-        r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}+(?: ?[0-9]{1,3})?+", _is_iban, "iban|account|konto"
     ),
+    "iban": Generator(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}+(?: ?[0-9]{1,3})?+", _is_iban),
     "account": Generator(
         r"[0-9](?<![0-9]{2})(?:[ -]?[0-9]){6,}+",
         _reads(r"^(?:\D?\d){8,19}$"),
-        "account|card|visa|passport|routing|konto|compte|cuenta",
     ),
     "birth_date": Generator(
         r"[0-9](?<![0-9]{2})[0-9]{0,3}+[./-][0-9]{1,2}+[./-][0-9]{1,4}+(?![0-9])",
         _reads(r"^(?:19|20)\d\d\D[01]?\d\D[0-3]?\d$|^[0-3]?\d\D[0-3]?\d\D(?:19|20)\d\d$"),
-        "born|birth|birthday|dob|geboren|naissance|nacimiento",
     ),
     "ipv6": Generator(
         r"[0-9a-f](?<![\w:].)[0-9a-f]{0,3}+(?::[0-9a-f]{0,4}+){3,7}+",
         _reads(r"^[23f]\w{3}(?:(?::\w+){7}|(?::\w+)*:(?::\w+)+)$"),
-        "ip|ipv6|host|client",
+        ":",
     ),
     "spelled_email": Generator(
         r"(?<![\w.+-])[\w.+-]++ ?[(\[]at[)\]] ?[\w-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]++)++",
         _reads(r"\W[a-z]{2,6}$"),
-        "mail|email|contact|write",
+        "at",
     ),
     "address": Generator(
         r"[0-9](?<![0-9]{2})[0-9]{0,4}+(?: \p{Lu}\p{Ll}++){2,4}+",
         _reads(r" (?:Street|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Way|Court)\b"),
-        "address|lives|resides|ship|deliver",
     ),
     "name": Generator(
-        r"\p{Lu}(?<![\p{L}].)\p{Ll}++(?<!\b(?:Dear|Mr|Mrs|Ms|Dr))(?: \p{Lu}\p{Ll}++){1,2}+",
+        r"\p{Lu}(?<![\p{L}].)\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}+",
         _reads(r"^\S{2,15} \S{2,20}$"),
-        "name|mr|mrs|ms|dr|dear|patient|signed|regards",
+        " ",
+        r"\p{Lu}(?<=\p{Ll} .)(?<=\p{Lu}\p{Ll}{1,20} .)\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}+",
     ),
 }
 
-# Words before a number or a title, and units after a number, that speak against personal data.
-COUNTER_CUES = (
-    *("order", "invoice", "version", "serial", "isbn", "sku", "part", "ticket", "build"),
-    *("tracking", "total", "released", "updated", "product", "chapter", "error"),
-)
-UNITS = ("km", "kg", "ms", "bytes", "usd", "eur", "items", "times")
-
-FEATURES = (
+FORMAT_FEATURES = (
     *(f"is_{kind}" for kind in GENERATORS if kind not in BASE_GENERATORS),
-    *("is_well_formed", "length", "digits", "separators", "distinct_chars"),
-    *("cue_distance", "counter_cue_distance", "has_unit", "is_embedded"),
+    *("is_well_formed", "length", "digits", "separators", "distinct_chars", "is_embedded"),
 )
+ZONES = ("before", "inside", "after")
 
 
 def candidates(text: Column) -> Column:
-    """The matches of every generator, which may overlap across kinds, by kind and then start.
+    """The matches of every generator, which may overlap, kind by kind.
 
     Each has ``kind``, ``start``, ``end``, its ``value`` and the text just ``before`` and ``after``
-    it, as far as the next match of its kind.
+    it, as far as the next match of its pattern.
     """
 
-    def matches(whole: Column, kind: str, pattern: str) -> Column:
+    def matches(whole: Column, has_digit: Column, kind: str, pattern: str) -> Column:
+        mark = GENERATORS[kind].mark
+        may_match = has_digit if mark is None else whole.contains(mark)
         return let(
-            F.regexp_extract_all(whole, F.lit(pattern), 0),
+            F.when(may_match, F.regexp_extract_all(whole, F.lit(pattern), 0)),
             lambda values: F.struct(
                 F.lit(kind).alias("kind"),
                 values.alias("values"),
@@ -166,10 +161,14 @@ def candidates(text: Column) -> Column:
             lambda ends: F.transform(values, lambda value, n: candidate(ends, value, n)),
         )
 
-    per_kind = let(
-        text,
-        lambda whole: F.array(*(matches(whole, kind, g.pattern) for kind, g in GENERATORS.items())),
-    )
+    def all_matches(whole: Column) -> Column:
+        patterns = [(k, p) for k, g in GENERATORS.items() for p in (g.pattern, g.overlapping) if p]
+        return let(
+            whole.rlike("[0-9]"),
+            lambda has_digit: F.array(*(matches(whole, has_digit, *each) for each in patterns)),
+        )
+
+    per_kind = let(text, all_matches)
     return F.flatten(F.transform(F.filter(per_kind, lambda x: x["gaps"].isNotNull()), located))
 
 
@@ -183,27 +182,39 @@ def is_well_formed(candidate: Column) -> Column:
     return _by_kind(candidate, lambda generator: generator.is_well_formed(candidate["value"]))
 
 
-def features(candidate: Column) -> Column:
-    """The values of ``FEATURES`` for a candidate, as an array of doubles."""
+def format_features(candidate: Column) -> Column:
+    """The values of ``FORMAT_FEATURES`` for a candidate, as an array of doubles."""
     value, before, after = candidate["value"], candidate["before"], candidate["after"]
-
-    def distance_to(words: str) -> Column:
-        since = F.regexp_substr(before, F.lit(rf"(?isU)\b(?:{words})\b(?!.*\b(?:{words})\b).*"))
-        rest = F.regexp_replace(since, rf"(?iU)^(?:{words})\b", "")
-        return F.coalesce(F.length(rest), F.lit(_CONTEXT_CHARS))
-
     values = {f"is_{kind}": candidate["kind"] == kind for kind in GENERATORS} | {
         "is_well_formed": is_well_formed(candidate),
         "length": F.length(value),
         "digits": F.length(_digits(value)),
         "separators": F.regexp_count(value, F.lit(r"[^\p{L}\p{N}]")),
         "distinct_chars": F.size(F.array_distinct(F.split(value, ""))),
-        "cue_distance": _by_kind(candidate, lambda generator: distance_to(generator.cues)),
-        "counter_cue_distance": distance_to("|".join(COUNTER_CUES)),
-        "has_unit": after.rlike(rf"(?i)^ ?(?:{'|'.join(UNITS)})\b"),
         "is_embedded": before.rlike(r"[\p{L}\p{N}][._-]?\z") | after.rlike(r"^[._-]?[\p{L}\p{N}]"),
     }
-    return F.array(*(values[name].cast("double") for name in FEATURES))
+    return F.array(*(values[name].cast("double") for name in FORMAT_FEATURES))
+
+
+def context_keys(candidate: Column) -> Column:
+    """For each of the ``ZONES``, hashes of its nearest words.
+
+    A word is hashed once with the candidate's kind, and once with whether it comes first in its
+    zone, so that it can speak for one kind or against all of them.
+    """
+
+    def words(part: str) -> Column:
+        return F.regexp_extract_all(F.lower(candidate[part]), F.lit(r"\p{L}+"), 0)
+
+    def keys(zone: str, nearest: Column) -> Column:
+        def of_word(word: Column, place: Column) -> Column:
+            companions = (candidate["kind"], place == 0)
+            return F.array(*(F.xxhash64(F.lit(zone), word, other) for other in companions))
+
+        return F.flatten(F.transform(F.slice(nearest, 1, _CONTEXT_WORDS), of_word))
+
+    nearest = (F.reverse(words("before")), words("value"), F.slice(words("after"), 1, 2))
+    return F.array(*map(keys, ZONES, nearest))
 
 
 def _by_kind(candidate: Column, value_of: Callable[[Generator], Column]) -> Column:

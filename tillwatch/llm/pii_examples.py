@@ -1,21 +1,76 @@
-"""Made-up annotated sentences that teach the span model when no annotated corpus is at hand.
+"""Annotated texts for the span model, made from a corpus that has no annotations.
 
-Each plants one invented value among filler words: after a word that announces personal data, with
-no hint at all, or dressed as an order number, a measurement or a piece of a longer code.
+Each example is an excerpt of a real document with one invented value planted in it: in a phrase
+that makes it personal data, in one that makes it something else, or bare. The numbers and titles
+that the excerpts hold already are taken to be harmless, so the model also learns what is usual in
+the corpus.
 """
 
 from collections.abc import Callable
+from itertools import cycle, islice
 from random import Random
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwatch.bounded import local_frame
-from tillwatch.llm.pii_candidates import COUNTER_CUES, GENERATORS, UNITS
+from tillwatch.llm.columns import text_or_empty
+from tillwatch.operators.sampling import exact_sample
 
-_FILLER = "the of and we then see here after with for this about und mit pour avec para con".split()
-_LINKS = (" ", ": ", " is ", " number ", " no. ", " at ", ". ", " me on ", " number is ")
+ANNOTATED = "text string, spans array<struct<kind: string, start: long, end: long>>"
+
+_EXCERPT_CHARS = 300
+_NUMBER_OR_TITLE = r"[0-9]|\p{Lu}\p{Ll}++ \p{Lu}"
 _SYLLABLES = "an bel cor da el fin gar hol is jo ka lin mar no or pe ri son ta ver".split()
+_GIVEN_NAMES = "Ali Ana Anna Chen David Emma Hans James Jean John José Lena Maria Mary Paul".split()
+_STREETS = "Street Avenue Ave Road Rd Lane Drive Boulevard Way Court".split()
+_TITLE_ENDS = "Act Bank City Company Edition Group Island License Museum Park River Times".split()
+# The pronouns and prepositions of the phrases stand around all examples, lest they pass for cues.
+_FILLER = "about at for from he her him his in it me my of on she to us was we with".split()
+_LINKS = (" ", " ", ": ", " is ", " was ", " number ", " number is ", " no. ", ". ")
+
+# Phrases, apart by bars. A tilde stands for one of the links, and braces for the value.
+_PERSONAL = {
+    "local_phone": (
+        "phone~{}|tel~{}|my mobile~{}|her cell~{}|fax~{}|call {}|call me on {}|call us at {} today"
+        "|reach him at {}|reach me on {}|text me at {}|ring {} after six|dial {}|contact her on {}"
+        "|Telefon~{}|téléphone~{}|teléfono~{}"
+    ),
+    "ssn": "SSN~{}|my social security~{}|tax id~{}|his national insurance~{}|taxpayer~{}",
+    "iban": "IBAN~{}|pay to {}|my bank account~{}|wire it to {} please|transfer to {}|Konto~{}",
+    "account": (
+        "account~{}|my card~{}|her credit card~{}|Visa~{}|his passport~{}|routing~{}|customer id~{}"
+        "|driving licence~{}|charge it to {}|Konto~{}|compte~{}|cuenta~{}"
+    ),
+    "birth_date": (
+        "born {}|she was born on {} in|date of birth~{}|my birthday~{}|DOB~{}|geboren am {}"
+        "|né le {}|date de naissance~{}|fecha de nacimiento~{}"
+    ),
+    "ipv6": "IP~{}|my IPv6 address~{}|client~{}|user logged in from {}|visitor~{}",
+    "spelled_email": "mail~{}|email me at {}|write to {}|contact {} about it|ask {}",
+    "address": (
+        "my address~{}|he lives at {} with|resides at {}|ship it to {}|deliver to {}|we moved to {}"
+        "|her home~{}"
+    ),
+    "name": (
+        "my name~{}|full name~{}|Mr {}|Mrs {}|Ms {}|Dr. {}|Dear {},|patient {}|signed {}"
+        "|Regards, {}|contact {} for|ask {} about|{} said|said {}|{} told me|thanks to {}"
+        "|written by {}|her son {}|my colleague {}|customer {} called"
+        "|Herr {}|Frau {}|Madame {}|Señor {}"
+    ),
+}
+# In their usual form, values of these kinds are never anything else.
+UNMISTAKABLE = ("iban", "spelled_email", "address")
+_OTHER_NUMBERS = (
+    "order~{}|invoice~{}|version~{}|serial~{}|ISBN~{}|SKU~{}|part~{}|ticket~{}|build~{}|tracking~{}"
+    "|the total~{}|released {}|last updated on {}|published {}|product code~{}|error~{}|model~{}"
+    "|see pages {}|the score~{}|due on {}|{} km|{} kg|{} ms|{} bytes|{} USD|{} items|{} times"
+)
+_OTHER_TITLES = (
+    "the brand {}|the product name~{}|company name~{}|the film {}|chapter {}|the city of {}|the {}"
+    "|under the {}|made by {}|shares of {} rose|{} was released|{} is a product|visit the {} site"
+)
 
 
 def _number(random: Random, *shapes: str) -> str:
@@ -42,8 +97,8 @@ def _date(random: Random) -> str:
     return random.choice(forms)
 
 
-# A kind, a maker of values, and whether such a value is personal data even without a cue.
-_VALUES: tuple[tuple[str, Callable[[Random], str], bool], ...] = (
+# A kind, a maker of values, and whether such a value is personal data even when it is bare.
+VALUES: tuple[tuple[str, Callable[[Random], str], bool], ...] = (
     ("local_phone", lambda r: _number(r, "(100) 100-0000", "100-100-0000", "100.100.0000"), True),
     ("local_phone", lambda r: _number(r, "100-0000", "z10 0000000", "z100 000 000"), False),
     ("ssn", lambda r: _number(r, "100-10-1000"), True),
@@ -56,37 +111,43 @@ _VALUES: tuple[tuple[str, Callable[[Random], str], bool], ...] = (
     ("ipv6", lambda r: _number(r, "00:00:00:00", "x:x:x:x:x"), False),
     ("spelled_email", lambda r: f"{_title(r, 1)} (at) {_title(r, 1)} (dot) org".lower(), True),
     ("spelled_email", lambda r: f"{_title(r, 1)}[at]{_title(r, 1)}.com".lower(), True),
-    ("address", lambda r: f"{r.randint(1, 999)} {_title(r, 1)} {r.choice(('Street', 'Rd'))}", True),
+    ("address", lambda r: f"{r.randint(1, 999)} {_title(r, 1)} {r.choice(_STREETS)}", True),
     ("address", lambda r: f"{r.randint(1, 9999)} {_title(r, r.randint(2, 3))}", False),
+    ("name", lambda r: f"{r.choice(_GIVEN_NAMES)} {_title(r, 1)}", True),
+    ("name", lambda r: _title(r, 2), False),
     ("name", lambda r: _title(r, r.choice((2, 2, 3))), False),
 )
 
 
-def made_up_examples(spark: SparkSession, rows: int = 6000, seed: int = 42) -> DataFrame:
-    """Sentences as ``text``, with the ``spans`` (kind, start, end) of their personal data."""
-    random = Random(seed)
-    schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
-    return local_frame(spark, (_example(random) for _ in range(rows)), T.DataType.fromDDL(schema))
-
-
-def _example(random: Random) -> tuple[str, list[tuple]]:
-    def filler() -> str:
-        return " ".join(random.choices(_FILLER, k=random.randint(0, 12)))
-
-    kind, make, stands_alone = random.choice(_VALUES)
-    cue, link = random.choice(GENERATORS[kind].cues.split("|")), random.choice(_LINKS)
-    settings = [
-        (cue + link, "", True),
-        (cue + link, ",", True),
-        ("", "", stands_alone),
-        (f"{cue} {' '.join(random.choices(_FILLER, k=8))} ", ".", stands_alone),
-        (random.choice(COUNTER_CUES) + link, "", False),
-        ("", f" {random.choice(UNITS)}", False),
-    ]
-    # Letters around an address only make it a longer address.
-    if kind != "spelled_email":
-        settings.append((*random.choice((("q", "q"), ("v_", ""), ("", "_q"))), False))
-    lead, tail, is_personal = random.choice(settings)
-    head, value = f"{filler()} {lead}", make(random)
+def planted_examples(documents: DataFrame, rows: int = 12_000, seed: int = 42) -> DataFrame:
+    """That many texts with the ``spans`` (kind, start, end) of their personal data.
+
+    The excerpts come from a random sample of at most as many documents, each from around its first
+    number or title. Without any document, the phrases stand alone.
+    """
+    text = text_or_empty("text")
+    start = F.regexp_instr(text, F.lit(_NUMBER_OR_TITLE)) - _EXCERPT_CHARS // 4
+    excerpt = F.substring(text, F.greatest(start, F.lit(1)), _EXCERPT_CHARS)
+    drawn = exact_sample(documents, "doc_id", rows, seed).select(excerpt).limit(rows).collect()
+    random, excerpts = Random(seed), sorted(each for (each,) in drawn) or [""]
+    examples = (_planted(random, each) for each in islice(cycle(excerpts), rows))
+    return local_frame(documents.sparkSession, examples, T.DataType.fromDDL(ANNOTATED))
+
+
+def _planted(random: Random, excerpt: str) -> tuple[str, list[tuple]]:
+    kind, make, stands_alone = random.choice(VALUES)
+    value, settings = make(random), [(_PERSONAL[kind], True)] * 4 + [("{}", stands_alone)] * 2
+    if kind == "name":
+        settings += [(f"{{}} {random.choice(_TITLE_ENDS)}", False), *[(_OTHER_TITLES, False)] * 2]
+    elif not (stands_alone and kind in UNMISTAKABLE):
+        settings += [("q{}q|v_{}|{}_q|a3f{}e9", False), *[(_OTHER_NUMBERS, False)] * 3]
+    phrases, is_personal = random.choice(settings)
+    phrase = random.choice(phrases.split("|")).replace("~", random.choice(_LINKS))
+    lead, tail = random.choice((phrase, phrase[0].upper() + phrase[1:])).split("{}")
+    cut = max(excerpt.rfind(" ", 0, random.randint(0, _EXCERPT_CHARS)), 0)
+    before, after = (random.choices(_FILLER, k=random.randint(0, most)) for most in (3, 1))
+    head = " ".join([excerpt[:cut], *before, lead])
     spans = [(kind, len(head), len(head) + len(value))] if is_personal else []
-    return f"{head}{value}{tail} {filler()}", spans
+    rest = " ".join([*after, excerpt[cut:].lstrip()])
+    # A capital or a digit right after the value would read as a part of it.
+    return head + value + tail + (" " if rest[:1].islower() else ". ") + rest, spans

@@ -1,11 +1,14 @@
 """Ready-made queries: each applies one operator to a whole table of a corpus folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import secret_scan
 from tillwatch.llm.bpe import Vocabulary, round_trip
 from tillwatch.llm.decontamination import find_leaks, leaks_of_kinds
+from tillwatch.llm.fingerprints import fit_lexicon
 from tillwatch.llm.html_text import extract_main_text
 from tillwatch.llm.jaccard_join import jaccard_components
 from tillwatch.llm.lexical_search import build_index, search
@@ -14,10 +17,12 @@ from tillwatch.llm.manifest import build_manifest, fold_proof, proof_digest, row
 from tillwatch.llm.near_duplicates import Likeness, near_duplicate_groups
 from tillwatch.llm.pii import find_personal_data, fit_span_model
 from tillwatch.llm.pii_candidates import BASE_GENERATORS, is_base
-from tillwatch.llm.pii_examples import made_up_examples
+from tillwatch.llm.pii_examples import planted_examples
+from tillwatch.llm.quotations import format_chats, link_replies
 from tillwatch.llm.spans import count_of_kind, span_list
 from tillwatch.llm.tables import read_corpus
 from tillwatch.llm.toxicity import fit_toxicity, score_toxicity
+from tillwatch.llm.variants import compare_with_edits
 
 MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -47,6 +52,14 @@ def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "licences", "licence_category", "licence_sentences")
 
 
+def edited_fingerprints(
+    spark: SparkSession, data_dir: str, edit: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Each document's fingerprint, and how much of it is left after an edit or in the next one."""
+    documents = read_corpus(spark, data_dir, "documents")
+    return compare_with_edits(documents, fit_lexicon(documents), edit)
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the base findings, and the spans of all findings."""
     scanned = secret_scan.find_secrets(read_corpus(spark, data_dir, "documents"))
@@ -65,6 +78,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(documents, Likeness(shingle_words=3, percent=85))
 
 
+def threaded_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations whose messages quote each other, as chats in reply order without the quotes."""
+    return format_chats(link_replies(read_corpus(spark, data_dir, "conversations")))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds benchmark passages, of how many items, and where."""
     documents = read_corpus(spark, data_dir, "documents")
@@ -94,8 +112,8 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = N
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the base spans, and the spans of all personal data."""
-    model = fit_span_model(made_up_examples(spark))
-    found = find_personal_data(read_corpus(spark, data_dir, "documents"), model)
+    documents = read_corpus(spark, data_dir, "documents")
+    found = find_personal_data(documents, fit_span_model(planted_examples(documents)))
     base = F.filter("personal_data", is_base)
     return found.select(
         "doc_id",
