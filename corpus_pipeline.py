@@ -1,8 +1,9 @@
 """From raw documents to training tokens: drop what must not be learned, mask secrets, encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns that they were given. Null and empty texts pass through every
-stage and end up with no tokens; an empty table stays empty.
+Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
+but the last return the columns that they were given, whatever their names, and every stage reads
+texts of any length whole. Null and empty texts pass through every stage and end up with no tokens;
+an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +19,47 @@ from tillwatch.llm.toxicity import drop_toxic, fit_toxicity
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled examples vote toxic."""
+    """Drop the documents that their nearest labelled examples vote toxic.
+
+    Equal texts share their fate. A long text is judged whole, so a few cues weigh little in it.
+    Further columns pass through, even if they are named like a score.
+    """
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id, once, of each group whose five-word shingles are 80% alike."""
+    """Keep the smallest id, once, of each group whose five-word shingles are 80% alike.
+
+    Links are confirmed on all shingles of both texts, however long. Rows without a word or an id
+    stay, and further columns of any name pass through.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark passage, verbatim or lightly edited."""
+    """Drop the documents that hold a benchmark passage, verbatim or lightly edited.
+
+    A leak counts wherever it lies in a long text. So does a short item that is quoted whole, unless
+    it is too tiny to prove anything. Repeats are judged alike, and further columns of any name pass
+    through.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a mark, and bring ``n_chars`` up to date where there is a text."""
+    """Replace credentials with a mark, and bring ``n_chars`` up to date where there is a text.
+
+    Every row stays, repeats included, and is masked to its end. All other columns pass through.
+    """
     length = F.coalesce(F.length("text").cast("long"), "n_chars")
     return redact_secrets(docs).withColumn("n_chars", length)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text as packed token ids, and decode them to show what a model will read."""
+    """Encode each text as packed token ids, and decode them to show what a model will read.
+
+    No text is cut, and every row gets one result. Only its id, language and source are passed on.
+    """
     texts = docs.select("doc_id", "lang", "source", "text")
     # The earlier stages have filled the executors' heaps, so memory is scarcer here than time.
     return round_trip(texts, Vocabulary(), memo_size=80_000).drop("text")

@@ -3,14 +3,20 @@
 import math
 import re
 from collections import Counter
+from hashlib import sha256
 from random import Random
 from statistics import mean
+from unittest import mock
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, runs_python, table
+from tests.support import rows_of
+from tillwatch.llm import fingerprints
 from tillwatch.llm.fingerprints import add_fingerprints, fingerprint, fit_lexicon, likeness
+from tillwatch.llm.variants import compare_with_edits
 
 BAND = (math.log(2.5), math.log(100))
 
@@ -45,6 +51,41 @@ def test_fingerprints_are_equal_exactly_if_the_terms_in_the_band_are(spark, text
     assert prints[150:170] == prints[:20] and not runs_python(signed)
 
 
+def test_subset_signatures_are_equal_exactly_if_their_terms_are(spark, texts, lexicon):
+    in_band, subsets = {term % 2**64 for term in lexicon}, []
+    for text in texts:
+        terms = {xxhash.xxh64_intdigest(term, 42) for term in terms_of(text)} & in_band
+        for group in range(fingerprints.GROUPS):
+            for step in fingerprints.THINNINGS:
+                in_group = (term for term in terms if term % fingerprints.GROUPS == group)
+                kept = {term for term in in_group if (term >> 32) % step == 0}
+                subsets += [(step, frozenset(kept))] if kept else []
+    prints = by_id(add_fingerprints(documents(spark, texts), lexicon), "fingerprint")
+    signatures = [signature for each in prints for signature in each.split("-")[1:]]
+    pairs = set(zip(subsets, signatures, strict=True))
+    assert len(pairs) == len(set(subsets)) == len(set(signatures))
+
+
+def test_a_lexicon_that_stays_a_table_gives_the_same_fingerprints(spark, texts, lexicon):
+    rows = documents(spark, texts, "row", "term", "lexicon_terms")
+    with mock.patch.object(fingerprints, "MAX_LEXICON_TERMS", 10):
+        joined = add_fingerprints(rows, fit_lexicon(rows, BAND))
+    assert "Join" in joined._jdf.queryExecution().toString() and not runs_python(joined)
+    assert rows_of(joined) == rows_of(add_fingerprints(rows, lexicon))
+
+
+def test_every_row_is_compared_with_its_edit_and_the_next_row(spark, texts, lexicon):
+    rows = [(None, "a"), (-5, "c"), (-5, "b"), (-5, "b"), *enumerate(texts)]
+    frame = table(spark, "doc_id long, text string", rows).selectExpr("*", "1 AS range")
+    compared = compare_with_edits(frame, lexicon, lambda _, next_text: next_text).cache()
+    assert Counter(rows_of(compared, "doc_id", "n_chars", "edited_sha256")) == Counter(
+        (doc_id, len(text or ""), sha256((rows[number - 1][1] or "").encode()).hexdigest())
+        for number, (doc_id, text) in enumerate(rows)
+    )
+    assert compared.where("near_edited != near_next").isEmpty()
+    assert compare_with_edits(frame.limit(0), lexicon, F.concat).collect() == []
+
+
 def test_likeness_falls_as_more_words_change(spark, texts, lexicon):
     changes = (0, 2, 20, 100, 200)
     rows = [

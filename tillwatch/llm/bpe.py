@@ -203,7 +203,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
     That is the layout which training loaders map into memory; ``token_list`` makes an array of it.
     Nothing is truncated, padded or added, and a special token spelled out in a text gets its own
     id. A null, empty or blank text has no tokens. Rows are independent of each other, and time is
-    linear in their length, also within a word.
+    linear in their length, also within a word. An empty table stays empty.
     """
     tokens = map_slices(text_or_empty(text), Encoder(vocabulary).encode, "binary")
     return _with_token_count(documents.withColumn("tokens", tokens))

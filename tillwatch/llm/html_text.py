@@ -60,7 +60,7 @@ def extract_main_text(
 
     Character references are decoded and white space within a block becomes one space. Null, empty
     and text-free pages give the empty text. Broken markup is read as far as it goes, at any length
-    and depth, and repeated blocks are all kept.
+    and depth, and repeated blocks are all kept. An empty table stays empty.
     """
 
     def extract(part: pa.Array) -> list[str]:

@@ -59,7 +59,8 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     64-bit hash. ``component_id`` is the smallest id that links lead to, and that document is kept.
     A text shorter than a shingle is one shingle. A null or blank text has none and is linked to
     nothing. Rows that share an id are one document, linked wherever one of its texts is. A row
-    without an id is linked to nothing, has no component and is kept.
+    without an id is linked to nothing, has no component and is kept. Texts of any length are read
+    whole, and an empty table stays empty.
     """
     banding = Banding.for_similarity(likeness.percent / 100, likeness.miss_rate)
     texts = documents.select("doc_id", text_or_empty("text").alias("text"))

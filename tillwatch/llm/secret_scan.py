@@ -103,8 +103,9 @@ def find_secrets(
     """Add ``result``: the findings in each text, ordered by start and then as in ``KINDS``.
 
     Base findings have the score 1. A ``literal`` is assigned to a sensitive name directly, and a
-    ``propagated`` one through other constants; neither is listed if a base finding covers it.
-    A null or empty text has no findings. Rows are independent, and time is linear in their length.
+    ``propagated`` one through other constants; neither is listed if a base finding covers it. A
+    null or empty text has no findings. Rows are independent, time is linear in their length, and an
+    empty table stays empty.
     """
     return documents.withColumn(result, _findings(text_or_empty(text), least_score))
 

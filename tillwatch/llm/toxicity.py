@@ -175,8 +175,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) covers.
 
-    Labels other than 0 and 1, or without a document, are ignored, and a document labelled both
-    ways is toxic. Without any labels the model gives every text a score of about 1/3.
+    Labels other than 0 and 1, or without a document, are ignored, and a document labelled both ways
+    is toxic. Of rows that share an id, all count for the frequencies, and the least text is the
+    example. Without any labels the model gives every text a score of about 1/3.
     """
     texts = documents.select("doc_id", text_or_empty("text").alias("text"))
     total, counts = texts.count(), stored(_document_frequencies(texts))
