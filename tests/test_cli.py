@@ -49,5 +49,8 @@ def test_a_warehouse_is_built_from_csv_files_alone(warehouse, tmp_path, capsys):
     main(["tables", warehouse.root, "--renew", str(day(1))])
     main(["sql", warehouse.root, "SELECT concat(count(*), ' rows') FROM audit.predictions"])
     assert "24 rows" in capsys.readouterr().out
+    for command, *arguments, rows in (("queue", 6), ("lookup", "1", "99", 1)):
+        main([command, warehouse.root, *arguments, "--published"])
+        assert capsys.readouterr().out.count("DEBIT") == rows
     main(["delete", warehouse.root, str(day(1))])
     assert warehouse.predictions.read().isEmpty()

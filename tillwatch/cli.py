@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.bounded import local_frame
 from tillwatch.learning.boosting import DEFAULT_SETTINGS, BoostSettings
 from tillwatch.operators import audit, lineage
 from tillwatch.operators.drift import DriftRules
@@ -26,7 +27,7 @@ from tillwatch.plans.monitoring import check_latest_snapshot
 from tillwatch.plans.publishing import AuditTables
 from tillwatch.plans.scoring import report_scoring, score_log
 from tillwatch.queries.catalog import all_queries
-from tillwatch.schemas import LABEL_UPDATES, SCORE_REQUESTS, TRANSACTION_LOG
+from tillwatch.schemas import LABEL_UPDATES, LONG, SCORE_REQUESTS, TRANSACTION_LOG, schema_of
 from tillwatch.session import build_session
 from tillwatch.sources.csv_folder import read_csv_lines
 from tillwatch.sources.inputs import read_source, stream_files, with_source_file
@@ -166,18 +167,21 @@ def _audit(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def _queue(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """List the pending predicted frauds to open next."""
-    queue = audit.review_queue(auditing.current_audit_view(warehouse), options.size)
+    queue = audit.review_queue(_audit_view(warehouse, options), options.size)
     return queue.orderBy("queue_rank")
 
 
 def _page(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Show one page of each audit list."""
-    pages = audit.list_pages(auditing.current_audit_view(warehouse), options.number, options.size)
+    pages = audit.list_pages(_audit_view(warehouse, options), options.number, options.size)
     return pages.orderBy("list_name", "row_no")
 
 
 def _lookup(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Show the audit rows behind prediction or transaction ids."""
+    if options.published:
+        wanted = local_frame(warehouse.spark, zip(options.ids), schema_of(lookup_id=LONG))
+        return AuditTables(warehouse, options.database).look_up(wanted)
     return auditing.look_up(warehouse, options.ids)
 
 
@@ -240,6 +244,12 @@ def _loop(warehouse: Warehouse, options: argparse.Namespace) -> StreamingQuery:
     return loop.start_loop(warehouse, options.every, _settings(options), _rules(options))
 
 
+def _audit_view(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    if options.published:
+        return AuditTables(warehouse, options.database).audit_view()
+    return auditing.current_audit_view(warehouse)
+
+
 def _log(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     if options.log:
         return read_source(warehouse.spark, TRANSACTION_LOG, options.log)
@@ -277,6 +287,8 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--ignore", nargs="+", default=(), help="columns not to check for drift")
     cadence.add_argument("--every", help="such as '5 minutes'; by default stop when caught up")
     named.add_argument("--database", default="audit", help="where the catalog lists the tables")
+    either = argparse.ArgumentParser(add_help=False, parents=[named])
+    either.add_argument("--published", action="store_true", help="read the named audit tables")
 
     def job(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[stored, *shared], help=inspect.getdoc(run))
@@ -307,11 +319,11 @@ def _parser() -> argparse.ArgumentParser:
     one_day.add_argument("--csv-log", help="CSV files to fall back to if the date has no folder")
     job("label", _label).add_argument("updates", help="Parquet table of label requests")
     job("audit", _audit).add_argument("--export", action="store_true")
-    job("queue", _queue).add_argument("--size", type=int, default=50)
-    page = job("page", _page)
+    job("queue", _queue, either).add_argument("--size", type=int, default=50)
+    page = job("page", _page, either)
     page.add_argument("number", type=int)
     page.add_argument("--size", type=int, default=20)
-    job("lookup", _lookup).add_argument("ids", type=int, nargs="+")
+    job("lookup", _lookup, either).add_argument("ids", type=int, nargs="+")
     tables = job("tables", _tables, named)
     tables.add_argument("--buckets", type=int, help="fixed by the first load; default: the cores")
     change = tables.add_mutually_exclusive_group()

@@ -23,6 +23,12 @@ def risk_indicators(large_amount: float = LARGE_AMOUNT) -> list[Column]:
     return [F.coalesce(rule, F.lit(False)).alias(name) for name, rule in rules.items()]
 
 
+def rule_score() -> Column:
+    """The share of the risk indicators that apply to a master row: a score that needs no model."""
+    indicators = risk_indicators()
+    return sum(indicator.cast("int") for indicator in indicators) / len(indicators)
+
+
 def risk_band(probability: Column) -> Column:
     """``high`` from 0.7, ``medium`` from the fraud threshold, else ``low``."""
     return (

@@ -18,7 +18,7 @@ _VERDICT = "id, transaction_id, prediction, actual_label, predict_proba, predict
 _BRIEF = "type, amount, nameorig, namedest"
 _SUSPICIOUS_FIRST = f"{is_nan('predict_proba')}, predict_proba DESC, {NEWEST_FIRST}"
 _POSITION = f"row_number() OVER (ORDER BY {NEWEST_FIRST})"
-_RISK = f"""
+RISK = f"""
     coalesce(newbalanceorig = 0 AND oldbalanceorg > 0 AND NOT {is_nan("oldbalanceorg")}, false)
         AS account_emptied,
     coalesce(amount > 100000 AND NOT {is_nan("amount")}, false) AS large_amount,
@@ -34,7 +34,7 @@ AUDIT_VIEW = f"SELECT * FROM {AUDIT_ROWS}"
 
 REVIEW_QUEUE = f"""
 SELECT row_number() OVER (ORDER BY {_SUSPICIOUS_FIRST})::INTEGER AS queue_rank, original_index,
-    id, transaction_id, predict_proba, prediction_time, {DETAILS}, {_RISK}
+    id, transaction_id, predict_proba, prediction_time, {DETAILS}, {RISK}
 FROM (SELECT *, {_POSITION} AS original_index FROM {AUDIT_ROWS} WHERE prediction)
 WHERE actual_label IS NULL QUALIFY queue_rank <= 50"""
 
@@ -113,7 +113,7 @@ MISCLASSIFIED_PREDICTIONS = f"""
 SELECT {_POSITION} AS row_no, {_VERDICT}, {LOG}
 FROM {AUDIT_ROWS} WHERE actual_label <> prediction"""
 
-RISK_INDICATORS = f"SELECT id, transaction_id, {_RISK} FROM {AUDIT_ROWS}"
+RISK_INDICATORS = f"SELECT id, transaction_id, {RISK} FROM {AUDIT_ROWS}"
 
 PREDICTION_STATS = """
 SELECT list_name, count(id) AS total_predictions, count(actual_label) AS labeled_predictions,

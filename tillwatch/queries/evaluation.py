@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import is_finite
+from tillwatch.functions.risk import rule_score
 from tillwatch.learning.scorers import with_probability
 from tillwatch.operators import evaluation, lineage, roc
 from tillwatch.operators.promotion import promotion_log
@@ -90,6 +91,15 @@ def rescore_reviewed_predictions(spark: SparkSession, data_dir: str) -> DataFram
     return roc.compare_scorers(rescored, "actual_label", scorers)
 
 
+def compare_risk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored model beats simply counting the risk rules, on the true classes."""
+    rows = usable_examples(read_input(spark, data_dir, "all_transactions")).dropna(subset="isfraud")
+    models = {"risk_rules": rule_score(), "stored_model": load_model(spark, data_dir)}
+    for name, model in models.items():
+        rows = with_probability(rows, model, name)
+    return roc.compare_scorers(rows, "isfraud", {name: name for name in models})
+
+
 def _reviewed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.as_scores(
         read_input(spark, data_dir, "predictions"), "actual_label", "predict_proba"

@@ -1,5 +1,6 @@
 """The evaluation queries in DuckDB SQL."""
 
+from tillwatch.queries.audit_sql import RISK
 from tillwatch.queries.shared_sql import (
     AUDIT_ROWS,
     CONFUSION,
@@ -24,6 +25,19 @@ def _holdout_auc(score: str) -> str:
     return auc_by("run_id", scores)
 
 
+def _against_stored_model(scored: str, label: str, score: str, name: str) -> str:
+    return f"""
+WITH scores AS MATERIALIZED (
+    SELECT scorer, {label} AS label, score FROM {scored}
+    UNPIVOT (score FOR scorer IN ({score} AS {name}, probability AS stored_model))),
+hits AS (
+    SELECT scorer, count(score) AS labeled_rows, avg(((score >= 0.5) = label)::INTEGER) AS accuracy
+    FROM (VALUES ('{name}'), ('stored_model')) AS scorers(scorer)
+    LEFT JOIN scores USING (scorer) GROUP BY scorer)
+SELECT hits.*, auc, coalesce(auc > min(auc) OVER (), false) AS wins
+FROM hits LEFT JOIN {auc_by("scorer", "FROM scores")} USING (scorer)"""
+
+
 _DAILY_AUC = auc_by(
     "ingest_date",
     f"SELECT ingest_date, actual_label AS label, predict_proba AS score FROM {AUDIT_ROWS}",
@@ -33,6 +47,13 @@ _RESCORED = model_scores(
     f" WHERE actual_label IS NOT NULL AND isfinite(predict_proba) AND {USABLE_TYPE}",
     "id",
 )
+_RULED = model_scores(
+    f"""SELECT *, {RISK}, (account_emptied::INTEGER + large_amount::INTEGER + risky_type::INTEGER
+        + source_flagged::INTEGER) / 4 AS rule_score
+    FROM (SELECT *, 0.0 AS predict_proba FROM all_transactions)
+    WHERE isfraud IS NOT NULL AND {USABLE_TYPE}""",
+    "id",
+)
 
 CLASSIFICATION_REPORT = """
 WITH reviewed AS (FROM predictions WHERE actual_label IS NOT NULL),
@@ -117,13 +138,8 @@ SELECT cells.*, auc FROM (
     FROM {AUDIT_ROWS} WHERE ingest_date IS NOT NULL GROUP BY ingest_date) cells
 LEFT JOIN {_DAILY_AUC} USING (ingest_date)"""
 
-RESCORE_REVIEWED_PREDICTIONS = f"""
-WITH scores AS MATERIALIZED (
-    SELECT scorer, actual_label AS label, score FROM {_RESCORED}
-    UNPIVOT (score FOR scorer IN (predict_proba AS earlier, probability AS stored_model))),
-hits AS (
-    SELECT scorer, count(score) AS labeled_rows, avg(((score >= 0.5) = label)::INTEGER) AS accuracy
-    FROM (VALUES ('earlier'), ('stored_model')) AS scorers(scorer)
-    LEFT JOIN scores USING (scorer) GROUP BY scorer)
-SELECT hits.*, auc, coalesce(auc > min(auc) OVER (), false) AS wins
-FROM hits LEFT JOIN {auc_by("scorer", "FROM scores")} USING (scorer)"""
+RESCORE_REVIEWED_PREDICTIONS = _against_stored_model(
+    _RESCORED, "actual_label", "predict_proba", "earlier"
+)
+
+COMPARE_RISK_RULES = _against_stored_model(_RULED, "isfraud", "rule_score", "risk_rules")

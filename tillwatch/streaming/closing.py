@@ -6,6 +6,8 @@ of a day that an earlier batch closed are recorded. Every row ends up in exactly
 places: the counts of a closed day, the counts of an open one, or the table of late rows.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,7 @@ from tillwatch.session import materialize
 from tillwatch.sources import files
 from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming.replay import replay
 from tillwatch.streaming.runner import progress_folder, start_numbered_stream
 
 DEFAULT_DELAY_HOURS = 6
@@ -28,6 +31,7 @@ DAY_COUNTS = schema_of(ingest_date=DATE, record_count=LONG, fraud_rows=LONG)
 LATE_ROWS = schema_of(log_id=LONG, ingest_date=DATE, step=INT, isfraud=INT)
 
 _STREAM = "closing"
+_ROWS_PER_FILE = 5_000_000
 # With this off, Spark would already drop a day's rows in the batch that closes it.
 _LATE_AFTER_CLOSING = "spark.sql.streaming.statefulOperator.allowMultiple"
 
@@ -62,6 +66,14 @@ def start_closing(
     return start_numbered_stream(warehouse, _STREAM, both, _Publisher(warehouse).publish, every)
 
 
+def close_replayed_days(
+    warehouse: Warehouse, log: DataFrame, delay_hours: int = DEFAULT_DELAY_HOURS
+) -> None:
+    """Close the days of a stored log as if it were arriving now. After a stop, call it again."""
+    start = partial(start_closing, warehouse, delay_hours=delay_hours)
+    replay(log.select("log_id", "step", "isfraud"), f"{warehouse.root}/replayed_log", start)
+
+
 def open_days(warehouse: Warehouse) -> DataFrame:
     """The running counts of the days that are still open, from the stream's last saved state."""
     spark, progress = warehouse.spark, progress_folder(warehouse, _STREAM)
@@ -141,11 +153,11 @@ class _Publisher:
         # Running the batch advances the state, so it has to run exactly once.
         outcome = materialize(tally.on(batch.where(is_day | is_late)))
         seen = tally.values()
-        for name, belongs in {"late": ~is_day, "closed": is_day}.items():
+        parts = {"late": outcome.where(~is_day), "closed": outcome.where(is_day)}
+        for name, rows in parts.items():
             if seen[name] and self._last_batch[name] != batch_id:
-                self._tables[name].append(
-                    outcome.where(belongs).withColumn("batch_id", F.lit(batch_id))
-                )
+                few_files = rows.coalesce((seen["late"] + seen["closed"]) // _ROWS_PER_FILE + 1)
+                self._tables[name].append(few_files.withColumn("batch_id", F.lit(batch_id)))
         if seen["closed"]:
             self._last_closed = seen["last"]
 

@@ -4,6 +4,7 @@ A watermark depends on that order, so a backlog that is simply handed over whole
 A new delivery begins with each row that is dated later than all rows before it.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.bounded import MAX_DATES, collect_bounded, literal_array
 from tillwatch.functions.dates import day_of_step
 from tillwatch.functions.searching import count_up_to
-from tillwatch.session import scratch_folder
+from tillwatch.session import parallelism, scratch_folder
 from tillwatch.sources import files
+from tillwatch.sources.inputs import stream_files
 
 
 def with_delivery(log: DataFrame) -> DataFrame:
@@ -29,21 +31,33 @@ def with_delivery(log: DataFrame) -> DataFrame:
     return rows.withColumn("delivery", count_up_to(F.col("log_id"), rising, len(starts)))
 
 
-def replay(log: DataFrame, start: Callable[[DataFrame, str], StreamingQuery]) -> None:
+def replay(log: DataFrame, inbox: str, start: Callable[[DataFrame, str], StreamingQuery]) -> None:
     """Feed the log to the stream that ``start`` makes of arrivals and a trigger interval.
 
-    The log is written once, without a shuffle. Each delivery then appears as a whole, by the
-    renaming of its folder, and is one batch however many files it has.
+    The log is written once, without a shuffle, beside the folder ``inbox``. Each delivery then
+    appears there as a whole, by the renaming of its folder, and is one batch however many files it
+    has. After a stop, the same call goes on with the deliveries that are not there yet.
     """
-    spark = log.sparkSession
-    staged, inbox = scratch_folder(spark), scratch_folder(spark)
-    with_delivery(log).write.partitionBy("delivery").parquet(staged)
+    spark, staged = log.sparkSession, f"{inbox}-{uuid.uuid4().hex}"
     files.make_folder(spark, inbox)
+    delivered = len(files.list_matching(spark, inbox, "[0-9]*"))
+    remaining = with_delivery(log).where(F.col("delivery") > delivered)
+    remaining.write.partitionBy("delivery").parquet(staged)
+    waiting = len(files.list_matching(spark, staged, "delivery=*"))
     arrivals = spark.readStream.schema(log.schema).parquet(inbox, recursiveFileLookup=True)
     stream = start(arrivals, "0 seconds")
     try:
-        for number in range(1, len(files.list_matching(spark, staged, "delivery=*")) + 1):
+        stream.processAllAvailable()
+        for number in range(delivered + 1, delivered + waiting + 1):
             files.rename(spark, f"{staged}/delivery={number}", f"{inbox}/{number}")
             stream.processAllAvailable()
     finally:
         stream.stop()
+
+
+def stream_in_batches(log: DataFrame, batches: int = 2) -> DataFrame:
+    """A stream of the log cut into files by arrival, so that it saves its progress on the way."""
+    spark = log.sparkSession
+    inbox, files_per_batch = scratch_folder(spark), max(parallelism(spark) // batches, 1)
+    log.repartitionByRange(batches * files_per_batch, "log_id").write.parquet(inbox)
+    return stream_files(spark, inbox, log.schema, files_per_batch)
