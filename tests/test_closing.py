@@ -79,15 +79,16 @@ def test_a_delivery_begins_with_each_row_of_a_new_latest_date(spark):
 
 
 def test_a_stopped_replay_goes_on_where_it_was(spark, warehouse):
+    # Step 27 is in time, since it comes with the delivery whose step 50 closes its day.
     steps = [1, 26, 2, 50, 3, 60, 27, 80, 28]
     log = frame_of(spark, TRANSACTION_LOG, [log_row(n, step=step) for n, step in enumerate(steps)])
     with stopped_at("closed_days"):
         closing.close_replayed_days(warehouse, log, delay_hours=1)
     for _ in range(2):
         closing.close_replayed_days(warehouse, log, delay_hours=1)
-    assert rows_of(closing.late_rows(warehouse).read(), "step") == [(3,), (27,), (28,)]
+    assert rows_of(closing.late_rows(warehouse).read(), "step") == [(3,), (28,)]
     counts = rows_of(closing.day_accounts(warehouse), "ingest_date", "record_count", "total_rows")
-    assert counts == [(day(0), 2, 3), (day(1), 1, 3), (day(2), 2, 2), (day(3), 1, 1)]
+    assert counts == [(day(0), 2, 3), (day(1), 2, 3), (day(2), 2, 2), (day(3), 1, 1)]
 
 
 def test_an_empty_log_has_no_days(spark, tmp_path):

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tillwatch.bounded import collect_bounded, local_frame, lookup_side
 from tillwatch.operators import audit
-from tillwatch.operators.ledger import with_transaction
+from tillwatch.operators.ledger import with_transaction, without_repeats
 from tillwatch.schemas import (
     DATE,
     INT,
@@ -26,6 +26,7 @@ from tillwatch.schemas import (
     schema_of,
 )
 from tillwatch.session import materialize, run_together
+from tillwatch.sources import files
 from tillwatch.sources.named_table import NamedTable, Partition, sql_text
 from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import Warehouse
@@ -59,12 +60,14 @@ class AuditTables:
 
     Attributes:
         changes: Every change, with the rows that it wrote and quarantined.
+        orphans: The predictions that came without a transaction. They can be appended again.
     """
 
     def __init__(
         self, warehouse: Warehouse, database: str = "audit", buckets: int | None = None
     ) -> None:
-        spark, root = warehouse.spark, f"{warehouse.root}/published"
+        spark = warehouse.spark
+        root = files.absolute(spark, f"{warehouse.root}/published")
         self.changes = Table(spark, f"{root}/changes", CHANGES)
         self.orphans = warehouse.quarantine("orphan_predictions")
         self._history = collect_bounded(self.changes.read(), _MAX_CHANGES, "changes")
@@ -184,6 +187,12 @@ def backfill(tables: AuditTables, transactions: DataFrame, predictions: DataFram
     tables.append(newest, predictions.join(ids, "transaction_id", "left_semi"))
 
 
+def remove_repeats(tables: AuditTables, ingest_date: date) -> Row:
+    """Of a date's transactions that share a natural key, keep only the one loaded last."""
+    stored = tables.transactions.read().where(F.col("ingest_date") == ingest_date)
+    return tables.replace_date(ingest_date, without_repeats(stored))
+
+
 def _within_ids(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """Ids rise over time, so this bound lets the scan skip all but the newest files."""
     return stored.where(F.col("id") >= rows.agg(F.min(column)).scalar())

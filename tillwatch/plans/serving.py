@@ -34,9 +34,8 @@ def try_model(
     candidate, incumbent = load_model(warehouse.spark, folder), registry.load(registry.serving())
     rows = set_aside(warehouse, "unscorable_rows", log, "log_id", unscorable())
     both = score(score(rows, candidate), incumbent, "stored_proba", "stored_prediction")
-    scores = warehouse.report("trial_scores").replace(
-        both.select("log_id", "isfraud", *both.columns[-4:])
-    )
+    kept = ("log_id", "isfraud", "predict_proba", "prediction", "stored_proba", "stored_prediction")
+    scores = warehouse.report("trial_scores").replace(both.select(*kept))
     labeled = scores.withColumn("label", F.col("isfraud").cast("boolean"))
     scorers = {"candidate": "predict_proba", "incumbent": "stored_proba"}
     compared = warehouse.report("trial_auc").replace(roc.compare_scorers(labeled, "label", scorers))

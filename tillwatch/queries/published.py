@@ -8,9 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.ledger import without_repeats
 from tillwatch.operators.ordering import top_rows
-from tillwatch.plans.publishing import AuditTables, backfill, buckets_for
+from tillwatch.plans.publishing import AuditTables, backfill, buckets_for, remove_repeats
 from tillwatch.sources import files
 from tillwatch.sources.inputs import input_path, read_input
 from tillwatch.sources.warehouse import Warehouse
@@ -38,8 +37,7 @@ def publish_audit_tables(
     """
     tables = _new_tables(spark, data_dir)
     backfill(tables, *_stored(spark, data_dir))
-    day = tables.transactions.read().where(F.col("ingest_date") == replaced)
-    tables.replace_date(replaced, without_repeats(day))
+    remove_repeats(tables, replaced)
     tables.drop_date(dropped)
     names = {"transactions": tables.transactions.name, "predictions": tables.predictions.name}
     return spark.sql(_WITH_LATEST_PREDICTION, names)

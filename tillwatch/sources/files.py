@@ -25,6 +25,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its file system and its whole path."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, path = _resolve(spark, location)

@@ -18,7 +18,7 @@ from tillwatch.functions.labels import flag_is_set
 from tillwatch.operators.ledger import dated_rows
 from tillwatch.operators.tallies import Tally
 from tillwatch.schemas import DATE, INT, LONG, schema_of
-from tillwatch.session import materialize
+from tillwatch.session import materialize, with_setting
 from tillwatch.sources import files
 from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import Warehouse
@@ -63,7 +63,11 @@ def start_closing(
         raise ValueError(f"late rows can be accounted for only with {_LATE_AFTER_CLOSING}")
     rows = dated_rows(log).select(LATE_ROWS.names)
     both = _day_counts(rows, delay_hours).unionByName(rows, allowMissingColumns=True)
-    return start_numbered_stream(warehouse, _STREAM, both, _Publisher(warehouse).publish, every)
+    publisher = _Publisher(warehouse)
+    # A stream keeps the settings that it starts with, and saves one state per shuffle partition in
+    # every batch. Tasks count before the shuffle, so the few open days fit into a single one.
+    with with_setting(log.sparkSession, "spark.sql.shuffle.partitions", "1"):
+        return start_numbered_stream(warehouse, _STREAM, both, publisher.publish, every)
 
 
 def close_replayed_days(
