@@ -87,7 +87,12 @@ def test_tables_code_and_short_sections_of_an_article_stay():
 
 @pytest.mark.parametrize(
     ("title", "comment"),
-    [("<h1>Crossing</h1>", "<p>{}"), ("", "<div><h3>Replies</h3><div><p>{}</div></div>")],
+    [
+        ("<h1>Crossing</h1>", "<p>{0}"),
+        ("", "<p>{0}"),
+        ("", "<div><p>{0}</div>"),
+        ("", "<section><h2>4 Comments</h2><p>{0}<p>{0}<p>{0}<article>{0}</article></section>"),
+    ],
 )
 def test_an_unclassed_comment_after_the_article_goes(title, comment):
     page = f"<article>{title}<p>{PROSE}</p></article>{comment.format('I agree. ' + PROSE)}"
@@ -106,6 +111,7 @@ def test_a_long_story_outlives_a_whole_teaser_before_it():
         '<div class="layout-sidebar"><article>',
         '<article class="post share-enabled">',
         '<article><section id="social-history">',
+        '<div class="header-fixed"><form>',
     ],
 )
 def test_a_word_in_a_class_is_outweighed_by_the_prose_inside(opening):
@@ -114,6 +120,12 @@ def test_a_word_in_a_class_is_outweighed_by_the_prose_inside(opening):
     assert main_text(page).split("\n") == ["Crossing", PROSE, "Yes."]
 
 
+def test_topics_that_sound_like_chrome_stay_and_a_heading_over_links_goes():
+    page = f"""<div class="ad-free"><article><section id="related-work">
+        <h2 id="cookies">Cookies</h2><p>{PROSE}</section><div><h3>Pass it on</h3>{LINKS}"""
+    assert main_text(page).split("\n") == ["Cookies", PROSE]
+
+
 def test_random_runs_of_blocks_equal_the_two_passes_written_plainly():
     texts = {"good": PROSE, "near": PROSE[:91], "short": "Yes.", "bad": KEYWORDS, "link": PROSE}
     random = Random(2)

@@ -28,21 +28,23 @@ _MENU_TAGS = frozenset("menu nav".split())
 # layouts and topics, and are clear only as the last word of a name.
 _CLEAR_WORDS = (
     r"ads?|advert\w*|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|newsletter"
-    r"|popup|promo|related|replies|sponsor\w*|subscribe"
+    r"|popup|promo|related-(articles|content|news|posts|stories)|replies|sponsor\w*|subscribe"
 )
 _VAGUE_WORDS = (
-    r"banner|footer|masthead|menu|modal|nav|navbar|navigation|notice|share|sidebar|social|widget"
+    r"banner|footer|masthead|menu|modal|nav|navbar|navigation|notice|related|share|sidebar|social"
+    r"|widget"
 )
 _PLACES = r"(-(\d+|area|bottom|box|inner|left|right|top))*"
 _CHROME_NAME = re.compile(rf"\b({_CLEAR_WORDS})\b|\b({_VAGUE_WORDS}){_PLACES}(?!\S)")
-_DOUBTFUL_NAME = re.compile(rf"\b({_VAGUE_WORDS})\b")
+_DOUBTFUL_NAME = re.compile(rf"\b({_VAGUE_WORDS}|header)\b")
+_HEADER_NAME = re.compile(rf"header{_PLACES}(?!\S)")
 _ARTICLE_NAME = re.compile(r"\b(article|entry|post|story)[ -]?(body|content|text)\b")
 _STATE_NAME = re.compile(
     r"\b(has|no|with|tag|category)-\S*|(?<!\S)\S*-(enabled|disabled|open|closed)(?!\S)"
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-Region = Enum("Region", "PAGE MAIN ARTICLE HEADER FORM CHROME UNREAD")
+Region = Enum("Region", "PAGE MAIN ARTICLE HEADER CHROME UNREAD")
 _READ_REGIONS = (Region.PAGE, Region.MAIN, Region.ARTICLE)
 # Of an article's own header only the headings are read. The page's header is chrome.
 _HEADER_OF = {Region.ARTICLE: Region.HEADER, Region.HEADER: Region.HEADER, Region.MAIN: Region.MAIN}
@@ -191,12 +193,14 @@ class _BlockReader(HTMLParser):
 def _names(tag: str, attributes: dict[str, str | None]) -> str:
     if not attributes or tag in ("html", "body", "main"):
         return ""
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+    # The id of a heading only repeats its text.
+    telling = ("class",) if tag in HEADINGS else ("class", "id", "role", "itemprop")
+    names = " ".join(attributes.get(name) or "" for name in telling)
     return _STATE_NAME.sub("", names.lower().replace("_", "-"))
 
 
 def _suspicion(tag: str, names: str) -> Suspicion:
-    if names and _CHROME_NAME.search(names):
+    if tag == "form" or (names and _CHROME_NAME.search(names)):
         return Suspicion.STRONG
     is_doubtful = tag in _MENU_TAGS or (names and _DOUBTFUL_NAME.search(names))
     return Suspicion.SLIGHT if is_doubtful and tag not in HEADINGS else Suspicion.NONE
@@ -213,8 +217,6 @@ def _region(tag: str, attributes: dict[str, str | None], names: str, outer: Regi
         return Region.CHROME
     if tag == "article" or _ARTICLE_NAME.search(names):
         return Region.ARTICLE
-    if tag == "header" or "header" in names:
+    if tag == "header" or _HEADER_NAME.search(names):
         return _HEADER_OF.get(outer, Region.CHROME)
-    if outer is Region.HEADER and tag in HEADINGS:
-        return Region.ARTICLE
-    return Region.FORM if tag == "form" else outer
+    return Region.ARTICLE if outer is Region.HEADER and tag in HEADINGS else outer

@@ -8,6 +8,7 @@ chrome is believed unless its blocks say otherwise. And the element around prose
 which a short paragraph, a table cell or a line of code needs only one good neighbour.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -35,6 +36,9 @@ STOP_WORDS = frozenset(
 _BARE_TAGS = ("body", "div")
 # A marked article is a teaser if a later division has this many times its text.
 _TEASER_FACTOR = 2
+_COMMENTS_LINE = re.compile(
+    r"\b(comments?|responses|replies|kommentare|commentaires|comentarios)\b", re.IGNORECASE
+)
 
 Label = Enum("Label", "GOOD BAD NEARLY_GOOD SHORT")
 _PROSE = (Label.GOOD, Label.NEARLY_GOOD)
@@ -132,31 +136,41 @@ def _nearest_decided(labels: Sequence[Label]) -> Iterator[tuple[Label, Label]]:
 
 
 def _chrome(page: Page, labels: list[Label | None]) -> Iterator[Division]:
-    """The suspected divisions but those with prose; a strong suspicion also takes the title."""
-    prose, titles = _totals(label in _PROSE for label in labels), _totals(_titles(page, labels))
+    """The suspected divisions that their blocks do not clear.
+
+    Prose or the title lifts a slight suspicion. A strong one takes both or, on a page without a
+    title, a marked article with all the prose that there is.
+    """
+    whole, titles = page.divisions[0], _totals(_titles(page, labels))
+    prose = _totals(label in _PROSE for label in labels)
+    marked = _totals(block.container.region is Region.ARTICLE for block in page.blocks)
     for division in page.divisions:
-        is_slight = division.suspicion is Suspicion.SLIGHT
-        is_cleared = prose(division) and (is_slight or titles(division))
-        if division.suspicion is not Suspicion.NONE and not is_cleared:
+        if division.suspicion is Suspicion.SLIGHT and not (prose(division) or titles(division)):
             yield division
+        elif division.suspicion is Suspicion.STRONG:
+            has_it_all = marked(division) and prose(division) == prose(whole) and not titles(whole)
+            if not (prose(division) and (titles(division) or has_it_all)):
+                yield division
 
 
 def _after_the_article(page: Page, labels: list[Label | None]) -> Iterator[int]:
     """The blocks that follow a marked article with prose, which is where readers have their say.
 
-    Further articles stay, and so does a division that is far longer. After an article without a
-    title, which may be only part of the text, so does what goes on in the division around it.
+    Up to a line that announces comments, further articles stay, and so does a division that is far
+    longer. After an article without a title, which may be only part of the text, so does what goes
+    on in the division around it.
     """
     good, titles = _totals(each is Label.GOOD for each in labels), _totals(_titles(page, labels))
-    length = _totals(len(block.text) for block in page.blocks)
+    length, in_comments = _totals(len(block.text) for block in page.blocks), False
     article = next((d for d in page.divisions if d.region is Region.ARTICLE and good(d)), None)
     for number in range(article.end, len(labels)) if article else ():
-        around = page.blocks[number].container
+        around, text = page.blocks[number].container, page.blocks[number].text
+        in_comments |= labels[number] is Label.SHORT and bool(_COMMENTS_LINE.search(text))
         if around.start < article.end:
-            stays = not titles(article)
+            stays = not titles(article) and around is not page.divisions[0]
         else:
             stays = titles(around) or length(around) > _TEASER_FACTOR * length(article)
-        if not stays and around.region is not Region.ARTICLE:
+        if in_comments or not (stays or around.region is Region.ARTICLE):
             yield number
 
 
@@ -192,7 +206,9 @@ def _story_labels(
     for number in (number for number, label in judged.items() if label not in (None, Label.GOOD)):
         block = page.blocks[number]
         is_content = block.tag not in _BARE_TAGS or block.container is story or not has_prose
-        is_links = block.link_share > rules.most_link_text_in_story and block.tag not in HEADINGS
+        # A subheading shares the fate of a list of links below it.
+        below = page.blocks[min(number + (block.tag in HEADINGS), story.end - 1)]
+        is_links = below.link_share > rules.most_link_text_in_story and block.tag != "h1"
         if is_content and not is_links and not _is_page_notice(block):
             judged[number] = Label.NEARLY_GOOD
     not_short = [number for number, label in judged.items() if label not in (None, Label.SHORT)]
