@@ -38,6 +38,7 @@ CHANGES = schema_of(
     written_transactions=LONG,
     written_predictions=LONG,
     quarantined_predictions=LONG,
+    hot_transactions=T.ArrayType(LONG),
     buckets=INT,
     made_at=TIMESTAMP,
 )
@@ -45,6 +46,10 @@ CHANGES = schema_of(
 _MAX_CHANGES = 1_000_000
 _BYTES_PER_BUCKET = 2**32
 
+# A transaction is hot if a load has more predictions for it than this, and than for a whole bucket.
+MIN_HOT_PREDICTIONS = 1_000_000
+_SAMPLED_PER_HOT = 100
+
 
 def buckets_for(expected_bytes: int, cores: int) -> int:
     """A bucket is one task of every join, so have enough to fill the cores and keep each small."""
@@ -88,8 +93,19 @@ class AuditTables:
         self._update_catalog()
 
     def audit_view(self) -> DataFrame:
-        """Each prediction with its transaction. No row moves, so a hot key stays in one task."""
-        return audit.audit_view(self.predictions.read(), self.transactions.read())
+        """Each prediction with its transaction, without a shuffle.
+
+        A bucket is joined by one task. The few hot transactions are therefore taken out of their
+        buckets and sent to their predictions, which any number of tasks can read.
+        """
+        predictions, transactions = self.predictions.read(), self.transactions.read()
+        hot = sorted({key for change in self._live_changes() for key in change.hot_transactions})
+        if not hot:
+            return audit.audit_view(predictions, transactions)
+        for_hot, is_hot = F.col("transaction_id").isin(hot), F.col("id").isin(hot)
+        sent = lookup_side(transactions.where(is_hot))
+        in_buckets = audit.audit_view(predictions.where(~for_hot), transactions)
+        return in_buckets.union(audit.audit_view(predictions.where(for_hot), sent))
 
     def look_up(self, ids: DataFrame) -> DataFrame:
         """The newest audit row behind each ``lookup_id``, a prediction's or a transaction's."""
@@ -133,11 +149,11 @@ class AuditTables:
         kept = with_transaction(predictions, self.transactions.read_load(load_no))
         dated = kept.withColumn("ingest_date", F.lit(ingest_date))
         linked, _ = self.predictions.write_load(load_no, dated, F.lit(True))
-        return self._commit(load_no, "replace", ingest_date, written, linked, 0)
+        return self._commit(load_no, "replace", ingest_date, written, linked)
 
     def drop_date(self, ingest_date: date) -> Row:
         """Take a date's transactions and their predictions out, without reading any row."""
-        return self._commit(self._next_load_no(), "drop", ingest_date, 0, 0, 0)
+        return self._commit(self._next_load_no(), "drop", ingest_date)
 
     def compact(self) -> Row:
         """Rewrite both tables as a single load, which leaves about one file per date and bucket."""
@@ -147,25 +163,49 @@ class AuditTables:
             lambda: self.transactions.write_load(load_no, self.transactions.read(), everything),
             lambda: self.predictions.write_load(load_no, self.predictions.read(), everything),
         )
-        return self._commit(load_no, "compact", None, written, linked, 0)
+        return self._commit(load_no, "compact", None, written, linked)
 
     def _next_load_no(self) -> int:
         taken = [table.last_load_no() for table in (self.transactions, self.predictions)]
         return max(taken + [change.load_no for change in self._history]) + 1
 
-    def _commit(self, *facts: object) -> Row:
-        change = Row(*CHANGES.names)(*facts, self._buckets, datetime.now(UTC))
+    def _commit(
+        self,
+        load_no: int,
+        action: str,
+        ingest_date: date | None = None,
+        transactions: int = 0,
+        predictions: int = 0,
+        orphans: int = 0,
+    ) -> Row:
+        facts = (load_no, action, ingest_date, transactions, predictions, orphans)
+        hot = self._hot_transactions(load_no, predictions)
+        change = Row(*CHANGES.names)(*facts, hot, self._buckets, datetime.now(UTC))
         self.changes.append(local_frame(self.changes.spark, [change], CHANGES))
         self._history.append(change)
         self._update_catalog()
         return change
 
-    def _update_catalog(self) -> None:
-        """Show just the live partitions, in an order that never shows an orphan or an id twice."""
+    def _hot_transactions(self, load_no: int, predictions: int) -> list[int]:
+        """At most about one per bucket. A sample finds them, since no result depends on it."""
+        least = max(predictions // self._buckets, MIN_HOT_PREDICTIONS)
+        if predictions <= least:
+            return []
+        sample = self.predictions.read_load(load_no).sample(_SAMPLED_PER_HOT / least, seed=0)
+        hot = sample.groupBy("transaction_id").count().where(F.col("count") > _SAMPLED_PER_HOT)
+        return [row.transaction_id for row in hot.collect()]
+
+    def _live_changes(self) -> list[Row]:
+        """The changes from the last compaction on, oldest first."""
         history = sorted(self._history, key=lambda change: change.load_no)
         compacted = max((each.load_no for each in history if each.action == "compact"), default=0)
-        finished = {each.load_no for each in history if each.load_no >= compacted}
-        renewed = {str(each.ingest_date): each.load_no for each in history if each.ingest_date}
+        return [change for change in history if change.load_no >= compacted]
+
+    def _update_catalog(self) -> None:
+        """Show just the live partitions, in an order that never shows an orphan or an id twice."""
+        changes = self._live_changes()
+        finished = {change.load_no for change in changes}
+        renewed = {str(each.ingest_date): each.load_no for each in changes if each.ingest_date}
 
         def is_live(part: Partition) -> bool:
             return part.load_no in finished and part.load_no >= renewed.get(part.ingest_date, 0)

@@ -29,6 +29,14 @@ SELECT ingest_date, closing_step <= (SELECT max(step) FROM arrivals) AS closed,
     count(*) AS total_rows, count(*) FILTER (isfraud <> 0) AS total_frauds
 FROM judged GROUP BY ingest_date, closing_step"""
 
+CLOSING_DELAY_PROFILE = f"""
+WITH arrivals AS MATERIALIZED (
+    SELECT isfraud, max(step) OVER (ORDER BY log_id) - 1 - 24 * ({DAY} + 1)::BIGINT AS hours_late
+    FROM {DATED_LOG} QUALIFY hours_late >= 0)
+SELECT delay_hours, count(*) AS late_rows, count(*) FILTER (isfraud <> 0) AS late_frauds
+FROM (SELECT DISTINCT hours_late AS delay_hours FROM arrivals)
+JOIN arrivals ON hours_late >= delay_hours GROUP BY delay_hours"""
+
 STREAM_DRIFT = DRIFT_HISTORY
 
 STREAM_LABEL_METRICS = f"""
