@@ -129,6 +129,14 @@ def test_leaks_are_located_in_odd_and_long_texts(spark, block_chars):
     assert clean == [(text, "kept") for text in texts[:-2]]
 
 
+def test_no_item_matches_across_two_texts():
+    items = ["who wrote middlemarch", prose(Random(1), 30)[:70]]
+    index = ItemIndex(pa.table({"item_id": [1, 2], "text": items}), MatchRule())
+    middles = [item.index(" ", len(item) // 3) for item in items]
+    halves = [half for item, at in zip(items, middles) for half in (item[:at], item[at:])]
+    assert index.leaks(pa.array(halves)) == [[]] * 4
+
+
 def test_a_repetitive_text_is_one_leak():
     index = ItemIndex(pa.table({"item_id": [1], "text": ["ha" * 50]}), MatchRule())
     assert index.leaks(pa.array(["ha" * 10_000])) == [[(1, 0, 20_000, 0, "passage")]]

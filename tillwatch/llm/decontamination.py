@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import map_slices
 from tillwatch.llm.columns import spare_name, text_or_empty
-from tillwatch.llm.passages import MatchRule, Normalised, PassageFinder, merged, normalise
+from tillwatch.llm.passages import (
+    MatchRule,
+    Normalised,
+    PassageFinder,
+    merged,
+    normalise,
+    stretches,
+)
 from tillwatch.llm.tables import stored
 from tillwatch.llm.words import letters_and_digits
 
@@ -56,10 +63,9 @@ class ItemIndex:
         ends = self._short_items.iter(f" {_spelled(text)}") if self._kinds else ()
         hits = [(end - 1, *entry) for end, entries in ends for entry in entries]
         end, item, length, border = np.array(hits, np.int64).reshape(-1, 4).T
-        last = end - border
+        first, last = end - border - length + 1, end - border
         row = text.rows_at(last)
-        stretch = text.offsets(row, last - length + 1), text.offsets(row, last) + 1
-        return np.array([row, item, *stretch, np.zeros_like(row)])
+        return stretches(text, row, item, first, last, 0)[:, first >= text.borders[row]]
 
 
 def find_leaks(

@@ -93,6 +93,12 @@ def normalise(texts: pa.Array, alphabet: Alphabet) -> Normalised:
     return Normalised(codes[places], np.searchsorted(places, borders), places, borders)
 
 
+def stretches(text: Normalised, *matches: np.ndarray | int) -> np.ndarray:
+    """Matches (text, item, first, last, edits) with their start and end in the original text."""
+    row, item, first, last, edits = np.broadcast_arrays(*matches)
+    return np.array([row, item, text.offsets(row, first), text.offsets(row, last) + 1, edits])
+
+
 def merged(matches: np.ndarray) -> np.ndarray:
     """Unite the overlapping matches (text, item, start, end, edits) of each text and item."""
     row, item, start, end, edits = matches[:, np.lexsort(matches[2::-1])]
@@ -141,7 +147,7 @@ class PassageFinder:
                 is_verbatim = self._is_verbatim(text, *regions)
                 row, item, passage, diagonal = regions[:, is_verbatim]
                 first = passage + diagonal
-                yield merged(_stretches(text, row, item, first, first + self._length[item] - 1, 0))
+                yield merged(stretches(text, row, item, first, first + self._length[item] - 1, 0))
                 for edited in _in_parts(regions[:, ~is_verbatim]):
                     yield merged(self._align(text, *edited))
 
@@ -200,8 +206,7 @@ class PassageFinder:
     def _crowded_bands(self, text: Normalised, grams: _Grams, seeds: np.ndarray) -> np.ndarray:
         """Each (text, item, passage, diagonal) at these pieces whose band shares enough q-grams.
 
-        Long q-grams rule out chance. Short ones then rule out a line that is only part of a
-        passage.
+        Long q-grams rule out chance. Short ones then rule out mere parts of a passage.
         """
         step, lead = self._step, self._rule.passage_chars - self._rule.piece_chars
         first = self._margin - lead
@@ -269,13 +274,7 @@ class PassageFinder:
         edits, began = np.divmod(cells.min(axis=0), width)
         ended = (diagonals * (cells // width == edits)).max(axis=0)
         first, last = (np.clip(origin + at, low, high - 1) for at in (began, ended + length - 1))
-        return _stretches(text, row, item, first, last, edits)[:, edits <= self._budget[item]]
-
-
-def _stretches(text: Normalised, *matches: np.ndarray | int) -> np.ndarray:
-    """Matches (text, item, first, last, edits) with their start and end in the original text."""
-    row, item, first, last, edits = np.broadcast_arrays(*matches)
-    return np.array([row, item, text.offsets(row, first), text.offsets(row, last) + 1, edits])
+        return stretches(text, row, item, first, last, edits)[:, edits <= self._budget[item]]
 
 
 def _in_parts(columns: np.ndarray) -> Iterator[np.ndarray]:
