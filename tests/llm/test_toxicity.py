@@ -144,7 +144,7 @@ def test_held_out_rows_are_scored_well_without_their_labels(spark, tmp_path):
 
 def test_of_rows_that_share_an_id_the_least_text_is_learned_and_each_is_scored(spark):
     texts, labels = corpus(200)
-    both = documents(spark, texts).union(documents(spark, ["😀 snarfle"] * len(texts)))
+    both = documents(spark, texts).union(documents(spark, ["😀 harmless"] * len(texts)))
     model = fit_toxicity(both, table(spark, LABELS, enumerate(labels)))
     scored = score_toxicity(both, model).where("predicted = 1")
     assert by_id(scored, "text") == [text for text, label in zip(texts, labels) if label]
