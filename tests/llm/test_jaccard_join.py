@@ -81,6 +81,20 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark):
     assert sum(call.args[0].count() for call in confirm.call_args_list) < 3 * 3000
 
 
+def test_copies_that_just_miss_each_other_are_mostly_not_compared_whole(spark):
+    random = Random(6)
+    words = prose(random, 150).split()
+    changed = (random.sample(range(150), 3) for _ in range(600))
+    texts = [
+        " ".join(f"own{n}" if at in places else word for at, word in enumerate(words))
+        for n, places in enumerate(changed)
+    ]
+    with mock.patch.object(jaccard_join, "_confirmed", wraps=jaccard_join._confirmed) as confirm:
+        found = by_id(jaccard_components(documents(spark, texts)), "n_shingles", "component_id")
+    assert found == [row[:2] for row in brute_force(texts, Likeness(5, 80))]
+    assert sum(call.args[0].count() for call in confirm.call_args_list) < 3 * 600
+
+
 def test_the_boundary_rises_where_lists_are_long_and_sets_are_small(spark):
     def boundary(list_length):
         rows = [(size, size, list_length) for size in (10, 50, 900) for _ in range(size // 5 + 2)]

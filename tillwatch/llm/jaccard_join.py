@@ -26,6 +26,7 @@ from tillwatch.llm.columns import text_or_empty
 from tillwatch.llm.components import connect, with_component
 from tillwatch.llm.heavy_keys import join_counted
 from tillwatch.llm.overlap_join import (
+    PARITY_WORDS,
     Overlap,
     bucket_entries,
     candidate_pairs,
@@ -40,6 +41,8 @@ _HEAD_MARGIN = 20
 # How many meetings per entry the first wave may cost, and by how much each wave may cost more.
 _FIRST_BUDGET = 2
 _BUDGET_GROWTH = 3
+# From this many meetings per entry on, it pays to carry the parities to them.
+_MEETINGS_FOR_PARITY = 32
 
 
 class _Corpus(NamedTuple):
@@ -92,6 +95,8 @@ def jaccard_components(
             marked = in_open.withColumn("is_due", F.col("probes"))
         else:
             marked = _mark_due(in_open, wave, budget / work if wave else 0.0)
+        if wave and work > _MEETINGS_FOR_PARITY * remaining:
+            marked = marked.join(corpus.sets.select("set_no", "parity"), "set_no")
         links = _confirmed(candidate_pairs(marked, overlap), corpus.sets, overlap)
         members = connect(links.select("left", "right"), members)
         if work <= budget:
@@ -197,9 +202,16 @@ def _outlines(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _whole_sets(texts: DataFrame, words: int) -> DataFrame:
     alphabet = non_blanks()
-    elements = map_slices(
-        F.col("text"), lambda part: _gram_sets(part, alphabet, words).as_lists(), "array<long>"
-    )
-    return texts.select("doc_id", elements.alias("elements")).withColumns(
-        {"set_no": F.monotonically_increasing_id(), "size": F.size("elements").cast("long")}
-    )
+
+    def whole_set(part: pa.Array) -> pa.Array:
+        sets = _gram_sets(part, alphabet, words)
+        parity = np.zeros(len(part) * PARITY_WORDS, np.uint64)
+        word = (sets.values >> 6).view(np.int64) % PARITY_WORDS
+        np.bitwise_xor.at(parity, sets.owners() * PARITY_WORDS + word, 1 << (sets.values & 63))
+        parities = Hashes(parity, np.arange(len(part) + 1) * PARITY_WORDS).as_lists()
+        fields = {"size": np.diff(sets.borders), "elements": sets.as_lists(), "parity": parities}
+        return pa.record_batch(fields).to_struct_array()
+
+    schema = "size long, elements array<long>, parity array<long>"
+    described = texts.select("doc_id", map_slices(F.col("text"), whole_set, schema).alias("whole"))
+    return described.select(F.monotonically_increasing_id().alias("set_no"), "doc_id", "whole.*")
