@@ -1,5 +1,6 @@
 """Secret scans. Every credential here is made up for the test."""
 
+import ast
 import re
 from hashlib import sha256
 from random import Random
@@ -52,6 +53,19 @@ def test_base_findings_equal_the_plain_patterns(spark, tmp_path):
         ('a = "Zx81"\nb = "!qTr5m"\nc = a + b\npassword = c', "propagated", ["Zx81", "!qTr5m"]),
         ('SEED=k2!Jd93mx\nAPI_TOKEN="${SEED}"', "propagated", ["k2!Jd93mx"]),
         ('v = "0ld!v4lue9"\nv = "n3w!v4lue7"\nconnect(pwd=v)', "propagated", ["n3w!v4lue7"]),
+        ("db_pass: correcthorsebattery", "literal", ["correcthorsebattery"]),
+        ("[db]\nuser = ann\npwd = correcthorsebattery\n", "literal", ["correcthorsebattery"]),
+        ("export PG_PASS=mysecretpassword", "literal", ["mysecretpassword"]),
+        ('passphrase = "plum horse battery staple"', "literal", ["plum horse battery staple"]),
+        ('pwd: "Plum Horse Battery"', "literal", ["Plum Horse Battery"]),
+        ('url = "postgres://ann:k2!J@93mx@db.example:5432/a"', "literal", ["k2!J@93mx"]),
+        ("Try redis://:k2!Jd93mx@cache.example next.", "literal", ["k2!Jd93mx"]),
+        ("git clone https://token:k2!Jd93mx@git.example/a", "literal", ["k2!Jd93mx"]),
+        ('P=k2!Jd93mx\nDB_URL="mysql://ann:${P}@db"\nP=l4ter!v4lue', "propagated", ["k2!Jd93mx"]),
+        ("a:\n  pwd: |-\n    q8Zr!\n\n    v2Lm\n  user: ann", "literal", ["q8Zr!\n\n    v2Lm"]),
+        ("- pwd: >\r\n    q8Zr!v2Lm\r\n  user: ann", "literal", ["q8Zr!v2Lm"]),
+        ("run: |\n  cd /srv\n  DB_PASS=k2!Jd93mx\n", "literal", ["k2!Jd93mx"]),
+        ("shared: &first k2!Jd93mx\ndb:\n  pass: *first\n", "propagated", ["k2!Jd93mx"]),
     ],
 )
 def test_literals_that_reach_a_sensitive_name_are_found(text, kind, literals):
@@ -71,17 +85,54 @@ def test_literals_that_reach_a_sensitive_name_are_found(text, kind, literals):
         'pwd = "Please type it again."',
         "The secret: nobody knew. See https://example.org/a?b",
         'public_key = "x9!kq#T7zA1b2C3"',
+        "self.pwd = userpassword\npwd: SecretString\nShe gave him a pass: congratulations",
+        'pwd = "must not be blank"; pw = "Clave actual incorrecta"; pass = "Forgot Your Password"',
+        "postgres://user:password@host/db and amqp://user:{password}@host",
+        "https://example.org:8080?mail=ann.lee@example.org",
+        "pwd: |\nuser: k2!Jd93mx",
+        "pwd: >\n  Choose a long one.\n  Never share it.\n",
     ],
 )
 def test_code_and_prose_without_a_secret_are_left_alone(text):
     assert scan_text(text) == []
 
 
+def plain_secrets(program, sensitive):
+    """The literals that reach a sensitive name when Python's parser reads the assignments."""
+    held, secrets = {}, set()
+    for statement in ast.parse(program).body:
+        nodes, name = list(ast.walk(statement.value)), statement.targets[0].id
+        written = {node.value for node in nodes if isinstance(node, ast.Constant)}
+        held[name] = written.union(*(held[node.id] for node in nodes if isinstance(node, ast.Name)))
+        secrets |= held[name] if name in sensitive else set()
+    return secrets
+
+
+def test_constants_flow_as_in_pythons_own_parser():
+    random, sensitive, outcomes = Random(12), ["db_pwd", "signingKey", "PASSPHRASE"], set()
+    for _ in range(300):
+        lines, known = [], []
+        for _ in range(12):
+            fresh = ["!" + "".join(random.sample("ghjkmnQRSTUVW23456789#", 11)) for _ in range(3)]
+            literals = [random.choice(['"%s"', "'%s'", 'r"%s"', '"""%s"""']) % v for v in fresh]
+            name = random.choice([*sensitive, *"abcdef", "title", "pwd_file"])
+            operands = random.sample(literals + known, random.randint(1, 3))
+            lines.append(name + random.choice(["=", " = "]) + " + ".join(operands))
+            known.append(name)
+        program = random.choice(["\n", "; "]).join(lines)
+        found = scan_text(program)
+        assert {program[at.start : at.end] for at in found} == plain_secrets(program, sensitive)
+        outcomes |= {each.kind for each in found}
+    assert outcomes == {"literal", "propagated"}
+
+
 def test_hostile_long_texts_take_linear_time():
     chain = 'v0 = "k2!Jd93mx"\n' + "".join(f"v{n + 1} = v{n} + v{n}\n" for n in range(20_000))
     assert [each.kind for each in scan_text(f"{chain}pwd = v20000")] == ["propagated"]
     for piece in ("z", "a.", 'a="', "<a>", "a=", " ", "a = `", 'a = """'):
         assert scan_text(piece * 100_000 + ":") == []
+    for piece in ("://a:", "://a:b@c ", " pwd: |\n", "a=bcdefghijkl # ", "a: &b "):
+        assert scan_text(piece * 50_000) == []
 
 
 def test_redaction_keeps_names_nulls_and_other_columns(spark):

@@ -2,7 +2,8 @@
 
 Three fixed patterns give the base findings. On top of them a small lexer reads source and
 configuration syntax into name-value pairs, follows constants through aliases and concatenations,
-and scores each literal by the names that it reaches.
+and scores each literal by the names that it reaches. It also knows YAML's blocks and anchors, and
+takes the password of a URL for a value of the name ``url_password``.
 """
 
 import math
@@ -48,10 +49,17 @@ _DESCRIPTIVE_NAME = re.compile(
     r"|path|pattern|policy|prompt|regex|size|timeout|ttl|type|uri|url|var)$|\bpublic\b"
 )
 _PLACEHOLDER = re.compile(
-    r"\$\{.*\}|\$[A-Z_]+|\{\{.*\}\}|<.*>|\[\w+\]|%\(?\w+\)?[s%]|(.)\1*+"
-    r"|(?i:null|none|true|false|required|optional|string|change_?me|your[-_ ].*|example|redacted)"
+    r"\$\{.*\}|\$[A-Z_]+|\{\{.*\}\}|\{\w*\}|<.*>|\[\w+\]|%\(?\w+\)?[s%]|(.)\1*+"
+    r"|(?i:null|none|true|false|required|optional|string|change_?me|your[-_ ].*|example|redacted"
+    r"|password|passwd|secret)"
+)
+_WORDS = re.compile(r"(?:[^\W\d]++[,.]?\s++(?!\Z)){2,}+[^\W\d]++[.:!?]? ?")
+# Words that are common in messages about a credential, and rare in a passphrase.
+_MESSAGE_WORD = re.compile(
+    r"\b(an?|the|is|are|was|be|has|must|not|no|to|of|or|your?|please|enter|invalid|missing|wrong"
+    r"|password|passphrase|token|key|de|du|la|le|el|der|die|das|ist|nicht)\b",
+    re.IGNORECASE,
 )
-_SENTENCE = re.compile(r"(?:[^\W\d]++,? ){2,}+[^\W\d]++[.:!?]? ?")
 
 _STRING = r'''"""(?s:.*?)"""|"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|`[^`\n]*+`'''
 _NAME = r"[A-Za-z_$][\w$.-]*+"
@@ -60,13 +68,21 @@ _TARGET = re.compile(
     rf"""\#define[ \t]++(?P<macro>\w++)[ \t]++
     | <(?P<element>{_NAME})>(?=[^<\n]++</(?P=element)>)
     | (?<![\w$.-])-{{0,2}}+(?P<name>{_NAME})["']?\]?(?:[ \t]*+:[ \t]*+&?(?i:str|string|bytes)\b)?
-      [ \t]*+(?P<sign>:=|=>|<-|=(?!=)|:(?![:/]))[ \t]*+""",
+      [ \t]*+(?P<sign>:=|=>|<-|=(?!=)|:(?![:/]))[ \t]*+(?:&(?P<anchor>[\w-]++)[ \t]++(?!\#))?""",
     re.VERBOSE,
 )
-_OPERAND = re.compile(rf"[bru]?(?P<string>{_STRING})|\$\{{(?P<braced>\w++)\}}|(?P<name>{_NAME})")
+_OPERAND = re.compile(rf"[bru]?(?P<string>{_STRING})|\$\{{(?P<braced>\w++)\}}|(?P<name>\*?{_NAME})")
 _CONCATENATION = re.compile(r"[ \t]*+(?:\+|\.\.?|\|\|)\s*+|[ \t]*+(?=[\"']|\$\{)")
 _INTERPOLATION = re.compile(r"\$\{(\w+)\}")
 _BARE_VALUE = re.compile(r"([^\s\"'`()\[\]{},;<>]++)(?P<ends_line>[ \t]*+(?:\#|\r?$))?", re.M)
+_LINE_HEAD = re.compile(r"^[ \t]*+(?:- ++|export ++)?\Z", re.M)
+_LONG_WORD = re.compile(r"[a-z]{10,}")
+_BLOCK_START = re.compile(r"[|>][-+]?[ \t]*+(?:\r?\n)++(?P<indent> ++)")
+_BLOCK = re.compile(
+    rf"{_BLOCK_START.pattern}(?P<body>[^\r\n]++(?:(?:\r?\n)++(?P=indent)[^\r\n]++)*+)"
+)
+# A number that ends the host's part of a URL is a port, whatever follows.
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:(?!\d++[?#,;)])([^\s/"']+)@[\w\[$]""")
 
 # A literal's own randomness and its value's length count in full from these on.
 _FULL_BITS_PER_CHAR, _FULL_LENGTH, _LEAST_LENGTH = 3.5, 12, 6
@@ -172,10 +188,7 @@ def _scored_literals(text: str) -> Iterator[Finding]:
 def _assignments(text: str) -> list[_Value]:
     values: list[_Value] = []
     bound: dict[str, int] = {}
-    position = 0
-    while target := _TARGET.search(text, position):
-        name = (target["macro"] or target["element"] or target["name"]).lstrip("$")
-        literals, names, position = _read_value(text, target, bound)
+    for name, literals, names in _pairs(text, bound):
         sources = [bound[each] for each in names if each in bound]
         written = sum(end - start for start, end in literals)
         length = written + sum(values[source].length for source in sources)
@@ -184,12 +197,35 @@ def _assignments(text: str) -> list[_Value]:
     return values
 
 
+def _pairs(text: str, bound: dict[str, int]) -> Iterator[tuple[str, list, list[str]]]:
+    """Each name with the literals and the names in its value, given those ``bound`` by then."""
+    urls, position = _URL_PASSWORD.finditer(text), 0
+    url = next(urls, None)
+    while True:
+        target = _TARGET.search(text, position)
+        while url and (not target or url.start() < target.start()):
+            yield "url_password", [url.span(1)], _INTERPOLATION.findall(url[1])
+            # The user and the password look like an assignment, which must not be read again.
+            if target and target.start() < url.end():
+                target = _TARGET.search(text, url.end())
+            url = next(urls, None)
+        if not target:
+            return
+        name = (target["macro"] or target["element"] or target["name"]).lstrip("$")
+        literals, names, position = _read_value(text, target, bound)
+        yield name, literals, names
+        if target["anchor"]:
+            yield f"*{target['anchor']}", [], [name]
+
+
 def _read_value(text: str, target: re.Match, bound: dict[str, int]) -> tuple[list, list[str], int]:
     """The literals and the names in the value after ``target``, and where lexing goes on."""
     position = target.end()
     if target["element"]:
         end = text.index("<", position)
         return [(position, end)], [], end
+    if block := _sensitive_block(text, target):
+        return [block.span("body")], [], block.end()
     literals, names = [], []
     while operand := _OPERAND.match(text, position):
         if operand["string"]:
@@ -209,23 +245,64 @@ def _read_value(text: str, target: re.Match, bound: dict[str, int]) -> tuple[lis
         # Without quotes, a value ends its line or touches its sign; the rest is prose or code.
         is_setting = bare["ends_line"] is not None or target[0].endswith("=")
         is_code = text.startswith(("(", "["), position) or re.fullmatch(r"[A-Za-z_.]+", bare[1])
-        if is_setting and not is_code:
+        if is_setting and (not is_code or _is_word_setting(text, target, bare)):
             literals.append(bare.span(1))
     return literals, names, position
 
 
+def _line_head(text: str, target: re.Match) -> re.Match | None:
+    """The indentation before ``target``, if it is the first thing on its line."""
+    return _LINE_HEAD.search(text, target.pos, target.start())
+
+
+def _sensitive_block(text: str, target: re.Match) -> re.Match | None:
+    """The YAML block under a sensitive key. Any other, such as a script, is lexed line by line."""
+    opens = target["sign"] == ":" and text.startswith(("|", ">"), target.end())
+    if not (opens and _sensitivity(target["name"]) and (head := _line_head(text, target))):
+        return None
+    # Looking at the first line alone keeps a list of empty blocks from being read over and over.
+    first_line = _BLOCK_START.match(text, target.end())
+    is_deeper = first_line and len(first_line["indent"]) > len(head[0])
+    return _BLOCK.match(text, target.end()) if is_deeper else None
+
+
+def _is_word_setting(text: str, target: re.Match, bare: re.Match) -> bool:
+    """Whether a long word that could be a variable is the value of a line of configuration.
+
+    Source code has spaces around its signs, and there a word that names a credential is a variable.
+    """
+    if bare["ends_line"] is None or not _LONG_WORD.fullmatch(bare[1]):
+        return False
+    may_be_code = target["sign"] != ":" and not target[0].endswith("=")
+    return bool(_line_head(text, target)) and not (may_be_code and _sensitivity(bare[1]))
+
+
+def _sensitivity(name: str) -> float:
+    """From 0 to 1: how strongly a name suggests that it holds a credential."""
+    words = " ".join(re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)).lower()
+    if _DESCRIPTIVE_NAME.search(words):
+        return 0.0
+    return next((weight for weight, names in _SENSITIVE_NAMES if re.search(names, words)), 0.0)
+
+
 def _weight(value: _Value) -> float:
     """From 0 to 1: how sensitive the name is, less for a short value."""
-    words = " ".join(re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", value.target)).lower()
-    if value.length < _LEAST_LENGTH or _DESCRIPTIVE_NAME.search(words):
+    if value.length < _LEAST_LENGTH:
         return 0.0
-    weight = next((weight for weight, names in _SENSITIVE_NAMES if re.search(names, words)), 0.0)
-    return weight * (0.5 + 0.5 * value.length / _FULL_LENGTH)
+    return _sensitivity(value.target) * (0.5 + 0.5 * value.length / _FULL_LENGTH)
+
+
+def _is_message(literal: str) -> bool:
+    """Whether several words are written like a sentence, which a passphrase is not."""
+    if not _WORDS.fullmatch(literal):
+        return False
+    has_sentence_case = literal[0].isupper() and not literal.istitle()
+    return has_sentence_case or bool(re.search("[,.:!?]", literal) or _MESSAGE_WORD.search(literal))
 
 
 def _randomness(literal: str) -> float:
     """From 0 to 1: nothing for placeholders and sentences, more for more varied characters."""
-    if not literal or _PLACEHOLDER.fullmatch(literal) or _SENTENCE.fullmatch(literal):
+    if not literal or _PLACEHOLDER.fullmatch(literal) or _is_message(literal):
         return 0.0
     shares = [count / len(literal) for count in Counter(literal).values()]
     bits = -sum(share * math.log2(share) for share in shares)
