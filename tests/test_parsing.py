@@ -11,6 +11,7 @@ from tillwatch.operators import exports, requests, validation
 from tillwatch.operators.ledger import with_boolean_flags
 from tillwatch.operators.raw_log import parse_log_lines
 from tillwatch.schemas import FILE_LINES, SCORE_REQUESTS, SPELLINGS, TRANSACTION_LOG
+from tillwatch.session import with_setting
 
 HEADER = ",".join(SPELLINGS.values())
 
@@ -90,6 +91,23 @@ def test_deep_nesting_affects_no_other_field_or_record(spark):
     ]
 
 
+def test_a_repeated_key_reads_alike_under_either_setting_and_changes_neither(spark):
+    setting, results = "spark.sql.variant.allowDuplicateKeys", []
+    extras = '"long": 0.12345678901234567890123, "big": 1E3, "memo": {"é\\n": 1, "é\\n": [null]}'
+    bodies = [
+        '{"new_data": [{"amount": "x", "amount": 2.5, ' + extras + "}]}",
+        '{"new_data": [], "new_data": [{"amount": 3}]}',
+        '{"new_data": [{"amount": NaN, "amount": 4}]}',
+        '{"new_data": [{"amount": 1, "amount": 5}]} x',
+    ]
+    for value in ("false", "true"):
+        with with_setting(spark, setting, value):
+            results.append(rows_of(unpack(spark, *bodies), "request_id", "amount", "record"))
+            assert spark.conf.get(setting) == value
+    assert results[0] == results[1]
+    assert [amount for _, amount, _ in results[0]] == [2.5, 3.0, None, None]
+
+
 def test_every_problem_of_a_record_is_listed(spark):
     body = batch(
         {"amount": "-1e3", "step": "7.0", "time_ind": "noon", "created_at": "2025-11-02T10:00Z"},

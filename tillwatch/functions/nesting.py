@@ -1,4 +1,4 @@
-"""Bring JSON that is nested too deeply for Spark's parser within its reach."""
+"""Rewrite valid JSON that Spark's parser refuses, for its depth or for a repeated key."""
 
 import json
 import re
@@ -13,18 +13,38 @@ KEPT_LEVELS = 100
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*+"?|[][{}]', re.DOTALL)
 
 
+class _Number(str):
+    """A JSON number as it was written, so that none of its digits is lost."""
+
+
 def shallow_json(text: Column) -> Column:
     """``text`` with each array or object below ``KEPT_LEVELS`` turned into ``["<its JSON>"]``.
 
-    Null if the brackets do not pair up or such a part is not valid JSON.
+    A key that an object names twice keeps its later value. Null if the text is not valid JSON.
     """
 
     def fold_all(texts: pa.Array) -> pa.Array:
-        return pa.array([each and _folded(each) for each in texts.to_pylist()], pa.string())
+        return pa.array([each and _rewritten(each) for each in texts.to_pylist()], pa.string())
 
     return F.arrow_udf(fold_all, "string")(F.make_valid_utf8(text))
 
 
+def _rewritten(text: str) -> str | None:
+    numbers = {"parse_int": _Number, "parse_float": _Number, "parse_constant": int}
+    try:
+        return _as_json(json.loads(_folded(text) or "", **numbers))
+    except ValueError:
+        return None
+
+
+def _as_json(value: object) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(key)}:{_as_json(value[key])}" for key in value) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_as_json, value)) + "]"
+    return value if isinstance(value, _Number) else json.dumps(value)
+
+
 def _folded(text: str) -> str | None:
     # The kept text comes first, then each open deep value with 0 for the values nested in it.
     levels: list[list[str]] = [[]]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import written_date
-from tillwatch.functions.nesting import KEPT_LEVELS, shallow_json
+from tillwatch.functions.nesting import shallow_json
 from tillwatch.functions.numbers import parse_decimal, whole_or_null
 from tillwatch.functions.text import is_unknown_type
 from tillwatch.schemas import DOUBLE, INT, LOG_FIELDS, STRING, LogField
@@ -36,11 +36,10 @@ def unpack_requests(requests: DataFrame) -> DataFrame:
     ``is_object``; the log columns, merged from both naming dialects; and ``problems``, an array
     of ``field_name`` and ``problem`` that is empty for a valid record.
 
-    A key that is named twice has its later value, as in most JSON readers. Spark offers that only
-    as a setting, which this turns on in the session. Spark's parser stops at about 1,000 levels
-    of nesting; a body beyond that is read all the same, and passes its deepest parts on as text.
+    A key that is named twice has its later value, as in most JSON readers, whether or not the
+    session lets Spark's parser accept it. That parser stops at about 1,000 levels of nesting; a
+    body beyond that is read all the same, and passes its deepest parts on as text.
     """
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores text after the first value. It has read the whole body only if it arrives
     # at a seal behind it, which the body cannot supply itself.
     seal = F.xxhash64("body").cast("string")
@@ -49,8 +48,8 @@ def unpack_requests(requests: DataFrame) -> DataFrame:
         wrapped = F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]"))
         return F.try_parse_json(wrapped).try_cast("array<variant>")
 
-    # Only the bodies that the parser refused, and that may be too deep for it, leave the JVM.
-    unread = F.when(F.isnull("bodies") & (F.length("body") > 2 * KEPT_LEVELS), F.col("body"))
+    # Only the bodies that the parser refused leave the JVM.
+    unread = F.when(F.isnull("bodies"), F.col("body"))
     is_sealed = F.get("bodies", 1).try_cast("string") == seal
     batch = F.try_variant_get(F.get("bodies", 0), "$.new_data", "array<variant>")
     elements = (

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch or a retrain generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Without this, a scoring request that repeats a key takes a detour through Python.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
