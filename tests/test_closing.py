@@ -21,13 +21,13 @@ def deliver(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def run(*rows):
+    def run(*rows, **options):
         if rows:
             made_up = [log_row(log_id, step=step, isfraud=flag) for log_id, step, flag in rows]
             delivery = pa.Table.from_pylist(made_up, to_arrow_schema(TRANSACTION_LOG))
             pq.write_table(delivery, inbox / f"{rows[0][0]}.parquet")
         arrivals = stream_files(spark, str(inbox), TRANSACTION_LOG)
-        closing.start_closing(warehouse, arrivals).awaitTermination()
+        closing.start_closing(warehouse, arrivals, **options).awaitTermination()
 
     return run
 
@@ -71,6 +71,19 @@ def test_a_stop_reopens_no_day_and_loses_no_row(warehouse, deliver):
     assert len(set(dates)) == len(dates)
 
 
+def test_a_row_from_the_future_closes_nothing_and_is_kept_once(warehouse, deliver):
+    in_a_century = 24 * 365 * 100
+    with stopped_at("early_rows", after_write=True):
+        deliver((1, 1, 0), (2, in_a_century, 1), (3, 2**31 - 1, 0), lead_hours=24)
+    deliver((4, 2, 1), (5, 31, 0), (6, in_a_century, 0), lead_hours=24)
+    deliver((7, 3, 0), (8, 32, 1), lead_hours=24)
+    assert rows_of(closing.early_rows(warehouse).read(), "log_id") == [(2,), (3,), (6,)]
+    assert rows_of(closing.day_accounts(warehouse)) == [
+        (day(0), True, 2, 1, 1, 0, 3, 1),
+        (day(1), False, 2, 1, 0, 0, 2, 1),
+    ]
+
+
 def test_a_delivery_begins_with_each_row_of_a_new_latest_date(spark):
     steps = [30, 2, None, 48, 100, 60, 97, 0, 121]
     log = frame_of(spark, TRANSACTION_LOG, [log_row(3 * n, step=s) for n, s in enumerate(steps)])

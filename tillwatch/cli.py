@@ -226,7 +226,9 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> StreamingQuery
 def _close(warehouse: Warehouse, options: argparse.Namespace) -> StreamingQuery:
     """Close the days of the log that arrives in a folder, and keep the rows that come too late."""
     log = stream_files(warehouse.spark, options.inbox, TRANSACTION_LOG, options.files_per_batch)
-    return closing.start_closing(warehouse, log, options.every, options.delay_hours)
+    return closing.start_closing(
+        warehouse, log, options.every, options.delay_hours, options.lead_hours
+    )
 
 
 def _days(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -343,5 +345,6 @@ def _parser() -> argparse.ArgumentParser:
     close.add_argument("inbox")
     close.add_argument("--files-per-batch", type=int)
     close.add_argument("--delay-hours", type=int, default=closing.DEFAULT_DELAY_HOURS)
+    close.add_argument("--lead-hours", type=int, help="set aside rows timed further ahead of now")
     job("days", _days)
     return parser

@@ -4,8 +4,12 @@ Days are event-time windows under a watermark, so Spark holds counts only for th
 drops late rows without a trace, though. The rows therefore also pass by the aggregation, and those
 of a day that an earlier batch closed are recorded. Every row ends up in exactly one of three
 places: the counts of a closed day, the counts of an open one, or the table of late rows.
+
+A watermark never goes back, so one row with a wrong step far in the future would close every day
+for good. Rows that are timed too far ahead of the clock can be kept from it, in a fourth place.
 """
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -48,21 +52,33 @@ def late_rows(warehouse: Warehouse) -> Table:
     return Table(warehouse.spark, f"{warehouse.root}/late_rows", schema)
 
 
+def early_rows(warehouse: Warehouse) -> Table:
+    """Every row that was timed too far ahead to be believed, and the batch that it came with."""
+    schema = schema_of(LATE_ROWS, batch_id=LONG)
+    return Table(warehouse.spark, f"{warehouse.root}/early_rows", schema)
+
+
 def start_closing(
     warehouse: Warehouse,
     log: DataFrame,
     every: str | None = None,
     delay_hours: int = DEFAULT_DELAY_HOURS,
+    lead_hours: int | None = None,
 ) -> StreamingQuery:
     """Close a day once a row has arrived that is timed ``delay_hours`` or more past its end.
 
     The day closes with the batch after that row's, which runs at once if no data is waiting. Rows
     without a step belong to no day. A restart reopens no day and stores nothing twice.
+
+    With ``lead_hours``, a row that is timed more than that after the start of its batch closes
+    nothing, counts for no day and goes to :func:`early_rows`. Spark saves that time with the batch,
+    so a batch that is run again decides alike.
     """
     if warehouse.spark.conf.get(_LATE_AFTER_CLOSING) != "true":
         raise ValueError(f"late rows can be accounted for only with {_LATE_AFTER_CLOSING}")
-    rows = dated_rows(log).select(LATE_ROWS.names)
-    both = _day_counts(rows, delay_hours).unionByName(rows, allowMissingColumns=True)
+    rows = dated_rows(log).select(*LATE_ROWS.names, _is_early(lead_hours).alias("is_early"))
+    counts = _day_counts(rows.where(~F.col("is_early")), delay_hours)
+    both = counts.unionByName(rows, allowMissingColumns=True)
     publisher = _Publisher(warehouse)
     # A stream keeps the settings that it starts with, and saves one state per shuffle partition in
     # every batch. Tasks count before the shuffle, so the few open days fit into a single one.
@@ -115,6 +131,12 @@ def day_accounts(warehouse: Warehouse) -> DataFrame:
     ).where("total_rows > 0")
 
 
+def _is_early(lead_hours: int | None) -> Column:
+    if lead_hours is None:
+        return F.lit(False)
+    return time_of_step(F.col("step")) > F.current_timestamp() + timedelta(hours=lead_hours)
+
+
 def _day_counts(rows: DataFrame, delay_hours: int) -> DataFrame:
     """The counts of each day, emitted once, when the watermark passes its end.
 
@@ -140,7 +162,11 @@ class _Publisher:
     """Stores what each batch closed and what it found late. The tables are its only memory."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._tables = {"closed": closed_days(warehouse), "late": late_rows(warehouse)}
+        self._tables = {
+            "closed": closed_days(warehouse),
+            "late": late_rows(warehouse),
+            "early": early_rows(warehouse),
+        }
         self._last_batch = {
             name: table.high_water_mark("batch_id") for name, table in self._tables.items()
         }
@@ -152,23 +178,25 @@ class _Publisher:
             earlier = self._tables["closed"].read().where(F.col("batch_id") < batch_id)
             self._last_closed = earlier.agg(_last_closed()).first()[0]
         is_day = F.col("record_count").isNotNull()
-        is_late = ~is_day & (F.unix_date("ingest_date") <= self._last_closed)
-        tally = Tally(closed=F.count_if(is_day), late=F.count_if(is_late), last=_last_closed())
+        is_early = ~is_day & F.col("is_early")
+        is_late = ~is_day & ~is_early & (F.unix_date("ingest_date") <= self._last_closed)
+        parts = {"early": is_early, "late": is_late, "closed": is_day}
+        counts = {name: F.count_if(belongs) for name, belongs in parts.items()}
+        tally = Tally(**counts, rows=F.count("*"), last=_last_closed(is_day))
         # Running the batch advances the state, so it has to run exactly once.
-        outcome = materialize(tally.on(batch.where(is_day | is_late)))
+        outcome = materialize(tally.on(batch.where(is_day | is_late | is_early)))
         seen = tally.values()
-        parts = {"late": outcome.where(~is_day), "closed": outcome.where(is_day)}
-        for name, rows in parts.items():
+        for name, belongs in parts.items():
             if seen[name] and self._last_batch[name] != batch_id:
-                few_files = rows.coalesce((seen["late"] + seen["closed"]) // _ROWS_PER_FILE + 1)
+                few_files = outcome.where(belongs).coalesce(seen["rows"] // _ROWS_PER_FILE + 1)
                 self._tables[name].append(few_files.withColumn("batch_id", F.lit(batch_id)))
         if seen["closed"]:
             self._last_closed = seen["last"]
 
 
-def _last_closed() -> Column:
+def _last_closed(is_day: Column | bool = True) -> Column:
     """The newest date in days since 1970, where a watermark starts with earlier days closed."""
-    return F.coalesce(F.max(F.unix_date("ingest_date")), F.lit(-1))
+    return F.coalesce(F.max(F.when(F.lit(is_day), F.unix_date("ingest_date"))), F.lit(-1))
 
 
 def _is_fraud() -> Column:
