@@ -26,13 +26,13 @@ from tillwatch.llm.columns import text_or_empty
 from tillwatch.llm.components import connect, with_component
 from tillwatch.llm.heavy_keys import join_counted
 from tillwatch.llm.overlap_join import (
-    PARITY_WORDS,
     Overlap,
     bucket_entries,
     candidate_pairs,
     open_buckets,
     signature_postings,
 )
+from tillwatch.llm.parities import parities
 from tillwatch.llm.tables import id_list, stored
 from tillwatch.llm.words import Alphabet, Hashes, distinct, non_blanks, shingle_hashes, word_hashes
 
@@ -205,11 +205,8 @@ def _whole_sets(texts: DataFrame, words: int) -> DataFrame:
 
     def whole_set(part: pa.Array) -> pa.Array:
         sets = _gram_sets(part, alphabet, words)
-        parity = np.zeros(len(part) * PARITY_WORDS, np.uint64)
-        word = (sets.values >> 6).view(np.int64) % PARITY_WORDS
-        np.bitwise_xor.at(parity, sets.owners() * PARITY_WORDS + word, 1 << (sets.values & 63))
-        parities = Hashes(parity, np.arange(len(part) + 1) * PARITY_WORDS).as_lists()
-        fields = {"size": np.diff(sets.borders), "elements": sets.as_lists(), "parity": parities}
+        sizes = np.diff(sets.borders)
+        fields = {"size": sizes, "elements": sets.as_lists(), "parity": parities(sets)}
         return pa.record_batch(fields).to_struct_array()
 
     schema = "size long, elements array<long>, parity array<long>"

@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.heavy_keys import join_counted
+from tillwatch.llm.parities import may_be_alike
 from tillwatch.llm.tables import stored
 from tillwatch.llm.words import count_hashes
 
 ENTRIES_PER_LANE = 2000
-PARITY_WORDS = 16
 
 # Elements in no more sets than this are not worth ordering by their frequency.
 _RARE = 4
@@ -172,18 +172,14 @@ def candidate_pairs(entries: DataFrame, overlap: Overlap) -> DataFrame:
     A crowded bucket is split into lanes, one of which each pair keeps as its ``lane``. The major
     component probes only the outsiders, so its own members are never paired.
 
-    Entries may have a ``parity``: words in which each element of the set has flipped one bit. Two
-    sets differ in at least as many elements as bits (Sandes, Teodoro and Melo 2020), so most near
-    misses are then turned away where they meet.
+    If the entries have their set's ``parity``, most near misses are turned away where they meet.
     """
     lanes = F.ceil(F.col("members") / ENTRIES_PER_LANE)
     in_major = F.col("component_id") == F.col("major")
     facts, are_close = F.struct("set_no", "component_id", "size", "reach", "is_due"), F.lit(True)
     if "parity" in entries.columns:
         facts = facts.withField("parity", F.col("parity"))
-        bits = sum(F.expr(f"bit_count(a.parity[{n}] ^ b.parity[{n}])") for n in range(PARITY_WORDS))
-        sizes = F.col("a.size") + F.col("b.size")
-        are_close = (100 + overlap.percent) * bits <= (100 - overlap.percent) * sizes
+        are_close = may_be_alike(overlap.percent)
     probers = entries.where("is_due").select(
         "key",
         in_major.alias("for_major"),

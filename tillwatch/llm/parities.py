@@ -1,0 +1,29 @@
+"""Tell from a few words that two sets cannot be alike (Sandes, Teodoro and Melo 2020).
+
+Each element of a set flips one bit of its *parity*, so two sets differ in at least as many elements
+as their parities do in bits. No alike pair is ever turned away. The filter fades for sets whose
+allowed difference comes near half of the bits.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillwatch.llm.words import Hashes
+
+PARITY_WORDS = 16
+
+
+def parities(sets: Hashes) -> pa.Array:
+    """The parity of each set, as a list of longs."""
+    parity = np.zeros((len(sets.borders) - 1) * PARITY_WORDS, np.uint64)
+    word = (sets.values >> 6).view(np.int64) % PARITY_WORDS
+    np.bitwise_xor.at(parity, sets.owners() * PARITY_WORDS + word, 1 << (sets.values & 63))
+    return Hashes(parity, np.arange(len(sets.borders)) * PARITY_WORDS).as_lists()
+
+
+def may_be_alike(percent: int) -> Column:
+    """Whether the ``size`` and ``parity`` in the structs ``a`` and ``b`` allow this similarity."""
+    bits = sum(F.expr(f"bit_count(a.parity[{n}] ^ b.parity[{n}])") for n in range(PARITY_WORDS))
+    return (100 + percent) * bits <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
