@@ -1,17 +1,22 @@
 """Neighbour search, rebalancing and the two-dimensional maps, against brute force."""
 
+from pathlib import Path
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.support import rows_of, run_sql
+from tillwatch import bounded
 from tillwatch.bounded import local_frame
-from tillwatch.learning import smote
+from tillwatch.learning import embedding, smote
 from tillwatch.learning.embedding import LayoutSettings, embed
 from tillwatch.learning.neighbours import nearest_neighbours
 from tillwatch.learning.projection import risky_points
 from tillwatch.queries import features, features_sql, profiling
 from tillwatch.schemas import BOOLEAN, DOUBLE, LONG, MONEY_COLUMNS, schema_of
+from tillwatch.session import with_setting
 from tillwatch.sources.inputs import read_input
 
 AXES = ("x", "y", "z")
@@ -141,3 +146,28 @@ def test_a_map_laid_out_in_tiles_holds_together(spark):
     places = mapped.toPandas().sort_values("key")[MAP].to_numpy()
     assert kept_neighbours(roll, places[:-1]) > 0.7
     assert (places[0] == places[-1]).all()
+
+
+def test_further_passes_of_the_layout_leave_no_further_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager()
+    folders = [Path(folder) for folder in blocks.diskBlockManager().localDirsString()]
+    frame = points_frame(spark, np.random.default_rng(2).normal(size=(200, 3))).toDF("key", *AXES)
+    run_pass, left_behind = embedding._run_pass, []
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def watched_pass(*arguments, **named):
+        before = shuffle_files()
+        layout = run_pass(*arguments, **named)
+        assert len(layout.collect()) == 200
+        left_behind.append(shuffle_files() - before)
+        return layout
+
+    with (
+        with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        mock.patch.object(bounded, "MAX_BROADCAST_BYTES", 0),
+        mock.patch.object(embedding, "_run_pass", watched_pass),
+    ):
+        embed(frame, "key", AXES, LayoutSettings(steps=4, passes=2))
+    assert left_behind == [set(), set()]
