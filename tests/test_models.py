@@ -16,10 +16,12 @@ from tests.support import (
     rows_of,
     write_tables,
 )
+from tillwatch.functions.draws import random_bits, scrambled
 from tillwatch.learning import boosting
 from tillwatch.learning.boosting import BoostSettings, fit_trees
 from tillwatch.learning.features import Feature, feature_matrix, feature_values, fit_features
 from tillwatch.learning.fitting import fit_model
+from tillwatch.learning.growing import Tree
 from tillwatch.learning.trees import Node, TreeModel
 from tillwatch.operators.training_sets import master_examples, usable_examples
 from tillwatch.plans.training import export_model, train_first_model
@@ -214,3 +216,17 @@ def test_a_model_from_the_master_table_scores_the_log_well(spark, rough_dir):
     assert (rows["prediction"] == (rows["predict_proba"] >= 0.5)).all()
     labeled = rows.dropna(subset="isfraud")
     assert pairwise_auc(labeled["isfraud"], labeled["predict_proba"]) >= 0.95
+
+
+def test_rows_with_equal_bins_go_through_the_trees_as_one_group(spark):
+    examples = spark.range(6000).selectExpr("id", "hash(id) AS a", "hash(id, 1) > a AS label")
+    settings = BoostSettings(3, 2, local_rows=6000)
+    with mock.patch.object(Tree, "leaves", autospec=True, side_effect=Tree.leaves) as walks:
+        fitted = fit_trees(examples, ["a"], settings)
+    assert max(call.args[1].shape[1] for call in walks.call_args_list) <= 2 * settings.bins
+
+    bits = examples.select(random_bits(examples["id"], settings.seed, "boosting")).toArrow()
+    draws = bits[0].to_numpy().view(np.uint64)
+    fractions = ((scrambled(draws + np.uint64(tree_no)) >> 11) / 2**53 for tree_no in range(3))
+    roots = [each.row_count for each in fitted if each.node.node_no == 0]
+    assert roots == [(each < settings.row_sample).sum() for each in fractions]

@@ -7,6 +7,9 @@ no more than place the borders of the bins.
 Growing level by level would take seven passes over the rows for a tree of depth six. Instead each
 pass adds a level to several trees, which makes it one pass per tree. A tree's splits are thus
 chosen without the last few trees before it; its leaf values are summed once those are all finished.
+
+Rows with equal bins and label are brought together and go through the trees as one group. Only
+whether a tree draws it is still decided for each row.
 """
 
 import math
@@ -16,23 +19,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwatch.functions.draws import random_bits
 from tillwatch.learning import growing
-from tillwatch.learning.growing import BoostSettings, Growth, Tree
+from tillwatch.learning.growing import Block, BoostSettings, Growth, Tree
 from tillwatch.learning.trees import Node
 from tillwatch.session import materialize, parallelism
 
 DEFAULT_SETTINGS = BoostSettings()
 
 _MIN_ROWS_PER_TASK = 20_000
+_ROWS_PER_BLOCK = 500_000
 _TREES_PER_CHECKPOINT = 20
 # Totals are added up in a tree of tasks with this many branches, until no more than that are left.
 _FAN_IN = 16
-_BLOCKS = T.StructType().add("block", T.BinaryType())
+_KEYS = T.StructType().add("key", T.BinaryType()).add("draw", T.LongType())
+_BLOCKS = T.StructType([T.StructField(name, T.BinaryType()) for name in Block._fields])
+_BLOCK_TYPES = (np.uint8, bool, float, np.intp, np.uint64)
+_TOTALS = T.StructType().add("totals", T.BinaryType())
 
 
 class FittedNode(NamedTuple):
@@ -60,7 +68,7 @@ def fit_trees(
 
     borders = _bin_borders(_sample_classes(rows, sizes, settings.split_rows // 2), settings.bins)
     if sizes.sum() <= settings.local_rows:
-        binned = _LocalRows(_binned(rows.toArrow(), borders, settings.bins))
+        binned = _LocalRows(growing.grouped(*_binned(rows.toArrow(), borders, settings.bins)))
     else:
         binned = _SpreadRows(rows, int(sizes.sum()), borders, settings)
     try:
@@ -74,60 +82,59 @@ def fit_trees(
 
 
 class _SpreadRows:
-    """The rows as cached blocks of binned records, over a checkpoint that outlives any executor.
+    """The rows as cached blocks of groups, over a checkpoint that outlives any executor.
 
     Their margins are rewritten only at intervals; in between, each pass replays the newer trees.
+    They are an RDD, since planning a query for each of hundreds of passes outlasts a small pass.
     """
 
     def __init__(
         self, rows: DataFrame, count: int, borders: list[np.ndarray], settings: BoostSettings
     ) -> None:
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_as_block(_binned(batch, borders, settings.bins)) for batch in batches)
-
-        self._row_type = growing.row_type(len(borders))
         self._tasks = min(count // _MIN_ROWS_PER_TASK + 1, parallelism(rows.sparkSession))
-        packed = rows.repartition(self._tasks, "draw").mapInArrow(pack, _BLOCKS)
-        self._blocks = materialize(packed).persist()
+        # Ranges keep a group together, unless it is so large that it needs several tasks.
+        packed = (
+            rows.mapInArrow(partial(_keyed, borders, settings.bins), _KEYS)
+            .repartitionByRange(self._tasks, F.xxhash64("key"), "draw")
+            .sortWithinPartitions(F.xxhash64("key"))
+            .mapInArrow(_in_blocks, _BLOCKS)
+        )
+        self._blocks = _saved(packed.rdd.map(_unpacked))
         self._newer: list[Tree] = []
 
     def sums(self, growths: Sequence[Growth]) -> np.ndarray:
         """The ``pass_sums`` of all rows."""
-        sum_rows = partial(_sum_rows, growths, self._row_type, self._newer)
-        totals, tasks = self._blocks.mapInArrow(sum_rows, _BLOCKS), self._tasks
+        sum_rows = partial(_sum_rows, growths, self._newer)
+        totals, tasks = self._blocks.mapPartitions(sum_rows), self._tasks
         while tasks > _FAN_IN:
             tasks = math.ceil(tasks / _FAN_IN)
-            totals = totals.repartition(tasks).mapInArrow(_sum_totals, _BLOCKS)
-        return sum(np.frombuffer(row.block) for row in totals.collect())
+            totals = totals.repartition(tasks).mapPartitions(_added_up)
+        return sum(totals.collect())
 
     def add_to_margins(self, tree: Tree) -> None:
         """Take a finished tree into account from now on."""
-        row_type, newer = self._row_type, [*self._newer, tree]
-        self._newer = newer
-
-        def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(_as_block, _up_to_date(batches, row_type, newer))
-
-        if len(newer) == _TREES_PER_CHECKPOINT:
-            saved = materialize(self._blocks.mapInArrow(rewrite, _BLOCKS))
+        self._newer = [*self._newer, tree]
+        if len(self._newer) == _TREES_PER_CHECKPOINT:
+            saved = _saved(self._blocks.map(partial(growing.with_trees, trees=self._newer)))
             self.release()
-            self._blocks, self._newer = saved.persist(), []
+            self._blocks, self._newer = saved, []
 
     def release(self) -> None:
         """Free the executors' memory."""
         self._blocks.unpersist()
 
 
-class _LocalRows(NamedTuple):
+class _LocalRows:
     """A few rows that answer like :class:`_SpreadRows`, but without a job."""
 
-    rows: np.ndarray
+    def __init__(self, block: Block) -> None:
+        self._block = block
 
     def sums(self, growths: Sequence[Growth]) -> np.ndarray:
-        return growing.pass_sums(growths, self.rows)
+        return growing.pass_sums(growths, self._block)
 
     def add_to_margins(self, tree: Tree) -> None:
-        growing.add_to_margins(self.rows, [tree])
+        self._block = growing.with_trees(self._block, [tree])
 
     def release(self) -> None:
         """There is nothing to free."""
@@ -157,40 +164,55 @@ def _boost(
                 growth.split(flat.reshape(growth.shape))
 
 
-def _sum_rows(
-    growths: Sequence[Growth],
-    row_type: np.dtype,
-    newer: Sequence[Tree],
-    batches: Iterator[pa.RecordBatch],
+def _keyed(
+    borders: list[np.ndarray], bins: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    blocks = _up_to_date(batches, row_type, newer)
-    return _added_up(growing.pass_sums(growths, rows) for rows in blocks)
+    for batch in batches:
+        keys, draws = _binned(batch, borders, bins)
+        whole = keys.view(f"V{keys.shape[1]}").ravel().tolist()
+        yield pa.record_batch({"key": pa.array(whole, pa.binary()), "draw": draws})
 
 
-def _sum_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _added_up(_unpacked(batches, np.dtype(float)))
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def block() -> pa.RecordBatch:
+        by_row = np.frombuffer(b"".join(keys), np.uint8).reshape(sum(map(len, draws)), -1)
+        return _packed(growing.grouped(by_row, np.concatenate(draws)))
 
+    keys, draws = [], []
+    for batch in filter(len, batches):
+        keys.append(b"".join(batch["key"].to_numpy(zero_copy_only=False)))
+        draws.append(batch["draw"].to_numpy())
+        if sum(map(len, draws)) >= _ROWS_PER_BLOCK:
+            yield block()
+            keys, draws = [], []
+    if draws:
+        yield block()
 
-def _added_up(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if (first := next(parts, None)) is not None:
-        yield _as_block(sum(parts, first.astype(float)))
 
+def _packed(block: Block) -> pa.RecordBatch:
+    return pa.record_batch({name: [part.tobytes()] for name, part in block._asdict().items()})
 
-def _as_block(records: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"block": [records.tobytes()]})
 
+def _unpacked(packed: Row) -> Block:
+    columns, labels, *rest = map(np.frombuffer, packed, _BLOCK_TYPES)
+    return Block(columns.reshape(-1, len(labels)), labels, *rest)
 
-def _unpacked(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
-    blocks = (block for batch in batches for block in batch["block"])
-    return (np.frombuffer(bytearray(block.as_buffer()), dtype) for block in blocks)
 
+def _saved(blocks: RDD) -> RDD:
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    blocks.count()
+    return blocks
 
-def _up_to_date(
-    batches: Iterator[pa.RecordBatch], row_type: np.dtype, trees: Sequence[Tree]
+
+def _sum_rows(
+    growths: Sequence[Growth], newer: Sequence[Tree], blocks: Iterator[Block]
 ) -> Iterator[np.ndarray]:
-    for rows in _unpacked(batches, row_type):
-        growing.add_to_margins(rows, trees)
-        yield rows
+    return _added_up(growing.pass_sums(growths, growing.with_trees(each, newer)) for each in blocks)
+
+
+def _added_up(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    if (first := next(parts, None)) is not None:
+        yield sum(parts, first.astype(float))
 
 
 def _sample_classes(rows: DataFrame, sizes: np.ndarray, limit: int) -> pa.Table:
@@ -208,9 +230,12 @@ def _feature_values(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in rows.columns[2:]])
 
 
-def _binned(rows: pa.Table | pa.RecordBatch, borders: list[np.ndarray], bins: int) -> np.ndarray:
+def _binned(
+    rows: pa.Table | pa.RecordBatch, borders: list[np.ndarray], bins: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The group key and the draw of each row."""
     labels, draws = (rows[name].to_numpy(zero_copy_only=False) for name in ("label", "draw"))
-    return growing.binned_rows(_feature_values(rows), labels, draws, borders, bins)
+    return growing.group_keys(_feature_values(rows), labels, borders, bins), draws
 
 
 def _bin_borders(sample: pa.Table, bins: int) -> list[np.ndarray]:

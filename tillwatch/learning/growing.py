@@ -4,13 +4,18 @@ A tree is kept in heap order: the children of node n are 2n + 1 and 2n + 2. *Sum
 with one column per node: the number of training rows, their gradients and their curvatures.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
 from tillwatch.functions.draws import DEFAULT_SEED, scrambled
 
+# Draws are scrambled in runs that stay in the processor's cache.
+_DRAWS_AT_ONCE = 16_000
+
 
 @dataclass(frozen=True)
 class BoostSettings:
@@ -53,25 +58,49 @@ class BoostSettings:
         return max(int(self.overlap / self.learning_rate + 1e-9), 1)
 
 
-def binned_rows(
-    values: np.ndarray,
-    labels: np.ndarray,
-    draws: np.ndarray,
-    borders: Sequence[np.ndarray],
-    bins: int,
+class Block(NamedTuple):
+    """Rows in *groups* of equal bins and label. No tree can tell a group's rows apart.
+
+    Attributes:
+        columns: The bins of the groups, feature by feature.
+        margins: What the trees so far say about each group.
+        starts: Where each group begins in ``draws``.
+        draws: The random bits of every single row, by which each tree draws it or not.
+    """
+
+    columns: np.ndarray
+    labels: np.ndarray
+    margins: np.ndarray
+    starts: np.ndarray
+    draws: np.ndarray
+
+    def drawn_counts(self, tree_no: int, share: float) -> np.ndarray:
+        """How many rows of each group a tree draws. They are the same whichever task holds them."""
+        is_drawn, limit = np.empty(len(self.draws), bool), math.ceil(share * 2**53) << 11
+        for start in range(0, len(is_drawn), _DRAWS_AT_ONCE):
+            run = slice(start, start + _DRAWS_AT_ONCE)
+            is_drawn[run] = scrambled(self.draws[run] + np.uint64(tree_no)) < limit
+        return np.add.reduceat(is_drawn, self.starts, dtype=np.int32)
+
+
+def group_keys(
+    values: np.ndarray, labels: np.ndarray, borders: Sequence[np.ndarray], bins: int
 ) -> np.ndarray:
-    """Records of ``bins``, ``label``, ``draw`` and a ``margin`` of 0. Bin ``bins`` is for NaN."""
-    rows = np.zeros(len(labels), row_type(len(borders)))
+    """For each row, a byte per feature with its bin and one with its label. NaN gets ``bins``."""
+    keys = np.empty((len(labels), len(borders) + 1), np.uint8)
     for place, (column, cuts) in enumerate(zip(values, borders, strict=True)):
-        found = cuts.searchsorted(column, "right")
-        rows["bins"][:, place] = np.where(np.isnan(column), bins, found)
-    rows["label"], rows["draw"] = labels, draws.view(np.uint64)
-    return rows
+        keys[:, place] = np.where(np.isnan(column), bins, cuts.searchsorted(column, "right"))
+    keys[:, -1] = labels
+    return keys
 
 
-def row_type(features: int) -> np.dtype:
-    """The record of a binned row."""
-    return np.dtype([("bins", "u1", (features,)), ("label", "?"), ("draw", "u8"), ("margin", "f8")])
+def grouped(keys: np.ndarray, draws: np.ndarray) -> Block:
+    """One or more rows as a block with margins of 0."""
+    order = np.lexsort(keys.T)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1)))
+    columns, labels = np.ascontiguousarray(keys[starts, :-1].T), keys[starts, -1].astype(bool)
+    return Block(columns, labels, np.zeros(len(starts)), starts, draws[order].view(np.uint64))
 
 
 @dataclass(frozen=True)
@@ -101,11 +130,10 @@ class Tree:
         return nodes.astype(np.intp)
 
 
-def add_to_margins(rows: np.ndarray, trees: Sequence[Tree]) -> None:
-    """Let ``rows`` remember what these trees say about them."""
-    columns = _bin_columns(rows)
-    for tree in trees:
-        rows["margin"] += tree.value.take(tree.leaves(columns))
+def with_trees(block: Block, trees: Sequence[Tree]) -> Block:
+    """The block with what these trees say about its groups added to their margins."""
+    values = (tree.value.take(tree.leaves(block.columns)) for tree in trees)
+    return block._replace(margins=sum(values, block.margins))
 
 
 class Growth:
@@ -136,18 +164,18 @@ class Growth:
             return 3, len(self.tree.cut)
         return 2, len(self._level), len(self._features), self._settings.bins + 1
 
-    def sums(self, columns: np.ndarray, weighted: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        """What some rows add to its sums. It draws the same ones whichever task holds them."""
-        fractions = (scrambled(draws + np.uint64(self.tree_no)) >> 11) / 2**53
-        is_drawn, leaves = fractions < self._settings.row_sample, self.tree.leaves(columns)
+    def sums(self, block: Block, per_row: np.ndarray) -> np.ndarray:
+        """What a block adds to its sums, given gradient and curvature of a row of each group."""
+        columns, drawn = block.columns, block.drawn_counts(self.tree_no, self._settings.row_sample)
+        leaves, weighted = self.tree.leaves(columns), per_row * drawn
         if self.is_grown:
-            weights = (is_drawn, *(weighted * is_drawn))
+            weights = (drawn, *weighted)
             return np.array([np.bincount(leaves, each, self.shape[1]) for each in weights])
         _, nodes, _, width = self.shape
         first_cell = np.full(len(self.tree.cut), -1)
         first_cell[self._level] = width * np.arange(nodes)
         firsts = first_cell.take(leaves)
-        chosen = np.flatnonzero(is_drawn & (firsts >= 0))
+        chosen = np.flatnonzero((drawn > 0) & (firsts >= 0))
         firsts, weighted = firsts.take(chosen), weighted.take(chosen, 1)
         cells = (firsts + columns[place].take(chosen) for place in self._features)
         counted = [[np.bincount(cell, each, nodes * width) for each in weighted] for cell in cells]
@@ -178,16 +206,11 @@ class Growth:
         self._level = children[2 * children + 2 < len(tree.cut)]
 
 
-def pass_sums(growths: Sequence[Growth], rows: np.ndarray) -> np.ndarray:
-    """What ``rows`` add to the sums of all these trees, as one flat array."""
-    chance = 0.5 + 0.5 * np.tanh(rows["margin"] / 2)
-    weighted = np.array([chance - rows["label"], chance * (1 - chance)])
-    columns, draws = _bin_columns(rows), np.ascontiguousarray(rows["draw"])
-    return np.concatenate([each.sums(columns, weighted, draws).ravel() for each in growths])
-
-
-def _bin_columns(rows: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(rows["bins"].T)
+def pass_sums(growths: Sequence[Growth], block: Block) -> np.ndarray:
+    """What a block adds to the sums of all these trees, as one flat array."""
+    chance = 0.5 + 0.5 * np.tanh(block.margins / 2)
+    per_row = np.array([chance - block.labels, chance * (1 - chance)])
+    return np.concatenate([each.sums(block, per_row).ravel() for each in growths])
 
 
 def settle(

@@ -26,6 +26,9 @@ _WORD_BITS = 64
 # A lookup table grows with the square of the words that it covers, so it covers only this many.
 _WORDS_PER_LOOKUP = 50
 
+# The masks of this many rows stay in the processor's cache; those of a whole batch do not.
+_ROWS_AT_ONCE = 500
+
 
 class Node(NamedTuple):
     """A leaf, or a split that sends a value below ``split_value`` left. Node 0 is the root."""
@@ -103,9 +106,16 @@ class _Lookup:
 
     def total(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         """For each row, the sum of the leaves that it reaches."""
+        totals = np.empty(len(columns[0]))
+        for start in range(0, len(totals), _ROWS_AT_ONCE):
+            run = slice(start, start + _ROWS_AT_ONCE)
+            totals[run] = self._total_of_run([column[run] for column in columns])
+        return totals
+
+    def _total_of_run(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         reached = np.full((len(columns[0]), len(self.values)), np.iinfo(np.uint64).max, np.uint64)
         for column, borders, masks in zip(columns, self.borders, self.masks, strict=True):
-            reached &= masks[np.searchsorted(borders, column, side="right")]
+            reached &= masks.take(borders.searchsorted(column, "right"), axis=0)
         bit = np.bitwise_count(reached - np.uint64(1))
         return self.values.take(bit + np.arange(0, self.values.size, _WORD_BITS + 1)).sum(axis=1)
 
