@@ -27,6 +27,7 @@ from tillwatch.operators.training_sets import master_examples, usable_examples
 from tillwatch.plans.training import export_model, train_first_model
 from tillwatch.queries import models as queries
 from tillwatch.schemas import BOOLEAN, LONG, TRANSACTION_LOG, schema_of
+from tillwatch.session import with_setting
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.models import load_features, load_model, save_model
 from tillwatch.sources.warehouse import Warehouse
@@ -230,3 +231,27 @@ def test_rows_with_equal_bins_go_through_the_trees_as_one_group(spark):
     fractions = ((scrambled(draws + np.uint64(tree_no)) >> 11) / 2**53 for tree_no in range(3))
     roots = [each.row_count for each in fitted if each.node.node_no == 0]
     assert roots == [(each < settings.row_sample).sum() for each in fractions]
+
+
+def test_a_pass_takes_no_more_tasks_than_there_are_cores(spark):
+    context, group = spark.sparkContext, "one boosting pass"
+    examples = spark.range(2000).selectExpr("id", "hash(id) AS a", "id % 3 = 0 AS label")
+    sums = boosting._SpreadRows.sums
+
+    def grouped_sums(*arguments):
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            return sums(*arguments)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    with (
+        with_setting(spark, "spark.sql.shuffle.partitions", str(3 * context.defaultParallelism)),
+        mock.patch.object(boosting, "_MIN_ROWS_PER_TASK", 1),
+        mock.patch.object(boosting._SpreadRows, "sums", grouped_sums),
+    ):
+        fit_trees(examples, ["a"], BoostSettings(1, 0))
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) == context.defaultParallelism

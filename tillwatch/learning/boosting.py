@@ -28,11 +28,12 @@ from tillwatch.functions.draws import random_bits
 from tillwatch.learning import growing
 from tillwatch.learning.growing import Block, BoostSettings, Growth, Tree
 from tillwatch.learning.trees import Node
-from tillwatch.session import materialize, parallelism
+from tillwatch.session import materialize, task_count
 
 DEFAULT_SETTINGS = BoostSettings()
 
 _MIN_ROWS_PER_TASK = 20_000
+_MAX_ROWS_PER_TASK = 4_000_000
 _ROWS_PER_BLOCK = 500_000
 _TREES_PER_CHECKPOINT = 20
 # Totals are added up in a tree of tasks with this many branches, until no more than that are left.
@@ -91,7 +92,8 @@ class _SpreadRows:
     def __init__(
         self, rows: DataFrame, count: int, borders: list[np.ndarray], settings: BoostSettings
     ) -> None:
-        self._tasks = min(count // _MIN_ROWS_PER_TASK + 1, parallelism(rows.sparkSession))
+        # Every pass pays for every task, so there are no more than the cores or the size call for.
+        self._tasks = task_count(rows.sparkSession, count, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
         # Ranges keep a group together, unless it is so large that it needs several tasks.
         packed = (
             rows.mapInArrow(partial(_keyed, borders, settings.bins), _KEYS)
