@@ -255,3 +255,18 @@ def test_a_pass_takes_no_more_tasks_than_there_are_cores(spark):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
     assert max(stage.numTasks for stage in stages if stage) == context.defaultParallelism
+
+
+def test_a_group_that_spans_blocks_and_tasks_gives_the_same_nodes(spark):
+    examples = spark.range(3000).selectExpr(
+        "id", "if(id % 3 = 0, hash(id), 0) AS a", "id % 3 = 0 AND hash(id, 1) > a AS label"
+    )
+    with (
+        with_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"),
+        mock.patch.multiple(boosting, _MIN_ROWS_PER_TASK=700, _ROWS_PER_BLOCK=200),
+    ):
+        spread = fit_trees(examples, ["a"], BoostSettings(3, 2))
+    local = fit_trees(examples, ["a"], BoostSettings(3, 2, local_rows=3000))
+    assert len(spread) > 3
+    for one, other in zip(spread, local, strict=True):
+        assert (*one.node, *one[1:]) == pytest.approx((*other.node, *other[1:]))
