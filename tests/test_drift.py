@@ -1,6 +1,7 @@
 """Drift statistics, the choice of test and the choice of reference date."""
 
 import math
+import re
 from datetime import UTC, datetime
 from unittest import mock
 
@@ -154,3 +155,19 @@ def test_without_training_the_baseline_rolls_forward(spark, warehouse):
         (day(2), "checked", False),
     ]
     assert rows_of(warehouse.report("rolling_baseline").read()) == [(day(2),)]
+
+
+@pytest.mark.parametrize("column", ["nameorig"])
+def test_more_values_are_paired_in_more_tasks_with_the_same_measures(spark, column):
+    days = ({"amount": np.arange(9.0) + n, "nameorig": list("abcabcabd")[::n]} for n in (1, -1))
+    rows = dated_log(spark, *days)
+
+    def measured(size):
+        measures = distribution_measures(rows, [DatePair(day(1), day(0))], [column], size)
+        (row,) = measures.collect()
+        plan = measures._jdf.queryExecution().executedPlan().toString()
+        return row[3:], int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    (few, few_tasks), (many, many_tasks) = measured(18), measured(150_000_000)
+    assert few_tasks == 1 and many_tasks >= 100
+    assert many == pytest.approx(few)
