@@ -157,7 +157,7 @@ def test_without_training_the_baseline_rolls_forward(spark, warehouse):
     assert rows_of(warehouse.report("rolling_baseline").read()) == [(day(2),)]
 
 
-@pytest.mark.parametrize("column", ["nameorig"])
+@pytest.mark.parametrize("column", ["nameorig", "amount"])
 def test_more_values_are_paired_in_more_tasks_with_the_same_measures(spark, column):
     days = ({"amount": np.arange(9.0) + n, "nameorig": list("abcabcabd")[::n]} for n in (1, -1))
     rows = dated_log(spark, *days)
