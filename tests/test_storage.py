@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -172,3 +173,12 @@ def test_only_a_local_session_may_lack_a_shared_folder():
     assert Path(shared_folder(session)).is_dir()
     session.conf.get.return_value = "hdfs:///shared"
     assert shared_folder(session) == "hdfs:///shared"
+
+
+def test_several_tasks_can_share_the_snapshot_of_one_date(spark, tmp_path):
+    rows = spark.range(150_000, numPartitions=1).selectExpr(
+        "id AS log_id", "1 AS step", "sha2(string(id), 256) AS nameorig"
+    )
+    store = SnapshotStore(spark, str(tmp_path))
+    assert store.write(dated_rows(rows), ["parquet"]).count() == 150_000
+    assert sum(pq.read_metadata(file).num_row_groups for file in tmp_path.rglob("*.parquet")) > 1

@@ -16,6 +16,9 @@ SNAPSHOT_ROWS = schema_of(TRANSACTION_LOG, ingest_date=DATE)
 # Reading prefers the earlier format.
 FILE_FORMATS = ("parquet", "csv")
 
+# Jobs read a date or two at a time. Small row groups let all cores share even one file.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 class SnapshotStore:
     """One snapshot per date and file format, in folders named ``ingest_date=YYYY-MM-DD``.
@@ -24,8 +27,9 @@ class SnapshotStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        table = partial(Table, spark, row_group_bytes=_ROW_GROUP_BYTES)
         self._tables = [
-            Table(spark, f"{path}/{name}", SNAPSHOT_ROWS, "ingest_date", file_format=name)
+            table(f"{path}/{name}", SNAPSHOT_ROWS, "ingest_date", file_format=name)
             for name in FILE_FORMATS
         ]
 

@@ -36,6 +36,7 @@ class Table:
         partition_by: A column that gets one subfolder per value in each load.
         base: Rows that the table starts with. They are read where they lie, so working on a
             copy of a large table costs nothing until it is replaced.
+        row_group_bytes: The size of a Parquet row group, which is the least that one task reads.
     """
 
     spark: SparkSession
@@ -44,6 +45,7 @@ class Table:
     partition_by: str | None = None
     base: DataFrame | None = None
     file_format: str = "parquet"
+    row_group_bytes: int | None = None
     _peaks: dict[str, tuple[str, object]] = field(default_factory=dict, init=False, repr=False)
 
     def create(self) -> None:
@@ -173,6 +175,8 @@ class Table:
         target = formats.writer(rows, self.file_format)
         if self.partition_by:
             target = target.partitionBy(self.partition_by)
+        if self.row_group_bytes:
+            target = target.option("parquet.block.size", self.row_group_bytes)
         load = f"load={max(map(_load_number, self._started_loads()), default=0) + 1:09d}{suffix}"
         target = target.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         target.save(f"{self.path}/{load}")
