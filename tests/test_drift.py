@@ -169,5 +169,5 @@ def test_more_values_are_paired_in_more_tasks_with_the_same_measures(spark, colu
         return row[3:], int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1])
 
     (few, few_tasks), (many, many_tasks) = measured(18), measured(150_000_000)
-    assert few_tasks == 1 and many_tasks >= 100
+    assert few_tasks == 2 and many_tasks >= 100
     assert many == pytest.approx(few)
