@@ -17,7 +17,7 @@ from tests.support import (
     write_tables,
 )
 from tillwatch.functions.draws import random_bits, scrambled
-from tillwatch.learning import boosting
+from tillwatch.learning import boosting, growing
 from tillwatch.learning.boosting import BoostSettings, fit_trees
 from tillwatch.learning.features import Feature, feature_matrix, feature_values, fit_features
 from tillwatch.learning.fitting import fit_model
@@ -270,3 +270,11 @@ def test_a_group_that_spans_blocks_and_tasks_gives_the_same_nodes(spark):
     assert len(spread) > 3
     for one, other in zip(spread, local, strict=True):
         assert (*one.node, *one[1:]) == pytest.approx((*other.node, *other[1:]))
+
+
+def test_a_tree_draws_each_row_once_however_many_passes_it_takes(spark):
+    examples = spark.range(3000).selectExpr("id", "id % 5 AS a", "id % 7 < a AS label")
+    with mock.patch.object(growing, "scrambled", side_effect=scrambled) as draws:
+        fitted = fit_trees(examples, ["a"], BoostSettings(9, 3, row_sample=1.0, local_rows=3000))
+    assert sum(len(call.args[0]) for call in draws.call_args_list) == 9 * 3000
+    assert [each.row_count for each in fitted if each.node.node_no == 0] == [3000] * 9

@@ -19,10 +19,11 @@ from tests.support import (
     stopped_at,
     write_tables,
 )
-from tillwatch.plans import daily, reviews, training
+from tillwatch.plans import daily, ingestion, reviews, training
 from tillwatch.queries import drift_sql, models, models_sql, streams
 from tillwatch.queries.shared_sql import AUDIT_ROWS, USABLE_TYPE
 from tillwatch.schemas import TRANSACTION_LOG
+from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming import loop
 
@@ -219,3 +220,13 @@ def test_a_backlog_is_worked_off_slice_by_slice(spark, stocked):
     assert warehouse.models.runs.read().count() == 3
     scored = warehouse.predictions.read().groupBy("ingest_date", "model_version").count()
     assert rows_of(scored) == [(day(number), number // 2, 40) for number in range(4)]
+
+
+@pytest.mark.parametrize(("ids", "has_repeats"), [((1, 2, 3), False), ((1, 2, 2, 3), True)])
+def test_arriving_rows_are_grouped_only_if_an_id_repeats(spark, warehouse, ids, has_repeats):
+    log = frame_of(spark, TRANSACTION_LOG, [log_row(log_id) for log_id in ids])
+    with mock.patch.object(Table, "append", autospec=True, side_effect=Table.append) as append:
+        ingestion.partition_arrivals(warehouse, log)
+    plan = append.call_args.args[1]._jdf.queryExecution().optimizedPlan().toString()
+    assert ("Aggregate" in plan) == has_repeats
+    assert rows_of(warehouse.log.read(), "log_id") == [(1,), (2,), (3,)]
