@@ -230,3 +230,13 @@ def test_arriving_rows_are_grouped_only_if_an_id_repeats(spark, warehouse, ids,
     plan = append.call_args.args[1]._jdf.queryExecution().optimizedPlan().toString()
     assert ("Aggregate" in plan) == has_repeats
     assert rows_of(warehouse.log.read(), "log_id") == [(1,), (2,), (3,)]
+
+
+@pytest.mark.parametrize(("predicted", "kept"), [((1, 2), [(1,)]), ((2,), [])])
+def test_unknown_types_are_dropped_once_and_cause_no_fallback(stocked, predicted, kept):
+    master = as_master([log_row(1), log_row(2, type="BARTER"), log_row(3)], day(0))
+    verdicts = [{"id": n, "transaction_id": n, "prediction": False} for n in predicted]
+    warehouse = stocked(all_transactions=master, predictions=verdicts)
+    examples = training._retraining_examples(warehouse, warehouse.predictions.read(), None)
+    assert rows_of(examples, "id") == kept
+    assert "Filter" not in examples._jdf.queryExecution().optimizedPlan().toString()
