@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, day, frame_of, log_row, rows_of, run_sql, write_tables
-from tillwatch.operators import monitoring
+from tillwatch.operators import drift_measures, monitoring
 from tillwatch.operators.drift import DriftRules
 from tillwatch.operators.drift_measures import DatePair, distribution_measures
 from tillwatch.operators.ledger import dated_rows
@@ -171,3 +171,18 @@ def test_more_values_are_paired_in_more_tasks_with_the_same_measures(spark, colu
     (few, few_tasks), (many, many_tasks) = measured(18), measured(150_000_000)
     assert few_tasks == 2 and many_tasks >= 100
     assert many == pytest.approx(few)
+
+
+def shuffles_of(frame):
+    """The shuffles of a frame's plan, from the last to the first."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"\bExchange (.*)", plan)
+
+
+@pytest.mark.parametrize("column", ["nameorig", "amount"])
+def test_more_values_are_counted_in_more_tasks(spark, column):
+    rows = dated_log(spark, *({"amount": [1.0, n], "nameorig": ["a", str(n)]} for n in (2.0, 3.0)))
+    measures = distribution_measures(rows, [DatePair(day(1), day(0))], [column], 150_000_000)
+    shuffles = shuffles_of(measures)
+    assert all("REPARTITION_BY_NUM" in each for each in shuffles if "value#" in each)
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", shuffles[-1])[1]) >= 100
