@@ -186,3 +186,20 @@ def test_more_values_are_counted_in_more_tasks(spark, column):
     shuffles = shuffles_of(measures)
     assert all("REPARTITION_BY_NUM" in each for each in shuffles if "value#" in each)
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", shuffles[-1])[1]) >= 100
+
+
+def test_value_counts_of_many_tasks_stand_in_for_the_rows(spark):
+    days = ({"amount": [0.0] * 200 + [n, math.nan], "type": ["a", None] * 101} for n in (1.0, 5.0))
+    rows, columns = dated_log(spark, *days, {"amount": [None], "type": [None]}), ["type", "amount"]
+    with mock.patch.multiple(drift_measures, _MIN_VALUES_PER_TASK=40, _MAX_VALUES_PER_TASK=40):
+        counts = drift_measures.value_counts(rows, columns)
+    assert all("11), REPARTITION_BY_NUM" in each for each in shuffles_of(counts))
+    stored = counts.toPandas()
+    assert stored.groupby("ingest_date")["repeats"].sum().tolist() == [404, 404, 2]
+    assert (stored["amount"] == 0).sum() <= 2 * 11
+
+    def measured(source):
+        return sorted(distribution_measures(source, [DatePair(day(1), day(0))], columns).collect())
+
+    for from_counts, from_rows in zip(measured(counts), measured(rows), strict=True):
+        assert from_counts[3:] == pytest.approx(from_rows[3:])

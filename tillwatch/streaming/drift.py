@@ -55,7 +55,7 @@ def revise_verdicts(
         return
     # Its least id identifies a batch, so a replayed one is not counted again.
     if seen.read(arrived.dates[:1]).where(F.col("first_log_id") == arrived.first_log_id).isEmpty():
-        counts = value_counts(arrived.rows, MONITORED_COLUMNS)
+        counts = value_counts(arrived.rows, MONITORED_COLUMNS, sum(arrived.rows_per_date.values()))
         seen.append(counts.withColumn("first_log_id", F.lit(arrived.first_log_id)))
 
     history = warehouse.drift_history
