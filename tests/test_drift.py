@@ -203,3 +203,15 @@ def test_value_counts_of_many_tasks_stand_in_for_the_rows(spark):
 
     for from_counts, from_rows in zip(measured(counts), measured(rows), strict=True):
         assert from_counts[3:] == pytest.approx(from_rows[3:])
+
+
+def test_a_hot_amount_that_many_tasks_count_keeps_its_exact_distance(spark, tmp_path):
+    amounts = [np.r_[np.zeros(zeros), np.arange(300.0 - zeros) // 3] for zeros in (200, 120)]
+    folder = write_tables(tmp_path, transaction_log=log_of(*({"amount": a} for a in amounts)))
+    with mock.patch.multiple(drift_measures, _MIN_VALUES_PER_TASK=300, _MAX_VALUES_PER_TASK=300):
+        tested = queries.drift_wasserstein(spark, folder)
+    assert "11), REPARTITION_BY_NUM" in shuffles_of(tested)[-1]
+    (row,) = (row for row in tested.collect() if row.column_name == "amount")
+    distance = np.abs(amounts[0] - amounts[1]).mean()
+    assert (row.reference_values, row.current_values) == (300, 300)
+    assert (row.distance, row.statistic) == pytest.approx((distance, distance / amounts[0].std()))
