@@ -215,3 +215,14 @@ def test_a_hot_amount_that_many_tasks_count_keeps_its_exact_distance(spark, tmp_
     distance = np.abs(amounts[0] - amounts[1]).mean()
     assert (row.reference_values, row.current_values) == (300, 300)
     assert (row.distance, row.statistic) == pytest.approx((distance, distance / amounts[0].std()))
+
+
+def test_a_reference_of_many_dates_is_counted_in_sized_tasks(spark):
+    def shifted(by):
+        return dict.fromkeys(("amount", "oldbalanceorg", "newbalanceorig"), np.arange(20.0) + by)
+
+    rows = dated_log(spark, shifted(0), shifted(0), shifted(100))
+    report = monitoring.gated_report(rows, [DatePair(day(n), day(0)) for n in (1, 2)])
+    assert all("REPARTITION_BY_NUM" in each for each in shuffles_of(report) if "value#" in each)
+    verdicts = rows_of(monitoring.pair_verdicts(report), "ingest_date", "drifted_columns")
+    assert verdicts == [(day(1), 0), (day(2), 3)]
