@@ -5,6 +5,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from tests.support import (
     ALL_TREES,
@@ -278,3 +279,16 @@ def test_a_tree_draws_each_row_once_however_many_passes_it_takes(spark):
         fitted = fit_trees(examples, ["a"], BoostSettings(9, 3, row_sample=1.0, local_rows=3000))
     assert sum(len(call.args[0]) for call in draws.call_args_list) == 9 * 3000
     assert [each.row_count for each in fitted if each.node.node_no == 0] == [3000] * 9
+
+
+def test_a_pass_reads_less_than_a_byte_per_row_of_large_groups(spark):
+    examples = spark.range(200_000).selectExpr("id", "id % 5 AS a", "id % 7 < a AS label")
+    sums, sizes = boosting._SpreadRows.sums, []
+
+    def measured_sums(rows, growths):
+        sizes.append(len(cloudpickle.dumps(rows._blocks.map(tuple).collect())))
+        return sums(rows, growths)
+
+    with mock.patch.object(boosting._SpreadRows, "sums", measured_sums):
+        root, *_ = fit_trees(examples, ["a"], BoostSettings(1, 1, row_sample=1.0))
+    assert root.row_count == 200_000 > max(sizes)
