@@ -292,3 +292,33 @@ def test_a_pass_reads_less_than_a_byte_per_row_of_large_groups(spark):
     with mock.patch.object(boosting._SpreadRows, "sums", measured_sums):
         root, *_ = fit_trees(examples, ["a"], BoostSettings(1, 1, row_sample=1.0))
     assert root.row_count == 200_000 > max(sizes)
+
+
+def test_the_executors_bin_each_row_once(spark):
+    examples = spark.range(3000).selectExpr("id", "hash(id) AS a", "id % 3 = 0 AS label")
+    binned, keyed = spark.sparkContext.accumulator(0), cloudpickle.dumps(boosting._keyed)
+
+    def counted(*arguments):
+        for batch in cloudpickle.loads(keyed)(*arguments):
+            binned.add(len(batch))
+            yield batch
+
+    with mock.patch.multiple(boosting, _MIN_ROWS_PER_TASK=700, _keyed=counted):
+        root, *_ = fit_trees(examples, ["a"], BoostSettings(1, 1, row_sample=1.0))
+    assert root.row_count == binned.value == 3000
+
+
+def test_a_group_with_most_of_the_rows_is_shared_by_all_tasks(spark):
+    examples = spark.range(8000).selectExpr("id", "if(id % 10 = 0, id, 0) AS a", "false AS label")
+    sums, loads = boosting._SpreadRows.sums, []
+
+    def measured_sums(rows, growths):
+        loads[:] = rows._groups.map(lambda each: len(each.draws)).glom().map(sum).collect()
+        return sums(rows, growths)
+
+    with (
+        mock.patch.object(boosting, "task_count", return_value=4),
+        mock.patch.object(boosting._SpreadRows, "sums", measured_sums),
+    ):
+        fit_trees(examples, ["a"], BoostSettings(1, 0))
+    assert sum(loads) == 8000 and loads == pytest.approx([2000] * 4, rel=0.15)

@@ -2,7 +2,7 @@
 
 MLlib's booster has no L2 term and no missing values. Here the executors sum gradients over all
 rows, by node, feature and bin, and only those totals come back. A bounded sample of each class does
-no more than place the borders of the bins.
+no more than place the borders of the bins and show which rows are too many for one task.
 
 Growing level by level would take seven passes over the rows for a tree of depth six. Instead each
 pass adds a level to several trees, which makes it one pass per tree. A tree's splits are thus
@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -36,6 +37,9 @@ _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 4_000_000
 _ROWS_PER_BLOCK = 500_000
 _TREES_PER_CHECKPOINT = 20
+# A group is frequent above this share of a task's rows, if the sample holds enough of it to tell.
+_FREQUENT_SHARE = 0.05
+_MIN_SIGHTINGS = 10
 # Totals are added up in a tree of tasks with this many branches, until no more than that are left.
 _FAN_IN = 16
 _KEYS = T.StructType().add("key", T.BinaryType()).add("draw", T.LongType())
@@ -67,12 +71,13 @@ def fit_trees(
     if not sizes.any():
         return []
 
-    borders = _bin_borders(_sample_classes(rows, sizes, settings.split_rows // 2), settings.bins)
+    sample = _sample_classes(rows, sizes, settings.split_rows // 2)
+    borders = _bin_borders(sample, settings.bins)
     if sizes.sum() <= settings.local_rows:
         groups = growing.grouped(*_binned(rows.toArrow(), borders, settings.bins))
         binned = _LocalRows(groups, settings)
     else:
-        binned = _SpreadRows(rows, int(sizes.sum()), borders, settings)
+        binned = _SpreadRows(rows, int(sizes.sum()), sample, borders, settings)
     try:
         return [
             node
@@ -92,14 +97,22 @@ class _SpreadRows:
     """
 
     def __init__(
-        self, rows: DataFrame, count: int, borders: list[np.ndarray], settings: BoostSettings
+        self,
+        rows: DataFrame,
+        count: int,
+        sample: pa.Table,
+        borders: list[np.ndarray],
+        settings: BoostSettings,
     ) -> None:
         # Every pass pays for every task, so there are no more than the cores or the size call for.
         self._tasks = task_count(rows.sparkSession, count, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
-        # Ranges keep a group together, unless it is so large that it needs several tasks.
+        # A hash keeps a group together, and the draw spreads one that would burden a single task.
+        # Ranges would do both, but Spark bins all rows a second time to find their borders.
+        frequent = _frequent_keys(_binned(sample, borders, settings.bins)[0], self._tasks)
+        salt = F.when(F.col("key").isin(frequent), F.col("draw"))
         packed = (
             rows.mapInArrow(partial(_keyed, borders, settings.bins), _KEYS)
-            .repartitionByRange(self._tasks, F.xxhash64("key"), "draw")
+            .repartition(self._tasks, "key", salt)
             .sortWithinPartitions(F.xxhash64("key"))
             .mapInArrow(_in_blocks, _BLOCKS)
         )
@@ -184,13 +197,25 @@ def _boost(
                 growth.split(flat.reshape(growth.shape))
 
 
+def _frequent_keys(sampled: np.ndarray, tasks: int) -> list[bytes]:
+    """The sampled group keys that make up too much of their class to leave to one of the tasks."""
+    frequent = []
+    for label in (False, True):
+        keys = sampled[sampled[:, -1] == label].view(f"V{sampled.shape[1]}")
+        distinct, counts = np.unique(keys, return_counts=True)
+        least = max(_FREQUENT_SHARE * len(keys) / tasks, _MIN_SIGHTINGS)
+        frequent += distinct[counts >= least].tolist()
+    return frequent
+
+
 def _keyed(
     borders: list[np.ndarray], bins: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, draws = _binned(batch, borders, bins)
-        whole = keys.view(f"V{keys.shape[1]}").ravel().tolist()
-        yield pa.record_batch({"key": pa.array(whole, pa.binary()), "draw": draws})
+        buffers = [None, pa.py_buffer(keys)]
+        whole = pa.Array.from_buffers(pa.binary(keys.shape[1]), len(keys), buffers)
+        yield pa.record_batch({"key": whole.cast(pa.binary()), "draw": draws})
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +225,7 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     keys, draws = [], []
     for batch in filter(len, batches):
-        keys.append(b"".join(batch["key"].to_numpy(zero_copy_only=False)))
+        keys.append(_joined(batch["key"]))
         draws.append(batch["draw"].to_numpy())
         if sum(map(len, draws)) >= _ROWS_PER_BLOCK:
             yield block()
@@ -209,6 +234,11 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
+def _joined(keys: pa.Array) -> bytes:
+    as_one_list = pa.ListArray.from_arrays([0, len(keys)], keys)
+    return pc.binary_join(as_one_list, pa.scalar(b"", keys.type))[0].as_py()
+
+
 def _packed(groups: Groups) -> pa.RecordBatch:
     return pa.record_batch({name: [part.tobytes()] for name, part in groups._asdict().items()})
 
