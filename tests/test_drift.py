@@ -7,6 +7,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, frame_of, log_row, rows_of, run_sql, write_tables
 from tillwatch.operators import drift_measures, monitoring
@@ -226,3 +227,25 @@ def test_a_reference_of_many_dates_is_counted_in_sized_tasks(spark):
     assert all("REPARTITION_BY_NUM" in each for each in shuffles_of(report) if "value#" in each)
     verdicts = rows_of(monitoring.pair_verdicts(report), "ingest_date", "drifted_columns")
     assert verdicts == [(day(1), 0), (day(2), 3)]
+
+
+def sorted_per_task(compare, most):
+    """What ``compare`` gives with tasks sized for ``most`` values, and how many each one sorts."""
+    with (
+        mock.patch.object(drift_measures, "task_count", lambda _, count, *__: count // most + 1),
+        mock.patch.object(drift_measures, "_paired", wraps=drift_measures._paired) as pairings,
+    ):
+        result = compare()
+    calls = (call.args for call in pairings.call_args_list)
+    (numbers,) = (args for args in calls if {"bucket", "value"} <= set(args[0].columns))
+    loads = drift_measures._paired(*numbers).groupBy(F.spark_partition_id()).count()
+    return result, [count for _, count in loads.collect()]
+
+
+def test_no_task_sorts_much_more_than_its_share_of_the_amounts(spark):
+    random = np.random.default_rng(8)
+    amounts = [np.sort(np.r_[np.zeros(8000), random.lognormal(n, 2, 12_000)]) for n in (5, 6)]
+    rows, pairs = dated_log(spark, *({"amount": a} for a in amounts)), [DatePair(day(1), day(0))]
+    measures, loads = sorted_per_task(lambda: distribution_measures(rows, pairs, ["amount"]), 1400)
+    assert len(loads) == 29 and max(loads) <= 1.4 * np.mean(loads)
+    assert measures.first().distance == pytest.approx(np.abs(amounts[0] - amounts[1]).mean())
