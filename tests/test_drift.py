@@ -249,3 +249,12 @@ def test_no_task_sorts_much_more_than_its_share_of_the_amounts(spark):
     measures, loads = sorted_per_task(lambda: distribution_measures(rows, pairs, ["amount"]), 1400)
     assert len(loads) == 29 and max(loads) <= 1.4 * np.mean(loads)
     assert measures.first().distance == pytest.approx(np.abs(amounts[0] - amounts[1]).mean())
+
+
+def test_a_large_reference_of_many_small_dates_overloads_no_task(spark):
+    amounts = [np.arange(3000.0), *(np.arange(10.0) + n for n in range(12))]
+    rows = dated_log(spark, *({"amount": a} for a in amounts)).select("ingest_date", "amount")
+    pairs = [DatePair(day(n), day(0)) for n in range(1, 13)]
+    report, loads = sorted_per_task(lambda: monitoring.gated_report(rows, pairs), 5000)
+    assert sum(loads) == 12 * 3010 and max(loads) <= 1.4 * 5000
+    assert rows_of(monitoring.pair_verdicts(report), "drifted_columns") == [(1,)] * 12
