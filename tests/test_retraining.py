@@ -1,6 +1,8 @@
 """Retraining, promotion, the daily job and the streaming loop."""
 
 import os
+import threading
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 
@@ -25,9 +27,10 @@ from tillwatch.queries.shared_sql import AUDIT_ROWS, USABLE_TYPE
 from tillwatch.schemas import TRANSACTION_LOG
 from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.streaming import loop
+from tillwatch.streaming import lookahead, loop
 
 ROWS_PER_DAY = 40
+SIDE_BY_SIDE = replace(FEW_TREES, fits_at_once=streams.LOOP_SETTINGS.fits_at_once)
 
 
 def day_rows(number, shift=0.0):
@@ -240,3 +243,89 @@ def test_unknown_types_are_dropped_once_and_cause_no_fallback(stocked, predicted
     examples = training._retraining_examples(warehouse, warehouse.predictions.read(), None)
     assert rows_of(examples, "id") == kept
     assert "Filter" not in examples._jdf.queryExecution().optimizedPlan().toString()
+
+
+def publish_drifting_days(warehouse, days, *more_rows):
+    rows = [row for number in range(days) for row in day_rows(number, shift=500 * number)]
+    loop.publish_slices(warehouse, frame_of(warehouse.spark, TRANSACTION_LOG, [*rows, *more_rows]))
+
+
+def test_the_fits_of_a_backlog_overlap_and_none_is_made_twice(stocked):
+    warehouse = stocked(**amount_model(100.0))
+    unscorable, untyped = log_row(999, step=25, type="WIRE"), log_row(5000, step=25, type=None)
+    publish_drifting_days(warehouse, 4, unscorable, untyped)
+    first_two, sizes = threading.Barrier(2, timeout=120), []
+
+    def trial(examples, *rest):
+        sizes.append(size := examples.count())
+        if size < 3 * ROWS_PER_DAY:
+            first_two.wait()
+        return training.run_trial(examples, *rest)
+
+    with mock.patch.object(lookahead, "run_trial", trial):
+        loop.start_loop(warehouse, settings=SIDE_BY_SIDE).awaitTermination()
+    assert sorted(sizes) == [40, 81, 121]
+    runs, predictions = warehouse.models.runs.read(), warehouse.predictions.read()
+    assert rows_of(runs, "effective_date", "labeled_rows", "val_rows", "train_rows") == [
+        (day(1), 40, 8, 48),
+        (day(2), 81, 16, 98),
+        (day(3), 121, 24, 146),
+    ]
+    same_date = runs.join(predictions, runs["effective_date"] == predictions["ingest_date"])
+    assert same_date.where("finished_at < prediction_time").count() == 121
+
+
+def test_a_promotion_discards_the_fits_that_expected_the_old_model(stocked):
+    warehouse = stocked(**amount_model(100.0))
+    publish_drifting_days(warehouse, 3)
+    opposite = "if(amount < 100, 0.9, 0.1)"
+
+    def trial_that_first_yields_the_opposite_model(examples, *rest):
+        trial = training.run_trial(examples, *rest)
+        if examples.count() > ROWS_PER_DAY:
+            return trial
+        return trial._replace(old=mock.Mock(auc=0.0))
+
+    path = warehouse.models.save(opposite, {})
+    with (
+        mock.patch.object(lookahead, "run_trial", trial_that_first_yields_the_opposite_model),
+        mock.patch.object(warehouse.models, "save", return_value=path),
+    ):
+        loop.start_loop(warehouse, settings=SIDE_BY_SIDE).awaitTermination()
+    summary = loop.loop_summary(warehouse)
+    assert rows_of(summary, "ingest_date", "promoted", "model_version", "predicted_frauds") == [
+        (day(0), False, 0, 10),
+        (day(1), True, 1, 30),
+        (day(2), True, 2, 30),
+    ]
+    assert rows_of(warehouse.models.runs.read(), "fraud_rows", "train_rows") == [(10, 48), (40, 64)]
+
+
+def test_a_review_discards_and_ends_a_fit_that_began_without_it(spark, stocked):
+    warehouse = stocked(**amount_model(100.0))
+    publish_drifting_days(warehouse, 3)
+    review = spark.sql("SELECT 1L update_id, 'edit' route, 2L prediction_id, 'true' label_text")
+
+    def trial(examples, *rest):
+        frauds = examples.where("label").count()
+        if frauds == 10:
+            reviews.apply_label_updates(warehouse, review)
+        if frauds == 20:
+            spark.range(10**18, numPartitions=1).selectExpr("max(hash(id))").first()
+        return training.run_trial(examples, *rest)
+
+    with mock.patch.object(lookahead, "run_trial", trial):
+        assert loop.start_loop(warehouse, settings=SIDE_BY_SIDE).awaitTermination(300)
+    assert rows_of(warehouse.models.runs.read(), "fraud_rows", "train_rows") == [(10, 48), (21, 94)]
+
+
+def test_overlapping_fits_resume_after_a_stop_without_repeating_anything(stocked):
+    warehouse = stocked(**amount_model(100.0))
+    publish_drifting_days(warehouse, 3)
+    with stopped_at("training_runs", after_write=True):
+        loop.start_loop(warehouse, settings=SIDE_BY_SIDE).awaitTermination()
+    assert len(os.listdir(f"{warehouse.root}/models")) == 1
+    loop.start_loop(warehouse, settings=SIDE_BY_SIDE).awaitTermination()
+    runs = rows_of(warehouse.models.runs.read(), "effective_date", "labeled_rows")
+    assert runs == [(day(1), 40), (day(2), 80)]
+    assert rows_of(loop.loop_summary(warehouse), "scored_rows") == [(40,)] * 3
